@@ -138,7 +138,8 @@ def search_penalties(
     parts = {"train": trains, "validation": ~trains}
 
     def errors(model: Autoregression) -> Column:
-        figures = {f"{name}_rmse": rmse(F.when(part, F.col("y")), model.prediction()) for name, part in parts.items()}
+        prediction = model.prediction() if training.rows else F.lit(None)
+        figures = {f"{name}_rmse": rmse(F.when(part, F.col("y")), prediction) for name, part in parts.items()}
         return F.struct(named(figures))
 
     scored = examples.agg(

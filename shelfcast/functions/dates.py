@@ -20,12 +20,12 @@ HOLIDAYS_SINCE = {(11, 20): 2024}
 
 def month_name(day: Column) -> Column:
     """The English name of the month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.get(F.lit(list(MONTH_NAMES)), F.month(day) - 1)
 
 
 def day_name(day: Column) -> Column:
     """The English name of the weekday."""
-    return F.element_at(F.lit(list(DAY_NAMES)), F.weekday(day) + 1)
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(day))
 
 
 def week_start(day: Column) -> Column:

@@ -204,13 +204,13 @@ def _stretches(
 def _expand(
     stretches: DataFrame, series: str, day: str, zero: Sequence[str], carry: Sequence[str], frequency: str
 ) -> DataFrame:
-    """One row per period of each stretch. Working columns, whose names start with '_', pass unchanged."""
+    """One row per period of each stretch. The series' `_usual` values hold for all of them."""
     period, observed_on = F.col("_period"), F.col(day)
     is_observed, has_begun = period == observed_on, period >= observed_on
     values = {
         name: F.when(has_begun if name in carry else is_observed, F.col(name))
         for name in stretches.columns
-        if name not in (series, day) and not name.startswith("_")
+        if name not in (series, day, "_from", "_until", "_usual")
     }
     dense = stretches.withColumn("_period", F.explode(F.sequence("_from", "_until", _step(frequency))))
     dense = dense.withColumns({**values, day: period}).drop("_from", "_until", "_period")

@@ -1,5 +1,5 @@
 WITH matched AS (
-    SELECT unique_id, y, nullif(COLUMNS('^(linear|ridge|rf|xgb)$'), 'NaN'::DOUBLE)
+    SELECT unique_id, y, if(isnan(COLUMNS('^(linear|ridge|rf|xgb)$')), NULL, COLUMNS('^(linear|ridge|rf|xgb)$'))
     FROM (SELECT DISTINCT * FROM model_forecasts) JOIN demand_panel USING (unique_id, ds)
     WHERE y IS NOT NULL
 )

@@ -32,13 +32,12 @@ WITH merged AS (
     WHERE received_date < DATE '2025-05-10'
 ), products AS (
     SELECT product_id, avg(sales_volume) AS avg_daily_sales, stddev_samp(sales_volume) AS std_daily_sales,
-           avg(delivery_lag) AS avg_daily_lag, stddev_samp(delivery_lag) AS std_daily_lag
+           avg(delivery_lag) AS avg_daily_lag, stddev_samp(delivery_lag) AS std_daily_lag,
+           avg_daily_lag * std_daily_sales ** 2 + avg_daily_sales ** 2 * std_daily_lag ** 2 AS variance
     FROM training
     GROUP BY product_id
 ), policy AS (
-    SELECT *,
-           try(sqrt(avg_daily_lag * std_daily_sales ** 2 + avg_daily_sales ** 2 * std_daily_lag ** 2))
-               AS std_demand_lead_time,
+    SELECT * EXCLUDE (variance), if(variance >= 0, sqrt(variance), NULL) AS std_demand_lead_time,
            1.64 * std_demand_lead_time AS safety_stock,
            avg_daily_sales * delivery_lag + safety_stock AS rop,
            trunc(avg_daily_sales * lead_time)::BIGINT AS reorder_quantity

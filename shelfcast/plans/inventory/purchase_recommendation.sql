@@ -16,7 +16,7 @@ WITH supply AS (
     GROUP BY ALL
 )
 SELECT product_id, stock_quantity, moq, forecast_demand,
-       coalesce(1.64 * try(sqrt(lag * sales_variance + sales ** 2 * lag_variance)), 0) AS safety_stock,
+       1.64 * sqrt(greatest(lag * sales_variance + sales ** 2 * lag_variance, 0)) AS safety_stock,
        CASE WHEN forecast_demand + safety_stock - stock_quantity > 0
             THEN greatest(ceil(forecast_demand + safety_stock - stock_quantity), moq)
             ELSE 0 END::BIGINT AS order_quantity

@@ -18,6 +18,7 @@ WITH entries AS (
     FROM daily
     GROUP BY product_id
 )
-SELECT *, try(sqrt(avg_lag * std_daily_sales ** 2 + avg_daily_sales ** 2 * std_lag ** 2)) AS std_demand_lead_time,
+SELECT * EXCLUDE (variance), if(variance >= 0, sqrt(variance), NULL) AS std_demand_lead_time,
        z * std_demand_lead_time AS safety_stock, avg_daily_sales * avg_lag + safety_stock AS rop
-FROM levels JOIN lags USING (product_id)
+FROM (SELECT *, avg_lag * std_daily_sales ** 2 + avg_daily_sales ** 2 * std_lag ** 2 AS variance
+      FROM levels JOIN lags USING (product_id))
