@@ -13,7 +13,9 @@ from shelfcast.operators.quantiles import most_frequent, quantiles_of_counts, va
 STRATEGIES = ("constant", "mean", "median", "mode")
 
 
-def learn_fills(training: DataFrame, columns: Sequence[str], constant: float = 0.0) -> dict[str, dict[str, float | None]]:
+def learn_fills(
+    training: DataFrame, columns: Sequence[str], constant: float = 0.0
+) -> dict[str, dict[str, float | None]]:
     """For each column, its fill under every strategy, all from one count of its values. Ties go to the smallest."""
     fills = {name: dict.fromkeys(STRATEGIES) | {"constant": constant} for name in columns}
     if columns:

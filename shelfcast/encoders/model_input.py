@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from shelfcast.operators.columns import complete_rows, fill_columns, stacked
 from shelfcast.operators.panel import MISSING_TEXT
 from shelfcast.session import run_together
 
-# One-hot features can be listed by name, or spelt out as columns, up to this many. The sparse forms have no limit.
+# One-hot features can be listed by name up to this many. Encoding itself has no limit.
 MAX_NAMED_FEATURES = 10_000
 
 
@@ -33,19 +34,24 @@ class ModelInputEncoding(FittedEncoder):
 
     def feature_names(self) -> list[str]:
         """All features in their fixed order: each category's values, then the flags, then the numbers."""
-        one_hot = [f"{column}_{value}" for column, values in self._levels().items() for value in values]
-        return [*one_hot, *self.usual_flags, *[f"{name}_z" for name in self.scaling.fits]]
-
-    def dense(self, rows: DataFrame) -> DataFrame:
-        """`transform`, with each one-hot feature spelt out as a 0/1 column named `<column>_<value>`."""
-        levels = {column: values for column, values in self._levels().items() if column in rows.columns}
-        indicators = [
-            F.col(f"{column}_slot").eqNullSafe(slot).cast("int").alias(f"{column}_{value}")
-            for column, values in levels.items()
-            for slot, value in enumerate(values)
-        ]
-        encoded = self.transform(rows)
-        return encoded.select(*encoded.drop(*[f"{column}_slot" for column in levels]).columns, *indicators)
+        if sum(self.vocabulary.sizes.values()) > MAX_NAMED_FEATURES:
+            raise ValueError(f"Over {MAX_NAMED_FEATURES} one-hot features; query `vocabulary.codes` instead")
+        entries = sorted(self.vocabulary.codes.select("code", "column_name", "value").collect())
+        columns = list(self.vocabulary.sizes)
+        one_hot = [f"{name}_{value}" for column in columns for _, name, value in entries if name == column]
+        return [*one_hot, *self._plain_features()]
+
+    def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Swap all encoded columns for one MLlib vector, whose entries follow `feature_names`."""
+        encoded, sizes = self.transform(rows), {column: size for column, size in self.vocabulary.sizes.items() if size}
+        for column, size in sizes.items():
+            # Unseen values take one more slot, which the one-hot code drops. Stating the count spares it a scan.
+            levels = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            slots = encoded.fillna(size, [f"{column}_slot"]).withMetadata(f"{column}_slot", levels)
+            encoded = OneHotEncoder(inputCol=f"{column}_slot", outputCol=column).fit(slots).transform(slots)
+        parts = [*sizes, *self._plain_features()]
+        assembled = VectorAssembler(inputCols=parts, outputCol=name).transform(encoded)
+        return assembled.drop(*parts, *[f"{column}_slot" for column in self.vocabulary.sizes])
 
     def sparse(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One (`feature_index`, `feature_name`) row for each one-hot feature that is 1 in a row."""
@@ -73,11 +79,8 @@ class ModelInputEncoding(FittedEncoder):
             rows = self.vocabulary.with_code(filled, column, slot).withColumn(slot, F.col(slot).cast("int"))
         return rows
 
-    def _levels(self) -> dict[str, list[str]]:
-        if sum(self.vocabulary.sizes.values()) > MAX_NAMED_FEATURES:
-            raise ValueError(f"Over {MAX_NAMED_FEATURES} one-hot features; use `transform` or `sparse` instead")
-        entries = sorted(self.vocabulary.codes.select("code", "column_name", "value").collect())
-        return {column: [value for _, name, value in entries if name == column] for column in self.vocabulary.sizes}
+    def _plain_features(self) -> list[str]:
+        return [*self.usual_flags, *[f"{name}_z" for name in self.scaling.fits]]
 
 
 @dataclass(eq=False)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.encoders.base import Encoder, FittedEncoder, present
-from shelfcast.operators.columns import literal, long_numbers
+from shelfcast.operators.columns import literal, long_numbers, named
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.sources.workspace import materialize
 
@@ -92,8 +92,9 @@ def fit_powers(counts: DataFrame, columns: Sequence[str]) -> dict[str, PowerFit]
         fits[name] |= {"rows": rows, "anchor": min(max(0.0, low), high)}
         if low < high:
             searches[name] = {"centre": 0, "anchor": fits[name]["anchor"]}
+    figures = _candidate_figures()
     for step in SEARCH_STEPS if searches else ():
-        for name, best in _best_candidates(counts, searches, step).items():
+        for name, best in _best_candidates(counts, searches, step, figures).items():
             searches[name]["centre"] = best.tick
             fits[name] |= {"power": best.tick / TICKS_PER_UNIT, "mean": best.mean, "std": math.sqrt(best.variance)}
     return fits
@@ -114,26 +115,31 @@ def describe_powers(counts: DataFrame, fits: Mapping[str, PowerFit]) -> DataFram
     )
 
 
-def _best_candidates(counts: DataFrame, searches: Mapping[str, dict], step: int) -> dict[str, Row]:
-    """One pass over the counts: for each searched column, the most likely power on a grid around its centre."""
-    search = literal(searches, "map<string, struct<centre int, anchor double>>")[F.col("column_name")]
-    ticks = F.sequence(search["centre"] - SEARCH_REACH * step, search["centre"] + SEARCH_REACH * step, F.lit(step))
-    value, power = F.col("value"), F.col("tick") / TICKS_PER_UNIT
+def _candidate_figures() -> list[Column]:
+    """Aggregates over a column's counts under the power of one `tick`: mean, variance and log-likelihood per row."""
+    value, frequency, power = F.col("value"), F.col("frequency"), F.col("tick") / TICKS_PER_UNIT
+    transformed = yeo_johnson(value, power, F.col("anchor"))
+    mean, mean_square, mean_log = (
+        F.sum(figure * frequency) / F.sum(frequency)
+        for figure in (transformed, transformed * transformed, F.col("signed_log"))
+    )
+    variance = mean_square - mean * mean
+    return named({"mean": mean, "variance": variance, "likelihood": (power - 1) * mean_log - F.log(variance) / 2})
 
-    def mean(figure: Column) -> Column:
-        return F.sum(figure * F.col("frequency")) / F.sum("frequency")
 
-    transformed = F.col("transformed")
-    variance = mean(transformed * transformed) - mean(transformed) ** 2
-    likelihood = (power - 1) * mean(F.col("signed_log")) - F.log(variance) / 2
+def _best_candidates(
+    counts: DataFrame, searches: Mapping[str, dict], step: int, figures: list[Column]
+) -> dict[str, Row]:
+    """One pass over the counts: for each searched column, the most likely power on a grid around its centre."""
+    search = literal(searches, "map<string, struct<centre int, anchor double>>")[F.col("column_name")]
+    grid = f"sequence(search.centre - {SEARCH_REACH * step}, search.centre + {SEARCH_REACH * step}, {step})"
     candidates = (
-        counts.withColumns({"anchor": search["anchor"], "signed_log": F.signum(value) * F.log1p(F.abs(value))})
-        .withColumn("tick", F.explode(ticks))
-        .where(F.abs(power) <= POWER_LIMIT)
-        .withColumn("transformed", yeo_johnson(value, power, F.col("anchor")))
+        counts.withColumns({"search": search, "signed_log": F.expr("sign(value) * log1p(abs(value))")})
+        .selectExpr("*", "search.anchor", f"explode({grid}) AS tick")
+        .where(f"abs(tick) <= {POWER_LIMIT * TICKS_PER_UNIT}")
         .groupBy("column_name", "tick")
-        .agg(mean(transformed).alias("mean"), variance.alias("variance"), likelihood.alias("likelihood"))
-        .where(F.abs("likelihood") < float("inf"))
+        .agg(*figures)
+        .where("abs(likelihood) < double('inf')")
         .collect()
     )
     return {row.column_name: row for row in sorted(candidates, key=lambda row: (row.likelihood, row.tick))}

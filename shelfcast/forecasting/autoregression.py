@@ -1,11 +1,11 @@
 """Linear models of `y` on its own lags, shared by all series. Lags count a series' rows.
 
-Least squares needs only the means and covariances of its columns, and those of separate periods can be added up.
+Least squares needs only the sums of products of its columns, and those of separate periods can be added up.
 So one aggregate over the panel serves every cutoff of a backtest, every penalty of a search and every month of a
 retraining; only a system of a few equations per model is left to solve.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,10 +17,10 @@ from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import name_of_least
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows, literal, named, stacked
 from shelfcast.operators.horizon import with_steps
-from shelfcast.operators.lags import DEFAULT_LAGS, in_series
+from shelfcast.operators.lags import DEFAULT_LAGS, in_series, rows_earlier
 from shelfcast.sources.artifacts import Artifact
 
-# Directions in which the lags vary less than this share of the most are taken as exact dependence.
+# A combination of lags whose variance is under this share of their mean square is taken to be constant.
 RANK_TOLERANCE = 1e-13
 
 
@@ -34,7 +34,8 @@ class Autoregression(Artifact):
 
     def prediction(self) -> Column:
         """The prediction for a row of `lag_examples`."""
-        return sum((weight * F.col(f"y_lag{lag}") for lag, weight in zip(self.lags, self.weights)), self.intercept)
+        terms = [f"double('{weight}') * y_lag{lag}" for lag, weight in zip(self.lags, self.weights)]
+        return F.expr(" + ".join(terms)) + self.intercept
 
     def unrolled(self, horizon: int) -> list[list[float]]:
         """For each step ahead, its weights on 1 and on the series' last values, the latest first.
@@ -51,55 +52,57 @@ class Autoregression(Artifact):
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count, means and covariance matrix of some lags and, last, of `y`."""
+    """Over some examples, the sums of the products of each two of: the constant 1, the lags, and `y`."""
 
     lags: Sequence[int]
-    rows: int
-    means: np.ndarray
-    covariances: np.ndarray
+    products: np.ndarray
 
     @classmethod
-    def pooled(cls, lags: Sequence[int], parts: Sequence["Moments"]) -> "Moments":
-        """The moments of several sets of rows together."""
-        rows, size = sum(part.rows for part in parts), len(lags) + 1
-        means = sum((part.rows / rows * part.means for part in parts), np.zeros(size))
-        spreads = (part.covariances + np.outer(part.means - means, part.means - means) for part in parts)
-        covariances = sum((part.rows / rows * spread for part, spread in zip(parts, spreads)), np.zeros((size, size)))
-        return cls(lags, rows, means, covariances)
+    def pooled(cls, lags: Sequence[int], parts: Iterable["Moments"]) -> "Moments":
+        """The moments of several sets of examples together."""
+        return cls(lags, sum((part.products for part in parts), np.zeros((len(lags) + 2, len(lags) + 2))))
+
+    @property
+    def rows(self) -> int:
+        """The number of examples."""
+        return int(self.products[0, 0])
 
     def fit(self, penalty: float = 0.0) -> Autoregression:
-        """Minimise the mean squared error plus `penalty` times the squared weights; the intercept is free."""
-        system = self.covariances[:-1, :-1] + penalty * np.eye(len(self.lags))
-        weights = np.linalg.lstsq(system, self.covariances[:-1, -1], rcond=RANK_TOLERANCE)[0]
-        return Autoregression(list(self.lags), float(self.means[-1] - weights @ self.means[:-1]), weights.tolist())
+        """Minimise the mean squared error plus `penalty` times the squared weights; the intercept is free.
+
+        Where the lags depend on each other, the smallest of the equally good weights are taken.
+        """
+        averages = self.products / max(self.rows, 1)
+        means = averages[0, 1:]
+        covariances = averages[1:, 1:] - np.outer(means, means)
+        spreads, directions = np.linalg.eigh(covariances[:-1, :-1] + penalty * np.eye(len(self.lags)))
+        varies = spreads > RANK_TOLERANCE * averages[1:, 1:].max()
+        weights = directions[:, varies] @ (covariances[-1, :-1] @ directions[:, varies] / spreads[varies])
+        return Autoregression(list(self.lags), float(means[-1] - weights @ means[:-1]), weights.tolist())
 
 
 def lag_examples(history: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
     """The rows that have all their lags, as `y_lag<n>`. Null `y` counts as 0."""
-    lagged = {f"y_lag{lag}": F.lag("y", lag).over(in_series()) for lag in lags}
+    lagged = {f"y_lag{lag}": rows_earlier("y", lag) for lag in lags}
     return complete_rows(history.select(PANEL_COLUMNS).fillna(0.0, ["y"]).withColumns(lagged), f"y_lag{max(lags)}")
 
 
 def moments_by(examples: DataFrame, lags: Sequence[int], period: Column) -> dict[Hashable, Moments]:
     """The moments of the examples in each period, in one pass. A few dozen numbers per period are collected."""
-    names = [*[f"y_lag{lag}" for lag in lags], "y"]
-    upper = np.triu_indices(len(names))
-    figures = examples.groupBy(period).agg(
-        F.count("*"),
-        F.array([F.avg(name) for name in names]),
-        F.array([F.covar_pop(names[left], names[right]) for left, right in zip(*upper)]),
-    )
+    terms = ["double(1)", *[f"y_lag{lag}" for lag in lags], "y"]
+    upper = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[left]} * {terms[right]})" for left, right in zip(*upper))
     moments = {}
-    for key, rows, means, triangle in figures.collect():
-        covariances = np.empty((len(names), len(names)))
-        covariances[upper] = covariances.T[upper] = triangle
-        moments[key] = Moments(lags, rows, np.array(means), covariances)
+    for key, triangle in examples.groupBy(period).agg(F.expr(f"array({sums})")).collect():
+        products = np.empty((len(terms), len(terms)))
+        products[upper] = products.T[upper] = triangle
+        moments[key] = Moments(lags, products)
     return moments
 
 
 def moments_of(examples: DataFrame, lags: Sequence[int]) -> Moments:
     """The moments of all examples."""
-    return Moments.pooled(lags, list(moments_by(examples, lags, F.lit("all")).values()))
+    return Moments.pooled(lags, moments_by(examples, lags, F.lit("all")).values())
 
 
 def recursive_forecasts(history: DataFrame, horizon: int, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
@@ -155,7 +158,7 @@ def search_penalties(
 
 def _origins(history: DataFrame, depth: int, is_origin: Column) -> DataFrame:
     """The rows to forecast from, each with the series' last values up to it as `y_back<n>`."""
-    recent = {f"y_back{back}": F.lag("y", back, 0.0).over(in_series()) for back in range(depth)}
+    recent = {f"y_back{back}": F.zeroifnull(rows_earlier("y", back)) for back in range(depth)}
     marked = history.select("unique_id", F.col("ds").alias("last_ds"), *named(recent), is_origin.alias("is_origin"))
     return marked.where("is_origin")
 

@@ -77,6 +77,5 @@ class Experiment:
         }
         row = [self.run_id, self.name, json.dumps(settings)]
         run = literal_rows(self.store.spark, [row], "run_id string, experiment_name string, params string")
-        run_together(
-            self.store.spark, [partial(self.store.log_settings, run), partial(self.store.save, self.run_id, self.fitted)]
-        )
+        writes = [partial(self.store.log_settings, run), partial(self.store.save, self.run_id, self.fitted)]
+        run_together(self.store.spark, writes)

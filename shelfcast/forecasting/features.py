@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import SERIES_KEY, literal_rows, named, require_columns, stacked
-from shelfcast.operators.lags import in_series, lag_columns
+from shelfcast.operators.columns import SERIES_KEY, literal_rows, quoted, require_columns, stacked
+from shelfcast.operators.lags import in_series, lag_columns, rows_earlier
 from shelfcast.operators.panel import fill_calendar
 from shelfcast.sources.artifacts import Artifact
 
@@ -119,13 +119,14 @@ def describe_days(days: DataFrame, inputs: Inputs, effects: WeekdayEffects) -> D
     memory = in_series().rowsBetween(-MEMORY_DAYS, -1)
     earlier = in_series().rowsBetween(Window.unboundedPreceding, -1)
     level = F.coalesce(F.avg(inputs.target).over(memory), F.last(inputs.target, True).over(earlier), F.lit(0.0))
-    lags = sorted({lag for group in TARGET_LAGS.values() for lag in group})
+    lags = {f"_lag{lag}": rows_earlier(inputs.target, lag) for lag in sorted(set().union(*TARGET_LAGS.values()))}
     covariate = _covariate_lags(inputs.covariate)
-    looked_back = dense.withColumns(
-        {"level": level, **{f"_lag{lag}": F.lag(inputs.target, lag).over(in_series()) for lag in lags}, **covariate}
+    return dense.withColumns({"level": level, **lags, **covariate}).select(
+        *days.columns,
+        "level",
+        _zero_filled(_past_features(inputs)).alias("past"),
+        _zero_filled(_given_features(inputs, list(covariate))).alias("given"),
     )
-    past, given = _past_features(inputs), _given_features(inputs, list(covariate))
-    return looked_back.select(*days.columns, "level", _zero_filled(past).alias("past"), _zero_filled(given).alias("given"))
 
 
 def past_features(memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,35 +145,36 @@ def _group(category: str) -> Column:
     return F.pmod(F.hash(category), F.lit(CATEGORY_GROUPS))
 
 
-def _zero_filled(features: dict[str, Column]) -> Column:
-    return F.struct(named({name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}))
+def _zero_filled(features: dict[str, str]) -> Column:
+    fields = [f"coalesce(double({value}), 0) AS {quoted(name)}" for name, value in features.items()]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def _covariate_lags(covariate: str) -> dict[str, Column]:
     """The usual lag features, with an expanding mean that also covers the days dropped from a saved history."""
     earlier = in_series().rowsBetween(Window.unboundedPreceding, -1)
     amount = F.zeroifnull(F.sum(covariate).over(earlier)) + F.zeroifnull("older_sum")
-    mean = F.try_divide(amount, F.count(covariate).over(earlier) + F.col("older_count"))
+    mean = F.try_divide(amount, F.count(covariate).over(earlier) + F.zeroifnull("older_count"))
     return lag_columns(covariate) | {f"{covariate}_expanding_mean_lag1": mean}
 
 
-def _past_features(inputs: Inputs) -> dict[str, Column]:
-    def known_mean(lags: Sequence[int]) -> Column:
-        values = [F.col(f"_lag{lag}") for lag in lags]
-        return F.try_divide(sum(map(F.zeroifnull, values)), sum(value.isNotNull().cast("int") for value in values))
+def _past_features(inputs: Inputs) -> dict[str, str]:
+    def departure(lags: Sequence[int]) -> str:
+        amount = " + ".join(f"coalesce(_lag{lag}, 0)" for lag in lags)
+        known = " + ".join(f"int(_lag{lag} IS NOT NULL)" for lag in lags)
+        return f"(try_divide({amount}, {known}) - level) / (abs(level) + 1)"
 
-    level = F.col("level")
-    return {f"{inputs.target}_{name}": (known_mean(lags) - level) / scale_of(level) for name, lags in TARGET_LAGS.items()}
+    return {f"{inputs.target}_{name}": departure(lags) for name, lags in TARGET_LAGS.items()}
 
 
-def _given_features(inputs: Inputs, covariate_lags: Sequence[str]) -> dict[str, Column]:
+def _given_features(inputs: Inputs, covariate_lags: Sequence[str]) -> dict[str, str]:
+    """Quantities enter through `asinh`, a logarithm that also takes zero and negative numbers."""
     usual = f"{inputs.covariate}_expanding_mean_lag1"
+    effects = [f"{name}_weekday_effect" for name in inputs.categories]
     return {
-        **{name: F.asinh(name) - F.asinh(usual) for name in covariate_lags},
-        usual: F.asinh(usual),
-        **{f"{name}_weekday_effect": F.col(f"{name}_weekday_effect") for name in inputs.categories},
-        **{name: F.asinh(name) for name in inputs.numbers},
-        **{name: F.col(name) for name in inputs.flags},
-        "dayofweek": F.weekday("ds"),
-        "is_weekend": F.weekday("ds") >= 5,
+        **{name: f"asinh({quoted(name)}) - asinh({quoted(usual)})" for name in covariate_lags if name != usual},
+        **{name: f"asinh({quoted(name)})" for name in (usual, *inputs.numbers)},
+        **{name: quoted(name) for name in (*effects, *inputs.flags)},
+        "dayofweek": "weekday(ds)",
+        "is_weekend": "weekday(ds) >= 5",
     }

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
-from shelfcast.forecasting import learners
 from shelfcast.forecasting.features import (
     MEMORY_DAYS,
     Inputs,
@@ -24,6 +23,7 @@ from shelfcast.forecasting.features import (
     recent_history,
     scale_of,
 )
+from shelfcast.forecasting.learners import DEFAULT_MODELS, NO_CHANGE, ModelArrays, scorer, to_arrays, train
 from shelfcast.functions.dates import is_national_holiday
 from shelfcast.operators.columns import complete_rows, require_columns
 from shelfcast.operators.horizon import future_days, with_planned_values
@@ -33,6 +33,9 @@ from shelfcast.session import run_together
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.workspace import materialize
 
+# Training passes over its rows dozens of times. They are dealt to all cores, but within these numbers per task.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
+
 
 @dataclass
 class FittedForecaster(Artifact):
@@ -42,7 +45,7 @@ class FittedForecaster(Artifact):
     settings: dict[str, dict[str, Any]]
     feature_names: list[str]
     effects: WeekdayEffects
-    models: dict[str, learners.ModelArrays]
+    models: dict[str, ModelArrays]
     history: DataFrame
 
     def continuing(self, history: DataFrame) -> "FittedForecaster":
@@ -83,13 +86,13 @@ class FittedForecaster(Artifact):
 class Forecaster:
     """Which models to train (see `learners.DEFAULT_MODELS`), and on which columns."""
 
-    models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: dict(learners.DEFAULT_MODELS))
+    models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: dict(DEFAULT_MODELS))
     inputs: Inputs = field(default_factory=Inputs)
 
     @classmethod
     def of(cls, *names: str, inputs: Inputs | None = None) -> "Forecaster":
         """A forecaster with some of the default models."""
-        return cls({name: learners.DEFAULT_MODELS[name] for name in names}, inputs or Inputs())
+        return cls({name: DEFAULT_MODELS[name] for name in names}, inputs or Inputs())
 
     def predict(self, horizon: int) -> NoReturn:
         """Refuse to forecast: nothing has been learned yet."""
@@ -102,33 +105,38 @@ class Forecaster:
             spark, [partial(self._examples, history), lambda: materialize(recent_history(history, self.inputs))]
         )
 
-        def train(settings: Mapping[str, Any]) -> learners.ModelArrays:
-            return learners.NO_CHANGE if examples is None else learners.to_arrays(spark, learners.train(examples, settings))
+        def arrays_of(settings: Mapping[str, Any]) -> ModelArrays:
+            return NO_CHANGE if examples is None else to_arrays(spark, train(examples, settings))
 
-        trained = run_together(spark, [partial(train, settings) for settings in self.models.values()])
+        trained = run_together(spark, [partial(arrays_of, settings) for settings in self.models.values()])
         settings = {name: dict(values) for name, values in self.models.items()}
         return FittedForecaster(self.inputs, settings, names, effects, dict(zip(self.models, trained)), recent)
 
     def score_next_days(self, history: DataFrame, later: DataFrame) -> DataFrame:
         """Train on a history, then predict each later row from the actuals of the days before it."""
         effects, _, examples = self._examples(history)
-        timeline = later.withColumn("_later", F.lit(True)).unionByName(history, allowMissingColumns=True)
+        recent = recent_history(history, self.inputs)
+        timeline = later.withColumn("_later", F.lit(True)).unionByName(recent, allowMissingColumns=True)
         days = _with_vector(describe_days(timeline, self.inputs, effects).where("_later"))
         if examples is None:
             return days.select(*later.columns, *[F.col("level").alias(name) for name in self.models])
-        trainings = [partial(learners.train, examples, settings) for settings in self.models.values()]
+        trainings = [partial(train, examples, settings) for settings in self.models.values()]
         trained: list[Model] = run_together(history.sparkSession, trainings)
         for name, model in zip(self.models, trained):
             days = model.setPredictionCol(name).transform(days)
         level = F.col("level")
-        return days.select(*later.columns, *[(level + scale_of(level) * F.col(name)).alias(name) for name in self.models])
+        predictions = [(level + scale_of(level) * F.col(name)).alias(name) for name in self.models]
+        return days.select(*later.columns, *predictions)
 
     def _examples(self, history: DataFrame) -> tuple[WeekdayEffects, list[str], DataFrame | None]:
         """The category encoding, the feature names and the stored training rows, if there are any."""
         require_columns(history, self.inputs.columns)
-        effects = learn_weekday_effects(history, self.inputs)
+        spark = history.sparkSession
+        effects, rows = run_together(spark, [partial(learn_weekday_effects, history, self.inputs), history.count])
+        tasks = max(1 + rows // MAX_TASK_ROWS, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS))
         target, level = F.col(self.inputs.target), F.col("level")
-        seen = history.select(*self.inputs.columns, F.count(target).over(in_series()).alias("_values_so_far"))
+        dealt = history.select(self.inputs.columns).repartition(tasks, "unique_id")
+        seen = dealt.withColumn("_values_so_far", F.count(target).over(in_series()))
         days = describe_days(seen, self.inputs, effects)
         # Weighing by scale keeps small series, whose relative errors are large, from outvoting the others.
         label, weight = (target - level) / scale_of(level), scale_of(level)
@@ -142,9 +150,9 @@ def _with_vector(days: DataFrame) -> DataFrame:
 
 
 def _forecast_batches(
-    models: Mapping[str, learners.ModelArrays], horizon: int, batches: Iterator[pa.RecordBatch]
+    models: Mapping[str, ModelArrays], horizon: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    scorers = {name: learners.scorer(model) for name, model in models.items()}
+    scorers = {name: scorer(model) for name, model in models.items()}
     for batch in batches:
         size = batch.num_rows
         memory = batch["memory"].flatten().to_numpy().reshape(size, MEMORY_DAYS)

@@ -6,26 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
-from shelfcast.operators.columns import complete_rows, named, require_columns
+from shelfcast.operators.columns import complete_rows, named, quoted, require_columns
 from shelfcast.operators.quantiles import quantiles
 
 # The most values that one task may hold for a group's median.
 IN_MEMORY_GROUP_ROWS = 100_000
 
 
-def sort_key(order: Sequence[str]) -> Column:
-    """One value that sorts like several columns."""
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+def sort_key(order: Sequence[str]) -> str:
+    """SQL for one value that sorts like several columns."""
+    return f"({', '.join(map(quoted, order))})"
 
 
-def latest_value(column: Column | str, order: Column) -> Column:
-    """Aggregate: the non-null value that comes last in an order."""
-    return F.max_by(column, F.when(F.isnotnull(column), order))
+def latest_value(column: str, order: Sequence[str]) -> Column:
+    """Aggregate: the non-null value that comes last in the order of some columns."""
+    return F.expr(f"max_by({quoted(column)}, if({quoted(column)} IS NULL, NULL, {sort_key(order)}))")
 
 
-def earliest_value(column: Column | str, order: Column) -> Column:
-    """Aggregate: the non-null value that comes first in an order."""
-    return F.min_by(column, F.when(F.isnotnull(column), order))
+def earliest_value(column: str, order: Sequence[str]) -> Column:
+    """Aggregate: the non-null value that comes first in the order of some columns."""
+    return F.expr(f"min_by({quoted(column)}, if({quoted(column)} IS NULL, NULL, {sort_key(order)}))")
 
 
 RULES: dict[str, Callable[[str], Column]] = {
@@ -45,7 +45,7 @@ ORDERED_RULES = {"first": earliest_value, "last": latest_value}
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
     """The last whole row of each group, nulls included. `figures` are aggregates that add or replace columns."""
     others = [name for name in frame.columns if name not in keys and name not in figures]
-    latest = F.max_by(F.struct(others), sort_key(order)).alias("_latest")
+    latest = F.max_by(F.struct(others), F.expr(sort_key(order))).alias("_latest")
     return frame.groupBy(*keys).agg(latest, *named(figures)).select(*keys, "_latest.*", *figures)
 
 
@@ -78,7 +78,7 @@ def apply_rules(
     medians = [column for column, rule in rules.items() if rule == "median"]
     set_aside = medians if medians and _has_large_group(rows, keys) else []
     figures = {
-        column: RULES[rule](column) if rule in RULES else ORDERED_RULES[rule](column, sort_key(order))
+        column: RULES[rule](column) if rule in RULES else ORDERED_RULES[rule](column, order)
         for column, rule in rules.items()
         if column not in set_aside
     }

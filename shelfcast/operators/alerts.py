@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import complete_rows
-from shelfcast.operators.ordering import with_blocks, with_previous, with_running_max
+from shelfcast.operators.ordering import with_blocks, with_earlier_max
 
 READING_COLUMNS = ["entry_id", "product_id", "received_date", "stock_quantity", "reorder_point"]
 
@@ -18,11 +18,11 @@ def reorder_alerts(readings: DataFrame) -> DataFrame:
     """The readings, in `entry_id` order, that are low while the product's previous one was not, with the `shortfall`.
 
     A reading for an older day than the product has already reported is stale, and neither raises nor ends an alert.
+    The earlier reading with the greatest day and entry is thus both the previous one that counts and the test for that.
     """
-    product = ["product_id"]
-    dated = with_running_max(with_blocks(readings, "entry_id"), product, "entry_id", "received_date", "newest_date")
-    current = dated.where(F.col("received_date") == F.col("newest_date"))
-    levels = current.withColumn("is_low", F.col("stock_quantity") <= F.col("reorder_point"))
-    changes = with_previous(levels, product, "entry_id", ["is_low"], "previous")
-    falls = changes.where(F.col("is_low") & ~F.coalesce("previous.is_low", F.lit(False)))
-    return falls.select(*readings.columns, (F.col("reorder_point") - F.col("stock_quantity")).alias("shortfall"))
+    is_low = F.col("stock_quantity") <= F.col("reorder_point")
+    state = F.struct("received_date", "entry_id", is_low.alias("is_low"))
+    tracked = with_earlier_max(with_blocks(readings, "entry_id"), ["product_id"], "entry_id", state, "previous")
+    is_a_fall = (F.col("received_date") >= F.col("previous.received_date")) & ~F.col("previous.is_low")
+    alerts = tracked.where(is_low & F.coalesce(is_a_fall, F.lit(True)))
+    return alerts.select(*readings.columns, (F.col("reorder_point") - F.col("stock_quantity")).alias("shortfall"))

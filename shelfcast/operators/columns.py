@@ -19,6 +19,11 @@ SERIES_KEY = ["unique_id", "ds"]
 PANEL_COLUMNS = [*SERIES_KEY, "y"]
 
 
+def quoted(name: str) -> str:
+    """A column name for use in SQL text, which is far quicker to build than `Column` calls across many columns."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming all of them, if any columns are missing."""
     missing = [name for name in names if name not in frame.columns]
@@ -35,7 +40,7 @@ def columns_of(frame: DataFrame, kinds: tuple[type, ...], without: Iterable[str]
 def complete_rows(frame: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null. Unlike `dropna`, the filter reaches the scan."""
     require_columns(frame, names)
-    return frame.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+    return frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def as_panel(frame: DataFrame, series: str, day: str, target: str, others: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +62,8 @@ def model_ready(frame: DataFrame, drop: Sequence[str] = (), fill: float = 0) ->
 
 
 def fill_columns(frame: DataFrame, fills: Mapping[str, object]) -> DataFrame:
-    """Replace nulls by a constant or an expression per column, keeping each column's type."""
-    return frame.withColumns(
-        {name: F.coalesce(name, F.lit(fill).cast(frame.schema[name].dataType)) for name, fill in fills.items()}
-    )
+    """Replace nulls by a constant or an expression per column."""
+    return frame.withColumns({name: F.ifnull(name, F.lit(fill)) for name, fill in fills.items()})
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -75,7 +78,8 @@ def stacked(rows: Iterable[Mapping[str, object]]) -> Column:
 
 def long_numbers(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Numeric columns as (`column_name`, `value`) rows, so that one aggregate serves them all."""
-    return frame.unpivot([], [F.col(name).cast("double").alias(name) for name in names], "column_name", "value")
+    doubles = frame.selectExpr([f"double({name}) AS {name}" for name in map(quoted, names)])
+    return doubles.unpivot([], None, "column_name", "value")
 
 
 def literal(value: object, kind: str | T.DataType) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import clamp
-from shelfcast.operators.columns import DATES, columns_of, stacked
+from shelfcast.operators.columns import DATES, columns_of, quoted, stacked
 
 STRONG_CORRELATION = 0.7
 
@@ -40,11 +40,12 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     `r` is null with fewer than two rows, or if either column is constant on them.
     """
     dates = columns_of(frame, DATES)
-    numbers = frame.select(
-        [(F.unix_date(F.to_date(name)) if name in dates else F.col(name)).cast("double").alias(name) for name in columns]
-    )
-    # A row of nulls counts for no pair, and makes an input without any rows report its pairs too.
-    blank = frame.sparkSession.range(1, numPartitions=1).select([F.lit(None).cast("double") for _ in columns])
+    values = [f"unix_date(date({quoted(name)}))" if name in dates else quoted(name) for name in columns]
+    # One array per row converts to Arrow faster than as many columns.
+    row = F.array([F.expr(f"coalesce(double({value}), double('NaN'))") for value in values])
+    numbers = frame.select(row.alias("row"))
+    # A row of unknowns counts for no pair, and makes an input without any rows report its pairs too.
+    blank = frame.sparkSession.sql(f"SELECT array_repeat(double('NaN'), {len(columns)})")
     pooled = _pool(numbers.union(blank).mapInArrow(_partition_moments, PARTIAL_SCHEMA))
     names = F.lit(list(columns))
     return pooled.select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "pair_count", "r")
@@ -65,7 +66,7 @@ def rank_predictors(pairs: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 
 def _batch_moments(batch: pa.RecordBatch) -> _Moments:
-    values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    values = batch["row"].flatten().to_numpy().reshape(batch.num_rows, -1).T
     known = np.isfinite(values)
     # Measuring each column from one of its own values keeps a constant column at exactly zero.
     origin = np.where(known.any(axis=1), values[np.arange(len(values)), known.argmax(axis=1)], 0.0)[:, None]

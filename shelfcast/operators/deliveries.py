@@ -42,7 +42,8 @@ def by_month(offers: DataFrame) -> DataFrame:
 def lead_time_grid(days: DataFrame, offers: DataFrame) -> DataFrame:
     """Every day with every offer: its season flag, the range of lead times to expect, and the day's weather."""
     offered = _distinct_offers(offers).withColumn("travel_days", weather.travel_days(F.col("distance_km")))
-    calendar = days.withColumns({"month": F.month("ds")} | {name: weather.delay_days(end) for name, end in ENDS.items()})
+    delays = {name: weather.delay_days(end) for name, end in ENDS.items()}
+    calendar = days.withColumns({"month": F.month("ds"), **delays})
     return (
         by_month(offered)
         .join(F.broadcast(calendar), "month")
@@ -122,7 +123,9 @@ def plan_deliveries(
 
 def _distinct_offers(offers: DataFrame) -> DataFrame:
     """One row per offer, spread over all tasks: adaptive execution cannot see that each will become hundreds."""
-    return offers.dropDuplicates(["offer_id"]).repartition(shuffle_partitions(offers.sparkSession), "offer_id")
+    tasks = shuffle_partitions(offers.sparkSession)
+    # A repartition by the id itself would be dropped as redundant.
+    return offers.dropDuplicates(["offer_id"]).repartition(tasks, F.xxhash64("offer_id"))
 
 
 def _daily_quotas(monthly: DataFrame, days: DataFrame, capacity: DataFrame, limit: int, share: float) -> DataFrame:
@@ -132,14 +135,14 @@ def _daily_quotas(monthly: DataFrame, days: DataFrame, capacity: DataFrame, limi
     }
     available = monthly.groupBy("month").agg(*named(counts))
     in_season, out_of_season = map(F.col, counts)
-    planned = F.col("products_planned")
+    planned, dock_room = F.col("products_planned"), F.greatest("max_products", F.lit(0))
     reserved = F.greatest(F.floor(planned * Decimal(str(share))).cast("bigint"), (planned > 1).cast("bigint"))
     return (
         days.withColumn("month", F.month("ds"))
         .join(capacity, "ds", "left")
         .join(F.broadcast(available), "month", "left")
         .fillna(0, list(counts))
-        .withColumn("products_planned", F.least(F.greatest("max_products", F.lit(0)), F.lit(limit), in_season + out_of_season))
+        .withColumn("products_planned", F.least(dock_room, F.lit(limit), in_season + out_of_season))
         .withColumn("out_of_season_delivered", F.least(reserved, out_of_season))
         .withColumn("in_season_delivered", F.least(planned - F.col("out_of_season_delivered"), in_season))
     )

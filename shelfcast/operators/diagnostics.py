@@ -29,7 +29,8 @@ DEPENDENCE_TOLERANCE = 1e-10
 
 def daily_totals(rows: DataFrame, day: str, measures: Sequence[str]) -> DataFrame:
     """A panel with one series per measure, holding its total over all rows of each date."""
-    totals = complete_rows(rows, day).groupBy(F.col(day).alias("ds")).agg(*[F.sum(name).alias(name) for name in measures])
+    dates = complete_rows(rows, day).groupBy(F.col(day).alias("ds"))
+    totals = dates.agg(*[F.sum(name).alias(name) for name in measures])
     return totals.select(stacked({"unique_id": name, "ds": F.col("ds"), "y": F.col(name)} for name in measures))
 
 

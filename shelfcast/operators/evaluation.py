@@ -42,7 +42,9 @@ def bound(forecasts: DataFrame, model: str, side: str, level: int) -> Column:
 def match_actuals(forecasts: DataFrame, actuals: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The forecast rows, each once, that have a known actual `y`. A `y` sent with the forecasts is discarded."""
     known = actuals.select(*PANEL_COLUMNS, *attributes).where(F.col("y").isNotNull() & ~F.isnan("y"))
-    return forecasts.drop("y").dropDuplicates(SERIES_KEY).join(known, SERIES_KEY)
+    # Removing repeats has already shuffled the forecasts by key. Without the hint, a well-compressed panel of
+    # millions of rows looks small enough to broadcast.
+    return forecasts.drop("y").dropDuplicates(SERIES_KEY).join(known.hint("merge"), SERIES_KEY)
 
 
 def score(
@@ -76,9 +78,8 @@ def by_metric(scores: DataFrame) -> DataFrame:
     def figure(model: str, measure: str) -> Column:
         return F.when(F.col(model)["pair_count"] > 0, F.col(model)[measure].cast("double"))
 
-    return scores.select(
-        *keys, stacked({"metric": measure, **{model: figure(model, measure) for model in models}} for measure in measures)
-    )
+    rows = [{"metric": measure, **{model: figure(model, measure) for model in models}} for measure in measures]
+    return scores.select(*keys, stacked(rows))
 
 
 def model_statistics(scores: DataFrame) -> DataFrame:
@@ -104,7 +105,9 @@ def model_statistics(scores: DataFrame) -> DataFrame:
     medians = (
         quantiles(values, ["model", "metric"], "value", {"median": 0.5})
         .groupBy("model")
-        .agg(*[F.max(F.when(F.col("metric") == name, F.col("median"))).alias(f"{name}_median_agg") for name in measures])
+        .pivot("metric", measures)
+        .max("median")
+        .toDF("model", *[f"{measure}_median_agg" for measure in measures])
     )
     return overall.select(F.inline("models")).join(F.broadcast(medians), "model", "left")
 

@@ -1,6 +1,7 @@
 """The days that follow each series' history, and the inputs known for them."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from shelfcast.operators.panel import fill_both_ways
 from shelfcast.operators.seasons import with_season_flag
 
 
+def days_from(panel: DataFrame, start: date, count: int) -> DataFrame:
+    """A panel's rows on a number of days, the first of which is `start`."""
+    return panel.where(F.col("ds").between(start, start + timedelta(days=count - 1)))
+
+
 def with_steps(origins: DataFrame, horizon: int) -> DataFrame:
     """Repeat each row for every `step` of the horizon, with `ds` that many days after its `last_ds`."""
     if horizon < 1:

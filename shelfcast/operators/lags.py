@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from shelfcast.functions.dates import month_number, week_start
 from shelfcast.functions.numeric import look_up
-from shelfcast.operators.columns import columns_of, complete_rows, require_columns
+from shelfcast.operators.columns import columns_of, complete_rows, quoted, require_columns
 from shelfcast.operators.ordering import BLOCK, with_blocks, with_position, with_previous
 
 DEFAULT_LAGS = (1, 2, 7)
@@ -22,6 +22,11 @@ def in_series() -> WindowSpec:
     return Window.partitionBy("unique_id").orderBy("ds")
 
 
+def rows_earlier(column: str, rows: int) -> Column:
+    """The series' value some rows earlier, null if there is no such row."""
+    return F.expr(f"lag({quoted(column)}, {rows}) OVER (PARTITION BY unique_id ORDER BY ds)")
+
+
 def days_earlier(value: Column | str, days: int) -> Column:
     """The series' value exactly some calendar days earlier, null if that day is absent."""
     return F.max(value).over(Window.partitionBy("unique_id").orderBy(F.unix_date("ds")).rangeBetween(-days, -days))
@@ -34,7 +39,7 @@ def lag_columns(column: str, lags: Sequence[int] = DEFAULT_LAGS, window: int = D
     lagged_window = series.rowsBetween(1 - 2 * window, -window)
     is_full = F.count(column).over(lagged_window) == window
     return {
-        **{f"{column}_lag{lag}": F.lag(column, lag).over(series) for lag in lags},
+        **{f"{column}_lag{lag}": rows_earlier(column, lag) for lag in lags},
         f"{column}_expanding_mean_lag1": F.avg(column).over(earlier),
         f"{column}_rolling_mean_lag{window}_window_size{window}": F.when(is_full, F.avg(column).over(lagged_window)),
     }
@@ -75,7 +80,7 @@ def with_earlier_periods(panel: DataFrame, column: str = "y") -> DataFrame:
 
 def series_difference(column: str) -> Column:
     """The change since the series' previous row; 0 for its first row and wherever either value is null."""
-    return F.coalesce(F.col(column) - F.lag(column).over(in_series()), F.lit(0))
+    return F.coalesce(F.col(column) - rows_earlier(column, 1), F.lit(0))
 
 
 def replace_by_differences(rows: DataFrame, columns: Sequence[str], order: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -44,11 +44,11 @@ def with_previous(blocked: DataFrame, keys: Sequence[str], order: str, columns:
     return carried.withColumn(name, previous).drop("_carried")
 
 
-def with_running_max(blocked: DataFrame, keys: Sequence[str], order: str, column: str, name: str) -> DataFrame:
-    """Add the greatest value of a column in the group so far, the row's own included."""
-    carried = _carry_in(blocked, keys, F.max(column), F.max)
-    so_far = _inside_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return carried.withColumn(name, F.greatest(F.max(column).over(so_far), "_carried")).drop("_carried")
+def with_earlier_max(blocked: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
+    """Add the greatest value among the group's earlier rows; null for its first row."""
+    carried = _carry_in(blocked, keys, F.max(value), F.max)
+    earlier = _inside_block(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    return carried.withColumn(name, F.greatest(F.max(value).over(earlier), "_carried")).drop("_carried")
 
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, name: str) -> DataFrame:

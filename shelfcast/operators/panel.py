@@ -1,19 +1,21 @@
 """Turning irregular bookings into a regular panel: one row per series and period, without gaps.
 
 Rows are first merged per series and period, so a window never holds more rows than the calendar has periods,
-however many bookings a series has. Each merged row then generates the empty periods up to the next one. The
-dense panel, which is many times larger than the input, is therefore never shuffled or joined.
+however many bookings a series has. Each merged row then becomes a *stretch*: it stands for its own period and for
+the empty ones after it, `until` the next row. All filling is done on stretches, and `expand` comes last, so the
+dense panel, which is many times larger than the input, is never shuffled, sorted or joined.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import frequency_named
 from shelfcast.functions.numeric import total
-from shelfcast.operators.aggregation import apply_rules, latest_value, sort_key
+from shelfcast.operators.aggregation import apply_rules, latest_value
 from shelfcast.operators.columns import (
     DATES,
     FLAGS,
@@ -24,10 +26,9 @@ from shelfcast.operators.columns import (
     columns_of,
     complete_rows,
     fill_columns,
-    named,
+    quoted,
 )
 from shelfcast.operators.quantiles import most_frequent, quantiles
-from shelfcast.sources.workspace import materialize
 
 # What stands in for a text or a date that a series has not had yet, and for a text that it never has.
 MISSING_TEXT = "missing"
@@ -51,11 +52,11 @@ def merge_periods(
     """
     keyed = complete_rows(rows, series, day)
     one_moment_per_period = frequency == "day" and dict(rows.dtypes)[day] == "date"
-    recency = sort_key(order if order and one_moment_per_period else [day, *order])
-    figures = {name: total(name) for name in sums} | {name: latest_value(name, recency) for name in latest}
-    period = frequency_named(frequency).start(F.col(day)).alias(day)
-    merged = keyed.groupBy(series, period).agg(F.count("*").alias("entries"), *named(figures))
-    return merged.select(series, day, "entries", *[name for name in rows.columns if name in figures])
+    recency = order if order and one_moment_per_period else [day, *order]
+    names = [name for name in rows.columns if name in (*sums, *latest)]
+    figures = [total(name) if name in sums else latest_value(name, recency) for name in names]
+    period = frequency_named(frequency).start(F.col(day))
+    return keyed.groupBy(series, period).agg(F.count("*"), *figures).toDF(series, day, "entries", *names)
 
 
 def overall_span(rows: DataFrame, series: str, day: str, frequency: str = "day") -> Column:
@@ -80,10 +81,12 @@ def fill_calendar(
     Every series covers `span`, or else its own first to last period. Where a value is missing, the `zero`
     columns are 0, the `carry` columns repeat the series' latest earlier value, and all others are null.
     """
-    return _expand(_stretches(observed, series, day, span, carry, frequency), series, day, zero, carry, frequency)
+    stretches = _stretches(observed, series, day, span, carry, frequency)
+    others = [name for name in observed.columns if name not in (series, day, *zero, *carry)]
+    return expand(stretches, day, zero=zero, null=others, frequency=frequency)
 
 
-def regularize(
+def filled_stretches(
     rows: DataFrame,
     series: str,
     day: str,
@@ -93,42 +96,57 @@ def regularize(
     frequency: str = "day",
     known: DataFrame | None = None,
     fill_numbers: float | None = None,
-    reused: bool = False,
 ) -> DataFrame:
-    """A gap-free panel of all columns but `order`, over the date range of the whole input.
+    """The stretches of a gap-free panel of all columns but `order`, over the date range of the whole input.
 
-    `entries` counts each period's rows and `target` sums them. Every other column holds its latest value so far.
+    `entries` counts a period's rows and `target` sums them. Every other column holds its latest value so far.
     Before a series' first value, text is 'missing' and dates are 1970-01-01. Numbers and flags there take the value
     that the series holds on most periods, unless `fill_numbers` gives a constant.
     With `known`, a frame of series ids, the panel has exactly those series, whether they have rows or not.
-    A panel that is `reused` by several actions is computed once, and stored in its compact form before expansion.
     """
     carry = [name for name in rows.columns if name not in (series, day, target, *order)]
     merged = merge_periods(rows, series, day, sums=[target], latest=carry, order=order, frequency=frequency)
     span = overall_span(rows, series, day, frequency)
     if known is not None:
         merged = _restrict_to(merged, known, series, day, span)
-
     stretches = _stretches(merged, series, day, span, carry, frequency)
-    attributes = merged.select(*carry)
-    numbers = columns_of(attributes, NUMBERS + FLAGS)
-    fills = dict.fromkeys(columns_of(attributes, TEXTS), MISSING_TEXT)
-    fills |= dict.fromkeys(columns_of(attributes, DATES), MISSING_DATE)
+
+    fixed = [series, day, "entries", target]
+    numbers, kinds = columns_of(merged, NUMBERS + FLAGS, without=fixed), dict(merged.dtypes)
+    fills = dict.fromkeys(["entries", target], F.lit(0))
+    fills |= dict.fromkeys(columns_of(merged, TEXTS, without=fixed), F.lit(MISSING_TEXT))
+    fills |= dict.fromkeys(columns_of(merged, DATES, without=fixed), F.lit(MISSING_DATE))
     if fill_numbers is not None:
-        fills |= dict.fromkeys(numbers, fill_numbers)
+        fills |= {name: F.lit(fill_numbers).cast(kinds[name]) for name in numbers}
     elif numbers:
         stretches = stretches.join(_usual_values(stretches, series, day, numbers, frequency), series, "left")
-        fills |= {name: F.col("_usual")[index] for index, name in enumerate(numbers)}
-    if reused:
-        stretches = materialize(stretches)
-    dense = _expand(stretches, series, day, ["entries", target], carry, frequency)
-    return fill_columns(dense, fills).select(merged.columns)
+        fills |= {name: F.expr(f"CAST(_usual[{index}] AS {kinds[name]})") for index, name in enumerate(numbers)}
+    return fill_columns(stretches, fills).drop("_usual")
+
 
+def expand(
+    stretches: DataFrame, day: str, *, zero: Sequence[str] = (), null: Sequence[str] = (), frequency: str = "day"
+) -> DataFrame:
+    """One row per period of each stretch. After the first, `zero` columns are 0 and `null` ones null; others repeat."""
+
+    def value(name: str) -> str:
+        once = f"if(_period = {quoted(day)}, {quoted(name)}, NULL)"
+        if name in zero:
+            return f"coalesce({once}, 0)"
+        if name in null:
+            return once
+        return "_period" if name == day else quoted(name)
 
-def daily_inventory(log: DataFrame, reused: bool = False) -> DataFrame:
-    """The inventory log regularised to one row per product and day, with later entries overruling earlier ones."""
-    business = log.drop("loaded_at")
-    return regularize(business, "product_id", "received_date", "sales_volume", order=["entry_id"], reused=reused)
+    dense = stretches.withColumn("_period", F.explode(F.sequence(day, "until", _step(frequency))))
+    return dense.selectExpr([f"{value(name)} AS {quoted(name)}" for name in stretches.columns if name != "until"])
+
+
+def regularize(
+    rows: DataFrame, series: str, day: str, target: str, *, frequency: str = "day", **options: Any
+) -> DataFrame:
+    """A gap-free panel with one row per series and period; see `filled_stretches` for its rules and options."""
+    stretches = filled_stretches(rows, series, day, target, frequency=frequency, **options)
+    return expand(stretches, day, zero=["entries", target], frequency=frequency)
 
 
 def forecast_panel(
@@ -188,41 +206,29 @@ def _restrict_to(merged: DataFrame, known: DataFrame, series: str, day: str, spa
 def _stretches(
     observed: DataFrame, series: str, day: str, span: Column | None, carry: Sequence[str], frequency: str
 ) -> DataFrame:
-    """Carry values forward, and mark the periods `_from` and `_until` that each observed row stands for."""
+    """Carry values forward and add `until`. A series that starts late gets a stretch of nulls in front."""
     ordered = Window.partitionBy(series).orderBy(day)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first, last = (F.col(day), F.col(day)) if span is None else (span["first"], span["last"])
-    return observed.withColumns(
-        {
-            **{name: F.last(name, ignorenulls=True).over(so_far) for name in carry},
-            "_from": F.when(F.row_number().over(ordered) == 1, first).otherwise(F.col(day)),
-            "_until": F.coalesce(F.lead(day).over(ordered) - _step(frequency), last),
-        }
-    )
+    so_far = f"OVER (PARTITION BY {quoted(series)} ORDER BY {quoted(day)} ROWS UNBOUNDED PRECEDING)"
+    carried = {name: F.expr(f"last({quoted(name)}) IGNORE NULLS {so_far}") for name in carry}
+    until = F.coalesce(F.lead(day).over(ordered) - _step(frequency), day if span is None else span["last"])
+    if span is None:
+        return observed.withColumns({**carried, "until": until})
 
-
-def _expand(
-    stretches: DataFrame, series: str, day: str, zero: Sequence[str], carry: Sequence[str], frequency: str
-) -> DataFrame:
-    """One row per period of each stretch. The series' `_usual` values hold for all of them."""
-    period, observed_on = F.col("_period"), F.col(day)
-    is_observed, has_begun = period == observed_on, period >= observed_on
-    values = {
-        name: F.when(has_begun if name in carry else is_observed, F.col(name))
-        for name in stretches.columns
-        if name not in (series, day, "_from", "_until", "_usual")
-    }
-    dense = stretches.withColumn("_period", F.explode(F.sequence("_from", "_until", _step(frequency))))
-    dense = dense.withColumns({**values, day: period}).drop("_from", "_until", "_period")
-    return fill_columns(dense, dict.fromkeys(zero, 0))
+    starts_late = (F.row_number().over(ordered) == 1) & (F.col(day) > span["first"])
+    marked = observed.withColumns({**carried, "until": until, "_gap_start": F.when(starts_late, span["first"])})
+    doubled = marked.selectExpr("*", "explode(if(_gap_start IS NULL, array(false), array(true, false))) AS _is_gap")
+    gap_end = f"{quoted(day)} - {frequency_named(frequency).interval}"
+    in_gap, names = {series: quoted(series), day: "_gap_start", "until": gap_end}, [*observed.columns, "until"]
+    values = [f"if(_is_gap, {in_gap.get(name, 'NULL')}, {quoted(name)})" for name in names]
+    return doubled.selectExpr(values).toDF(*names)
 
 
 def _usual_values(stretches: DataFrame, series: str, day: str, columns: Sequence[str], frequency: str) -> DataFrame:
     """Per series, the array `_usual` with each column's most frequent value, weighing rows by their periods."""
-    periods = F.size(F.sequence(day, "_until", _step(frequency))).alias("periods")
-    values = F.posexplode(F.array([F.col(name).cast("double") for name in columns])).alias("index", "value")
+    periods = F.size(F.sequence(day, "until", _step(frequency))).alias("periods")
+    values = F.posexplode(F.array([F.expr(f"double({quoted(name)})") for name in columns])).alias("index", "value")
     return (
-        stretches.select(series, periods, *columns)
+        stretches.select("*", periods)
         .select(series, "periods", values)
         .groupBy(series, "index", "value")
         .agg(F.sum("periods").alias("periods"))

@@ -1,68 +1,63 @@
 """Column profiles and outlier screening."""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import long_numbers, named, stacked
+from shelfcast.operators.columns import literal, literal_rows, long_numbers, named, quoted
 from shelfcast.operators.joins import attach_group_figures
-from shelfcast.operators.quantiles import quantiles
+from shelfcast.operators.quantiles import most_frequent, quantiles, quantiles_of_counts, value_counts
+from shelfcast.session import shuffle_partitions
+
+Number = TypeVar("Number", Column, float)
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
 
-# Sketch sizes: distinct counts are off by about 0.8%, and frequencies by under 0.05% of the rows.
-DISTINCT_SKETCH_BITS = 14
-FREQUENT_VALUES_TRACKED = 4000
+# A KLL sketch of this size misses a rank by under 0.04% of the rows in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 
 def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Completeness, range, mean, sample deviation and exact median of each column."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name).cast("double")
-        figures = {
-            "column_name": F.lit(name),
-            "value_count": F.count(value),
-            "null_count": F.count("*") - F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "mean_value": F.avg(value),
-            "std_value": F.stddev_samp(value),
-        }
-        return F.struct(named(figures))
-
-    profiles = frame.agg(F.array([profile(name) for name in columns]).alias("profiles")).select(F.inline("profiles"))
-    medians = quantiles(long_numbers(frame, columns), ["column_name"], "value", {"median_value": 0.5})
-    return profiles.join(F.broadcast(medians.drop("value_count")), "column_name", "left")
+    """Completeness, range, mean, sample deviation and exact median of each column, from one count of their values."""
+    counts = value_counts(long_numbers(frame, columns), ["column_name"], "value")
+    medians = quantiles_of_counts(counts, ["column_name"], {"median_value": 0.5})
+    # The median is within one deviation of the mean, so sums measured from it lose no precision.
+    offset, frequency, size = F.col("value") - F.col("median_value"), F.col("frequency"), F.col("value_count")
+    squares = F.sum(offset * offset * frequency) - F.sum(offset * frequency) ** 2 / size
+    figures = {
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean_value": F.sum(F.col("value") * frequency) / size,
+        "std_value": F.sqrt(F.try_divide(squares, size - 1)),
+    }
+    profiles = counts.join(F.broadcast(medians), "column_name").groupBy(medians.columns).agg(*named(figures))
+    null_count = (frame.agg(F.count("*")).scalar() - size).alias("null_count")
+    listed = _for_every_column(profiles, columns, ["value_count"])
+    return listed.select("column_name", size, null_count, *figures, "median_value")
 
 
 def profile_texts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts of values, nulls and blanks per column, with sketched distinct counts and top values.
+    """Counts of values, nulls, blanks and distinct values per column, and its most frequent value.
 
-    One scan, and nothing but sketches of fixed size is shuffled.
+    One scan counts the values of all columns. Labels repeat so much that little is left to shuffle, which makes
+    these exact counts cheaper than feeding every cell to a pair of sketches.
     """
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        # The distinct-count sketch passes over empty text. The other one tracks nothing if no value stands out.
-        has_empty = (F.count_if(value == "") > 0).cast("bigint")
-        frequent = F.call_function("approx_top_k", value, F.lit(2), F.lit(FREQUENT_VALUES_TRACKED))["item"]
-        figures = {
-            "column_name": F.lit(name),
-            "value_count": F.count(value),
-            "null_count": F.count("*") - F.count(value),
-            "blank_count": F.count_if(F.trim(value) == ""),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)) + has_empty,
-            "top_value": F.coalesce(F.get(frequent, 0), F.get(frequent, 1), F.min(value)),
-        }
-        return F.struct(named(figures))
-
-    return frame.agg(F.array([profile(name) for name in columns]).alias("profiles")).select(F.inline("profiles"))
-
-
-def fences(q1: Column, q3: Column) -> dict[str, Column]:
+    value, frequency = F.col("value"), F.col("count")
+    counts = {
+        "value_count": F.sum(F.when(value.isNotNull(), frequency)),
+        "null_count": F.sum(F.when(value.isNull(), frequency)),
+        "blank_count": F.sum(F.when(F.trim(value) == "", frequency)),
+        "distinct_estimate": F.count(value),
+    }
+    values = frame.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    profiles = values.groupBy("column_name").agg(*named(counts), most_frequent(value, frequency).alias("top_value"))
+    return _for_every_column(profiles, columns, list(counts))
+
+
+def fences(q1: Number, q3: Number) -> dict[str, Number]:
     """The `lower_limit` and `upper_limit` beyond which a value is an outlier."""
     return {"lower_limit": q1 - FENCE_WIDTH * (q3 - q1), "upper_limit": q3 + FENCE_WIDTH * (q3 - q1)}
 
@@ -80,15 +75,44 @@ def outlier_rows(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> Data
     return fenced.select(*rows.columns, "_limits.*").withColumn("side", side).where(F.col("side").isNotNull())
 
 
-def screen_outliers(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+def screen_outliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched quartiles of each column, their fences, and the exact number of values outside them."""
-    sketched = frame.approxQuantile(list(columns), [0.25, 0.5, 0.75], rank_error)
-    counts, rows = {}, []
-    for name, quartiles in zip(columns, sketched):
-        q1, median, q3 = (F.lit(quartile).cast("double") for quartile in quartiles or [None] * 3)
-        limits = fences(q1, q3)
-        counts[f"{name}_values"] = F.count(name)
-        counts[f"{name}_outliers"] = F.count_if(~F.col(name).between(*limits.values()))
-        figures = {"column_name": name, "value_count": F.col(f"{name}_values"), "q1": q1, "median_value": median}
-        rows.append({**figures, "q3": q3, **limits, "outlier_count": F.col(f"{name}_outliers")})
-    return frame.agg(*named(counts)).select(stacked(rows))
+    quartiles = _sketched_quartiles(frame, columns)
+    limits = {name: tuple(fences(q1, q3).values()) for name, (q1, _, q3) in quartiles.items()}
+    outside = {
+        name: f"{quoted(name)} NOT BETWEEN double('{low}') AND double('{high}')" for name, (low, high) in limits.items()
+    }
+    counts = [
+        F.expr(f"struct(count({quoted(name)}) AS value_count, count_if({outside.get(name, 'false')}) AS outlier_count)")
+        for name in columns
+    ]
+    counted = frame.agg(F.map_from_arrays(F.lit(list(columns)), F.array(counts)).alias("counts"))
+    figures = ["q1", "median_value", "q3", "lower_limit", "upper_limit"]
+    sketched = literal({name: [*quartiles[name], *limits[name]] for name in quartiles}, "map<string, array<double>>")
+    return counted.select(F.explode("counts").alias("column_name", "counts")).select(
+        "column_name",
+        "counts.value_count",
+        *[F.get(sketched[F.col("column_name")], index).alias(name) for index, name in enumerate(figures)],
+        "counts.outlier_count",
+    )
+
+
+def _for_every_column(profiles: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Complete profiles, of one row per `column_name`, with the columns that had nothing to count."""
+    names = literal_rows(profiles.sparkSession, [[name] for name in columns], "column_name string")
+    return names.join(F.broadcast(profiles), "column_name", "left").fillna(0, list(counts))
+
+
+def _sketched_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """The three quartiles of each column with values. Sketches are merged in two steps, so no task takes them all."""
+    sketches = [F.expr(f"kll_sketch_agg_double(double({quoted(name)}), {QUANTILE_SKETCH_SIZE})") for name in columns]
+    branch = (F.spark_partition_id() % shuffle_partitions(frame.sparkSession)).alias("_branch")
+    branches = frame.select(*columns, branch).groupBy("_branch").agg(F.array(sketches).alias("sketches"))
+    merged = (
+        branches.select(F.posexplode("sketches").alias("index", "sketch"))
+        .groupBy("index")
+        .agg(F.expr("kll_merge_agg_double(sketch)").alias("sketch"))
+        .where("kll_sketch_get_n_double(sketch) > 0")
+        .selectExpr("index", "kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D))")
+    )
+    return {columns[index]: quartiles for index, quartiles in merged.collect()}

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import divide_to_infinity, nan_to_null, total
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR, SERVICE_FACTORS, lead_time_demand_std
-from shelfcast.operators.aggregation import latest_value, sort_key
-from shelfcast.operators.columns import SERIES_KEY, complete_rows, stacked
+from shelfcast.operators.aggregation import latest_value
+from shelfcast.operators.columns import SERIES_KEY, complete_rows, named, stacked
 from shelfcast.operators.panel import overall_span
 
 # Days of cover reported for a product whose cover cannot be worked out.
@@ -37,20 +37,32 @@ def delivery_time_variation() -> Column:
 
 
 def with_reorder_policy(
-    panel: DataFrame, service_factor: float = DEFAULT_SERVICE_FACTOR, product: str = "product_id"
+    panel: DataFrame,
+    service_factor: float = DEFAULT_SERVICE_FACTOR,
+    product: str = "product_id",
+    days: Column | int = 1,
 ) -> DataFrame:
-    """Add each product's demand statistics and the reorder policy that follows from them to a daily panel."""
-    days = Window.partitionBy(product)
-    statistics = {
-        "avg_daily_sales": F.avg("sales_volume").over(days),
-        "std_daily_sales": F.stddev_samp("sales_volume").over(days),
-        "avg_daily_lag": F.avg("delivery_lag").over(days),
-        "std_daily_lag": F.stddev_samp("delivery_lag").over(days),
+    """Add each product's demand statistics, and the reorder policy that follows from them, to a daily panel.
+
+    A row may stand for several `days`, of which only the first has sales.
+    """
+    rows, weight, lag = Window.partitionBy(product), F.lit(days), F.col("delivery_lag").cast("double")
+    sales_totals = {
+        "_days": F.sum(weight),
+        "_rows": F.count("*"),
+        "_sales": F.sum("sales_volume"),
+        "_variance": F.var_pop("sales_volume"),
     }
+    lag_totals = {f"_lag_power{power}": F.sum(lag**power * weight) for power in range(3)}
+    totals = {name: figure.over(rows) for name, figure in (sales_totals | lag_totals).items()}
+    figures = [*_with_idle_days(*map(F.col, sales_totals)), *_from_sums(*map(F.col, lag_totals))]
+    statistics = dict(zip(["avg_daily_sales", "std_daily_sales", "avg_daily_lag", "std_daily_lag"], figures))
     sales, rop = F.col("avg_daily_sales"), F.col("rop")
     buffer_turnover = divide_to_infinity(rop - F.col("reorder_quantity"), F.col("inventory_turnover_rate"))
     return (
-        panel.withColumns({"delivery_time_variation": delivery_time_variation(), **statistics})
+        panel.withColumns(totals)
+        .withColumns({"delivery_time_variation": delivery_time_variation(), **statistics})
+        .drop(*totals)
         .withColumn("std_demand_lead_time", lead_time_demand_std(*map(F.col, statistics)))
         .withColumn("safety_stock", service_factor * F.col("std_demand_lead_time"))
         .withColumn("rop", sales * F.col("delivery_lag") + F.col("safety_stock"))
@@ -79,16 +91,11 @@ def demand_statistics(log: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("sales", "lags", "lag_sum", "lag_squares")],
     )
     span = overall_span(log, "product_id", "received_date")
-    calendar, active, sales, lags = map(F.col, ("calendar_days", "active_days", "sales", "lags"))
-    sales_spread = F.col("active_variance") * active + sales**2 * (calendar - active) / active / calendar
-    lag_spread = F.greatest(F.col("lag_squares") - F.try_divide(F.col("lag_sum") ** 2, lags), F.lit(0.0))
-    return products.withColumn("calendar_days", F.datediff(span["last"], span["first"]) + 1).select(
-        "product_id",
-        (sales / calendar).alias("avg_daily_sales"),
-        F.when(calendar > 1, F.sqrt(sales_spread / (calendar - 1))).alias("std_daily_sales"),
-        F.try_divide("lag_sum", lags).alias("avg_lag"),
-        F.when(lags > 1, F.sqrt(lag_spread / (lags - 1))).alias("std_lag"),
-    )
+    avg_sales, std_sales = _with_idle_days(*map(F.col, ("calendar_days", "active_days", "sales", "active_variance")))
+    avg_lag, std_lag = _from_sums(*map(F.col, ("lags", "lag_sum", "lag_squares")))
+    figures = {"avg_daily_sales": avg_sales, "std_daily_sales": std_sales, "avg_lag": avg_lag, "std_lag": std_lag}
+    dated = products.withColumn("calendar_days", F.datediff(span["last"], span["first"]) + 1)
+    return dated.select("product_id", *named(figures))
 
 
 def service_level_options(statistics: DataFrame, factors: Mapping[int, float] = SERVICE_FACTORS) -> DataFrame:
@@ -111,7 +118,7 @@ def recommend_purchases(
     `log` gives the latest stock, the minimum order and the delivery lags, and the panel `sales` the swing of demand.
     Products without a stock figure or without a prediction get no recommendation.
     """
-    recency = sort_key(["received_date", "entry_id"])
+    recency = ["received_date", "entry_id"]
     supply = log.groupBy("product_id").agg(
         latest_value("stock_quantity", recency).alias("stock_quantity"),
         latest_value("moq", recency).alias("moq"),
@@ -133,3 +140,15 @@ def recommend_purchases(
         .withColumn("order_quantity", F.when(need > 0, F.greatest(F.ceil(need), "moq")).otherwise(0))
         .select("product_id", "stock_quantity", "moq", "forecast_demand", "safety_stock", "order_quantity")
     )
+
+
+def _with_idle_days(days: Column, active_days: Column, sales: Column, active_variance: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation of sales over all days, from those of the active days; the others sold nothing."""
+    spread = active_variance * active_days + sales * sales * (days - active_days) / active_days / days
+    return sales / days, F.when(days > 1, F.sqrt(spread / (days - 1)))
+
+
+def _from_sums(count: Column, amount: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation of whole numbers, whose sums are exact."""
+    spread = F.greatest(squares - F.try_divide(amount * amount, count), F.lit(0.0))
+    return F.try_divide(amount, count), F.when(count > 1, F.sqrt(spread / (count - 1)))

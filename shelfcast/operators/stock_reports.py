@@ -69,6 +69,15 @@ def classify_current_stock(log: DataFrame) -> DataFrame:
     )
 
 
+def classes_by(classified: DataFrame, group: str) -> DataFrame:
+    """From `classify_current_stock`: a cross table with each group's products per class, and the units at stake."""
+    table = classified.groupBy(group).pivot("stock_class", STOCK_CLASSES)
+    cells = table.agg(F.count("product_id").alias("products"), F.sum("units_off").alias("units"))
+    figures = {f"{name.lower()}_products": f"{name}_products" for name in STOCK_CLASSES}
+    figures |= {"surplus_units": f"{OVERSTOCK}_units", "missing_units": f"{UNDERSTOCK}_units"}
+    return cells.select(group, *[F.zeroifnull(cell).alias(name) for name, cell in figures.items()])
+
+
 def expired_by_category(log: DataFrame, day: date | None = None) -> DataFrame:
     """The entries, units and products whose shelf life had run out by a day, by default the log's last."""
     as_of = log.agg(F.max("received_date")).scalar() if day is None else F.lit(day)

@@ -24,7 +24,7 @@ def punctuality(log: DataFrame) -> DataFrame:
             F.avg(variation).alias("mean_variation"),
             F.stddev_samp(variation).alias("std_variation"),
             F.min(variation).alias("worst_variation"),
-            latest_value("supplier_rating", F.col("entry_id")).alias("supplier_rating"),
+            latest_value("supplier_rating", ["entry_id"]).alias("supplier_rating"),
         )
     )
 

@@ -1,5 +1,7 @@
 WITH training AS (
-    SELECT stock_quantity AS stock, delivery_lag::DOUBLE AS lag FROM inventory_log WHERE received_date < DATE '2025-05-10'
+    SELECT stock_quantity AS stock, delivery_lag::DOUBLE AS lag
+    FROM inventory_log
+    WHERE received_date < DATE '2025-05-10'
 )
 SELECT entry_id,
        coalesce(stock_quantity, 0) AS stock_quantity_constant,

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT entry_id, received_date, unnest(['category', 'sub_category']) AS name, unnest([category, sub_category]) AS value
+    SELECT entry_id, received_date,
+           unnest(['category', 'sub_category']) AS name, unnest([category, sub_category]) AS value
     FROM inventory_log
 ), features AS (
     SELECT name, value, count(*) AS frequency, (row_number() OVER (ORDER BY name, value) - 1)::INT AS feature_index

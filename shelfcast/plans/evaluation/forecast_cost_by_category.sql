@@ -5,7 +5,8 @@ WITH pairs AS (
     WHERE NOT isnan(p) AND NOT isnan(y)
 ), costs AS (
     SELECT category, model, count(*) AS pair_count, sum(greatest(p - y, 0)) AS over_units,
-           sum(greatest(y - p, 0)) AS under_units, over_units + 3 * under_units AS cost, cost / pair_count AS cost_per_pair
+           sum(greatest(y - p, 0)) AS under_units, over_units + 3 * under_units AS cost,
+           cost / pair_count AS cost_per_pair
     FROM pairs
     GROUP BY category, model
 )

@@ -3,7 +3,9 @@ WITH matched AS (
     FROM (SELECT DISTINCT * FROM model_forecasts) JOIN demand_panel USING (unique_id, ds)
     WHERE y IS NOT NULL
 )
-SELECT unique_id, 'rmse' AS metric, sqrt(avg((COLUMNS(* EXCLUDE (unique_id, y)) - y) ** 2)) FROM matched GROUP BY unique_id
+SELECT unique_id, 'rmse' AS metric, sqrt(avg((COLUMNS(* EXCLUDE (unique_id, y)) - y) ** 2))
+FROM matched
+GROUP BY unique_id
 UNION ALL
 SELECT unique_id, 'mae', avg(abs(COLUMNS(* EXCLUDE (unique_id, y)) - y)) FROM matched GROUP BY unique_id
 UNION ALL

@@ -23,7 +23,8 @@ SCORECARD_METRICS = {
 
 
 def _pairs(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    return evaluation.match_actuals(MODEL_FORECASTS.read(spark, data_dir), DEMAND_PANEL.read(spark, data_dir), attributes)
+    forecasts, panel = MODEL_FORECASTS.read(spark, data_dir), DEMAND_PANEL.read(spark, data_dir)
+    return evaluation.match_actuals(forecasts, panel, attributes)
 
 
 def _series_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS('_days|rating|moq|lead_time|_lag|volume|stock|reorder_point|turnover')::DOUBLE FROM inventory_log)
+    FROM (SELECT COLUMNS('_days|rating|moq|lead_time|_lag|volume|stock|reorder_point|turnover')::DOUBLE
+          FROM inventory_log)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ), names AS (
     SELECT column_name FROM (DESCRIBE inventory_log) WHERE column_type IN ('INTEGER', 'DOUBLE')

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(received_date), max(received_date), INTERVAL 1 DAY))::DATE AS ds FROM inventory_log
+    SELECT unnest(generate_series(min(received_date), max(received_date), INTERVAL 1 DAY))::DATE AS ds
+    FROM inventory_log
 ), totals AS (
     SELECT ds, unnest(['sales_volume', 'stock_quantity']) AS measure,
            unnest([coalesce(sum(sales_volume), 0), coalesce(sum(stock_quantity), 0)]) AS total

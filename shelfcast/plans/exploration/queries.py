@@ -68,6 +68,16 @@ def daily_series_report(spark: SparkSession, data_dir: str, measures: Sequence[s
     return report.withColumnsRenamed({"unique_id": "measure", "y": "total"})
 
 
+def daily_totals_stationarity(spark: SparkSession, data_dir: str, measures: Sequence[str] = TARGETS) -> DataFrame:
+    """Tell whether total daily sales and stock can be modelled as they are: both tests must find them stationary."""
+    totals = diagnostics.daily_totals(INVENTORY_LOG.read(spark, data_dir), "received_date", measures)
+    no_unit_root = diagnostics.unit_root_test(totals).withColumnRenamed("is_stationary", "passes_adf")
+    level = diagnostics.level_stationarity_test(totals).withColumnRenamed("is_stationary", "passes_kpss")
+    both = no_unit_root.join(level.drop("day_count", "lag_count"), "unique_id")
+    verdict = F.col("passes_adf") & F.col("passes_kpss")
+    return both.withColumnRenamed("unique_id", "measure").withColumn("is_stationary", verdict)
+
+
 def weekly_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every demand series into trend, weekly pattern and remainder."""
     return diagnostics.decompose_weekly(DEMAND_PANEL.read(spark, data_dir))

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unique_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS ds, max(ds) - min(ds) + 1 AS span
+    SELECT unique_id, unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS ds,
+           max(ds) - min(ds) + 1 AS span
     FROM demand_panel
     GROUP BY unique_id
 ), trends AS (

@@ -16,7 +16,8 @@ WITH future AS (
 )
 SELECT unique_id, ds,
        coalesce(last_value(stock_quantity IGNORE NULLS) OVER (PARTITION BY unique_id ORDER BY ds),
-                last_value(stock_quantity IGNORE NULLS) OVER (PARTITION BY unique_id ORDER BY ds DESC)) AS stock_quantity,
+                last_value(stock_quantity IGNORE NULLS) OVER (PARTITION BY unique_id ORDER BY ds DESC))
+           AS stock_quantity,
        ds = good_friday
            OR strftime(ds, '%m-%d') IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25')
            OR (strftime(ds, '%m-%d') = '11-20' AND n >= 2024) AS is_holiday,

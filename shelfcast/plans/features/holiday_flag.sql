@@ -7,7 +7,8 @@ WITH years AS (
 )
 SELECT entry_id, received_date,
        received_date = good_friday
-           OR strftime(received_date, '%m-%d') IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25')
+           OR strftime(received_date, '%m-%d')
+               IN ('01-01', '04-21', '05-01', '09-07', '10-12', '11-02', '11-15', '12-25')
            OR (strftime(received_date, '%m-%d') = '11-20' AND y >= 2024) AS is_national_holiday,
        is_national_holiday <> is_holiday AS differs_from_log
 FROM inventory_log LEFT JOIN years ON y = year(received_date)

@@ -1,25 +1,33 @@
 """Features for modelling: the engineered training table, lags, calendar and season flags, and future inputs."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import date_parts, is_national_holiday, month_name
+from shelfcast.functions.dates import date_parts, day_classification, is_national_holiday, month_name
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
 from shelfcast.functions.text import tokens, whole_number
 from shelfcast.operators import lags
-from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, without_text
+from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows, named, without_text
 from shelfcast.operators.correlation import STRONG_CORRELATION, correlations, is_strong
-from shelfcast.operators.horizon import future_days, with_day_flags, with_planned_values
-from shelfcast.operators.panel import daily_inventory, split_at
+from shelfcast.operators.daily_inventory import inventory_days, inventory_stretches, split_stretches, stretch_days
+from shelfcast.operators.horizon import days_from, future_days, with_day_flags, with_planned_values
+from shelfcast.operators.panel import fill_calendar, merge_periods, split_at
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS, STATISTIC_DESCRIPTIONS, with_reorder_policy
 from shelfcast.operators.seasons import listed_months, with_season_flag
 from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources import files
 from shelfcast.sources.column_dictionary import with_comments
-from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, PRODUCT_SEASONS, STATIC_COLUMNS, replace_table
+from shelfcast.sources.tables import (
+    DEMAND_PANEL,
+    INVENTORY_LOG,
+    PRODUCT_DAY,
+    PRODUCT_SEASONS,
+    STATIC_COLUMNS,
+    replace_table,
+)
 from shelfcast.sources.workspace import scratch_folder
 
 DATE_PART_DESCRIPTIONS = {
@@ -35,18 +43,21 @@ CALENDAR_PARTS = ("year", "month", "day", "dayofyear", "dayofweek", "weekofyear"
 NAME_COLUMNS = ("product", "category", "sub_category", "supplier", "storage_recommendation")
 
 
-def _engineered_days(log: DataFrame, cutoff: date, service_factor: float) -> DataFrame:
+def _engineered_days(spark: SparkSession, data_dir: str, cutoff: date, service_factor: float) -> DataFrame:
     """The daily panel before the cutoff, without text, with date parts and the reorder policy."""
-    training, _ = split_at(daily_inventory(log).drop("entries"), "received_date", cutoff)
-    numbers = without_text(training.withColumn("distance_km", whole_number(F.col("distance_km"))), keep=["product_id"])
-    dated = numbers.withColumns(date_parts(F.col("received_date"), list(DATE_PART_DESCRIPTIONS)))
-    return with_reorder_policy(dated, service_factor)
+    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
+    training, _ = split_stretches(inventory_stretches(without_text(log, keep=["product_id", "distance_km"])), cutoff)
+    converted = training.drop("entries").withColumn("distance_km", whole_number(F.col("distance_km")))
+    days = inventory_days(with_reorder_policy(converted, service_factor, days=stretch_days()))
+    dated = days.withColumns(date_parts(F.col("received_date"), list(DATE_PART_DESCRIPTIONS)))
+    inputs = converted.drop("until").columns
+    return dated.select(*inputs, *DATE_PART_DESCRIPTIONS, *days.drop(*inputs).columns)
 
 
 def _planned_stock(panel: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
     """The history, and the days after it with the stock that the panel's later rows give for them."""
-    history, later = split_at(panel, "ds", cutoff)
-    plan = later.where(F.col("ds") < cutoff + timedelta(days=horizon))
+    history, _ = split_at(panel, "ds", cutoff)
+    plan = days_from(panel, cutoff, horizon)
     return history, with_planned_values(future_days(history, horizon).select(SERIES_KEY), plan, ["stock_quantity"])
 
 
@@ -64,7 +75,7 @@ def feature_table_build(
     """
     output_dir = output_dir or scratch_folder(spark, "features")
     descriptions = DATE_PART_DESCRIPTIONS | STATISTIC_DESCRIPTIONS | POLICY_DESCRIPTIONS
-    days = _engineered_days(INVENTORY_LOG.read(spark, data_dir), cutoff, service_factor)
+    days = _engineered_days(spark, data_dir, cutoff, service_factor)
     stored = replace_table(with_comments(days, descriptions), files.join(output_dir, "features"))
     files.write_json(spark, files.join(output_dir, "feature_columns.json"), descriptions)
     inputs = ["product_id", "received_date", "sales_volume", "delivery_lag", "lead_time", "inventory_turnover_rate"]
@@ -75,7 +86,7 @@ def engineered_feature_correlations(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, threshold: float = STRONG_CORRELATION
 ) -> DataFrame:
     """List the pairs of columns in the engineered training table that say nearly the same, to prune before training."""
-    days = _engineered_days(INVENTORY_LOG.read(spark, data_dir), cutoff, DEFAULT_SERVICE_FACTOR).drop("product_id")
+    days = _engineered_days(spark, data_dir, cutoff, DEFAULT_SERVICE_FACTOR).drop("product_id")
     return correlations(days, days.columns).where(is_strong(F.col("r"), threshold))
 
 
@@ -114,6 +125,28 @@ def row_differences(
     return lags.replace_by_differences(log, columns, "entry_id")
 
 
+def product_differences(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("delivery_lag", "stock_quantity")
+) -> DataFrame:
+    """Replace columns by their change since the same product's previous entry, however many entries it has."""
+    log = complete_rows(INVENTORY_LOG.read(spark, data_dir), "product_id").select("entry_id", *PRODUCT_DAY, *columns)
+    return lags.replace_by_differences(log, columns, "entry_id", keys=["product_id"])
+
+
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every date in the log's range with its kind of day, entries and sales, so that silent days stand out."""
+    dated = complete_rows(INVENTORY_LOG.read(spark, data_dir), "received_date").withColumn("shop", F.lit("all"))
+    booked = merge_periods(dated, "shop", "received_date", sums=["sales_volume"])
+    day = F.col("received_date")
+    return fill_calendar(booked, "shop", "received_date", zero=["entries", "sales_volume"]).select(
+        day.alias("ds"),
+        *named(date_parts(day, ["day_name", "is_weekend"])),
+        day_classification(day).alias("day_classification"),
+        "entries",
+        "sales_volume",
+    )
+
+
 def date_features(spark: SparkSession, data_dir: str, parts: Sequence[str] = CALENDAR_PARTS) -> DataFrame:
     """Derive the named calendar parts from each entry's business date."""
     log = INVENTORY_LOG.read(spark, data_dir).select("entry_id", "received_date")
@@ -122,7 +155,8 @@ def date_features(spark: SparkSession, data_dir: str, parts: Sequence[str] = CAL
 
 def holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the entries that fall on a national holiday, and those on which the shop's own flag disagrees."""
-    flagged = INVENTORY_LOG.read(spark, data_dir).withColumn("is_national_holiday", is_national_holiday(F.col("received_date")))
+    log = INVENTORY_LOG.read(spark, data_dir)
+    flagged = log.withColumn("is_national_holiday", is_national_holiday(F.col("received_date")))
     differs = F.col("is_national_holiday") != F.col("is_holiday")
     return flagged.select("entry_id", "received_date", "is_national_holiday", differs.alias("differs_from_log"))
 
@@ -140,7 +174,8 @@ def in_season_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, data_dir: str, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Split each entry's text columns at white space into one list of tokens."""
-    tokenized = INVENTORY_LOG.read(spark, data_dir).select("entry_id", tokens(columns).alias("tokens"))
+    log = INVENTORY_LOG.read_spread(spark, data_dir, "entry_id")
+    tokenized = log.select("entry_id", tokens(columns).alias("tokens"))
     return tokenized.withColumn("token_count", F.size("tokens"))
 
 

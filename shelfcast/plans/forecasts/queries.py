@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
 from shelfcast.operators.aggregation import latest_value
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
+from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.session import run_together
 from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
@@ -72,16 +74,16 @@ def forecast_reload_predict(
     """
     root = output_dir or scratch_folder(spark, "runs")
     panel, seasons = DEMAND_PANEL.read(spark, data_dir), PRODUCT_SEASONS.read(spark, data_dir)
-    plan = panel.where(F.col("ds").between(cutoff, cutoff + timedelta(days=horizon - 1)))
+    plan = days_from(panel, cutoff, horizon)
 
     trained = Experiment(RunStore(spark, root), DEFAULT_EXPERIMENT, seasons)
     run_id = trained.train(history_before(panel, cutoff), Forecaster.of(model))
-    before = trained.predict(horizon, plan).withColumnRenamed(model, "yhat_before")
-    trained.save()
+    before, _ = run_together(spark, [partial(trained.predict, horizon, plan), trained.save])
 
     restarted = Experiment(RunStore(spark, root), DEFAULT_EXPERIMENT, seasons)
     restarted.load(run_id)
-    return before.join(restarted.predict(horizon, plan).withColumnRenamed(model, "yhat"), [*SERIES_KEY, "step"])
+    after = restarted.predict(horizon, plan).withColumnRenamed(model, "yhat")
+    return before.withColumnRenamed(model, "yhat_before").join(after, [*SERIES_KEY, "step"])
 
 
 def baseline_forecasts(
@@ -113,13 +115,17 @@ def per_series_forecast(
 
 
 def stock_level_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, horizon: int = WEEK_HORIZON, model: str = "ridge"
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = WEEK_HORIZON,
+    model: str = "ridge",
 ) -> DataFrame:
     """Forecast stock on hand from earlier stock and sales, beside the last known stock and the actual."""
     panel = DEMAND_PANEL.read(spark, data_dir)
     history, _ = split_at(panel, "ds", cutoff)
     fitted = Forecaster.of(model, inputs=Inputs("stock_quantity", covariate="y", flags=())).fit(history)
-    last_stock = fitted.history.groupBy("unique_id").agg(latest_value("stock_quantity", F.col("ds")).alias("last_stock"))
+    last_stock = fitted.history.groupBy("unique_id").agg(latest_value("stock_quantity", ["ds"]).alias("last_stock"))
     forecasts = fitted.predict(horizon).join(complete_rows(last_stock, "last_stock"), "unique_id")
     stock_forecast = F.greatest(model, F.lit(0.0)).alias("stock_forecast")
     compared = with_actuals(forecasts, panel, cutoff, "stock_quantity")

@@ -14,4 +14,5 @@ SELECT now.*, now.stockout_rate / nullif(earlier.stockout_rate, 0) AS stockout_r
        now.overstock_cost / nullif(earlier.overstock_cost, 0) AS overstock_ratio_6m
 FROM monthly AS now
 LEFT JOIN monthly AS earlier
-       ON earlier.category IS NOT DISTINCT FROM now.category AND earlier.month_start = now.month_start - INTERVAL 6 MONTH
+       ON earlier.category IS NOT DISTINCT FROM now.category
+      AND earlier.month_start = now.month_start - INTERVAL 6 MONTH

@@ -1,6 +1,7 @@
 WITH supply AS (
     SELECT product_id, arg_max(stock_quantity, (received_date, entry_id)) AS stock_quantity,
-           arg_max(moq, (received_date, entry_id)) AS moq, avg(delivery_lag) AS lag, var_samp(delivery_lag) AS lag_variance
+           arg_max(moq, (received_date, entry_id)) AS moq,
+           avg(delivery_lag) AS lag, var_samp(delivery_lag) AS lag_variance
     FROM inventory_log
     WHERE received_date < DATE '2025-05-10'
     GROUP BY ALL

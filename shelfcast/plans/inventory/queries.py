@@ -1,12 +1,12 @@
 """The state of the stock, and what to hold and buy."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
 from shelfcast.operators import replenishment, stock_reports
+from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.settings import TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECASTS
@@ -22,6 +22,11 @@ def stock_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_reports.classify_current_stock(INVENTORY_LOG.read(spark, data_dir))
 
 
+def stock_class_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which categories hold the products that are now over- or understocked, and by how many units."""
+    return stock_reports.classes_by(stock_classification(spark, data_dir), "category")
+
+
 def expired_stock(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Count, per category, the stock whose shelf life has run out by a date, by default the log's last."""
     return stock_reports.expired_by_category(INVENTORY_LOG.read(spark, data_dir), as_of)
@@ -51,8 +56,8 @@ def purchase_recommendation(
     model: str = "xgb",
     service_factor: float = DEFAULT_SERVICE_FACTOR,
 ) -> DataFrame:
-    """Recommend what to buy on the cutoff date, from stock, the coming days' forecast, safety stock and minimum order."""
+    """Recommend what to buy on the cutoff date, from stock, forecast demand, safety stock and minimum order."""
     log, _ = split_at(INVENTORY_LOG.read(spark, data_dir), "received_date", cutoff)
     sales, _ = split_at(DEMAND_PANEL.read(spark, data_dir), "ds", cutoff)
-    coming = MODEL_FORECASTS.read(spark, data_dir).where(F.col("ds").between(cutoff, cutoff + timedelta(days=horizon - 1)))
+    coming = days_from(MODEL_FORECASTS.read(spark, data_dir), cutoff, horizon)
     return replenishment.recommend_purchases(log, sales, coming, model, service_factor)

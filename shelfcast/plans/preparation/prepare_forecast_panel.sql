@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT DISTINCT product_id AS unique_id, received_date AS ds, sales_volume, stock_quantity, shelf_life_days, category
+    SELECT DISTINCT product_id AS unique_id, received_date AS ds,
+           sales_volume, stock_quantity, shelf_life_days, category
     FROM inventory_log
     WHERE product_id IS NOT NULL AND received_date IS NOT NULL
 ), merged AS (

@@ -12,17 +12,24 @@ from shelfcast.functions.text import whole_number
 from shelfcast.operators import panel
 from shelfcast.operators.aggregation import apply_rules, first_of_copies
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, model_ready
+from shelfcast.operators.daily_inventory import inventory_days, inventory_stretches, split_stretches
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS
 from shelfcast.session import run_together
 from shelfcast.settings import TRAINING_CUTOFF
 from shelfcast.sources import column_dictionary, files
-from shelfcast.sources.tables import COLUMN_DOCS, DEMAND_PANEL, INVENTORY_LOG, LOAD_COLUMNS, STATIC_COLUMNS, replace_table
+from shelfcast.sources.tables import (
+    COLUMN_DOCS,
+    DEMAND_PANEL,
+    INVENTORY_LOG,
+    LOAD_COLUMNS,
+    PRODUCT_DAY,
+    STATIC_COLUMNS,
+    replace_table,
+)
 from shelfcast.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-PRODUCT_DAY = ("product_id", "received_date")
-
 SUPPLIER_DAY_RULES = {
     "sales_volume": "sum",
     "stock_quantity": "mean",
@@ -49,10 +56,11 @@ def inventory_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         .when(F.col("received_date").isNull(), "no_date")
         .when(F.col("distance_km").isNotNull() & distance.isNull(), "bad_distance")
     )
-    log = INVENTORY_LOG.read(spark, data_dir)
+    accepted = INVENTORY_LOG.read_spread(spark, data_dir, "entry_id").where(reason.isNull())
+    rejected = INVENTORY_LOG.read(spark, data_dir).where(reason.isNotNull())
     outputs = {
-        "processed": log.where(reason.isNull()).withColumn("distance_km", distance),
-        "quarantine": log.where(reason.isNotNull()).withColumn("reject_reason", reason),
+        "processed": accepted.withColumn("distance_km", distance),
+        "quarantine": rejected.withColumn("reject_reason", reason),
     }
     writes = [partial(replace_table, rows, files.join(output_dir, name)) for name, rows in outputs.items()]
     processed, quarantine = run_together(spark, writes)
@@ -67,14 +75,15 @@ def distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_duplicate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a product's entries of one day: sales add up, and every other column takes its last known value."""
-    log = INVENTORY_LOG.read(spark, data_dir)
+    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
     others = log.drop(*LOAD_COLUMNS, *PRODUCT_DAY, "sales_volume").columns
     return panel.merge_periods(log, *PRODUCT_DAY, sums=["sales_volume"], latest=others, order=["entry_id"])
 
 
 def panel_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log into a gap-free daily panel of all business columns, with total sales preserved."""
-    return panel.daily_inventory(INVENTORY_LOG.read(spark, data_dir)).drop("entries")
+    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
+    return inventory_days(inventory_stretches(log)).drop("entries")
 
 
 def train_compare_split(
@@ -82,12 +91,12 @@ def train_compare_split(
 ) -> DataFrame:
     """Write the daily panel as the tables `train` (before the cutoff) and `compare`, and sum up each per product."""
     output_dir = output_dir or scratch_folder(spark, "split")
-    days = panel.daily_inventory(INVENTORY_LOG.read(spark, data_dir), reused=True)
+    stretches = materialize(inventory_stretches(INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)))
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return replace_table(rows, files.join(output_dir, name)).withColumn("split_name", F.lit(name))
+    def store(name: str, part: DataFrame) -> DataFrame:
+        return replace_table(inventory_days(part), files.join(output_dir, name)).withColumn("split_name", F.lit(name))
 
-    train, compare = panel.split_at(days, "received_date", cutoff)
+    train, compare = split_stretches(stretches, cutoff)
     train, compare = run_together(spark, [partial(store, "train", train), partial(store, "compare", compare)])
     return (
         train.unionByName(compare)
@@ -104,10 +113,13 @@ def train_compare_split(
 
 def resampled_panel(spark: SparkSession, data_dir: str, frequencies: Sequence[str] = ("week", "month")) -> DataFrame:
     """Sales, closing stock and category per product at coarser frequencies, with empty periods filled in."""
-    log = INVENTORY_LOG.read(spark, data_dir).select("entry_id", *PRODUCT_DAY, "sales_volume", "stock_quantity", "category")
+    log = INVENTORY_LOG.read(spark, data_dir)
+    entries = log.select("entry_id", *PRODUCT_DAY, "sales_volume", "stock_quantity", "category")
 
     def resampled(frequency: str) -> DataFrame:
-        periods = panel.regularize(log, *PRODUCT_DAY, "sales_volume", order=["entry_id"], frequency=frequency, fill_numbers=0)
+        periods = panel.regularize(
+            entries, *PRODUCT_DAY, "sales_volume", order=["entry_id"], frequency=frequency, fill_numbers=0
+        )
         return periods.select(F.lit(frequency).alias("freq"), "*").withColumnRenamed("received_date", "period_start")
 
     return reduce(DataFrame.unionByName, map(resampled, frequencies))
@@ -135,7 +147,8 @@ def aggregate_by_rules(spark: SparkSession, data_dir: str, rules: Mapping[str, s
 def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a series' missing stock and attributes from its own rows, and attributes that it never has from all."""
     series = DEMAND_PANEL.read(spark, data_dir).select(*PANEL_COLUMNS, "stock_quantity", *STATIC_COLUMNS)
-    return panel.fill_static(panel.fill_both_ways(series, *SERIES_KEY, ["stock_quantity", *STATIC_COLUMNS]), STATIC_COLUMNS)
+    filled = panel.fill_both_ways(series, *SERIES_KEY, ["stock_quantity", *STATIC_COLUMNS])
+    return panel.fill_static(filled, STATIC_COLUMNS)
 
 
 def numeric_feature_table(spark: SparkSession, data_dir: str, drop: Sequence[str] = ("loaded_at", "y")) -> DataFrame:
@@ -155,7 +168,8 @@ def column_dictionary_update(spark: SparkSession, data_dir: str, output_dir: str
     if skipped := replace_table(revisions.where(F.col("entries").isNull()).select("revision"), report).count():
         logger.warning("Skipped %d unreadable revisions of the column dictionary; see %s", skipped, report)
 
-    merged = column_dictionary.upsert_descriptions(column_dictionary.current_descriptions(revisions), POLICY_DESCRIPTIONS)
+    stored = column_dictionary.current_descriptions(revisions)
+    merged = column_dictionary.upsert_descriptions(stored, POLICY_DESCRIPTIONS)
     path = files.join(output_dir, "columns.json")
     column_dictionary.write_dictionary(merged, path)
     return merged.drop("description").join(column_dictionary.read_dictionary(spark, path), "column_name")

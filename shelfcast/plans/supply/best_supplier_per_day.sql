@@ -1,6 +1,6 @@
 WITH entries AS (
     SELECT product_id, received_date, entry_id, supplier_id, supplier, supplier_rating,
-           CASE WHEN regexp_full_match(distance_km, ' *[+-]?[0-9]+ *') THEN try_cast(distance_km AS INT) END AS distance_km
+           if(regexp_full_match(distance_km, ' *[+-]?[0-9]+ *'), try_cast(distance_km AS INT), NULL) AS distance_km
     FROM inventory_log
     WHERE product_id IS NOT NULL AND received_date IS NOT NULL AND supplier_id IS NOT NULL
 )

@@ -3,7 +3,8 @@ WITH grid AS (
     SELECT *, unnest((SELECT list(ds) FROM weather_days)) AS ds FROM (SELECT DISTINCT * FROM product_offers)
 ), bands AS (
     SELECT ds, offer_id, product_id,
-           if(coalesce(len(seasonality), 0) = 0 OR list_contains(seasonality, monthname(ds)), [120, 160], [60, 90]) AS season,
+           if(coalesce(len(seasonality), 0) = 0 OR list_contains(seasonality, monthname(ds)), [120, 160], [60, 90])
+               AS season,
            CASE precipitation_classification
                 WHEN 'Violent Rainfall' THEN [50, 65] WHEN 'Heavy Rain' THEN [70, 85]
                 WHEN 'Moderate Rain' THEN [85, 95] WHEN 'Light Rain' THEN [95, 105] ELSE [100, 100] END AS rain,
@@ -25,7 +26,8 @@ WITH grid AS (
     SELECT *, [season[i]::BIGINT * rain[i] * heat[i] * wind[i] * day_off[i] * severity[i] FOR i IN [1, 2]] AS exact
     FROM bands
 ), thousandths AS (
-    SELECT *, [least(greatest((p + 499_999_999 + p // 1_000_000_000 % 2) // 1_000_000_000, 100), 3000) FOR p IN exact] AS ends
+    SELECT *, [least(greatest((p + 499_999_999 + p // 1_000_000_000 % 2) // 1_000_000_000, 100), 3000) FOR p IN exact]
+        AS ends
     FROM products
 )
 SELECT ds, offer_id, product_id, ends[1] / 1000 AS factor_low, ends[2] / 1000 AS factor_high

@@ -9,7 +9,8 @@ from shelfcast.sources.tables import DELIVERY_CAPACITY, INVENTORY_LOG, PRODUCT_O
 
 
 def _deliveries(spark: SparkSession, data_dir: str, daily_limit: int, out_of_season_share: float) -> Deliveries:
-    offers, days, capacity = (table.read(spark, data_dir) for table in (PRODUCT_OFFERS, WEATHER_DAYS, DELIVERY_CAPACITY))
+    offers, days = PRODUCT_OFFERS.read(spark, data_dir), WEATHER_DAYS.read(spark, data_dir)
+    capacity = DELIVERY_CAPACITY.read(spark, data_dir)
     return deliveries.plan_deliveries(offers, days, capacity, daily_limit, out_of_season_share)
 
 

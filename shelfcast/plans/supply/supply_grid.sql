@@ -2,7 +2,8 @@ WITH grid AS (
     SELECT *, unnest((SELECT list(ds) FROM weather_days)) AS ds FROM (SELECT DISTINCT * FROM product_offers)
 ), days AS (
     SELECT *,
-           greatest(round_even(distance_km / 100, 0), 1) + if(day_classification IN ('Saturday', 'Sunday'), 1, 0) AS base,
+           greatest(round_even(distance_km / 100, 0), 1) + if(day_classification IN ('Saturday', 'Sunday'), 1, 0)
+               AS base,
            CASE weather_severity WHEN 'Catastrophic' THEN [5, 6] WHEN 'Extreme' THEN [3, 4] WHEN 'Severe' THEN [2, 2]
                                  WHEN 'Moderate' THEN [1, 1] ELSE [0, 0] END AS delay
     FROM grid JOIN weather_days USING (ds)

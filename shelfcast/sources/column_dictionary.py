@@ -57,7 +57,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def with_comments(frame: DataFrame, descriptions: Mapping[str, str | None]) -> DataFrame:
     """Attach descriptions as column comments, which Parquet files and catalogues keep."""
-    for name in frame.columns:
-        if descriptions.get(name):
-            frame = frame.withMetadata(name, {"comment": descriptions[name]})
-    return frame
+    commented = {
+        name: F.col(name).alias(name, metadata={"comment": text}) for name, text in descriptions.items() if text
+    }
+    return frame.select([commented.get(name, name) for name in frame.columns])

@@ -12,6 +12,9 @@ from shelfcast.sources import files
 # Pairs of stored and declared type that differ only in how the writer annotated them.
 READABLE_AS = {("timestamp", "timestamp_ntz")}
 
+# A file of this size is usually a single row group, which one task reads alone, and yet is worth sharing out.
+UNSPLIT_FILE_BYTES = range(4 * 2**20, 32 * 2**20)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,17 +49,29 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read under the declared schema. It is checked first, as Spark reads a missing column as nulls."""
-        path = files.join(data_dir, f"{self.name}.parquet")
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(self._path(data_dir))
         self.check(stored.schema)
         if self.extensible:
             return stored.select(*self.columns, *stored.drop(*self.columns).columns)
-        return spark.read.schema(self.schema).parquet(path)
+        return spark.read.schema(self.schema).parquet(self._path(data_dir))
+
+    def read_spread(self, spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+        """`read` for jobs with much work per row: a table that is one small file is dealt out to all cores by key.
+
+        Anything larger has enough splits of its own, and is left to be aggregated where it is read.
+        """
+        rows = self.read(spark, data_dir)
+        if (files.file_size(spark, self._path(data_dir)) or 0) in UNSPLIT_FILE_BYTES:
+            return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+        return rows
 
     def stream(self, spark: SparkSession, folder: str) -> DataFrame:
         """Follow the Parquet files that arrive anywhere below a folder, under the declared schema."""
         return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)
 
+    def _path(self, data_dir: str) -> str:
+        return files.join(data_dir, f"{self.name}.parquet")
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table in place of an earlier edition, and read them back."""
@@ -109,6 +124,8 @@ INVENTORY_LOG = Table(
 # The log's columns that describe how a row was loaded; all others are business columns.
 LOAD_COLUMNS = ("entry_id", "loaded_at")
 
+PRODUCT_DAY = ("product_id", "received_date")
+
 DEMAND_PANEL = Table(
     "demand_panel",
     {

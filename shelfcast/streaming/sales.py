@@ -9,11 +9,9 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.numeric import total
 from shelfcast.operators.columns import complete_rows
 from shelfcast.sources.merged_table import MergedTable
-from shelfcast.sources.tables import INVENTORY_LOG
+from shelfcast.sources.tables import INVENTORY_LOG, PRODUCT_DAY
 from shelfcast.streaming.job import MergeJob
 
-PRODUCT_DAY = ["product_id", "received_date"]
-
 
 class DailySalesStream(MergeJob):
     """Counts entries, sales and late entries per product and day, correcting past days when late rows come."""
@@ -33,7 +31,7 @@ class DailySalesStream(MergeJob):
 
     def combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [total(name).alias(name) for name in ("entries", "sales_volume", "late_entries")]
-        return stored.unionByName(new).groupBy(PRODUCT_DAY).agg(*sums)
+        return stored.unionByName(new).groupBy(*PRODUCT_DAY).agg(*sums)
 
 
 class DailySalesTable:
@@ -83,7 +81,7 @@ class DailySalesTable:
         in_this_load = F.max(F.col("load_count").isNull().cast("bigint"))
         return (
             stored.unionByName(new, allowMissingColumns=True)
-            .groupBy(PRODUCT_DAY)
+            .groupBy(*PRODUCT_DAY)
             .agg(
                 F.sum("entries").alias("entries"),
                 total("sales_volume").alias("sales_volume"),

@@ -16,7 +16,9 @@ RECENCY = ["received_date", "entry_id"]
 class CurrentStockStream(MergeJob):
     """Keeps each product's entry for its latest day, which a late row for an older day never replaces."""
 
-    source = INVENTORY_LOG.only("product_id", "entry_id", "received_date", "stock_quantity", "reorder_point", "supplier_id")
+    source = INVENTORY_LOG.only(
+        "product_id", "entry_id", "received_date", "stock_quantity", "reorder_point", "supplier_id"
+    )
     arrival_order = "entry_id"
     schema = f"{source.schema}, entries bigint"
 

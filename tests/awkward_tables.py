@@ -45,13 +45,16 @@ def build(seed=11):
         "inventory_log": _log(rng),
         "demand_panel": _panel(rng),
         "product_offers": _offers(rng),
-        "product_seasons": [{"product_id": rng.choice([*PRODUCTS, None]), "seasonality": cell} for cell in SEASON_CELLS * 2],
+        "product_seasons": [
+            {"product_id": rng.choice([*PRODUCTS, None]), "seasonality": cell} for cell in SEASON_CELLS * 2
+        ],
         "model_forecasts": _forecasts(rng),
         "backtest_forecasts": _backtest(rng),
         "run_configs": [{"run_id": "r1", "started_at": datetime(2025, 1, 1), "params": '{"Fit": {"lags": [1, 7]}}'}],
         "weather_days": _weather(rng),
         "delivery_capacity": [
-            {"ds": _day(offset), "max_products": rng.choice([None, -1, 0, 1, 2, 3, 4, 7, 10, 60])} for offset in range(-45, 25)
+            {"ds": _day(offset), "max_products": rng.choice([None, -1, 0, 1, 2, 3, 4, 7, 10, 60])}
+            for offset in range(-45, 25)
         ],
         "column_docs": [{"revision": 1, "body": '{"rop": "Old text", "moq": null}'}],
     }
@@ -96,7 +99,8 @@ def _log(rng):
     rows = [_any_row(rng, "inventory_log") | {"product_id": "single", "received_date": _day(-22)}]
     for _ in range(500):
         product = rng.choice(["busy"] * 5 + [name for name in PRODUCTS if name != "single"] + [None])
-        common = {"product_id": product, "received_date": rng.choice([*days, None]), "distance_km": rng.choice([*DISTANCES, None])}
+        distance = rng.choice([*DISTANCES, None])
+        common = {"product_id": product, "received_date": rng.choice([*days, None]), "distance_km": distance}
         rows.append(_any_row(rng, "inventory_log") | common | special.get(product, {}))
     rows += rng.sample(rows, 30)
 
@@ -111,7 +115,8 @@ def _log(rng):
 
 def _panel(rng):
     spans = {"newcomer": (2, 20), "single": (-3, -2), "é": (-13, 0), "": (-14, 0), "refund": (-90, -40)}
-    special = {"idle": {"y": 0.0}, "blank": {"y": 0.1, "stock_quantity": None, "category": None, "shelf_life_days": None}}
+    blank = {"y": 0.1, "stock_quantity": None, "category": None, "shelf_life_days": None}
+    special = {"idle": {"y": 0.0}, "blank": blank}
     return [
         _any_row(rng, "demand_panel") | {"unique_id": product, "ds": _day(offset)} | special.get(product, {})
         for product in PRODUCTS
@@ -136,7 +141,8 @@ def _forecasts(rng):
 
 def _backtest(rng):
     return [
-        {"unique_id": product, "ds": _day(cutoff + step), "cutoff": _day(cutoff)} | _predictions(rng, product, ["y", *MODELS])
+        {"unique_id": product, "ds": _day(cutoff + step), "cutoff": _day(cutoff)}
+        | _predictions(rng, product, ["y", *MODELS])
         for product in PRODUCTS[:-2]
         for cutoff in (-9, -6)
         for step in range(1, 6)
@@ -157,6 +163,8 @@ def _weather(rng):
     kinds = {name: [*bands, "hot", None] for name, bands in WEATHER_DEMAND.items()}
     kinds["day_classification"] = ["Weekday", "Saturday", "Sunday", "sunday", "Holiday", None]
     return [
-        _any_row(rng, "weather_days") | {"ds": _day(offset)} | {name: rng.choice(labels) for name, labels in kinds.items()}
+        _any_row(rng, "weather_days")
+        | {"ds": _day(offset)}
+        | {name: rng.choice(labels) for name, labels in kinds.items()}
         for offset in range(-50, 30)
     ]

@@ -83,7 +83,8 @@ def test_ridge_penalty_search(spark, data_dir):
 
 def test_penalty_search_without_training_rows_reports_no_errors(spark, awkward_dir):
     rows = queries.ridge_penalty_search(spark, awkward_dir, validation_days=400).collect()
-    assert {(row.train_rows, row.train_rmse, row.validation_rmse, row.is_best) for row in rows} == {(0, None, None, False)}
+    outcomes = {(row.train_rows, row.train_rmse, row.validation_rmse, row.is_best) for row in rows}
+    assert outcomes == {(0, None, None, False)}
     assert len(rows) == 5 and rows[0].validation_rows > 0
 
 

@@ -27,7 +27,8 @@ def transformed(values, power):
 
 def brute_force_power(values):
     def likelihood(power):
-        return (power - 1) * np.mean(np.sign(values) * np.log1p(np.abs(values))) - np.log(transformed(values, power).var()) / 2
+        mean_log = np.mean(np.sign(values) * np.log1p(np.abs(values)))
+        return (power - 1) * mean_log - np.log(transformed(values, power).var()) / 2
 
     coarse = max(np.arange(-50, 51) / 10, key=likelihood)
     return max(np.clip(np.round(coarse + np.arange(-400, 401) / 4000, 6), -5, 5), key=likelihood)
@@ -49,7 +50,8 @@ def before_cutoff(dates):
 
 @pytest.fixture
 def training(spark):
-    rows = [("b", True, 1.0, 1), ("a", False, 4.0, 2), ("b", None, None, 3), (None, True, 4.0, 4), ("B", False, 11.0, 5)]
+    values = [("b", True, 1.0), ("a", False, 4.0), ("b", None, None), (None, True, 4.0), ("B", False, 11.0)]
+    rows = [(*row, number) for number, row in enumerate(values, start=1)]
     return spark.createDataFrame(rows, "kind string, flag boolean, amount double, id int")
 
 
@@ -136,9 +138,9 @@ def test_saved_encoder_gives_named_features_for_other_rows(spark, training, tmp_
     others = spark.createDataFrame([("new", None, 2.0, 8), (None, True, None, 9)], training.schema)
     assert loaded.feature_names() == ["kind_B", "kind_a", "kind_b", "flag", "amount_z"]
     assert rows_of(loaded.transform(others)) == rows_of(fitted.transform(others))
-    dense = {row.id: row.asDict() for row in loaded.dense(others).collect()}
-    assert [dense[8][name] for name in loaded.feature_names()[:4]] == [0, 0, 0, 0]
-    assert [dense[9][name] for name in loaded.feature_names()[:4]] == [0, 0, 1, 1]
+    scores = dict(rows_of(loaded.transform(others), "id", "amount_z"))
+    vectors = {number: vector.toArray().tolist() for number, vector in loaded.with_vector(others).collect()}
+    assert vectors == {8: [0, 0, 0, 0, scores[8]], 9: [0, 0, 1, 1, scores[9]]}
 
 
 def test_absent_columns_are_skipped(training):

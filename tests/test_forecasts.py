@@ -33,7 +33,7 @@ def last_rows(data_dir):
 
 
 def checked(forecasts, data_dir, horizon, columns):
-    """A forecast as pandas with the `naive` forecast, once it is seen to be finite and to cover each series' horizon."""
+    """Check that a forecast is finite and covers each series' horizon; give it in pandas beside the `naive` one."""
     frame, last = forecasts.toPandas(), last_rows(data_dir)
     days = [(name, end + timedelta(days=step + 1)) for name, end in last.ds.items() for step in range(horizon)]
     assert sorted(zip(frame.unique_id, frame.ds)) == sorted(days)
@@ -71,7 +71,8 @@ def test_run_is_recorded(spark, finished_run):
     assert "stock_quantity_rolling_mean_lag7_window_size7" in json.loads(parameters["feature_names"])
     tags = dict(rows_of(store.metrics(run_id), "log_key", "tag_value"))
     assert len(tags) == 38 and tags["Best_Model_Selected"] == forecasts.first().best_model
-    assert next((root / "summaries" / "demand_metrics.csv").glob("*.csv")).read_text().startswith("unique_id,model,rmse")
+    summary = next((root / "summaries" / "demand_metrics.csv").glob("*.csv"))
+    assert summary.read_text().startswith("unique_id,model,rmse")
 
 
 def test_loaded_run_forecasts_the_same(spark, finished_run, medium_dir):
@@ -120,7 +121,8 @@ def test_recursion_from_arrays_equals_mllib_fed_with_its_predictions(spark, smal
 
 def test_history_without_examples_forecasts_its_level(spark):
     history = spark.createDataFrame([("a", day(1), 4.0, *[None] * 6)], DEMAND_PANEL.schema)
-    assert rows_of(Forecaster.of("ridge", "xgb").fit(history).predict(2)) == [("a", day(2), 1, 4, 4), ("a", day(3), 2, 4, 4)]
+    forecasts = Forecaster.of("ridge", "xgb").fit(history).predict(2)
+    assert rows_of(forecasts) == [("a", day(2), 1, 4, 4), ("a", day(3), 2, 4, 4)]
 
 
 def test_reloaded_model_predicts_the_same_and_beats_the_last_value(spark, medium_dir):
@@ -140,7 +142,8 @@ def test_next_day_trees_beat_the_day_before(spark, medium_dir):
 
 
 def test_stock_forecast_beats_the_last_stock(spark, medium_dir):
-    frame, last = queries.stock_level_forecast(spark, medium_dir).toPandas(), last_rows(medium_dir).stock_quantity.dropna()
+    frame = queries.stock_level_forecast(spark, medium_dir).toPandas()
+    last = last_rows(medium_dir).stock_quantity.dropna()
     assert len(frame) == 7 * len(last) and (frame.last_stock == frame.unique_id.map(last)).all()
     assert np.isfinite(frame.stock_forecast).all() and (frame.stock_forecast >= 0).all()
     errors = (frame[["stock_forecast", "last_stock"]].sub(frame.stock_quantity, axis=0) ** 2).mean()
@@ -157,13 +160,19 @@ def test_intervals_are_calibrated(spark, medium_dir):
 
 
 def test_smoothing_beats_the_last_value(spark, medium_dir):
-    known = with_panel_actuals(checked(queries.per_series_forecast(spark, medium_dir), medium_dir, 28, ["yhat"]), medium_dir)
+    frame = checked(queries.per_series_forecast(spark, medium_dir), medium_dir, 28, ["yhat"])
+    known = with_panel_actuals(frame, medium_dir)
     assert mean_error(known, "yhat") < 0.8 * mean_error(known, "naive")
 
 
 def test_smoothing_treats_each_series_alone(spark):
-    shapes = {"zero": lambda t: 0.0, "weekly": lambda t: 10.0 + 30 * (t % 7 == 0), "overflowing": lambda t: (-1) ** t * 1.7e308}
-    rows = [(name, day(t), shape(t)) for name, shape in shapes.items() for t in range(140) if t % 11] + [("once", day(3), 5.0)]
+    shapes = {
+        "zero": lambda t: 0.0,
+        "weekly": lambda t: 10.0 + 30 * (t % 7 == 0),
+        "overflowing": lambda t: (-1) ** t * 1.7e308,
+    }
+    rows = [(name, day(t), shape(t)) for name, shape in shapes.items() for t in range(140) if t % 11]
+    rows.append(("once", day(3), 5.0))
     history = spark.createDataFrame(rows, "unique_id string, ds date, y double")
     together = smoothed_forecasts(history, 7).cache()
     values = together.toPandas().sort_values("step").groupby("unique_id").yhat.agg(list)

@@ -60,7 +60,8 @@ def test_national_holidays_of_two_years(spark):
 
 def test_date_parts_at_the_turn_of_the_year(spark):
     names = ["year", "weekofyear", "dayofweek", "day_name", "month_name", "is_month_end"]
-    found = evaluate(spark, "date", [date(2024, 12, 30), None], lambda x: F.struct(*dates.date_parts(x, names).values()))
+    days = [date(2024, 12, 30), None]
+    found = evaluate(spark, "date", days, lambda x: F.struct(*dates.date_parts(x, names).values()))
     assert list(map(tuple, found)) == [(2024, 1, 0, "Monday", "December", False), (None,) * 6]
 
 

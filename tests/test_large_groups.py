@@ -49,9 +49,10 @@ def test_blocked_windows_equal_plain_windows(skewed, keys):
     blocked = ordering.with_blocks(skewed, "n")
     blocked = ordering.with_position(blocked, keys, "n", "position")
     blocked = ordering.with_previous(blocked, keys, "n", ["v"], "previous")
-    blocked = ordering.with_running_max(blocked, keys, "n", "v", "greatest")
+    blocked = ordering.with_earlier_max(blocked, keys, "n", F.col("v"), "greatest")
     plain = Window.partitionBy(*keys).orderBy("n")
-    expected = skewed.select("n", F.row_number().over(plain) - 1, F.lag(F.struct("v")).over(plain), F.max("v").over(plain))
+    greatest = F.max("v").over(plain.rowsBetween(Window.unboundedPreceding, -1))
+    expected = skewed.select("n", F.row_number().over(plain) - 1, F.lag(F.struct("v")).over(plain), greatest)
     assert rows_of(blocked, "n", "position", "previous", "greatest") == rows_of(expected)
 
 

@@ -98,7 +98,8 @@ def test_rolling_figures_with_fewer_periods_and_a_fill(bookings):
 
 
 def test_season_sheet_may_hold_lists(spark):
-    sheet = spark.createDataFrame([("a", [" May", None, "June"]), ("b", [])], "unique_id string, seasonality array<string>")
+    lists = [("a", [" May", None, "June"]), ("b", [])]
+    sheet = spark.createDataFrame(lists, "unique_id string, seasonality array<string>")
     assert rows_of(listed_months(sheet)) == [("a", "June"), ("a", "May")]
     days = spark.createDataFrame([("a", date(2025, 5, 1)), ("a", day(1)), ("b", day(1))], "unique_id string, ds date")
     assert [row[2] for row in rows_of(with_season_flag(days, sheet))] == [False, True, False]

@@ -1,5 +1,8 @@
 """Sketches, correlations and tests of stationarity, against brute force in pandas and numpy."""
 
+from datetime import date
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -26,6 +29,12 @@ def brute_force_adf(values):
     return float(weights[1] / np.sqrt(variance * np.linalg.inv(design.T @ design)[1, 1]))
 
 
+def brute_force_kpss(values):
+    errors, lags = values - values.mean(), int(np.ceil(12 * (len(values) / 100) ** 0.25))
+    weighted = errors @ errors + sum(2 * (1 - k / (lags + 1)) * errors[k:] @ errors[:-k] for k in range(1, lags + 1))
+    return float(np.sum(errors.cumsum() ** 2) / (len(values) * weighted))
+
+
 def brute_force_correlation(left, right):
     both = np.isfinite(left) & np.isfinite(right)
     varies = len(set(left[both])) > 1 and len(set(right[both])) > 1
@@ -43,6 +52,16 @@ def test_unit_root_statistics(spark, request, tables):
     assert_same_rows(exploration.stationarity_adf(spark, data_dir).collect(), expected, 1e-7)
 
 
+def test_stationarity_of_daily_totals(spark, small_dir):
+    log = read_pandas(small_dir, "inventory_log")
+    totals = log.groupby(pd.to_datetime(log.received_date))[["sales_volume", "stock_quantity"]].sum().asfreq("D")
+    expected = []
+    for measure, values in totals.fillna(0).items():
+        adf, kpss = brute_force_adf(values.to_numpy()), brute_force_kpss(values.to_numpy())
+        expected.append((measure, len(values), adf, adf < -2.86, kpss, kpss <= 0.463, adf < -2.86 and kpss <= 0.463))
+    assert_same_rows(exploration.daily_totals_stationarity(spark, small_dir).collect(), expected, 1e-7)
+
+
 def test_unit_root_test_gives_no_verdict_on_degenerate_series(spark):
     shapes = {"line": lambda t: 0.1 * t, "weekly": lambda t: float(t % 7), "late_spike": lambda t: float(t == 58)}
     rows = [(name, day(t), shape(t)) for name, shape in shapes.items() for t in range(60)]
@@ -65,7 +84,7 @@ def test_correlations_across_batches_and_tasks(spark):
     }
     names = list(columns)
     rows = spark.sparkContext.parallelize(np.column_stack(list(columns.values())).tolist(), 4)
-    expected = [(a, b, *brute_force_correlation(columns[a], columns[b])) for a in names for b in names[: names.index(a)]]
+    expected = [(a, b, *brute_force_correlation(columns[a], columns[b])) for b, a in combinations(names, 2)]
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 37):
         assert_same_rows(correlations(spark.createDataFrame(rows, names), names).collect(), expected)
 
@@ -73,9 +92,8 @@ def test_correlations_across_batches_and_tasks(spark):
 def test_strong_pairs_of_the_engineered_table(spark, small_dir, tmp_path):
     features.feature_table_build(spark, small_dir, str(tmp_path))
     table = pd.read_parquet(tmp_path / "features").drop(columns="product_id")
-    table = table.assign(**{name: table[name].map(lambda value: value.toordinal()) for name in ("received_date", "lpo")})
-    names, values = list(table), table.astype(float)
-    pairs = [(a, b, *brute_force_correlation(values[a], values[b])) for a in names for b in names[: names.index(a)]]
+    values = table.assign(**{name: table[name].map(date.toordinal) for name in ("received_date", "lpo")}).astype(float)
+    pairs = [(a, b, *brute_force_correlation(values[a], values[b])) for b, a in combinations(table, 2)]
     strong = [pair for pair in pairs if pair[3] is not None and pair[3] >= 0.7]
     assert strong
     assert_same_rows(features.engineered_feature_correlations(spark, small_dir).collect(), strong)
@@ -95,9 +113,11 @@ def test_text_profile_is_within_its_error(spark, request, tables):
         assert counts[row.top_value] >= counts.max() - 0.001 * len(values)
 
 
-def test_text_profile_of_columns_that_overflow_the_sketches(spark):
+def test_text_profile_of_columns_with_many_or_no_values(spark):
     texts = spark.range(60_000).selectExpr(
-        "string(id) AS distinct", "string(null) AS absent", "if(id % 3 = 0, null, string(if(id % 200 = 1, -1, id))) AS mixed"
+        "string(id) AS distinct",
+        "string(null) AS absent",
+        "if(id % 3 = 0, null, string(if(id % 200 = 1, -1, id))) AS mixed",
     )
     profiles = {row.column_name: row for row in profile_texts(texts, texts.columns).collect()}
     assert profiles["distinct"].distinct_estimate == pytest.approx(60_000, rel=0.05)

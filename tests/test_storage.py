@@ -28,7 +28,10 @@ def stored(spark, *parts):
 
 @pytest.mark.parametrize(
     ("columns", "fault"),
-    [(["'a' AS product_id"], "seasonality is missing"), (["1 AS product_id", "'' AS seasonality"], "product_id is int")],
+    [
+        (["'a' AS product_id"], "seasonality is missing"),
+        (["1 AS product_id", "'' AS seasonality"], "product_id is int"),
+    ],
 )
 def test_tables_are_checked_against_their_schema(spark, tmp_path, columns, fault):
     spark.range(1).selectExpr(*columns).write.parquet(str(tmp_path / "product_seasons.parquet"))
@@ -71,8 +74,14 @@ def test_feature_table_is_numeric_and_described(spark, awkward_dir, tmp_path):
 
 def test_column_dictionary_applies_revisions_in_order(spark, tmp_path):
     # Made-up revisions; the third is deliberately cut off.
-    bodies = ['{"moq": "Old", "lpo": "Kept?", "rop": null}', '{"moq": "A", "moq": "\\u00b0C\\n★", "MOQ": ""}', '{"moq": "Lo']
-    revisions = [{"revision": number, "body": body} for number, body in enumerate([*bodies, None, '{"lpo": null}'])]
+    bodies = [
+        '{"moq": "Old", "lpo": "Kept?", "rop": null}',
+        '{"moq": "A", "moq": "\\u00b0C\\n★", "MOQ": ""}',
+        '{"moq": "Lo',
+        None,
+        '{"lpo": null}',
+    ]
+    revisions = [{"revision": number, "body": body} for number, body in enumerate(bodies)]
     data_dir = awkward_tables.write(tmp_path, {"column_docs": revisions[::-1]})
     output = tmp_path / "out"
     result = rows_of(JOBS["column_dictionary_update"](spark, data_dir, str(output)))
@@ -97,7 +106,7 @@ def test_parameter_log_matches_plain_json_parsing(spark, medium_dir, tmp_path):
             continue
         for section, content in sections:
             if section == "Modelos":
-                content = {f"model_{model}_{key}": value for model, own in content.items() for key, value in own.items()}
+                content = {f"model_{name}_{key}": value for name in content for key, value in content[name].items()}
             for key, value in content.items() if isinstance(content, dict) else ():
                 text = value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
                 expected.add((run.run_id, section, key, text, run.experiment_name))
@@ -145,7 +154,7 @@ def test_merged_table_takes_each_load_once_and_survives_a_failed_one(spark, tmp_
     assert table.merge(spark.range(3), DataFrame.union, "first")
 
     def failing(kept, new):
-        return kept.union(new).select(F.when(F.col("id") == 4, F.raise_error("stopped")).otherwise(F.col("id")).alias("id"))
+        return kept.union(new).selectExpr("if(id = 4, raise_error('stopped'), id) AS id")
 
     with pytest.raises(Exception, match="stopped"):
         table.merge(spark.range(3, 5), failing, "second")

@@ -42,8 +42,9 @@ def stop_in_second_batch(job, after_merging):
     ],
 )
 def test_stopped_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, kind, query, after_merging):
+    job = stop_in_second_batch(kind(spark, str(tmp_path)), after_merging)
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
-        backfill(stop_in_second_batch(kind(spark, str(tmp_path)), after_merging), kind.source.read(spark, awkward_dir), 4)
+        backfill(job, kind.source.read(spark, awkward_dir), batches=4)
     assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, expected_sql(query))
 
 
