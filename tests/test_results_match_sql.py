@@ -14,3 +14,9 @@ STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 def test_result_matches_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(JOBS[name]))
+
+
+def test_dealing_out_a_small_file_changes_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.tables.UNSPLIT_FILE_BYTES", range(1, 2**30))
+    job = JOBS["panel_integrity"]
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job))
