@@ -112,6 +112,11 @@ class OrdinalPowerEncoding(FittedEncoder):
     imputation: Imputation
     scaling: PowerScaling
 
+    def feature_names(self) -> list[str]:
+        """The encoded columns in their fixed order: the codes, then the numbers."""
+        numbers = [f"{name}_z" if name in self.scaling.fits else name for name in self.imputation.fills]
+        return [*[f"{name}_code" for name in self.vocabulary.sizes], *numbers]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coded = self.vocabulary.transform(_with_missing_text(dataset, list(self.vocabulary.sizes)))
         return self.scaling.transform(self.imputation.transform(coded))

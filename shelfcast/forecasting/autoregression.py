@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import name_of_least
-from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows, literal, named, stacked
+from shelfcast.operators.columns import SERIES_KEY, complete_rows, literal, named, stacked
 from shelfcast.operators.horizon import with_steps
 from shelfcast.operators.lags import DEFAULT_LAGS, in_series, rows_earlier
 from shelfcast.sources.artifacts import Artifact
@@ -84,7 +84,8 @@ class Moments:
 def lag_examples(history: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
     """The rows that have all their lags, as `y_lag<n>`. Null `y` counts as 0."""
     lagged = {f"y_lag{lag}": rows_earlier("y", lag) for lag in lags}
-    return complete_rows(history.select(PANEL_COLUMNS).fillna(0.0, ["y"]).withColumns(lagged), f"y_lag{max(lags)}")
+    sales = history.select(*SERIES_KEY, F.zeroifnull("y").cast("double").alias("y"))
+    return complete_rows(sales.withColumns(lagged), f"y_lag{max(lags)}")
 
 
 def moments_by(examples: DataFrame, lags: Sequence[int], period: Column) -> dict[Hashable, Moments]:

@@ -24,11 +24,9 @@ from shelfcast.forecasting.features import (
     scale_of,
 )
 from shelfcast.forecasting.learners import DEFAULT_MODELS, NO_CHANGE, ModelArrays, scorer, to_arrays, train
-from shelfcast.functions.dates import is_national_holiday
 from shelfcast.operators.columns import complete_rows, require_columns
-from shelfcast.operators.horizon import future_days, with_planned_values
+from shelfcast.operators.horizon import future_days, with_day_flags, with_planned_values
 from shelfcast.operators.lags import in_series
-from shelfcast.operators.seasons import with_season_flag
 from shelfcast.session import run_together
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.workspace import materialize
@@ -55,15 +53,14 @@ class FittedForecaster(Artifact):
     def predict(self, horizon: int, seasons: DataFrame | None = None, plan: DataFrame | None = None) -> DataFrame:
         """Forecast the days after each series' history: `unique_id`, `ds`, `step` and one column per model.
 
-        Holidays follow the national calendar, and `seasons` is the season sheet. `plan` may give the covariate for
-        future days; without it the covariate is taken to be at its usual level.
+        Holidays follow the national calendar. `seasons` is the season sheet; without it a series stays in or out of
+        season as on its last day. `plan` may give the covariate for future days, which is otherwise taken as usual.
         Each series is packed into one row of fixed size, and tasks take batches of them through the whole horizon.
         """
-        future = future_days(self.history, horizon).withColumn("is_holiday", is_national_holiday(F.col("ds")))
+        lasting_flags = [name for name in self.inputs.flags if name != "is_holiday"]
+        future = with_day_flags(future_days(self.history, horizon, lasting_flags), seasons)
         if plan is not None:
             future = with_planned_values(future, plan, [self.inputs.covariate])
-        if seasons is not None:
-            future = with_season_flag(future, seasons)
         days = describe_days(self.history.unionByName(future, allowMissingColumns=True), self.inputs, self.effects)
 
         is_past = F.col("step").isNull()
@@ -133,7 +130,7 @@ class Forecaster:
         require_columns(history, self.inputs.columns)
         spark = history.sparkSession
         effects, rows = run_together(spark, [partial(learn_weekday_effects, history, self.inputs), history.count])
-        tasks = max(1 + rows // MAX_TASK_ROWS, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS))
+        tasks = max(2 + rows // MAX_TASK_ROWS, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS))
         target, level = F.col(self.inputs.target), F.col("level")
         dealt = history.select(self.inputs.columns).repartition(tasks, "unique_id")
         seen = dealt.withColumn("_values_so_far", F.count(target).over(in_series()))

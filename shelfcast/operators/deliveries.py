@@ -5,6 +5,7 @@ equi-join on the month, and a delivery plan needs only a short list per month in
 The calendar has one row per date, which bounds it wherever it is broadcast.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -89,22 +90,25 @@ def best_offers(offers: DataFrame) -> DataFrame:
 def plan_deliveries(
     offers: DataFrame,
     days: DataFrame,
-    capacity: DataFrame,
+    capacity: DataFrame | None = None,
     daily_limit: int = DAILY_PRODUCT_LIMIT,
     out_of_season_share: float = OUT_OF_SEASON_SHARE,
+    priority: Sequence[Column] = (),
 ) -> Deliveries:
-    """Fill each day's dock capacity with products in name order, reserving a share for those out of season.
+    """Fill each day's dock capacity with products, reserving a share for those out of season.
 
-    A group that runs short is not topped up from the other one.
+    Products are taken by `priority`, a sort order over the offers' columns, and then by name. A group that runs short
+    is not topped up from the other one. Without a `capacity` table the dock takes nothing on holidays, one product on
+    weekends, and half of what is possible on other days.
     """
     if daily_limit < 0 or not 0 <= out_of_season_share <= 1:
         raise ValueError("The daily limit cannot be negative, and the out-of-season share lies between 0 and 1")
     details = ["offer_id", "product", "category", "supplier_id", "supplier_rating", "distance_km"]
-    monthly = by_month(best_offers(offers.select("product_id", "seasonality", *details)))
+    monthly = by_month(best_offers(offers if priority else offers.select("product_id", "seasonality", *details)))
     quotas = _daily_quotas(monthly, days, capacity, daily_limit, out_of_season_share)
 
-    name_order = [F.asc_nulls_last("product"), F.asc("product_id")]
-    shortlist = first_rows(monthly, ["month", "is_in_season"], name_order, daily_limit, "place")
+    order = [*priority, F.asc_nulls_last("product"), F.asc("product_id")]
+    shortlist = first_rows(monthly, ["month", "is_in_season"], order, daily_limit, "place")
     quota = F.when(F.col("is_in_season"), F.col("in_season_delivered")).otherwise(F.col("out_of_season_delivered"))
     plan = shortlist.join(F.broadcast(quotas), "month").where(F.col("place") <= quota)
     daily_stats = quotas.select(
@@ -128,21 +132,27 @@ def _distinct_offers(offers: DataFrame) -> DataFrame:
     return offers.dropDuplicates(["offer_id"]).repartition(tasks, F.xxhash64("offer_id"))
 
 
-def _daily_quotas(monthly: DataFrame, days: DataFrame, capacity: DataFrame, limit: int, share: float) -> DataFrame:
-    counts: dict[str, Column] = {
+def _daily_quotas(
+    monthly: DataFrame, days: DataFrame, capacity: DataFrame | None, limit: int, share: float
+) -> DataFrame:
+    counts = {
         "total_in_season_available": F.count_if("is_in_season"),
         "total_out_of_season_available": F.count_if(~F.col("is_in_season")),
     }
     available = monthly.groupBy("month").agg(*named(counts))
     in_season, out_of_season = map(F.col, counts)
-    planned, dock_room = F.col("products_planned"), F.greatest("max_products", F.lit(0))
+    possible, planned = F.least(F.lit(limit), in_season + out_of_season), F.col("products_planned")
+    if capacity is None:
+        room = F.when(F.col("is_holiday"), 0).when(F.col("is_weekend"), 1).otherwise(F.floor(possible / 2))
+    else:
+        days, room = days.join(F.broadcast(capacity), "ds", "left"), F.greatest("max_products", F.lit(0))
+    # A day with room for more than one product always reserves at least one place.
     reserved = F.greatest(F.floor(planned * Decimal(str(share))).cast("bigint"), (planned > 1).cast("bigint"))
     return (
         days.withColumn("month", F.month("ds"))
-        .join(capacity, "ds", "left")
         .join(F.broadcast(available), "month", "left")
         .fillna(0, list(counts))
-        .withColumn("products_planned", F.least(dock_room, F.lit(limit), in_season + out_of_season))
+        .withColumn("products_planned", F.least(room, possible))
         .withColumn("out_of_season_delivered", F.least(reserved, out_of_season))
         .withColumn("in_season_delivered", F.least(planned - F.col("out_of_season_delivered"), in_season))
     )

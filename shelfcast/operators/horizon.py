@@ -38,6 +38,7 @@ def with_planned_values(future: DataFrame, plan: DataFrame, columns: Sequence[st
     return fill_both_ways(planned, *SERIES_KEY, columns)
 
 
-def with_day_flags(future: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Add `is_holiday` from the national calendar and `in_season` from the season sheet."""
-    return with_season_flag(future.withColumn("is_holiday", is_national_holiday(F.col("ds"))), sheet)
+def with_day_flags(future: DataFrame, sheet: DataFrame | None) -> DataFrame:
+    """Set `is_holiday` from the national calendar and, if there is a season sheet, `in_season` from that."""
+    flagged = future.withColumn("is_holiday", is_national_holiday(F.col("ds")))
+    return flagged if sheet is None else with_season_flag(flagged, sheet)

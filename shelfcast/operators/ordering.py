@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import join_groups
+from shelfcast.operators.sketches import even_cuts
 from shelfcast.session import shuffle_partitions
 
 BLOCK = "_block"
@@ -22,9 +23,8 @@ BLOCKS_PER_TASK = 4
 
 def with_blocks(frame: DataFrame, order: str) -> DataFrame:
     """Add the block of each row. The cuts come from one scan of the order column and are fixed in the plan."""
-    count = BLOCKS_PER_TASK * shuffle_partitions(frame.sparkSession)
-    cuts = frame.approxQuantile(order, [index / count for index in range(1, count)], 0.5 / count) or [0.0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    cuts = even_cuts(frame, order, BLOCKS_PER_TASK * shuffle_partitions(frame.sparkSession)) or [0.0]
+    splits = [float("-inf"), *cuts, float("inf")]
     blocked = Bucketizer(splits=splits, inputCol=order, outputCol=BLOCK).transform(frame)
     return blocked.withColumn(BLOCK, F.col(BLOCK).cast("int"))
 

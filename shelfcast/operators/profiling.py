@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from shelfcast.operators.columns import literal, literal_rows, long_numbers, named, quoted
 from shelfcast.operators.joins import attach_group_figures
 from shelfcast.operators.quantiles import most_frequent, quantiles, quantiles_of_counts, value_counts
-from shelfcast.session import shuffle_partitions
+from shelfcast.operators.sketches import sketched_quantiles
 
 Number = TypeVar("Number", Column, float)
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
 
-# A KLL sketch of this size misses a rank by under 0.04% of the rows in 99 cases of 100.
-QUANTILE_SKETCH_SIZE = 8192
+# A sketch of this size misses a rank by under 0.04% of the rows in 99 cases of 100.
+QUARTILE_SKETCH_SIZE = 8192
 
 
 def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def outlier_rows(rows: DataFrame, column: str, keys: Sequence[str] = ()) -> Data
 
 def screen_outliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched quartiles of each column, their fences, and the exact number of values outside them."""
-    quartiles = _sketched_quartiles(frame, columns)
+    quartiles = sketched_quantiles(frame, columns, [0.25, 0.5, 0.75], QUARTILE_SKETCH_SIZE)
     limits = {name: tuple(fences(q1, q3).values()) for name, (q1, _, q3) in quartiles.items()}
     outside = {
         name: f"{quoted(name)} NOT BETWEEN double('{low}') AND double('{high}')" for name, (low, high) in limits.items()
@@ -101,18 +101,3 @@ def _for_every_column(profiles: DataFrame, columns: Sequence[str], counts: Seque
     """Complete profiles, of one row per `column_name`, with the columns that had nothing to count."""
     names = literal_rows(profiles.sparkSession, [[name] for name in columns], "column_name string")
     return names.join(F.broadcast(profiles), "column_name", "left").fillna(0, list(counts))
-
-
-def _sketched_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    """The three quartiles of each column with values. Sketches are merged in two steps, so no task takes them all."""
-    sketches = [F.expr(f"kll_sketch_agg_double(double({quoted(name)}), {QUANTILE_SKETCH_SIZE})") for name in columns]
-    branch = (F.spark_partition_id() % shuffle_partitions(frame.sparkSession)).alias("_branch")
-    branches = frame.select(*columns, branch).groupBy("_branch").agg(F.array(sketches).alias("sketches"))
-    merged = (
-        branches.select(F.posexplode("sketches").alias("index", "sketch"))
-        .groupBy("index")
-        .agg(F.expr("kll_merge_agg_double(sketch)").alias("sketch"))
-        .where("kll_sketch_get_n_double(sketch) > 0")
-        .selectExpr("index", "kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D))")
-    )
-    return {columns[index]: quartiles for index, quartiles in merged.collect()}

@@ -17,7 +17,7 @@ from shelfcast.functions.stock import (
     stockout_rate,
 )
 from shelfcast.operators.aggregation import latest_rows
-from shelfcast.operators.columns import complete_rows, named, stacked
+from shelfcast.operators.columns import complete_rows, literal_rows, named, stacked
 from shelfcast.operators.joins import join_groups
 from shelfcast.operators.quantiles import most_frequent, quantiles
 
@@ -31,27 +31,26 @@ def _entry_class() -> Column:
 
 def stock_health(log: DataFrame) -> DataFrame:
     """Entries by stock class, turnover and leading sub-category, per category and (`scope` 'all') overall."""
-    keys = ["scope", "category"]
+    keys, turnover = ["scope", "category"], "inventory_turnover_rate"
     scopes = stacked([{"scope": "category", "category": F.col("category")}, {"scope": "all", "category": None}])
-    entries = log.select(_entry_class().alias("stock_class"), "category", "sub_category", "inventory_turnover_rate")
-    scoped = entries.select(scopes, "stock_class", "sub_category", "inventory_turnover_rate")
-
-    counts = {name.lower(): F.count_if(F.col("stock_class") == name) for name in STOCK_CLASSES}
-    figures = named(
-        {
-            "entries": F.count("*"),
-            **counts,
-            "unclassified": F.count("*") - F.count("stock_class"),
-            "overstock_share": F.try_divide(counts["overstock"], F.count("stock_class")),
-            "turnover_mean": F.avg("inventory_turnover_rate"),
-        }
-    )
-    by_category = entries.groupBy(F.lit("category").alias("scope"), "category").agg(*figures)
-    overall = entries.agg(F.lit("all"), F.lit(None), *figures)
-    medians = quantiles(scoped, keys, "inventory_turnover_rate", {"turnover_median": 0.5}).drop("value_count")
-    sub_categories = scoped.groupBy(*keys, "sub_category").count()
-    leaders = sub_categories.groupBy(*keys).agg(most_frequent("sub_category", "count").alias("top_sub_category"))
-    return join_groups(join_groups(by_category.union(overall), medians, keys, "left"), leaders, keys, "left")
+    scoped = log.select(scopes, _entry_class().alias("stock_class"), "sub_category", turnover)
+
+    classes = {name.lower(): F.count_if(F.col("stock_class") == name) for name in STOCK_CLASSES}
+    totals = {"entries": F.count("*"), **classes, "turnover_sum": F.sum(turnover), "turnover_count": F.count(turnover)}
+    cells = scoped.groupBy(*keys, "sub_category").agg(*named(totals))
+    # The overall row is due even if the log is empty.
+    cells = cells.unionByName(literal_rows(log.sparkSession, [["all"]], "scope string"), allowMissingColumns=True)
+    classified = sum(map(total, classes))
+    figures = {
+        **{name: total(name) for name in ("entries", *classes)},
+        "unclassified": total("entries") - classified,
+        "overstock_share": F.try_divide(total("overstock"), classified),
+        "turnover_mean": F.try_divide(F.sum("turnover_sum"), F.sum("turnover_count")),
+    }
+    leader = most_frequent("sub_category", "entries").alias("top_sub_category")
+    medians = quantiles(scoped, keys, turnover, {"turnover_median": 0.5})
+    report = join_groups(cells.groupBy(*keys).agg(*named(figures), leader), medians, keys, "left")
+    return report.select(*keys, *figures, "turnover_median", "top_sub_category")
 
 
 def classify_current_stock(log: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """How good the delivered forecasts are, which model to trust, and the logs of runs."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,6 @@ from shelfcast.sources.workspace import materialize, scratch_folder
 logger = logging.getLogger(__name__)
 
 SELECTION_METRICS = {"rmse": metrics.rmse, "mae": metrics.mae, "cost": metrics.mean_inventory_cost}
-SCORECARD_METRICS = {
-    "rmse": metrics.rmse,
-    "mae": metrics.mae,
-    "safe_smape": metrics.smape_percent,
-    "custom_cost": metrics.inventory_cost,
-}
 
 
 def _pairs(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
@@ -69,9 +64,20 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.leaderboard(_pairs(spark, data_dir), DELIVERED_MODELS)
 
 
-def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    overstock_cost: float = metrics.OVERSTOCK_UNIT_COST,
+    stockout_cost: float = metrics.STOCKOUT_UNIT_COST,
+) -> DataFrame:
     """Score each model over all forecast points: RMSE, MAE, sMAPE in percent, and what its errors cost."""
-    return evaluation.by_model(evaluation.score(_pairs(spark, data_dir), [], DELIVERED_MODELS, SCORECARD_METRICS))
+    measures = {
+        "rmse": metrics.rmse,
+        "mae": metrics.mae,
+        "safe_smape": metrics.smape_percent,
+        "custom_cost": partial(metrics.inventory_cost, overstock=overstock_cost, stockout=stockout_cost),
+    }
+    return evaluation.by_model(evaluation.score(_pairs(spark, data_dir), [], DELIVERED_MODELS, measures))
 
 
 def forecast_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
 from shelfcast.operators.correlation import STRONG_CORRELATION, correlations, is_strong
 from shelfcast.operators.daily_inventory import inventory_days, inventory_stretches, split_stretches, stretch_days
 from shelfcast.operators.horizon import days_from, future_days, with_day_flags, with_planned_values
-from shelfcast.operators.panel import fill_calendar, merge_periods, split_at
+from shelfcast.operators.panel import fill_calendar, fill_static, merge_periods, split_at
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS, STATISTIC_DESCRIPTIONS, with_reorder_policy
 from shelfcast.operators.seasons import listed_months, with_season_flag
 from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
@@ -54,11 +54,13 @@ def _engineered_days(spark: SparkSession, data_dir: str, cutoff: date, service_f
     return dated.select(*inputs, *DATE_PART_DESCRIPTIONS, *days.drop(*inputs).columns)
 
 
-def _planned_stock(panel: DataFrame, cutoff: date, horizon: int) -> tuple[DataFrame, DataFrame]:
+def _planned_stock(
+    panel: DataFrame, cutoff: date, horizon: int, attributes: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The history, and the days after it with the stock that the panel's later rows give for them."""
     history, _ = split_at(panel, "ds", cutoff)
-    plan = days_from(panel, cutoff, horizon)
-    return history, with_planned_values(future_days(history, horizon).select(SERIES_KEY), plan, ["stock_quantity"])
+    future = future_days(history, horizon, attributes).drop("step", "last_ds")
+    return history, with_planned_values(future, days_from(panel, cutoff, horizon), ["stock_quantity"])
 
 
 def feature_table_build(
@@ -188,11 +190,18 @@ def future_frame(
 
 
 def future_regressors(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, horizon: int = WEEK_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = WEEK_HORIZON,
+    static: Sequence[str] = (),
 ) -> DataFrame:
-    """Prepare the inputs of the forecast week: gap-filled stock, national holidays and season flags."""
-    _, future = _planned_stock(DEMAND_PANEL.read(spark, data_dir), cutoff, horizon)
-    return with_day_flags(future, PRODUCT_SEASONS.read(spark, data_dir))
+    """Prepare the inputs of the forecast week: gap-filled stock, national holidays and season flags.
+
+    The target is left out, and so are the static columns unless `static` names them.
+    """
+    _, future = _planned_stock(DEMAND_PANEL.read(spark, data_dir), cutoff, horizon, static)
+    return with_day_flags(fill_static(future, static), PRODUCT_SEASONS.read(spark, data_dir))
 
 
 def future_stock_lags(

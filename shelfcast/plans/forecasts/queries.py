@@ -163,8 +163,7 @@ def forecast_intervals(
 ) -> DataFrame:
     """Forecast every series with prediction intervals that are calibrated on the end of the history."""
     panel = DEMAND_PANEL.read(spark, data_dir)
-    forecaster = Forecaster.of(model, inputs=Inputs(flags=("is_holiday",)))
-    forecasts = forecast_with_intervals(history_before(panel, cutoff), forecaster, horizon, level)
+    forecasts = forecast_with_intervals(history_before(panel, cutoff), Forecaster.of(model), horizon, level)
     bounds = [F.col(f"{model}_{side}_{level}").alias(f"{side}_{level}") for side in ("lo", "hi")]
     return with_actuals(forecasts, panel, cutoff).select(*PANEL_COLUMNS, F.col(model).alias("yhat"), *bounds)
 

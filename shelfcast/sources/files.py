@@ -77,7 +77,8 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     write_json(spark, draft, value)
     system, location = _locate(spark, path)
     if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} has already been written")
+        failure = FileExistsError if system.exists(location) else OSError
+        raise failure(f"{path} could not be created")
 
 
 def latest_version(spark: SparkSession, folder: str) -> int:

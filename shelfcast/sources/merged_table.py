@@ -1,7 +1,8 @@
 """A Parquet table that loads are merged into exactly once."""
 
+import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Takes the stored rows and the new ones, and gives the rows to store.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -26,11 +29,12 @@ class _Version:
 
 
 class MergedTable:
-    """Upserts on plain Parquet, for one writer at a time.
+    """Upserts on plain Parquet.
 
     A merge rewrites only the partitions that its rows fall in, into a new folder, and then publishes one small
     file that names both the current folders and the load. A job that stops before then has changed nothing, and
-    one that stops afterwards finds the load recorded, so a restart neither loses nor doubles rows.
+    one that stops afterwards finds the load recorded, so a restart neither loses nor doubles rows. A writer that
+    finds its version taken merges again; that makes concurrent writers safe where renames are atomic, as on HDFS.
 
     `partition` is an expression over the key columns with a bounded number of plain, non-null values, such as
     a month or a hash bucket. Without it every merge rewrites the table.
@@ -58,22 +62,32 @@ class MergedTable:
             return [WHOLE_TABLE]
         return rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0]
 
-    def merge(self, rows: DataFrame, combine: Merge, source: str | None = None, sequence: int = 0) -> bool:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Merge,
+        source: str | None = None,
+        sequence: int = 0,
+        touched: Collection[str] | None = None,
+    ) -> bool:
         """Merge rows into the table, and tell whether that was still to do.
 
         A named load passes its name as `source`; a stream passes its own name and its batch number. Rows without
-        a source are always merged, so their `combine` has to be idempotent.
+        a source are always merged, so their `combine` has to be idempotent. A caller that knows all the partitions
+        `touched` by the rows saves a pass over them.
         """
-        version = self._current()
-        if version.applied.get(source, -1) >= sequence:
-            return False
-        touched = self.partitions_of(rows)
-        written = self._write(combine(self._scan(version, touched), rows)) if touched else {}
-        untouched = {part: folder for part, folder in version.folders.items() if part not in touched}
-        applied = version.applied if source is None else {**version.applied, source: sequence}
-        merged = _Version(version.number + 1, untouched | written, applied)
-        files.publish_json(self.spark, files.version_path(self._versions, merged.number), asdict(merged))
-        return True
+        while True:
+            version = self._current()
+            if source in version.applied and version.applied[source] >= sequence:
+                return False
+            touched = self.partitions_of(rows) if touched is None else touched
+            applied = version.applied if source is None else {**version.applied, source: sequence}
+            merged = _Version(version.number + 1, self._rewrite(version, touched, rows, combine), applied)
+            try:
+                files.publish_json(self.spark, files.version_path(self._versions, merged.number), asdict(merged))
+                return True
+            except FileExistsError:
+                logger.warning("Another writer changed %s first; merging again", self.path)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to clear between merges."""
@@ -94,11 +108,18 @@ class MergedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _rewrite(self, version: _Version, touched: Collection[str], rows: DataFrame, combine: Merge) -> dict[str, str]:
+        """Write the touched partitions anew, and give the folders of all partitions after that."""
+        if not touched:
+            return version.folders
         write = files.join("data", uuid.uuid4().hex)
         part = F.lit(WHOLE_TABLE) if self.partition is None else self.partition
-        rows.withColumn(PART, part).write.partitionBy(PART).parquet(files.join(self.path, write))
-        return self._partition_folders(write)
+        combined = combine(self._scan(version, touched), rows).withColumn(PART, part)
+        combined.write.partitionBy(PART).parquet(files.join(self.path, write))
+        written = self._partition_folders(write)
+        if unread := set(written) - set(touched):
+            raise ValueError(f"The rows also fall in the partitions {sorted(unread)}")
+        return {part: folder for part, folder in version.folders.items() if part not in touched} | written
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self.spark, files.join(self.path, write))

@@ -1,7 +1,5 @@
 """Sales per product and day, kept current by a stream or by batch loads. Both tables are divided by month."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,27 +46,24 @@ class DailySalesTable:
 
     def apply_load(self, name: str, entries: DataFrame) -> bool:
         """Merge one load unless one of that name is already in, and tell whether it was merged."""
-        rows = complete_rows(entries, *PRODUCT_DAY).select(
-            *PRODUCT_DAY,
-            F.lit(1).alias("entries"),
-            "sales_volume",
-            "stock_quantity",
-            F.col("loaded_at").alias("last_loaded_at"),
-            F.when(F.col("stock_quantity").isNotNull(), F.col("entry_id")).alias("stock_entry_id"),
-        )
-        return self.table.merge(rows, self._combine, name)
+        return self.table.merge(self._contributions(entries), self._combine, name)
 
     def apply_quarters(self, log: DataFrame) -> list[str]:
         """Merge a log as one load per calendar quarter of `loaded_at`, oldest first; give the loads that were new.
 
-        A quarter is taken once, so pass only quarters that are complete, or whose rest will come as a load of its own.
+        Each quarter is recorded with its last `entry_id`, so the log may be passed again as it grows: a quarter's
+        further entries are then merged as another load.
         """
-        quarters: list[date] = log.agg(F.collect_set(F.trunc(F.to_date("loaded_at"), "quarter"))).first()[0]
-        merged = []
-        for start in sorted(quarters):
+        quarters = complete_rows(log, *PRODUCT_DAY).groupBy(F.trunc(F.to_date("loaded_at"), "quarter"))
+        loads = quarters.agg(F.max("entry_id"), F.collect_set(self.table.partition).cast("array<string>"))
+        applied, merged = self.table.applied(), []
+        for start, last_entry, months in sorted(loads.collect()):
             name = f"{start.year}-Q{(start.month + 2) // 3}"
-            opens, closes = F.lit(start).cast("timestamp_ntz"), F.add_months(F.lit(start), 3).cast("timestamp_ntz")
-            if self.apply_load(name, log.where((F.col("loaded_at") >= opens) & (F.col("loaded_at") < closes))):
+            opens = f"TIMESTAMP_NTZ '{start}'"
+            entries = log.where(f"loaded_at >= {opens} AND loaded_at < {opens} + INTERVAL 3 MONTHS")
+            if name in applied:
+                entries = entries.where(F.col("entry_id") > applied[name])
+            if self.table.merge(self._contributions(entries), self._combine, name, last_entry, months):
                 merged.append(name)
         return merged
 
@@ -76,6 +71,17 @@ class DailySalesTable:
         """The table as it stands."""
         return self.table.read().drop("stock_entry_id")
 
+    @staticmethod
+    def _contributions(entries: DataFrame) -> DataFrame:
+        return complete_rows(entries, *PRODUCT_DAY).selectExpr(
+            *PRODUCT_DAY,
+            "1 AS entries",
+            "sales_volume",
+            "stock_quantity",
+            "loaded_at AS last_loaded_at",
+            "if(stock_quantity IS NULL, NULL, entry_id) AS stock_entry_id",
+        )
+
     @staticmethod
     def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         in_this_load = F.max(F.col("load_count").isNull().cast("bigint"))

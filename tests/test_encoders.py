@@ -146,6 +146,7 @@ def test_saved_encoder_gives_named_features_for_other_rows(spark, training, tmp_
 def test_absent_columns_are_skipped(training):
     encoding = OrdinalPowerEncoder(["kind", "colour"], ["amount", "price"], scale=False).fit(training)
     assert encoding.transform(training).columns == ["flag", "amount", "id", "kind_code"]
+    assert encoding.feature_names() == ["kind_code", "amount"]
     assert encoding.transform(training.select("id")).columns == ["id"]
 
 

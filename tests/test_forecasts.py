@@ -18,10 +18,10 @@ from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
-from shelfcast.functions.dates import is_national_holiday
+from shelfcast.operators.horizon import with_day_flags
 from shelfcast.plans.forecasts import queries
 from shelfcast.settings import TRAINING_CUTOFF
-from shelfcast.sources.tables import DEMAND_PANEL
+from shelfcast.sources.tables import DEMAND_PANEL, PRODUCT_SEASONS
 from tests.helpers import assert_same_rows, day, read_pandas, rows_of
 
 MODELS = ["linear", "ridge", "rf", "xgb"]
@@ -111,10 +111,10 @@ def test_later_rows_do_not_influence_a_run(spark, awkward_dir, tmp_path):
 
 def test_recursion_from_arrays_equals_mllib_fed_with_its_predictions(spark, small_dir):
     history = history_before(DEMAND_PANEL.read(spark, small_dir), TRAINING_CUTOFF)
-    forecaster = Forecaster()
-    recursive = forecaster.fit(history).predict(9).cache()
+    forecaster, seasons = Forecaster(), PRODUCT_SEASONS.read(spark, small_dir)
+    recursive = forecaster.fit(history).predict(9, seasons).cache()
     fed_back = recursive.select("unique_id", "ds", "step", F.col("xgb").alias("y"))
-    stepwise = forecaster.score_next_days(history, fed_back.withColumn("is_holiday", is_national_holiday(F.col("ds"))))
+    stepwise = forecaster.score_next_days(history, with_day_flags(fed_back, seasons))
     assert_same_rows(*(rows_of(frame, "unique_id", "ds", "xgb") for frame in (recursive, stepwise.cache())))
     assert_same_rows(*(rows_of(frame.where("step = 1"), "unique_id", *MODELS) for frame in (recursive, stepwise)), 1e-7)
 

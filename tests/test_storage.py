@@ -16,6 +16,7 @@ from shelfcast.forecasting.run_store import RunStore
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources import workspace
+from shelfcast.sources.csv_reports import read_report, write_report
 from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.tables import INVENTORY_LOG, PRODUCT_SEASONS
 from tests import awkward_tables
@@ -164,6 +165,24 @@ def test_merged_table_takes_each_load_once_and_survives_a_failed_one(spark, tmp_
     assert sorted(Path(folder).name for folder in table.superseded_folders()) == ["part=0", "part=1"]
 
 
+def test_writer_that_is_overtaken_merges_again(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint")
+
+    def overtaken(kept, new):
+        table.merge(spark.range(1), DataFrame.union, "quicker")
+        return kept.union(new)
+
+    assert table.merge(spark.range(5, 6), overtaken, "slower")
+    assert rows_of(table.read()) == [(0,), (5,)]
+
+
+def test_report_reads_back_unchanged(spark, tmp_path):
+    texts = ["", " a ", "#b", 'c,"d"', "e\nf", "g\r\nh", "i\r", "\\", '\\"', "null", "\t", "é🥕", "\ufeffj", '""']
+    report = spark.createDataFrame([(text, 0.1 * n or None) for n, text in enumerate(texts)], "name string, x double")
+    write_report(report, str(tmp_path / "report"))
+    assert rows_of(read_report(spark, str(tmp_path / "report"), report.schema)) == rows_of(report)
+
+
 def test_command_line_passes_options_and_stores_the_result(spark, awkward_dir, tmp_path):
     options = ["--daily-limit", "2", "--out-of-season-share", "1", "--output-dir", str(tmp_path)]
     cli.main(["delivery_plan", awkward_dir, *options, "--result", str(tmp_path / "result")])

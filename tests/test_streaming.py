@@ -87,3 +87,11 @@ def test_loads_are_merged_once_and_in_any_order(spark, awkward_dir, tmp_path):
     assert table.apply_quarters(log) == ["2024-Q4"]
     assert table.apply_quarters(log) == []
     assert_matches_sql(table.result(), awkward_dir, expected_sql(queries.daily_sales_upsert))
+
+
+def test_growing_log_adds_only_its_new_entries(spark, awkward_dir, tmp_path):
+    log = INVENTORY_LOG.read(spark, awkward_dir).where(F.quarter("loaded_at") == 2)
+    grown, rebuilt = (DailySalesTable(spark, str(tmp_path / name)) for name in ("grown", "rebuilt"))
+    assert grown.apply_quarters(log.where(F.month("loaded_at") == 4)) == grown.apply_quarters(log) == ["2025-Q2"]
+    assert [rebuilt.apply_load("everything", log) for _ in range(2)] == [True, False]
+    assert rows_of(grown.result().drop("load_count")) == rows_of(rebuilt.result().drop("load_count"))
