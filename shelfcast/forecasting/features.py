@@ -168,12 +168,14 @@ def _past_features(inputs: Inputs) -> dict[str, str]:
 
 
 def _given_features(inputs: Inputs, covariate_lags: Sequence[str]) -> dict[str, str]:
-    """Quantities enter through `asinh`, a logarithm that also takes zero and negative numbers."""
+    def signed_log(name: str) -> str:
+        return f"sign({quoted(name)}) * log1p(abs(double({quoted(name)})))"
+
     usual = f"{inputs.covariate}_expanding_mean_lag1"
     effects = [f"{name}_weekday_effect" for name in inputs.categories]
     return {
-        **{name: f"asinh({quoted(name)}) - asinh({quoted(usual)})" for name in covariate_lags if name != usual},
-        **{name: f"asinh({quoted(name)})" for name in (usual, *inputs.numbers)},
+        **{name: f"{signed_log(name)} - {signed_log(usual)}" for name in covariate_lags if name != usual},
+        **{name: signed_log(name) for name in (usual, *inputs.numbers)},
         **{name: quoted(name) for name in (*effects, *inputs.flags)},
         "dayofweek": "weekday(ds)",
         "is_weekend": "weekday(ds) >= 5",

@@ -1,46 +1,40 @@
-"""Prediction intervals by split conformal calibration, which assumes no distribution for the errors."""
+"""Prediction intervals by conformal calibration, which assumes no distribution for the errors."""
 
-from datetime import timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.features import scale_of
-from shelfcast.forecasting.forecaster import Forecaster
-from shelfcast.operators.columns import SERIES_KEY, literal
+from shelfcast.operators.columns import literal
 
 # Errors grow with this power of the forecast: between the root, as for counts, and in proportion.
 ERROR_GROWTH = 0.75
 
-# The margin, in units of that growth, when the history is too short to measure any errors.
+# The margin, in units of that growth, when the backtest has no errors to measure.
 UNCALIBRATED_MARGIN = 2.0
 
+# Margins are quantiles of the errors, found to within one part in this many of the rows.
+MARGIN_ACCURACY = 500
 
-def forecast_with_intervals(history: DataFrame, forecaster: Forecaster, horizon: int, level: int = 90) -> DataFrame:
-    """Forecasts with `<model>_lo_<level>` and `<model>_hi_<level>` bounds.
 
-    The models are trained without the last `horizon` days of the history and forecast those days. The errors they
-    make there, per week ahead, set the margins of the forecast from the end of the whole history.
+def with_intervals(forecasts: DataFrame, backtest: DataFrame, models: Sequence[str], level: int = 90) -> DataFrame:
+    """Add `<model>_lo_<level>` and `<model>_hi_<level>`: margins that held that share of the backtest's actuals.
+
+    Each week ahead has its own margin. Weeks that the backtest does not reach take the widest.
     """
-    last_day = history.agg(F.max("ds")).first()[0]
-    held_out = F.lit(False) if last_day is None else F.col("ds") > last_day - timedelta(days=horizon)
-    fitted = forecaster.fit(history.where(~held_out))
-
-    target, week = forecaster.inputs.target, F.floor((F.col("step") - 1) / 7).cast("int")
-    trial = fitted.predict(horizon).join(history.where(held_out).select(*SERIES_KEY, target), SERIES_KEY)
-    misses = [
-        F.percentile_approx(F.abs(F.col(target) - F.col(model)) / _error_unit(model), level / 100).alias(model)
-        for model in forecaster.models
-    ]
-    measured = {row.week: row for row in trial.groupBy(week.alias("week")).agg(*misses).collect()}
+    week = F.floor((F.col("step") - 1) / 7).cast("string")
+    misses = [F.abs(F.col("y") - F.col(model)) / _error_unit(model) for model in models]
+    covering = F.array([F.percentile_approx(miss, level / 100, MARGIN_ACCURACY) for miss in misses])
+    measured = backtest.groupBy(week).agg(covering).collect()
 
     bounds = {}
-    for model in forecaster.models:
-        widest = max((row[model] for row in measured.values()), default=UNCALIBRATED_MARGIN)
-        margins = [measured[index][model] if index in measured else widest for index in range((horizon + 6) // 7)]
-        margin = literal(margins, "array<double>")[week] * _error_unit(model)
+    for index, model in enumerate(models):
+        margins = {number: figures[index] for number, figures in measured}
+        widest = F.lit(max(margins.values(), default=UNCALIBRATED_MARGIN))
+        margin = F.coalesce(literal(margins, "map<string, double>")[week], widest) * _error_unit(model)
         bounds |= {f"{model}_lo_{level}": F.col(model) - margin, f"{model}_hi_{level}": F.col(model) + margin}
-    return fitted.continuing(history).predict(horizon).withColumns(bounds)
+    return forecasts.withColumns(bounds)
 
 
 def _error_unit(model: str) -> Column:

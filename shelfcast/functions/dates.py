@@ -111,7 +111,8 @@ def is_national_holiday(day: Column) -> Column:
     holiday = month_and_day.isin([month * 100 + number for month, number in FIXED_HOLIDAYS])
     for (month, number), first_year in HOLIDAYS_SINCE.items():
         holiday |= (month_and_day == month * 100 + number) & (year >= first_year)
-    return holiday | ((F.weekday(day) == DAY_NAMES.index("Friday")) & (F.date_add(day, 2) == easter_sunday(year)))
+    is_friday = F.weekday(day) == DAY_NAMES.index("Friday")
+    return holiday | F.when(is_friday, F.date_add(day, 2) == easter_sunday(year)).otherwise(False)
 
 
 def day_classification(day: Column) -> Column:

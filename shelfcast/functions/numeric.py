@@ -22,8 +22,8 @@ def real_root(value: Column) -> Column:
 
 
 def divide_to_infinity(numerator: Column, denominator: Column) -> Column:
-    """Division in which 0/0 is null, and any other number over zero is infinite with that number's sign."""
-    unbounded = nan_to_null(numerator * float("inf"))
+    """Division in which 0/0 is null, and any other number over zero is a signed infinity."""
+    unbounded = nan_to_null(numerator * denominator**-1)
     return F.when(denominator == 0, unbounded).otherwise(F.try_divide(numerator, denominator))
 
 

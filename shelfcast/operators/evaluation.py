@@ -143,14 +143,17 @@ def cross_validation_winners(backtest: DataFrame, measures: Mapping[str, Metric]
     return table.withColumn("best_model", name_of_least({model: F.col(model) for model in models}))
 
 
-def winning_forecasts(forecasts: DataFrame, winners: DataFrame, level: int = 90) -> DataFrame:
-    """The prediction and bounds of each series' `best_model`. Series without one are left out."""
+def winning_forecasts(
+    forecasts: DataFrame, winners: DataFrame, level: int = 90, default: str | None = None
+) -> DataFrame:
+    """The prediction and bounds of each series' `best_model`. Series without one take the `default` or are left out."""
     models, best = model_columns(forecasts), F.col("best_model")
     chosen = {"yhat": look_up(best, {model: nan_to_null(F.col(model)) for model in models})}
     for side in ("lo", "hi"):
         chosen[f"{side}_{level}"] = look_up(best, {model: bound(forecasts, model, side, level) for model in models})
-    champions = complete_rows(winners.select("unique_id", "best_model"), "best_model")
-    return forecasts.dropDuplicates(SERIES_KEY).join(champions, "unique_id").select(*SERIES_KEY, best, *named(chosen))
+    matched = forecasts.dropDuplicates(SERIES_KEY).join(winners.select("unique_id", "best_model"), "unique_id", "left")
+    decided = matched.fillna(default, ["best_model"]) if default else complete_rows(matched, "best_model")
+    return decided.select(*SERIES_KEY, best, *named(chosen))
 
 
 def coverage_by_week(forecasts: DataFrame, actuals: DataFrame, level: int = 90) -> DataFrame:

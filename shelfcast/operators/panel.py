@@ -104,14 +104,14 @@ def filled_stretches(
     that the series holds on most periods, unless `fill_numbers` gives a constant.
     With `known`, a frame of series ids, the panel has exactly those series, whether they have rows or not.
     """
-    carry = [name for name in rows.columns if name not in (series, day, target, *order)]
+    fixed = [series, day, "entries", target]
+    carry = [name for name in rows.columns if name not in (*fixed, *order)]
     merged = merge_periods(rows, series, day, sums=[target], latest=carry, order=order, frequency=frequency)
     span = overall_span(rows, series, day, frequency)
     if known is not None:
         merged = _restrict_to(merged, known, series, day, span)
     stretches = _stretches(merged, series, day, span, carry, frequency)
 
-    fixed = [series, day, "entries", target]
     numbers, kinds = columns_of(merged, NUMBERS + FLAGS, without=fixed), dict(merged.dtypes)
     fills = dict.fromkeys(["entries", target], F.lit(0))
     fills |= dict.fromkeys(columns_of(merged, TEXTS, without=fixed), F.lit(MISSING_TEXT))

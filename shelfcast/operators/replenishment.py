@@ -14,6 +14,8 @@ from shelfcast.operators.panel import overall_span
 # Days of cover reported for a product whose cover cannot be worked out.
 UNKNOWN_COVERAGE = -1.0
 
+DEMAND_STATISTICS = ("avg_daily_sales", "std_daily_sales", "avg_lag", "std_lag")
+
 POLICY_DESCRIPTIONS = {
     "delivery_time_variation": "Promised delivery days minus days taken: above 0 is early, below 0 is late.",
     "safety_stock": "Units held against swings in sales and delivery time: service factor × std_demand_lead_time.",
@@ -46,17 +48,9 @@ def with_reorder_policy(
 
     A row may stand for several `days`, of which only the first has sales.
     """
-    rows, weight, lag = Window.partitionBy(product), F.lit(days), F.col("delivery_lag").cast("double")
-    sales_totals = {
-        "_days": F.sum(weight),
-        "_rows": F.count("*"),
-        "_sales": F.sum("sales_volume"),
-        "_variance": F.var_pop("sales_volume"),
-    }
-    lag_totals = {f"_lag_power{power}": F.sum(lag**power * weight) for power in range(3)}
-    totals = {name: figure.over(rows) for name, figure in (sales_totals | lag_totals).items()}
-    figures = [*_with_idle_days(*map(F.col, sales_totals)), *_from_sums(*map(F.col, lag_totals))]
-    statistics = dict(zip(["avg_daily_sales", "std_daily_sales", "avg_daily_lag", "std_daily_lag"], figures))
+    figures = {"_days": F.sum(F.lit(days)), **_sales_totals(), **_lag_totals(days)}
+    totals = {name: figure.over(Window.partitionBy(product)) for name, figure in figures.items()}
+    statistics = dict(zip(["avg_daily_sales", "std_daily_sales", "avg_daily_lag", "std_daily_lag"], _statistics()))
     sales, rop = F.col("avg_daily_sales"), F.col("rop")
     buffer_turnover = divide_to_infinity(rop - F.col("reorder_quantity"), F.col("inventory_turnover_rate"))
     return (
@@ -77,34 +71,21 @@ def demand_statistics(log: DataFrame) -> DataFrame:
 
     Days without sales are accounted for by arithmetic, so no dense calendar is built.
     """
-    lag = F.col("delivery_lag").cast("double")
+    lag_totals = _lag_totals()
     by_day = complete_rows(log, "product_id", "received_date").groupBy("product_id", "received_date")
-    days = by_day.agg(
-        total("sales_volume").alias("sales"),
-        F.count(lag).alias("lags"),
-        F.sum(lag).alias("lag_sum"),
-        F.sum(lag * lag).alias("lag_squares"),
-    )
-    products = days.groupBy("product_id").agg(
-        F.count("*").alias("active_days"),
-        F.var_pop("sales").alias("active_variance"),
-        *[F.sum(name).alias(name) for name in ("sales", "lags", "lag_sum", "lag_squares")],
-    )
+    days = by_day.agg(total("sales_volume").alias("sales_volume"), *named(lag_totals))
+    products = days.groupBy("product_id").agg(*named(_sales_totals() | {name: F.sum(name) for name in lag_totals}))
     span = overall_span(log, "product_id", "received_date")
-    avg_sales, std_sales = _with_idle_days(*map(F.col, ("calendar_days", "active_days", "sales", "active_variance")))
-    avg_lag, std_lag = _from_sums(*map(F.col, ("lags", "lag_sum", "lag_squares")))
-    figures = {"avg_daily_sales": avg_sales, "std_daily_sales": std_sales, "avg_lag": avg_lag, "std_lag": std_lag}
-    dated = products.withColumn("calendar_days", F.datediff(span["last"], span["first"]) + 1)
-    return dated.select("product_id", *named(figures))
+    dated = products.withColumn("_days", F.datediff(span["last"], span["first"]) + 1)
+    return dated.select("product_id", *_statistics()).toDF("product_id", *DEMAND_STATISTICS)
 
 
 def service_level_options(statistics: DataFrame, factors: Mapping[int, float] = SERVICE_FACTORS) -> DataFrame:
     """From `demand_statistics`: each product's safety stock and reorder point at every service level."""
-    inputs = ["avg_daily_sales", "std_daily_sales", "avg_lag", "std_lag"]
     levels = stacked({"service_level": level, "z": factor} for level, factor in factors.items())
     return (
-        statistics.select("product_id", levels, *inputs)
-        .withColumn("std_demand_lead_time", lead_time_demand_std(*map(F.col, inputs)))
+        statistics.select("product_id", levels, *DEMAND_STATISTICS)
+        .withColumn("std_demand_lead_time", lead_time_demand_std(*map(F.col, DEMAND_STATISTICS)))
         .withColumn("safety_stock", F.col("z") * F.col("std_demand_lead_time"))
         .withColumn("rop", F.col("avg_daily_sales") * F.col("avg_lag") + F.col("safety_stock"))
     )
@@ -142,13 +123,26 @@ def recommend_purchases(
     )
 
 
-def _with_idle_days(days: Column, active_days: Column, sales: Column, active_variance: Column) -> tuple[Column, Column]:
-    """Mean and sample deviation of sales over all days, from those of the active days; the others sold nothing."""
-    spread = active_variance * active_days + sales * sales * (days - active_days) / active_days / days
-    return sales / days, F.when(days > 1, F.sqrt(spread / (days - 1)))
+def _sales_totals() -> dict[str, Column]:
+    """Aggregates over the days that have a row."""
+    return {"_listed_days": F.count("*"), "_sales": F.sum("sales_volume"), "_variance": F.var_pop("sales_volume")}
 
 
-def _from_sums(count: Column, amount: Column, squares: Column) -> tuple[Column, Column]:
-    """Mean and sample deviation of whole numbers, whose sums are exact."""
-    spread = F.greatest(squares - F.try_divide(amount * amount, count), F.lit(0.0))
-    return F.try_divide(amount, count), F.when(count > 1, F.sqrt(spread / (count - 1)))
+def _lag_totals(weight: Column | int = 1) -> dict[str, Column]:
+    """Aggregates over the known delivery lags. Lags are whole numbers, so these sums are exact."""
+    lag = F.col("delivery_lag").cast("double")
+    known = F.when(lag.isNotNull(), weight)
+    return {"_lags": F.sum(known), "_lag_sum": F.sum(lag * weight), "_lag_squares": F.sum(lag * lag * weight)}
+
+
+def _statistics() -> list[Column]:
+    """Mean and sample deviation of sales and of lags, from their totals. Of all `_days`, unlisted ones sold nothing."""
+    days, listed, sales, lags = map(F.col, ("_days", "_listed_days", "_sales", "_lags"))
+    sales_spread = F.col("_variance") * listed + sales * sales * (days - listed) / listed / days
+    lag_spread = F.greatest(F.col("_lag_squares") - F.try_divide(F.col("_lag_sum") ** 2, lags), F.lit(0.0))
+    return [
+        sales / days,
+        F.when(days > 1, F.sqrt(sales_spread / (days - 1))),
+        F.try_divide("_lag_sum", lags),
+        F.when(lags > 1, F.sqrt(lag_spread / (lags - 1))),
+    ]

@@ -13,11 +13,14 @@ from shelfcast.forecasting.experiment import Experiment
 from shelfcast.forecasting.features import Inputs
 from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before, with_actuals
-from shelfcast.forecasting.intervals import forecast_with_intervals
+from shelfcast.forecasting.intervals import with_intervals
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
+from shelfcast.forecasting.validation import validate_and_forecast
+from shelfcast.functions.metrics import rmse
 from shelfcast.operators.aggregation import latest_value
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
+from shelfcast.operators.evaluation import cross_validation_winners, winning_forecasts
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.session import run_together
@@ -163,11 +166,30 @@ def forecast_intervals(
 ) -> DataFrame:
     """Forecast every series with prediction intervals that are calibrated on the end of the history."""
     panel = DEMAND_PANEL.read(spark, data_dir)
-    forecasts = forecast_with_intervals(history_before(panel, cutoff), Forecaster.of(model), horizon, level)
+    validated = validate_and_forecast(history_before(panel, cutoff), Forecaster.of(model), horizon)
+    forecasts = with_intervals(validated.forecasts, validated.backtest, [model], level)
     bounds = [F.col(f"{model}_{side}_{level}").alias(f"{side}_{level}") for side in ("lo", "hi")]
     return with_actuals(forecasts, panel, cutoff).select(*PANEL_COLUMNS, F.col(model).alias("yhat"), *bounds)
 
 
+def selected_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = 2 * WEEK_HORIZON,
+    windows: int = 2,
+    models: Sequence[str] = ("ridge", "rf"),
+) -> DataFrame:
+    """Cross-validate the panel models, and forecast each series with the one that did best on it, with 90% bounds.
+
+    A series that the validation windows do not reach is forecast by the first of the models.
+    """
+    history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
+    backtest, forecasts = validate_and_forecast(history, Forecaster.of(*models), horizon, windows)
+    winners = cross_validation_winners(backtest.drop("step"), {"rmse": rmse})
+    return winning_forecasts(with_intervals(forecasts, backtest, models).drop("step"), winners, default=models[0])
+
+
 def periodic_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the demand model each month on all data so far, and compare each version with the one it replaces.
 

@@ -1,5 +1,7 @@
 """Sales per product and day, kept current by a stream or by batch loads. Both tables are divided by month."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.tables import INVENTORY_LOG, PRODUCT_DAY
 from shelfcast.streaming.job import MergeJob
 
+# A quarter's load is recorded under this text and the quarter's first day.
+QUARTER_LOAD = "quarter from "
+
 
 class DailySalesStream(MergeJob):
     """Counts entries, sales and late entries per product and day, correcting past days when late rows come."""
@@ -48,24 +53,24 @@ class DailySalesTable:
         """Merge one load unless one of that name is already in, and tell whether it was merged."""
         return self.table.merge(self._contributions(entries), self._combine, name)
 
-    def apply_quarters(self, log: DataFrame) -> list[str]:
-        """Merge a log as one load per calendar quarter of `loaded_at`, oldest first; give the loads that were new.
+    def apply_quarters(self, log: DataFrame) -> list[date]:
+        """Merge a log as one load per calendar quarter of `loaded_at`, oldest first; give the quarters' first days.
 
-        Each quarter is recorded with its last `entry_id`, so the log may be passed again as it grows: a quarter's
-        further entries are then merged as another load.
+        Each quarter is recorded with its last `entry_id`, and the scan skips what is recorded. So the log may be
+        passed again after a stop or as it grows: only its further entries are read and merged.
         """
-        quarters = complete_rows(log, *PRODUCT_DAY).groupBy(F.trunc(F.to_date("loaded_at"), "quarter"))
-        loads = quarters.agg(F.max("entry_id"), F.collect_set(self.table.partition).cast("array<string>"))
-        applied, merged = self.table.applied(), []
-        for start, last_entry, months in sorted(loads.collect()):
-            name = f"{start.year}-Q{(start.month + 2) // 3}"
-            opens = f"TIMESTAMP_NTZ '{start}'"
-            entries = log.where(f"loaded_at >= {opens} AND loaded_at < {opens} + INTERVAL 3 MONTHS")
-            if name in applied:
-                entries = entries.where(F.col("entry_id") > applied[name])
-            if self.table.merge(self._contributions(entries), self._combine, name, last_entry, months):
-                merged.append(name)
-        return merged
+        pending = complete_rows(log, *PRODUCT_DAY)
+        for name, last_entry in self.table.applied().items():
+            if name.startswith(QUARTER_LOAD):
+                loaded_then = _in_quarter(date.fromisoformat(name.removeprefix(QUARTER_LOAD)))
+                pending = pending.where(~loaded_then | (F.col("entry_id") > last_entry))
+        quarters = pending.groupBy(F.trunc(F.to_date("loaded_at"), "quarter"))
+        dated_in = F.collect_set(self.table.partition).cast("array<string>")
+        loads = sorted(quarters.agg(F.max("entry_id"), dated_in).collect())
+        for start, last_entry, months in loads:
+            rows = self._contributions(pending.where(_in_quarter(start)))
+            self.table.merge(rows, self._combine, f"{QUARTER_LOAD}{start}", last_entry, months)
+        return [start for start, _, _ in loads]
 
     def result(self) -> DataFrame:
         """The table as it stands."""
@@ -97,3 +102,8 @@ class DailySalesTable:
                 F.max("stock_entry_id").alias("stock_entry_id"),
             )
         )
+
+
+def _in_quarter(start: date) -> Column:
+    opens = f"TIMESTAMP_NTZ '{start}'"
+    return F.expr(f"loaded_at >= {opens} AND loaded_at < {opens} + INTERVAL 3 MONTHS")

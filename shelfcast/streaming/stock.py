@@ -14,7 +14,10 @@ RECENCY = ["received_date", "entry_id"]
 
 
 class CurrentStockStream(MergeJob):
-    """Keeps each product's entry for its latest day, which a late row for an older day never replaces."""
+    """Keeps each product's entry for its latest day, which a late row for an older day never replaces.
+
+    The table has one narrow row per product. Any sizeable batch would touch every part of it, so it is not divided.
+    """
 
     source = INVENTORY_LOG.only(
         "product_id", "entry_id", "received_date", "stock_quantity", "reorder_point", "supplier_id"

@@ -18,6 +18,7 @@ from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
+from shelfcast.forecasting.validation import validate_and_forecast
 from shelfcast.operators.horizon import with_day_flags
 from shelfcast.plans.forecasts import queries
 from shelfcast.settings import TRAINING_CUTOFF
@@ -125,6 +126,12 @@ def test_history_without_examples_forecasts_its_level(spark):
     assert rows_of(forecasts) == [("a", day(2), 1, 4, 4), ("a", day(3), 2, 4, 4)]
 
 
+def test_huge_values_of_either_sign_give_finite_forecasts(spark):
+    rows = [("a", day(n), (-1.0) ** n * 1e9, -1e9 * (n % 3), "x", "y", -(2**31), True, False) for n in range(40)]
+    forecasts = Forecaster.of("linear").fit(spark.createDataFrame(rows, DEMAND_PANEL.schema)).predict(28)
+    assert np.isfinite(forecasts.toPandas().linear).all()
+
+
 def test_reloaded_model_predicts_the_same_and_beats_the_last_value(spark, medium_dir):
     frame = checked(queries.forecast_reload_predict(spark, medium_dir), medium_dir, 7, ["yhat_before", "yhat"])
     np.testing.assert_allclose(frame.yhat, frame.yhat_before, rtol=1e-12)
@@ -159,6 +166,25 @@ def test_intervals_are_calibrated(spark, medium_dir):
     assert mean_error(known, "yhat") < 0.8 * mean_error(known, "naive")
 
 
+def test_validation_windows_equal_forecasts_from_shortened_histories(spark, small_dir):
+    history, forecaster = history_before(DEMAND_PANEL.read(spark, small_dir), TRAINING_CUTOFF), Forecaster.of("ridge")
+    backtest, _ = validate_and_forecast(history, forecaster, horizon=5, windows=2)
+    first, second = (TRAINING_CUTOFF - timedelta(days=back) for back in (11, 6))
+    fitted = forecaster.fit(history.where(F.col("ds") <= first)).continuing(history.where(F.col("ds") <= second))
+    expected = fitted.predict(5).join(history, ["unique_id", "ds"])
+    window = backtest.where(F.col("cutoff") == second)
+    assert rows_of(backtest.select("cutoff").distinct()) == [(first,), (second,)]
+    assert_same_rows(*(rows_of(frame, "unique_id", "ds", "y", "ridge") for frame in (window, expected)))
+
+
+def test_selected_models_beat_the_last_value_and_cover_the_actuals(spark, medium_dir):
+    frame = checked(queries.selected_model_forecast(spark, medium_dir), medium_dir, 14, ["yhat", "lo_90", "hi_90"])
+    known = with_panel_actuals(frame, medium_dir)
+    assert set(frame.best_model) == {"ridge", "rf"}
+    assert mean_error(known, "yhat") < 0.8 * mean_error(known, "naive")
+    assert 0.85 < known.y.between(known.lo_90, known.hi_90).mean() < 0.95
+
+
 def test_smoothing_beats_the_last_value(spark, medium_dir):
     frame = checked(queries.per_series_forecast(spark, medium_dir), medium_dir, 28, ["yhat"])
     known = with_panel_actuals(frame, medium_dir)

@@ -1,6 +1,6 @@
 """Live tables come out the same whatever the batches, the time zone and the restarts."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,8 +83,9 @@ def test_day_closes_exactly_a_day_after_its_end_in_any_time_zone(spark, tmp_path
 
 def test_loads_are_merged_once_and_in_any_order(spark, awkward_dir, tmp_path):
     log, table = INVENTORY_LOG.read(spark, awkward_dir), DailySalesTable(spark, str(tmp_path))
-    assert table.apply_quarters(log.where(F.year("loaded_at") == 2025)) == ["2025-Q1", "2025-Q2", "2025-Q3"]
-    assert table.apply_quarters(log) == ["2024-Q4"]
+    later_year = log.where(F.year("loaded_at") == 2025)
+    assert table.apply_quarters(later_year) == [date(2025, month, 1) for month in (1, 4, 7)]
+    assert table.apply_quarters(log) == [date(2024, 10, 1)]
     assert table.apply_quarters(log) == []
     assert_matches_sql(table.result(), awkward_dir, expected_sql(queries.daily_sales_upsert))
 
@@ -92,6 +93,6 @@ def test_loads_are_merged_once_and_in_any_order(spark, awkward_dir, tmp_path):
 def test_growing_log_adds_only_its_new_entries(spark, awkward_dir, tmp_path):
     log = INVENTORY_LOG.read(spark, awkward_dir).where(F.quarter("loaded_at") == 2)
     grown, rebuilt = (DailySalesTable(spark, str(tmp_path / name)) for name in ("grown", "rebuilt"))
-    assert grown.apply_quarters(log.where(F.month("loaded_at") == 4)) == grown.apply_quarters(log) == ["2025-Q2"]
+    assert grown.apply_quarters(log.where(F.month("loaded_at") == 4)) == grown.apply_quarters(log) == [date(2025, 4, 1)]
     assert [rebuilt.apply_load("everything", log) for _ in range(2)] == [True, False]
     assert rows_of(grown.result().drop("load_count")) == rows_of(rebuilt.result().drop("load_count"))
