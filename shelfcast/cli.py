@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The cluster and its settings come from `spark-submit` or the Spark defaults."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     options = vars(build_parser().parse_args(arguments))
     name, destination = options.pop("job"), options.pop("result")
     result = JOBS[name](build_session(f"shelfcast {name}"), **options)

@@ -2,7 +2,8 @@
 
 Spark's `percentile` and `mode` gather a group's distinct values in the memory of one task. Here the values are
 counted by an ordinary aggregate and sorted into narrow bands. The band totals tell which band holds each wanted
-rank, and only those bands are put in order.
+rank, and only those bands are put in order. A band is sorted by one task, which can spill, so the work is spread
+unless a group's distinct values nearly all agree in their leading digits.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import named
 from shelfcast.operators.joins import join_groups
+from shelfcast.session import shuffle_partitions
 
-# A band spans 1/8192 of its values' magnitude, so twelve decades of values make about 230,000 bands.
-BANDS_PER_LOG_UNIT = 8192
+# Bands per unit of the values' logarithm. A larger cluster gets finer ones, up to about 460,000 in twelve decades.
+BANDS_PER_TASK = 16
+MAX_BANDS = 16_384
 
 # Exceeds minus the logarithm of the smallest double, which keeps the bands of the two signs apart.
 LOG_OFFSET = 750
@@ -36,7 +39,8 @@ def quantiles(frame: DataFrame, keys: Sequence[str], column: str, wanted: Mappin
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """`quantiles`, from the result of `value_counts`."""
-    banded = counts.withColumn("_band", _band(F.col("value")))
+    fineness = min(BANDS_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_BANDS)
+    banded = counts.withColumn("_band", _band(F.col("value"), fineness))
     group = Window.partitionBy(*keys).orderBy("_band")
     bands = (
         banded.groupBy(*keys, "_band")
@@ -61,8 +65,8 @@ def most_frequent(value: Column | str, frequency: Column | str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(F.negative(frequency), value)))
 
 
-def _band(value: Column) -> Column:
-    magnitude = F.rint((F.log(F.abs(value)) + LOG_OFFSET) * BANDS_PER_LOG_UNIT)
+def _band(value: Column, fineness: int) -> Column:
+    magnitude = F.rint((F.log(F.abs(value)) + LOG_OFFSET) * fineness)
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
 

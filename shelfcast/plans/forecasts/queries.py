@@ -1,5 +1,6 @@
 """Forecasts of the demand panel. Models learn only from the days before the cutoff; later days supply actuals."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -28,6 +29,8 @@ from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources.tables import DEMAND_PANEL, PRODUCT_SEASONS
 from shelfcast.sources.workspace import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_EXPERIMENT = "demand"
 BACKTEST_CUTOFFS = (date(2025, 4, 18), date(2025, 4, 25), date(2025, 5, 2))
 RIDGE_PENALTIES = (1, 10, 100, 1000, 10000)
@@ -45,13 +48,13 @@ def forecast_run(
     """Train four models on all series, forecast, score them and name the best, all recorded under a new run id.
 
     The run is saved in the run store at `output_dir` and becomes the newest version of the model `name`.
-    With a `run_id`, that saved run is loaded and scored instead.
+    With a `run_id`, or 'newest', that saved run is loaded and scored instead.
     """
     store = RunStore(spark, output_dir or scratch_folder(spark, "runs"))
     experiment = Experiment(store, name, PRODUCT_SEASONS.read(spark, data_dir))
     panel = DEMAND_PANEL.read(spark, data_dir)
     if run_id:
-        experiment.load(run_id)
+        experiment.load(store.registered_run(name) if run_id == "newest" else run_id)
         forecasts = materialize(experiment.predict(horizon))
     else:
         experiment.train(history_before(panel, cutoff), Forecaster())
@@ -59,7 +62,8 @@ def forecast_run(
     _, actuals = split_at(panel, "ds", cutoff)
     best_model = F.lit(experiment.evaluate(forecasts, actuals)).cast("string").alias("best_model")
     if not run_id:
-        store.register(name, experiment.run_id)
+        version = store.register(name, experiment.run_id)
+        logger.info("Saved run %s as version %d of the model %s in %s", experiment.run_id, version, name, store.root)
     return with_actuals(forecasts, panel, cutoff).select(*PANEL_COLUMNS, *experiment.fitted.models, best_model)
 
 

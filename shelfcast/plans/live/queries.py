@@ -1,7 +1,7 @@
 """Bring a live table up to date and return it.
 
-Each stream takes what is new in its `inbox`. Without one, it is backfilled in several batches from the stored table
-in the data folder. Given the same `output_dir` again, every job continues where it stopped.
+Each stream takes what is new in its `inbox`. Without one, it is backfilled once, in several batches, from the stored
+table in the data folder. Given the same `output_dir` again, every job continues where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -78,8 +78,9 @@ def test_run_is_recorded(spark, finished_run):
 
 def test_loaded_run_forecasts_the_same(spark, finished_run, medium_dir):
     root, forecasts = finished_run
-    run_id = RunStore(spark, str(root)).registered_run("demand")
-    assert_same_rows(queries.forecast_run(spark, medium_dir, str(root), run_id=run_id).collect(), forecasts.collect())
+    for run_id in (RunStore(spark, str(root)).registered_run("demand"), "newest"):
+        again = queries.forecast_run(spark, medium_dir, str(root), run_id=run_id)
+        assert_same_rows(again.collect(), forecasts.collect())
 
 
 def test_unknown_and_half_saved_runs_are_refused(spark, finished_run, tmp_path):

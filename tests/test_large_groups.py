@@ -35,12 +35,16 @@ def test_quantiles_are_exact(skewed, keys):
     assert_same_rows(quantiles(skewed, keys, "v", wanted).collect(), expected)
 
 
-def test_median_rule_is_the_same_beyond_the_memory_limit(skewed, monkeypatch):
+@pytest.mark.parametrize("listed_groups", [1, 1000])
+def test_median_rule_is_the_same_beyond_the_memory_limit(skewed, monkeypatch, listed_groups):
+    dated = skewed.withColumn("day", F.expr("date_from_unix_date(int(pmod(n, 3)))"))
+
     def medians():
-        return aggregation.apply_rules(skewed, ["key"], {"v": "median", "n": "count"}).collect()
+        return aggregation.apply_rules(dated, ["key", "day"], {"v": "median", "n": "count"}).collect()
 
     in_memory = medians()
     monkeypatch.setattr(aggregation, "IN_MEMORY_GROUP_ROWS", 500)
+    monkeypatch.setattr(aggregation, "HOT_GROUPS", listed_groups)
     assert_same_rows(medians(), in_memory)
 
 

@@ -57,6 +57,15 @@ def test_log_may_arrive_in_any_order(spark, awkward_dir, tmp_path, query):
     assert_matches_sql(result, awkward_dir, expected_sql(query))
 
 
+def test_backfilled_stream_goes_on_with_an_inbox(spark, awkward_dir, tmp_path):
+    log, folder, inbox = INVENTORY_LOG.read(spark, awkward_dir), str(tmp_path / "job"), str(tmp_path / "inbox")
+    is_old = F.year("loaded_at") == 2024
+    backfill(ReorderAlertStream(spark, folder), log.where(is_old), batches=1)
+    log.where(~is_old).write.parquet(inbox)
+    alerts = queries.stream_reorder_alerts(spark, awkward_dir, folder, inbox)
+    assert_matches_sql(alerts, awkward_dir, expected_sql(queries.stream_reorder_alerts))
+
+
 def test_actuals_of_one_day_may_arrive_apart(spark, awkward_dir, tmp_path):
     panel, inbox = DEMAND_PANEL.read(spark, awkward_dir), str(tmp_path / "inbox")
     job = ForecastAccuracyStream(spark, str(tmp_path / "job"), MODEL_FORECASTS.read(spark, awkward_dir))
