@@ -26,11 +26,12 @@ RANK_TOLERANCE = 1e-13
 
 @dataclass
 class Autoregression(Artifact):
-    """An intercept, and a weight for each lag."""
+    """An intercept and a weight for each lag, with the number of examples that they were fitted on."""
 
     lags: list[int]
     intercept: float
     weights: list[float]
+    train_rows: int = 0
 
     def prediction(self) -> Column:
         """The prediction for a row of `lag_examples`."""
@@ -78,7 +79,8 @@ class Moments:
         spreads, directions = np.linalg.eigh(covariances[:-1, :-1] + penalty * np.eye(len(self.lags)))
         varies = spreads > RANK_TOLERANCE * averages[1:, 1:].max()
         weights = directions[:, varies] @ (covariances[-1, :-1] @ directions[:, varies] / spreads[varies])
-        return Autoregression(list(self.lags), float(means[-1] - weights @ means[:-1]), weights.tolist())
+        intercept = float(means[-1] - weights @ means[:-1])
+        return Autoregression(list(self.lags), intercept, weights.tolist(), self.rows)
 
 
 def lag_examples(history: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:

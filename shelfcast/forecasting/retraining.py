@@ -1,7 +1,8 @@
 """Monthly retraining of the demand model, with every version kept and compared with the one it replaces."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ RUN_PREFIX = "monthly-"
 VERSION_FIGURES = {"train_rows": "bigint", "scored_rows": "bigint", "rmse": "double", "previous_rmse": "double"}
 
 
+class _Version(NamedTuple):
+    """A month's model and the one that it replaces, both as they were saved."""
+
+    month: date
+    model: Autoregression
+    previous: Autoregression | None
+
+
 def version_run_id(month: date) -> str:
     """The run that holds the version trained on the first day of a month."""
     return f"{RUN_PREFIX}{month}"
@@ -35,18 +44,18 @@ def retrain_monthly(panel: DataFrame, store: RunStore) -> list[date]:
     months = sorted(moments)
     scored_rows = dict(version_report(store).select("retrain_date", "scored_rows").collect())
 
-    pending = {}
+    pending = []
     for index, month in enumerate(months[1:], start=1):
         if scored_rows.get(month) == moments[month].rows:
             continue
-        training = Moments.pooled(DEFAULT_LAGS, [moments[earlier] for earlier in months[:index]])
         if not store.is_saved(version_run_id(month)):
+            training = Moments.pooled(DEFAULT_LAGS, [moments[earlier] for earlier in months[:index]])
             store.save(version_run_id(month), training.fit())
-        previous = _saved_coefficients(store, months[index - 1]) if index > 1 else None
-        pending[month] = (training.rows, _saved_coefficients(store, month), previous)
+        previous = store.load(version_run_id(months[index - 1]), Autoregression) if index > 1 else None
+        pending.append(_Version(month, store.load(version_run_id(month), Autoregression), previous))
     if pending:
         store.log_metrics(_version_errors(examples, pending))
-    return list(pending)
+    return [version.month for version in pending]
 
 
 def version_report(store: RunStore) -> DataFrame:
@@ -59,18 +68,18 @@ def version_report(store: RunStore) -> DataFrame:
     return store.metrics().where(F.col("run_id").startswith(RUN_PREFIX)).groupBy(retrain_date).agg(*named(figures))
 
 
-def _saved_coefficients(store: RunStore, month: date) -> list[float]:
-    model = store.load(version_run_id(month), Autoregression)
-    return [model.intercept, *model.weights]
+def _coefficients(model: Autoregression | None) -> list[float] | None:
+    return None if model is None else [model.intercept, *model.weights]
 
 
-def _version_errors(examples: DataFrame, versions: Mapping[date, tuple]) -> DataFrame:
+def _version_errors(examples: DataFrame, versions: Sequence[_Version]) -> DataFrame:
     """Metric rows for several versions, from one pass over the examples."""
-    table = literal_rows(
-        examples.sparkSession,
-        [(month, version_run_id(month), *version) for month, version in versions.items()],
-        "month date, run_id string, train_rows bigint, current array<double>, previous array<double>",
-    )
+    rows = [
+        (month, version_run_id(month), model.train_rows, _coefficients(model), _coefficients(previous))
+        for month, model, previous in versions
+    ]
+    schema = "month date, run_id string, train_rows bigint, current array<double>, previous array<double>"
+    table = literal_rows(examples.sparkSession, rows, schema)
 
     def error(coefficients: Column) -> Column:
         terms = (coefficients[index + 1] * F.col(f"y_lag{lag}") for index, lag in enumerate(DEFAULT_LAGS))

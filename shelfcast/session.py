@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SETTING_LOCK = RLock()
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,13 +40,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    """Change a session setting for the length of a block. Threads take turns, so each restores the true value."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,7 +2,7 @@
 
 from dataclasses import fields
 from functools import partial
-from typing import Self, get_type_hints
+from typing import Any, Self, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,16 +20,8 @@ class Artifact:
         """Save into a folder. The state file comes last and marks the artifact as complete and unchangeable."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a saved artifact")
-        state, writes = {}, []
-        for field in fields(self):
-            value, location = getattr(self, field.name), files.join(path, field.name)
-            if isinstance(value, DataFrame):
-                writes.append(partial(value.write.parquet, location, mode="overwrite"))
-            elif isinstance(value, Artifact):
-                writes.append(partial(value.save, spark, location))
-            else:
-                state[field.name] = value
-        run_together(spark, writes)
+        state, tables = self._take_apart(path)
+        run_together(spark, [partial(rows.write.parquet, place, mode="overwrite") for place, rows in tables.items()])
         files.publish_json(spark, files.join(path, STATE_FILE), {"kind": type(self).__name__, "fields": state})
 
     @staticmethod
@@ -46,9 +38,29 @@ class Artifact:
         state = files.read_json(spark, files.join(path, STATE_FILE))
         if state["kind"] != cls.__name__:
             raise ArtifactError(f"{path} holds a {state['kind']}, not a {cls.__name__}")
-        values, kinds = state["fields"], get_type_hints(cls)
+        return cls._put_together(spark, path, state["fields"])
+
+    def _take_apart(self, path: str) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+        """The JSON values by field, and the tables by the place where they belong."""
+        state, tables = {}, {}
+        for field in fields(self):
+            value, place = getattr(self, field.name), files.join(path, field.name)
+            if isinstance(value, DataFrame):
+                tables[place] = value
+            elif isinstance(value, Artifact):
+                state[field.name], inner_tables = value._take_apart(place)
+                tables |= inner_tables
+            else:
+                state[field.name] = value
+        return state, tables
+
+    @classmethod
+    def _put_together(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
+        values, kinds = dict(state), get_type_hints(cls)
         for field in fields(cls):
-            if field.name not in values:
-                kind, location = kinds[field.name], files.join(path, field.name)
-                values[field.name] = spark.read.parquet(location) if kind is DataFrame else kind.load(spark, location)
+            kind, place = kinds[field.name], files.join(path, field.name)
+            if kind is DataFrame:
+                values[field.name] = spark.read.parquet(place)
+            elif isinstance(kind, type) and issubclass(kind, Artifact):
+                values[field.name] = kind._put_together(spark, place, state[field.name])
         return cls(**values)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ArtifactError, NotFittedError, SchemaError
 from shelfcast.forecasting.experiment import Experiment
-from shelfcast.forecasting.forecaster import Forecaster
+from shelfcast.forecasting.forecaster import FittedForecaster, Forecaster
 from shelfcast.forecasting.history import history_before
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
@@ -83,7 +83,7 @@ def test_loaded_run_forecasts_the_same(spark, finished_run, medium_dir):
         assert_same_rows(again.collect(), forecasts.collect())
 
 
-def test_unknown_and_half_saved_runs_are_refused(spark, finished_run, tmp_path):
+def test_run_is_refused_until_it_is_saved_completely(spark, finished_run, tmp_path):
     root, _ = finished_run
     saved = root / "runs" / RunStore(spark, str(root)).registered_run("demand")
     shutil.copytree(saved, tmp_path / "runs" / "partial", ignore=shutil.ignore_patterns("*state.json*"))
@@ -94,6 +94,8 @@ def test_unknown_and_half_saved_runs_are_refused(spark, finished_run, tmp_path):
         experiment.load("partial")
     with pytest.raises(NotFittedError):
         experiment.predict(7)
+    experiment.store.save("partial", FittedForecaster.load(spark, str(saved)))
+    experiment.load("partial")
 
 
 def test_incomplete_season_sheet_is_refused_before_training(spark, tmp_path):

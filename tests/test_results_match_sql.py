@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives that result, on ordinary tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.plans import expected_sql
@@ -9,14 +11,29 @@ from tests.helpers import assert_matches_sql
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_result_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(JOBS[name]))
 
 
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time, since a job on small tables leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestStatedJobs:
+    @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+    @pytest.mark.parametrize("name", STATED)
+    def test_result_matches_sql(self, comparisons, name, tables):
+        comparisons[name, tables].result()
+
+
 def test_dealing_out_a_small_file_changes_nothing(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.sources.tables.UNSPLIT_FILE_BYTES", range(1, 2**30))
-    job = JOBS["panel_integrity"]
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job))
+    compare(spark, "panel_integrity", awkward_dir)
