@@ -16,16 +16,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def attach_group_figures(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def attach_group_figures(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Give every row the other columns of its group; `groups` has one row per key, and `size` counts its rows.
 
     The largest groups are looked up in a broadcast of fixed length. Their rows then pass the shuffle join under a
-    salt that matches nothing, so they spread over all tasks; no figures are replicated.
+    salt that matches nothing, so they spread over all tasks; no figures are replicated. The salt is a hash of
+    `spread_by`, which should tell a group's rows apart. By default that is every column, so none can be pruned.
     """
     figures = [name for name in groups.columns if name not in keys]
     largest = groups.orderBy(F.desc(size), *keys).limit(HOT_GROUPS).select(*keys, F.struct(figures).alias("_hot"))
     every = groups.select(*keys, F.lit(0).alias("_salt"), F.struct(figures).alias("_other"))
     marked = join_groups(rows, F.broadcast(largest), keys, "left")
-    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(*rows.columns).bitwiseOR(1))
+    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.hash(*spread_by or rows.columns).bitwiseOR(1))
     joined = join_groups(marked.withColumn("_salt", salt), every, [*keys, "_salt"], "left")
     return joined.withColumn("_figures", F.coalesce("_hot", "_other")).select(*rows.columns, "_figures.*")

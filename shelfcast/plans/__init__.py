@@ -5,9 +5,9 @@ as the application. Where a result can be stated in SQL, a DuckDB file of the sa
 as a second, independent statement of it, which the tests hold it to.
 """
 
-import sys
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -16,5 +16,5 @@ Query = Callable[..., DataFrame]
 
 def expected_sql(query: Query) -> str | None:
     """The DuckDB statement of a query's result, if it has one."""
-    statement = resources.files(sys.modules[query.__module__].__package__) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_SETTING_LOCK = RLock()
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a session setting for the length of a block. Threads take turns, so each restores the true value."""
-    with _SETTING_LOCK:
+    with vars(spark).setdefault("shelfcast_setting_lock", RLock()):
         before = spark.conf.get(key)
         spark.conf.set(key, value)
         try:

@@ -1,24 +1,32 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import re
-import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import session_setting
 from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unset. It then gets one in its warehouse, until the application ends.
+    """
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = files.make_temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "scratch")
     if active is None:
         context.setCheckpointDir(folder)
     return folder
@@ -33,3 +41,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table: compressed, of a size the planner knows, and readable by column."""
+    return _write_and_read(frame, files.join(scratch_folder(frame.sparkSession, "table"), "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `stored` for the steps of one job. Its tables are removed when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), "steps") as folder:
+        yield lambda frame: _write_and_read(frame, files.join(folder, uuid.uuid4().hex))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, an action's shuffle files are freed when it ends, not at some later garbage collection."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
