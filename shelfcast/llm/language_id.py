@@ -70,7 +70,7 @@ class LanguageIdentifier(Artifact):
         totals = dict(both.groupBy("size").agg(summed).collect())
         return cls(languages, [totals.get(n, [0] * len(languages)) for n in range(longest_ngram + 1)], words, ngrams)
 
-    def predict(self, documents: DataFrame, broadcast_scores: int = 2**21) -> DataFrame:
+    def predict(self, documents: DataFrame, broadcast_scores: int = 2**20) -> DataFrame:
         """Per row: `doc_id`, `lang_pred` and `score`, from the whole `text` alone.
 
         `score` is the winner's share of a softmax over the languages, times the share of the words about which

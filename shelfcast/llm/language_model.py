@@ -36,7 +36,7 @@ class Training:
     table_bits: int = 18
     n_steps: int = 4
     shard_tokens: int = 2**21
-    broadcast_words: int = 2**20
+    broadcast_words: int = 2**19
 
 
 @dataclass(frozen=True)
