@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import from_binary, opens_run
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.workspace import Store
 
-# No prefix fills more than this share of a group, so groups that are dealt by hash come out even.
-PREFIXES_PER_GROUP = 4
+# No prefix fills more than a quarter of a group or a thousandth of the tree, so groups dealt by hash come out even.
+# A prefix with only a few suffixes is not worth lengthening for that.
+PREFIXES_PER_GROUP, MIN_PREFIXES, FEW_SUFFIXES = 4, 1000, 1000
 
-# A table of crowded prefixes has about 100 bytes a row. A longer one is joined by a shuffle.
-BROADCAST_PREFIXES = 2**19
+# Up to this many crowded prefixes are listed in the plan. More are joined.
+LISTED_PREFIXES = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,15 +42,21 @@ class SuffixTree:
         """
         labelled = store(passages.withColumn("labels", _labels(F.split("words", " "))))
         n_suffixes = labelled.agg(F.sum("n_windows")).first()[0] or 1
-        suffixes, overfull = self._with_prefixes(self._suffixes(labelled), store)
-        group = F.pmod("prefix", F.lit(math.ceil(n_suffixes / self.group_suffixes))).alias("group")
+        n_groups = max(math.ceil(n_suffixes / self.group_suffixes), shuffle_partitions(passages.sparkSession))
+        even_share = n_suffixes / max(PREFIXES_PER_GROUP * n_groups, MIN_PREFIXES)
+        limit = min(max(even_share, FEW_SUFFIXES), self.group_suffixes / PREFIXES_PER_GROUP)
+        suffixes, overfull = self._with_prefixes(self._suffixes(labelled), limit, store)
+
+        group = F.pmod("prefix", F.lit(n_groups)).alias("group")
         grouped = suffixes.where(~F.col("crowded")).select(group, "labels", "digest", "doc_id", "start")
         found = grouped.groupBy("group").applyInArrow(_later_leaves, "doc_id long, start int")
         if not overfull:
             return found
         # A prefix that is still crowded at full depth is a deep node already. Its leaves are judged where they lie.
-        later = suffixes.where(F.col("crowded") & (F.struct("doc_id", "start") > F.col("earliest")))
-        return found.union(later.select("doc_id", "start"))
+        leaves = suffixes.where("crowded").withColumn("leaf", F.xxhash64("doc_id", "start"))
+        earliest = leaves.groupBy("labels", "digest").agg(F.min_by("leaf", F.struct("doc_id", "start")).alias("leaf"))
+        judged = _flagged(leaves, store(earliest.select("leaf")), "is_earliest")
+        return found.union(judged.where("NOT is_earliest").select("doc_id", "start"))
 
     def _suffixes(self, passages: DataFrame) -> DataFrame:
         split = passages.withColumn("words", F.split("words", " "))
@@ -61,30 +69,32 @@ class SuffixTree:
             F.xxhash64(F.slice("words", offset + 1, self.depth)).alias("digest"),
         )
 
-    def _with_prefixes(self, suffixes: DataFrame, store: Store) -> tuple[DataFrame, bool]:
-        """Add `prefix`, the hash of the shortest prefix of 1, 2, 4, ... words that few enough suffixes share.
+    def _with_prefixes(self, suffixes: DataFrame, limit: float, store: Store) -> tuple[DataFrame, bool]:
+        """Add `prefix`, the hash of the shortest prefix of 1, 2, 4, ... words that at most `limit` suffixes share.
 
-        Also tells whether any are still `crowded` at full depth; those get the `earliest` leaf of their node.
+        Also tells whether any suffixes are still `crowded` at full depth.
         """
         lengths = [2**power for power in range((self.depth - 1).bit_length())]
-        prefixes = [*(F.xxhash64(F.substring("labels", 1, 2 * length)) for length in lengths), F.col("digest")]
         suffixes = suffixes.withColumns({"crowded": F.lit(True), "prefix": F.lit(0)})
-        for prefix in prefixes:
-            suffixes = suffixes.withColumn("prefix", F.when(F.col("crowded"), prefix).otherwise(F.col("prefix")))
-            keys, figures = ["prefix"], [F.count("*").alias("n_leaves")]
-            if prefix is prefixes[-1]:
-                keys.append("labels")
-                figures.append(F.min(F.struct("doc_id", "start")).alias("earliest"))
-            counted = suffixes.where("crowded").groupBy(keys).agg(*figures)
-            crowded = store(counted.where(F.col("n_leaves") * PREFIXES_PER_GROUP > self.group_suffixes))
-            n_crowded = crowded.count()
-            if not n_crowded:
+        for prefix in [*(F.xxhash64(F.substring("labels", 1, 2 * length)) for length in lengths), F.col("digest")]:
+            longer = suffixes.withColumn("longer", prefix)
+            suffixes = longer.withColumn("prefix", F.expr("if(crowded, longer, prefix)")).drop("crowded")
+            counted = longer.where("crowded").groupBy("longer").count()
+            crowded = store(counted.where(F.col("count") > limit).select("longer"))
+            if crowded.isEmpty():
                 return suffixes.withColumn("crowded", F.lit(False)), False
-            joined = suffixes.join(F.broadcast(crowded) if n_crowded <= BROADCAST_PREFIXES else crowded, keys, "left")
-            suffixes = joined.withColumn("crowded", F.col("n_leaves").isNotNull()).drop("n_leaves")
+            suffixes = _flagged(suffixes, crowded, "crowded")
         return suffixes, True
 
 
+def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add whether each row is among the distinct whole numbers in the one column of `keys`."""
+    (key,), listed = keys.columns, keys.take(LISTED_PREFIXES + 1)
+    if len(listed) > LISTED_PREFIXES:
+        return rows.join(keys.withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
+    return rows.withColumn(flag, F.expr(f"{key} IN ({', '.join(str(row[key]) for row in listed)})"))
+
+
 def _labels(words: Column) -> Column:
     return F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(F.hash(w).bitwiseAND(0xFFFF)), 4, "0")), ""))
 

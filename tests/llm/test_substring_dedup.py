@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, suffix_trees
 from shelfcast.llm.substring_dedup import SubstringDedup
 from shelfcast.llm.suffix_trees import deep_nodes
 from shelfcast.plans import expected_sql
@@ -29,8 +29,9 @@ def test_only_paths_that_agree_to_the_end_meet_in_a_deep_node():
     assert sorted(leaves[nodes == node].tolist() for node in set(nodes)) == [[0, 3], [2, 4]]
 
 
-@pytest.mark.parametrize("window, group_suffixes", [(20, 2**18), (5, 60), (1, 5000)])
-def test_removal_equals_brute_force(spark, window, group_suffixes):
+@pytest.mark.parametrize("window, group_suffixes, n_listed", [(20, 2**18, 100), (5, 60, 100), (3, 60, 0), (1, 200, 100)])
+def test_removal_equals_brute_force(spark, monkeypatch, window, group_suffixes, n_listed):
+    monkeypatch.setattr(suffix_trees, "LISTED_PREFIXES", n_listed)
     texts = corpora.texts_with_copies(window)
     texts |= {10_000: "a " * 700, 10_001: "b c d " * 30, 10_002: "e " * 21}
     texts |= {20_000 + n: f"u{n} v{n} a phrase in ever new surroundings x{n} y{n}" for n in range(40)}
