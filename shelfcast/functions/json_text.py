@@ -1,11 +1,14 @@
 """Strict readers for JSON documents whose keys are not known beforehand.
 
 Spark's own JSON functions either refuse repeated keys or accept trailing text, blur strings with other values
-and respell numbers. These two readers need all of that exact, so they use Python's parser on Arrow batches.
+and respell numbers. JSON of bounded depth is a regular language, though, so ordinary settings are checked and taken
+apart by regular expressions in the JVM. Only the other texts are handed to Python's parser, on Arrow batches.
 """
 
 import json
-from typing import Any, NoReturn
+import re
+from collections.abc import Callable
+from typing import NoReturn
 
 import pandas as pd
 from pyspark.sql import Column
@@ -14,63 +17,29 @@ from pyspark.sql import functions as F
 # The section of a run's settings that holds one group of parameters per model.
 MODELS_SECTION = "Modelos"
 
+ENTRIES = "array<struct<section_name string, param_key string, param_value string>>"
 
-class _Members(list):
-    """A JSON object as its (name, value) pairs in text order, repeats kept."""
+# JSON's grammar. Strings leave out escaped surrogates, which are valid text only in pairs.
+BLANK = r"[ \t\n\r]*+"
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4})*+"'
+SCALAR = rf"(?:{STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)"
 
+# Matches a string, as its group, or white space outside one.
+STRING_OR_BLANK = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]++'
 
-class _Number(str):
-    """A JSON number as it was spelt."""
 
-
-def _refuse(constant: str) -> NoReturn:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _members(text: str | None) -> _Members | None:
-    try:
-        value = json.loads(
-            text or "", object_pairs_hook=_Members, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
-        )
-        # An escaped half of a surrogate pair parses, but is no text that a table can hold.
-        json.dumps(value, ensure_ascii=False).encode()
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, _Members) else None
+def _enclosed(opening: str, item: str, closing: str) -> str:
+    return rf"\{opening}{BLANK}(?:{item}{BLANK}(?:,{BLANK}(?!\{closing})|(?=\{closing})))*+\{closing}"
 
 
-def _compact(value: Any) -> str:
-    if isinstance(value, _Members):
-        return "{" + ",".join(f"{_compact(name)}:{_compact(member)}" for name, member in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+def _value(object_depth: int) -> str:
+    """The pattern of a scalar, a list of scalars, or such values within some levels of objects."""
+    plain = f"{SCALAR}|{_enclosed('[', SCALAR, ']')}"
+    return f"(?:{plain}|{_object(object_depth)})" if object_depth else f"(?:{plain})"
 
 
-def _objects(members: _Members) -> list[tuple[str, _Members]]:
-    return [(name, value) for name, value in members if isinstance(value, _Members)]
-
-
-def _parameters(text: str | None) -> list[tuple[str, str, str | None]] | None:
-    sections = _members(text)
-    if sections is None:
-        return None
-    found = {}
-    for section, content in _objects(sections):
-        groups = [("", content)]
-        if section == MODELS_SECTION:
-            groups = [(f"model_{model}_", group) for model, group in _objects(content)]
-        for prefix, group in groups:
-            for name, value in group:
-                found[section, prefix + name] = value if value is None or isinstance(value, str) else _compact(value)
-    return [(*key, value) for key, value in found.items()]
-
-
-def _descriptions(text: str | None) -> list[tuple[str, str | None]] | None:
-    entries = _members(text)
-    if entries is None or any(value is not None and type(value) is not str for _, value in entries):
-        return None
-    return list(dict(entries).items())
+def _object(depth: int) -> str:
+    return _enclosed("{", f"{STRING}{BLANK}:{BLANK}{_value(depth - 1)}", "}")
 
 
 def parameter_entries(settings: Column) -> Column:
@@ -79,11 +48,13 @@ def parameter_entries(settings: Column) -> Column:
     Strings are decoded, and other values keep their JSON text without white space. The last of a repeated key wins.
     """
 
-    @F.pandas_udf("array<struct<section_name string, param_key string, param_value string>>")
+    @F.pandas_udf(ENTRIES)
     def read_parameters(texts: pd.Series) -> pd.Series:
-        return texts.map(_parameters)
+        return texts.map(_parameters, na_action="ignore")
 
-    return read_parameters(settings)
+    is_ordinary = settings.rlike(rf"\A{BLANK}{_object(3)}{BLANK}\z")
+    unusual = read_parameters(F.when(~is_ordinary, settings))
+    return F.when(is_ordinary, _ordinary_parameters(settings)).otherwise(unusual)
 
 
 def description_entries(body: Column) -> Column:
@@ -94,3 +65,90 @@ def description_entries(body: Column) -> Column:
         return texts.map(_descriptions)
 
     return read_descriptions(body)
+
+
+def _ordinary_parameters(settings: Column) -> Column:
+    def of_group(section: Column, prefix: Column, group: Column) -> Column:
+        def entry(name: Column, text: Column) -> Column:
+            value = F.when(text.startswith('"'), _decoded(text)).when(text != "null", text)
+            key = F.concat(prefix, name)
+            return F.array(F.struct(section.alias("section_name"), key.alias("param_key"), value.alias("param_value")))
+
+        return _for_members(group, entry)
+
+    def of_section(section: Column, content: Column) -> Column:
+        models = _for_members(content, lambda name, group: of_group(section, F.format_string("model_%s_", name), group))
+        return F.when(section == MODELS_SECTION, models).otherwise(of_group(section, F.lit(""), content))
+
+    def overrule(kept: Column, new: Column) -> Column:
+        others = F.filter(kept, lambda old: (old.section_name != new.section_name) | (old.param_key != new.param_key))
+        return F.array_append(others, new)
+
+    entries = _for_members(F.regexp_replace(settings, STRING_OR_BLANK, "$1"), of_section)
+    return F.aggregate(entries, F.array().cast(ENTRIES), overrule)
+
+
+def _for_members(text: Column, entries_of: Callable[[Column, Column], Column]) -> Column:
+    """The lists made from the name and JSON text of each member of a compact object, joined. Other values have none."""
+    members = F.regexp_extract_all(text, F.lit(rf"\G[{{,]({STRING}:{_value(2)})"), 1)
+
+    def of_member(member: Column) -> Column:
+        name = F.regexp_extract(member, STRING, 0)
+        return entries_of(_decoded(name), F.substr(member, F.length(name) + 2))
+
+    return F.flatten(F.transform(members, of_member))
+
+
+def _decoded(string: Column) -> Column:
+    unescaped = F.get(F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>"), 0)
+    return F.when(string.contains("\\"), unescaped).otherwise(F.substr(string, F.lit(2), F.length(string) - 2))
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _compact_object(text: str | None) -> str | None:
+    """A valid JSON object without white space between its tokens; None for any other text."""
+    try:
+        is_object = isinstance(json.loads(text or "", parse_int=str, parse_constant=_refuse), dict)
+    except (ValueError, RecursionError):
+        return None
+    return re.sub(STRING_OR_BLANK, r"\1", text) if is_object else None
+
+
+def _members(compact: str) -> list[tuple[str, str]]:
+    """The name and JSON text of each member of a compact object, repeats kept. Other values have none."""
+    decoder, members, end = json.JSONDecoder(parse_int=str), [], 0
+    while compact.startswith(('{"', ',"'), end):
+        colon = decoder.raw_decode(compact, end + 1)[1]
+        name, end = _text(compact[end + 1 : colon]), decoder.raw_decode(compact, colon + 1)[1]
+        members.append((name, compact[colon + 1 : end]))
+    return members
+
+
+def _text(value: str) -> str | None:
+    """A string's content, None for null, and otherwise the text itself. Half a surrogate pair becomes '?'."""
+    if value.startswith('"'):
+        return json.loads(value).encode(errors="replace").decode()
+    return None if value == "null" else value
+
+
+def _parameters(text: str | None) -> list[tuple[str, str, str | None]] | None:
+    compact, found = _compact_object(text), {}
+    if compact is None:
+        return None
+    for section, content in _members(compact):
+        groups = [("", content)]
+        if section == MODELS_SECTION:
+            groups = [(f"model_{model}_", group) for model, group in _members(content)]
+        for prefix, group in groups:
+            found |= {(section, prefix + name): _text(value) for name, value in _members(group)}
+    return [(*key, value) for key, value in found.items()]
+
+
+def _descriptions(text: str | None) -> list[tuple[str, str | None]] | None:
+    compact = _compact_object(text)
+    if compact is None or not all(value.startswith(('"', "null")) for _, value in _members(compact)):
+        return None
+    return [(name, _text(value)) for name, value in dict(_members(compact)).items()]
