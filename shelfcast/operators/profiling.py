@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import literal, literal_rows, long_numbers, named, quoted
 from shelfcast.operators.joins import attach_group_figures
-from shelfcast.operators.quantiles import most_frequent, quantiles, quantiles_of_counts, value_counts
-from shelfcast.operators.sketches import sketched_quantiles
+from shelfcast.operators.quantiles import quantiles, quantiles_of_counts, value_counts
+from shelfcast.operators.sketches import MERGE_BRANCHES, sketched_quantiles
 
 Number = TypeVar("Number", Column, float)
 
@@ -19,6 +19,10 @@ FENCE_WIDTH = 1.5
 # A sketch of this size misses a rank by under 0.04% of the rows in 99 cases of 100.
 QUARTILE_SKETCH_SIZE = 8192
 
+# Distinct counts then have a standard error under 1%, and a value's count is missed by under 0.05% of the rows.
+DISTINCT_SKETCH_BITS = 14
+TRACKED_VALUES = 6000
+
 
 def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Completeness, range, mean, sample deviation and exact median of each column, from one count of their values."""
@@ -40,21 +44,31 @@ def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_texts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts of values, nulls, blanks and distinct values per column, and its most frequent value.
+    """Exact counts of each column's values, nulls and blanks, and sketches of its distinct and most frequent values.
 
-    One scan counts the values of all columns. Labels repeat so much that little is left to shuffle, which makes
-    these exact counts cheaper than feeding every cell to a pair of sketches.
+    Each task sends two sketches of fixed size per column, however many values it has read.
     """
-    value, frequency = F.col("value"), F.col("count")
-    counts = {
-        "value_count": F.sum(F.when(value.isNotNull(), frequency)),
-        "null_count": F.sum(F.when(value.isNull(), frequency)),
-        "blank_count": F.sum(F.when(F.trim(value) == "", frequency)),
-        "distinct_estimate": F.count(value),
-    }
-    values = frame.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
-    profiles = values.groupBy("column_name").agg(*named(counts), most_frequent(value, frequency).alias("top_value"))
-    return _for_every_column(profiles, columns, list(counts))
+    value = F.col("value")
+    counts = {"value_count": value.isNotNull(), "null_count": value.isNull(), "blank_count": F.trim(value) == ""}
+    cells = frame.unpivot([], list(columns), "column_name", "value")
+    branches = (
+        cells.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy("column_name", "branch")
+        .agg(
+            *(F.count_if(holds).alias(name) for name, holds in counts.items()),
+            F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS).alias("distinct"),
+            F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)").alias("top"),
+            F.min(value).alias("least"),
+        )
+    )
+    # The sketch names no value where none stands out by more than its error, and then any will do.
+    top = F.expr(f"get(approx_top_k_estimate(approx_top_k_combine(top, {TRACKED_VALUES}), 1), 0).item")
+    profiles = branches.groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_estimate"),
+        F.coalesce(top, F.min("least")).alias("top_value"),
+    )
+    return _for_every_column(profiles, columns, [*counts, "distinct_estimate"])
 
 
 def fences(q1: Number, q3: Number) -> dict[str, Number]:
