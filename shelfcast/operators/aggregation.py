@@ -2,17 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
-from shelfcast.operators.columns import complete_rows, literal_rows, named, quoted, require_columns
-from shelfcast.operators.joins import HOT_GROUPS
+from shelfcast.operators.columns import complete_rows, named, quoted, require_columns
 from shelfcast.operators.quantiles import quantiles
 
-# The most values that one task may hold for a group's median.
-IN_MEMORY_GROUP_ROWS = 100_000
-
 
 def sort_key(order: Sequence[str]) -> str:
     """SQL for one value that sorts like several columns."""
@@ -38,10 +34,12 @@ RULES: dict[str, Callable[[str], Column]] = {
     "nunique": F.count_distinct,
     "std": F.stddev_samp,
     "var": F.var_samp,
-    "median": F.median,
 }
 ORDERED_RULES = {"first": earliest_value, "last": latest_value}
 
+# A median is no mergeable aggregate, so `quantiles` works it out beside the others.
+MEDIAN_RULE = "median"
+
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
     """The last whole row of each group, nulls included. `figures` are aggregates that add or replace columns."""
@@ -69,9 +67,9 @@ def apply_rules(
     'first' and 'last' follow `order`. `naming` forms the output names from `{column}` and `{rule}`.
     """
     require_columns(frame, [*keys, *rules, *order])
-    unknown = sorted(set(rules.values()) - {*RULES, *ORDERED_RULES})
+    unknown = sorted(set(rules.values()) - {*RULES, *ORDERED_RULES, MEDIAN_RULE})
     if unknown:
-        raise ValueError(f"Unknown rules {unknown}; choose from {[*RULES, *ORDERED_RULES]}")
+        raise ValueError(f"Unknown rules {unknown}; choose from {[*RULES, *ORDERED_RULES, MEDIAN_RULE]}")
     if not order and set(rules.values()) & set(ORDERED_RULES):
         raise ValueError("The rules 'first' and 'last' need an order, as stored rows have none")
 
@@ -79,36 +77,10 @@ def apply_rules(
     figures = {
         column: RULES[rule](column) if rule in RULES else ORDERED_RULES[rule](column, order)
         for column, rule in rules.items()
+        if rule != MEDIAN_RULE
     }
-    medians = [column for column, rule in rules.items() if rule == "median"]
-    large = _large_groups(rows, keys) if medians else []
-    groups = _with_banded_medians(rows, keys, figures, medians, large) if large else _grouped(rows, keys, figures)
-    return groups.toDF(*keys, *[naming.format(column=column, rule=rule) for column, rule in rules.items()])
-
-
-def _grouped(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(figures))
-
-
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """The keys of the groups that are too large for an in-memory median, or one more than `HOT_GROUPS` of them."""
-    sizes = _grouped(rows, keys, {"_rows": F.count("*")}).where(F.col("_rows") > IN_MEMORY_GROUP_ROWS)
-    return sizes.select(*keys).orderBy(*keys).take(HOT_GROUPS + 1)
-
-
-def _with_banded_medians(
-    rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column], medians: Sequence[str], large: Sequence[Row]
-) -> DataFrame:
-    """Aggregate, leaving the large groups' medians to `quantiles`; all medians, if those are too many to list."""
-    if len(large) > HOT_GROUPS:
-        marked = rows.withColumn("_is_large", F.lit(True))
-    else:
-        listed = literal_rows(rows.sparkSession, large, rows.select(*keys).schema.toDDL())
-        marked = rows.join(F.broadcast(listed.withColumn("_is_large", F.lit(True))), list(keys), "left")
-    in_memory = {column: F.median(F.when(F.col("_is_large").isNull(), F.col(column))) for column in medians}
-    groups = _grouped(marked, keys, {**figures, **in_memory})
-    for column in medians:
-        banded = quantiles(marked.where("_is_large"), keys, column, {"_median": 0.5}).drop("value_count")
-        groups = groups.join(banded, list(keys), "left").withColumn(column, F.coalesce(column, "_median"))
-        groups = groups.drop("_median")
-    return groups
+    groups = rows.groupBy(*keys).agg(*named(figures)) if figures else rows.select(*keys).distinct()
+    for column in (column for column in rules if column not in figures):
+        groups = groups.join(quantiles(rows, keys, column, {column: 0.5}).select(*keys, column), list(keys), "left")
+    names = [naming.format(column=column, rule=rule) for column, rule in rules.items()]
+    return groups.select(*keys, *rules).toDF(*keys, *names)

@@ -26,7 +26,7 @@ from shelfcast.sources.tables import (
     PRODUCT_DAY,
     PRODUCT_SEASONS,
     STATIC_COLUMNS,
-    replace_table,
+    replace_monthly_table,
 )
 from shelfcast.sources.workspace import scratch_folder
 
@@ -45,7 +45,7 @@ NAME_COLUMNS = ("product", "category", "sub_category", "supplier", "storage_reco
 
 def _engineered_days(spark: SparkSession, data_dir: str, cutoff: date, service_factor: float) -> DataFrame:
     """The daily panel before the cutoff, without text, with date parts and the reorder policy."""
-    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
+    log = INVENTORY_LOG.read(spark, data_dir)
     training, _ = split_stretches(inventory_stretches(without_text(log, keep=["product_id", "distance_km"])), cutoff)
     converted = training.drop("entries").withColumn("distance_km", whole_number(F.col("distance_km")))
     days = inventory_days(with_reorder_policy(converted, service_factor, days=stretch_days()))
@@ -77,18 +77,28 @@ def feature_table_build(
     """
     output_dir = output_dir or scratch_folder(spark, "features")
     descriptions = DATE_PART_DESCRIPTIONS | STATISTIC_DESCRIPTIONS | POLICY_DESCRIPTIONS
-    days = _engineered_days(spark, data_dir, cutoff, service_factor)
-    stored = replace_table(with_comments(days, descriptions), files.join(output_dir, "features"))
+    days = with_comments(_engineered_days(spark, data_dir, cutoff, service_factor), descriptions)
+    stored = replace_monthly_table(days, files.join(output_dir, "features"), "received_date")
     files.write_json(spark, files.join(output_dir, "feature_columns.json"), descriptions)
     inputs = ["product_id", "received_date", "sales_volume", "delivery_lag", "lead_time", "inventory_turnover_rate"]
     return stored.select(*inputs, *[name for name in stored.columns if name in descriptions])
 
 
 def engineered_feature_correlations(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, threshold: float = STRONG_CORRELATION
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    threshold: float = STRONG_CORRELATION,
+    features_dir: str | None = None,
 ) -> DataFrame:
-    """List the pairs of columns in the engineered training table that say nearly the same, to prune before training."""
-    days = _engineered_days(spark, data_dir, cutoff, DEFAULT_SERVICE_FACTOR).drop("product_id")
+    """List the pairs of columns in the engineered training table that say nearly the same, to prune before training.
+
+    `features_dir` is an `output_dir` of `feature_table_build`, whose table is then read instead of being built again.
+    """
+    if features_dir:
+        days = spark.read.parquet(files.join(features_dir, "features")).drop("product_id", "month_start")
+    else:
+        days = _engineered_days(spark, data_dir, cutoff, DEFAULT_SERVICE_FACTOR).drop("product_id")
     return correlations(days, days.columns).where(is_strong(F.col("r"), threshold))
 
 
@@ -176,7 +186,7 @@ def in_season_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, data_dir: str, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Split each entry's text columns at white space into one list of tokens."""
-    log = INVENTORY_LOG.read_spread(spark, data_dir, "entry_id")
+    log = INVENTORY_LOG.read(spark, data_dir)
     tokenized = log.select("entry_id", tokens(columns).alias("tokens"))
     return tokenized.withColumn("token_count", F.size("tokens"))
 

@@ -24,6 +24,7 @@ from shelfcast.sources.tables import (
     LOAD_COLUMNS,
     PRODUCT_DAY,
     STATIC_COLUMNS,
+    replace_monthly_table,
     replace_table,
 )
 from shelfcast.sources.workspace import materialize, scratch_folder
@@ -56,7 +57,7 @@ def inventory_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
         .when(F.col("received_date").isNull(), "no_date")
         .when(F.col("distance_km").isNotNull() & distance.isNull(), "bad_distance")
     )
-    accepted = INVENTORY_LOG.read_spread(spark, data_dir, "entry_id").where(reason.isNull())
+    accepted = INVENTORY_LOG.read(spark, data_dir).where(reason.isNull())
     rejected = INVENTORY_LOG.read(spark, data_dir).where(reason.isNotNull())
     outputs = {
         "processed": accepted.withColumn("distance_km", distance),
@@ -75,14 +76,14 @@ def distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_duplicate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a product's entries of one day: sales add up, and every other column takes its last known value."""
-    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
+    log = INVENTORY_LOG.read(spark, data_dir)
     others = log.drop(*LOAD_COLUMNS, *PRODUCT_DAY, "sales_volume").columns
     return panel.merge_periods(log, *PRODUCT_DAY, sums=["sales_volume"], latest=others, order=["entry_id"])
 
 
 def panel_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log into a gap-free daily panel of all business columns, with total sales preserved."""
-    log = INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)
+    log = INVENTORY_LOG.read(spark, data_dir)
     return inventory_days(inventory_stretches(log)).drop("entries")
 
 
@@ -91,10 +92,11 @@ def train_compare_split(
 ) -> DataFrame:
     """Write the daily panel as the tables `train` (before the cutoff) and `compare`, and sum up each per product."""
     output_dir = output_dir or scratch_folder(spark, "split")
-    stretches = materialize(inventory_stretches(INVENTORY_LOG.read_spread(spark, data_dir, *PRODUCT_DAY)))
+    stretches = materialize(inventory_stretches(INVENTORY_LOG.read(spark, data_dir)))
 
     def store(name: str, part: DataFrame) -> DataFrame:
-        return replace_table(inventory_days(part), files.join(output_dir, name)).withColumn("split_name", F.lit(name))
+        days = replace_monthly_table(inventory_days(part), files.join(output_dir, name), "received_date")
+        return days.withColumn("split_name", F.lit(name))
 
     train, compare = split_stretches(stretches, cutoff)
     train, compare = run_together(spark, [partial(store, "train", train), partial(store, "compare", compare)])

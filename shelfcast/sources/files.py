@@ -26,13 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length of a file in bytes; None for a folder."""
-    system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A folder that is absent has none."""
     system, location = _locate(spark, folder)

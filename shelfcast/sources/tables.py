@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import SchemaError
@@ -12,9 +13,6 @@ from shelfcast.sources import files
 # Pairs of stored and declared type that differ only in how the writer annotated them.
 READABLE_AS = {("timestamp", "timestamp_ntz")}
 
-# A file of this size is usually a single row group, which one task reads alone, and yet is worth sharing out.
-UNSPLIT_FILE_BYTES = range(4 * 2**20, 32 * 2**20)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -55,19 +53,10 @@ class Table:
             return stored.select(*self.columns, *stored.drop(*self.columns).columns)
         return spark.read.schema(self.schema).parquet(self._path(data_dir))
 
-    def read_spread(self, spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-        """`read` for jobs with much work per row: a table that is one small file is dealt out to all cores by key.
-
-        Anything larger has enough splits of its own, and is left to be aggregated where it is read.
-        """
-        rows = self.read(spark, data_dir)
-        if (files.file_size(spark, self._path(data_dir)) or 0) in UNSPLIT_FILE_BYTES:
-            return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
-        return rows
-
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Follow the Parquet files that arrive anywhere below a folder, under the declared schema."""
-        return spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)
+    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """Follow the Parquet files that arrive anywhere below a folder, oldest first, under the declared schema."""
+        rate = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **rate).parquet(folder)
 
     def _path(self, data_dir: str) -> str:
         return files.join(data_dir, f"{self.name}.parquet")
@@ -79,6 +68,15 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_monthly_table(rows: DataFrame, path: str, day: str) -> DataFrame:
+    """`replace_table` for a dense daily table, which gets a folder per `month_start` so that readers can prune."""
+    rows.withColumn("month_start", F.trunc(day, "month")).write.parquet(path, "overwrite", partitionBy="month_start")
+    if not files.list_names(rows.sparkSession, path):
+        # Without rows there are no folders, and nothing would tell a reader the schema.
+        return replace_table(rows.limit(0), path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("month_start")
+
+
 INVENTORY_LOG = Table(
     "inventory_log",
     {

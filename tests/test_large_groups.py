@@ -35,17 +35,12 @@ def test_quantiles_are_exact(skewed, keys):
     assert_same_rows(quantiles(skewed, keys, "v", wanted).collect(), expected)
 
 
-@pytest.mark.parametrize("listed_groups", [1, 1000])
-def test_median_rule_is_the_same_beyond_the_memory_limit(skewed, monkeypatch, listed_groups):
+def test_median_rule_equals_the_in_memory_median_and_is_planned_without_reading(skewed):
     dated = skewed.withColumn("day", F.expr("date_from_unix_date(int(pmod(n, 3)))"))
-
-    def medians():
-        return aggregation.apply_rules(dated, ["key", "day"], {"v": "median", "n": "count"}).collect()
-
-    in_memory = medians()
-    monkeypatch.setattr(aggregation, "IN_MEMORY_GROUP_ROWS", 500)
-    monkeypatch.setattr(aggregation, "HOT_GROUPS", listed_groups)
-    assert_same_rows(medians(), in_memory)
+    rules = {"v": "median", "n": "count"}
+    in_memory = dated.dropna(subset="key").groupBy("key", "day").agg(F.median("v"), F.count("n"))
+    assert_same_rows(aggregation.apply_rules(dated, ["key", "day"], rules).collect(), in_memory.collect())
+    aggregation.apply_rules(dated.where("raise_error('read') IS NULL"), ["key", "day"], rules)
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

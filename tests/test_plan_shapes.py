@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from shelfcast.operators import panel
 from shelfcast.plans.catalog import JOBS
 from shelfcast.session import session_setting
+from shelfcast.sources.workspace import materialize
 from tests.helpers import physical_plan
 
 # The most shuffles by key that each job may take when nothing is small enough for an automatic broadcast.
@@ -40,19 +42,20 @@ SHUFFLE_BUDGETS = {
 
 @pytest.fixture
 def plan_of(spark, small_dir):
-    def plan(name):
+    def plan(name, data_dir=small_dir):
         with (
             session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
             session_setting(spark, "spark.sql.maxMetadataStringLength", 1000),
         ):
-            return physical_plan(JOBS[name](spark, small_dir))
+            return physical_plan(JOBS[name](spark, data_dir))
 
     return plan
 
 
 @pytest.mark.parametrize(("name", "budget"), SHUFFLE_BUDGETS.items())
-def test_shuffles_stay_within_budget(plan_of, name, budget):
-    plan = plan_of(name)
+@pytest.mark.parametrize("tables", ["small_dir", "large_dir"])
+def test_shuffles_stay_within_budget(plan_of, request, name, budget, tables):
+    plan = plan_of(name, request.getfixturevalue(tables))
     assert plan.count("Exchange hashpartitioning") <= budget
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
@@ -73,6 +76,20 @@ def test_exact_medians_gather_no_group_in_memory(plan_of, name):
     assert not re.search(r"percentile\(|mode\(|collect_", plan_of(name))
 
 
+def test_the_daily_panel_aggregates_the_log_once(plan_of, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(panel, "materialize", recording)
+    plans.append(plan_of("panel_integrity"))
+    by_product_day = r"hashpartitioning\(product_id#\d+, (?:received_date|_groupingexpression)"
+    assert len(re.findall(by_product_day, "".join(plans))) == 1
+    assert "FileScan" not in plans[-1]
+
+
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     scan = re.findall(r"FileScan.*", plan_of("safety_stock_levels"))[-1]
     assert "LessThan(received_date,2025-05-10)" in scan and "IsNotNull(product_id)" in scan

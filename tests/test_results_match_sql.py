@@ -32,8 +32,3 @@ class TestStatedJobs:
     @pytest.mark.parametrize("name", STATED)
     def test_result_matches_sql(self, comparisons, name, tables):
         comparisons[name, tables].result()
-
-
-def test_dealing_out_a_small_file_changes_nothing(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("shelfcast.sources.tables.UNSPLIT_FILE_BYTES", range(1, 2**30))
-    compare(spark, "panel_integrity", awkward_dir)

@@ -71,6 +71,7 @@ def test_feature_table_is_numeric_and_described(spark, awkward_dir, tmp_path):
     assert {("distance_km", "int"), ("lpo", "date"), ("in_season", "boolean")} <= set(table.dtypes)
     assert table.schema["safety_stock"].metadata["comment"] == descriptions["safety_stock"]
     assert table.where("safety_stock <> 2 * std_demand_lead_time OR year > 2024").isEmpty()
+    assert (tmp_path / "features" / "month_start=2024-12-01").is_dir()
 
 
 def test_column_dictionary_applies_revisions_in_order(spark, tmp_path):
