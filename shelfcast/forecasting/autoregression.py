@@ -38,6 +38,12 @@ class Autoregression(Artifact):
         terms = [f"double('{weight}') * y_lag{lag}" for lag, weight in zip(self.lags, self.weights)]
         return F.expr(" + ".join(terms)) + self.intercept
 
+    def continuation(self, latest: Column, horizon: int) -> Column:
+        """The list of predictions after a list of a series' last values, the latest first. Absent values are 0."""
+        values = [F.lit(1.0), *(F.zeroifnull(F.get(latest, back)) for back in range(max(self.lags)))]
+        steps = literal(self.unrolled(horizon), "array<array<double>>")
+        return F.transform(steps, lambda weights: sum(weights[index] * value for index, value in enumerate(values)))
+
     def unrolled(self, horizon: int) -> list[list[float]]:
         """For each step ahead, its weights on 1 and on the series' last values, the latest first.
 
@@ -69,18 +75,23 @@ class Moments:
         return int(self.products[0, 0])
 
     def fit(self, penalty: float = 0.0) -> Autoregression:
-        """Minimise the mean squared error plus `penalty` times the squared weights; the intercept is free.
+        """The least-squares model, or with a `penalty` the ridge model."""
+        return Autoregression(list(self.lags), *solve_least_squares(self.products, penalty), self.rows)
 
-        Where the lags depend on each other, the smallest of the equally good weights are taken.
-        """
-        averages = self.products / max(self.rows, 1)
-        means = averages[0, 1:]
-        covariances = averages[1:, 1:] - np.outer(means, means)
-        spreads, directions = np.linalg.eigh(covariances[:-1, :-1] + penalty * np.eye(len(self.lags)))
-        varies = spreads > RANK_TOLERANCE * averages[1:, 1:].max()
-        weights = directions[:, varies] @ (covariances[-1, :-1] @ directions[:, varies] / spreads[varies])
-        intercept = float(means[-1] - weights @ means[:-1])
-        return Autoregression(list(self.lags), intercept, weights.tolist(), self.rows)
+
+def solve_least_squares(products: np.ndarray, penalty: float = 0.0) -> tuple[float, list[float]]:
+    """The intercept and weights that minimise the mean squared error plus `penalty` times the squared weights.
+
+    `products` are the `product_sums` of the features and the target. Where features depend on each other, the
+    smallest of the equally good weights are taken.
+    """
+    averages = products / max(products[0, 0], 1)
+    means = averages[0, 1:]
+    covariances = averages[1:, 1:] - np.outer(means, means)
+    spreads, directions = np.linalg.eigh(covariances[:-1, :-1] + penalty * np.eye(len(means) - 1))
+    varies = spreads > RANK_TOLERANCE * averages[1:, 1:].max()
+    weights = directions[:, varies] @ (covariances[-1, :-1] @ directions[:, varies] / spreads[varies])
+    return float(means[-1] - weights @ means[:-1]), weights.tolist()
 
 
 def lag_examples(history: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> DataFrame:
@@ -90,17 +101,22 @@ def lag_examples(history: DataFrame, lags: Sequence[int] = DEFAULT_LAGS) -> Data
     return complete_rows(sales.withColumns(lagged), f"y_lag{max(lags)}")
 
 
-def moments_by(examples: DataFrame, lags: Sequence[int], period: Column) -> dict[Hashable, Moments]:
-    """The moments of the examples in each period, in one pass. A few dozen numbers per period are collected."""
-    terms = ["double(1)", *[f"y_lag{lag}" for lag in lags], "y"]
+def product_sums(examples: DataFrame, columns: Sequence[str], period: Column) -> dict[Hashable, np.ndarray]:
+    """Per period, the sums of the products of each two of the constant 1 and some columns, in one pass."""
+    terms = ["double(1)", *columns]
     upper = np.triu_indices(len(terms))
     sums = ", ".join(f"sum({terms[left]} * {terms[right]})" for left, right in zip(*upper))
-    moments = {}
+    matrices = {}
     for key, triangle in examples.groupBy(period).agg(F.expr(f"array({sums})")).collect():
-        products = np.empty((len(terms), len(terms)))
+        products = matrices[key] = np.empty((len(terms), len(terms)))
         products[upper] = products.T[upper] = triangle
-        moments[key] = Moments(lags, products)
-    return moments
+    return matrices
+
+
+def moments_by(examples: DataFrame, lags: Sequence[int], period: Column) -> dict[Hashable, Moments]:
+    """The moments of the examples in each period. A few dozen numbers per period are collected."""
+    sums = product_sums(examples, [*[f"y_lag{lag}" for lag in lags], "y"], period)
+    return {key: Moments(lags, products) for key, products in sums.items()}
 
 
 def moments_of(examples: DataFrame, lags: Sequence[int]) -> Moments:

@@ -1,8 +1,9 @@
 """The life of a forecasting run: train or load, predict, evaluate, save."""
 
-import json
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfcast.forecasting.forecaster import FittedForecaster, Forecaster
 from shelfcast.forecasting.run_reports import BEST_MODEL_KEY, NO_BEST_MODEL, metric_rows, summary_rows
 from shelfcast.forecasting.run_store import RunStore, new_run_id
 from shelfcast.functions.json_text import MODELS_SECTION
-from shelfcast.operators.columns import literal_rows
+from shelfcast.operators.columns import SERIES_KEY
 from shelfcast.operators.evaluation import match_actuals, model_statistics, score
 from shelfcast.operators.seasons import sheet_id_column
 from shelfcast.session import run_together
@@ -68,14 +69,23 @@ class Experiment:
         best = self.store.metrics(self.run_id).where(F.col("log_key") == BEST_MODEL_KEY).first().tag_value
         return None if best == NO_BEST_MODEL else best
 
-    def save(self) -> None:
-        """Log the run's settings and feature names, and save all that is needed to forecast from it again."""
-        settings = {
-            "Inputs": asdict(self.fitted.inputs),
-            "Features": {"feature_names": self.fitted.feature_names},
-            MODELS_SECTION: self.fitted.settings,
+    def save(self, run_name: str | None = None, parameters: Mapping[str, Any] | None = None) -> None:
+        """Log the run's name, settings, features and any `parameters` of the caller, and save the run."""
+        fitted = self.fitted
+        trees = {name: {"trees": len(model["roots"])} for name, model in fitted.models.items() if "roots" in model}
+        sections = {
+            "Run": {"run_name": run_name or self.run_id, "training_partitions": fitted.training_partitions},
+            "Parameters": dict(parameters or {}),
+            "Inputs": asdict(fitted.inputs),
+            "Features": {"feature_names": fitted.feature_names},
+            MODELS_SECTION: {name: settings | trees.get(name, {}) for name, settings in fitted.settings.items()},
         }
-        row = [self.run_id, self.name, json.dumps(settings)]
-        run = literal_rows(self.store.spark, [row], "run_id string, experiment_name string, params string")
-        writes = [partial(self.store.log_settings, run), partial(self.store.save, self.run_id, self.fitted)]
-        run_together(self.store.spark, writes)
+        log = partial(self.store.log_run, self.run_id, self.name, sections)
+        run_together(self.store.spark, [log, partial(self.store.save, self.run_id, fitted)])
+
+
+def predict_from_run(store: RunStore, run_id: str, plan: DataFrame, horizon: int, seasons: DataFrame) -> DataFrame:
+    """Forecast from a saved run alone, which stays unchanged. Each row also has the covariates that `plan` gave it."""
+    fitted = store.load(run_id, FittedForecaster)
+    planned = fitted.future_inputs(horizon, plan=plan).select(*SERIES_KEY, *fitted.inputs.covariates)
+    return fitted.predict(horizon, seasons, plan).join(planned, SERIES_KEY)

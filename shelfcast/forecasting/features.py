@@ -5,7 +5,6 @@ series' mean over the four weeks before, and both the label and the earlier valu
 Lags follow the calendar, so a skipped day does not shift the weekdays.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
@@ -14,48 +13,54 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import SERIES_KEY, literal_rows, quoted, require_columns, stacked
-from shelfcast.operators.lags import in_series, lag_columns, rows_earlier
+from shelfcast.forecasting.weekday_effects import WeekdayEffects
+from shelfcast.operators.columns import SERIES_KEY, quoted, require_columns
+from shelfcast.operators.lags import DEFAULT_LAGS, DEFAULT_WINDOW, in_series, lag_columns, rows_earlier
 from shelfcast.operators.panel import fill_calendar
 from shelfcast.sources.artifacts import Artifact
 
 Number = TypeVar("Number", Column, np.ndarray, float)
 
-MEMORY_DAYS = 28
+LEVEL_DAYS = 28
 
-# Features of the target's own past: each is the mean of the known values that many days back.
-TARGET_LAGS = {
-    "lag1": (1,),
-    "lag2": (2,),
-    "lag7": (7,),
-    "week_mean": (1, 2, 3, 4, 5, 6, 7),
-    "weekday_mean": (7, 14, 21, 28),
-}
-
-# Categories are hashed into this many groups, which bounds the table of their weekday effects.
-CATEGORY_GROUPS = 4096
-
-# Per category column, rows of (group, weekday, effect).
-WeekdayEffects = dict[str, list[tuple[int, int, float]]]
-
-# What `recent_history` keeps of the covariate's values on the days that it drops.
-OLDER_TOTALS = ("older_sum", "older_count")
+# Besides its single lags, the target gives the means of its known values this many days back.
+TARGET_MEANS = {"week_mean": (1, 2, 3, 4, 5, 6, 7), "weekday_mean": (7, 14, 21, 28)}
 
 
 @dataclass
 class Inputs(Artifact):
-    """The panel columns that a forecaster uses. The covariate, like the target, is only known for earlier days."""
+    """The panel columns that a forecaster uses, and how far back it looks. Any of the lists may be empty.
+
+    Covariates, like the target, are only known for earlier days. Categories and numbers are static.
+    """
 
     target: str = "y"
-    covariate: str = "stock_quantity"
+    covariates: Sequence[str] = ("stock_quantity",)
     categories: Sequence[str] = ("category", "sub_category")
     numbers: Sequence[str] = ("shelf_life_days",)
     flags: Sequence[str] = ("in_season", "is_holiday")
+    target_lags: Sequence[int] = DEFAULT_LAGS
+    covariate_lags: Sequence[int] = DEFAULT_LAGS
+    covariate_window: int = DEFAULT_WINDOW
+
+    def __post_init__(self) -> None:
+        if min([*self.target_lags, *self.covariate_lags, self.covariate_window]) < 1:
+            raise ValueError("Lags and the window must be at least one day")
 
     @property
     def columns(self) -> list[str]:
         """All of them, with the panel's key."""
-        return [*SERIES_KEY, self.target, self.covariate, *self.categories, *self.numbers, *self.flags]
+        return [*SERIES_KEY, self.target, *self.covariates, *self.categories, *self.numbers, *self.flags]
+
+    @property
+    def memory_days(self) -> int:
+        """How many of a series' last days its features can reach."""
+        return max(LEVEL_DAYS, *self.target_lags, *self.covariate_lags, 2 * self.covariate_window - 1)
+
+    @property
+    def target_features(self) -> dict[str, Sequence[int]]:
+        """The features of the target's own past: each is the mean of the known values that many days back."""
+        return {f"lag{lag}": (lag,) for lag in self.target_lags} | TARGET_MEANS
 
 
 def scale_of(level: Number) -> Number:
@@ -63,43 +68,20 @@ def scale_of(level: Number) -> Number:
     return (F.abs(level) if isinstance(level, Column) else abs(level)) + 1
 
 
-def learn_weekday_effects(history: DataFrame, inputs: Inputs) -> WeekdayEffects:
-    """How far each weekday departs from the mean within each category, which new and short series rely on."""
-    effects: WeekdayEffects = {name: [] for name in inputs.categories}
-    if not effects:
-        return effects
-    groups = stacked({"column_name": name, "group": _group(name)} for name in inputs.categories)
-    days = history.where(F.col(inputs.target).isNotNull()).select(groups, F.weekday("ds").alias("day"), inputs.target)
-    weeks = defaultdict(dict)
-    for name, group, weekday, mean in days.groupBy("column_name", "group", "day").avg(inputs.target).collect():
-        weeks[name, group][weekday] = mean
-    for (name, group), week in sorted(weeks.items()):
-        level = sum(sorted(week.values())) / len(week)
-        effects[name] += [(group, weekday, (mean - level) / scale_of(level)) for weekday, mean in sorted(week.items())]
-    return effects
-
-
 def recent_history(history: DataFrame, inputs: Inputs) -> DataFrame:
-    """All that forecasts need of a history: each series' last four weeks, and covariate totals for the time before.
+    """All that forecasts need of a history: each series' last weeks, and covariate totals for the time before.
 
     A last day without a target takes the latest known one, so that every series has a level to start from.
     """
     require_columns(history, inputs.columns)
     whole = in_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     age, target = F.col("age"), F.col(inputs.target)
-    older = F.when(age >= MEMORY_DAYS, F.col(inputs.covariate))
-    return (
-        history.select(*inputs.columns, F.datediff(F.max("ds").over(whole), "ds").alias("age"))
-        .withColumns(
-            {
-                inputs.target: F.when(age == 0, F.last(target, ignorenulls=True).over(whole)).otherwise(target),
-                "older_sum": F.sum(older).over(whole),
-                "older_count": F.count(older).over(whole),
-            }
-        )
-        .where(age < MEMORY_DAYS)
-        .drop("age")
-    )
+    kept = {inputs.target: F.when(age == 0, F.last(target, ignorenulls=True).over(whole)).otherwise(target)}
+    for name in inputs.covariates:
+        older = F.when(age >= inputs.memory_days, F.col(name))
+        kept |= dict(zip(_older_totals(name), (F.sum(older).over(whole), F.count(older).over(whole))))
+    aged = history.select(*inputs.columns, F.datediff(F.max("ds").over(whole), "ds").alias("age"))
+    return aged.withColumns(kept).where(age < inputs.memory_days).drop("age")
 
 
 def describe_days(days: DataFrame, inputs: Inputs, effects: WeekdayEffects) -> DataFrame:
@@ -108,41 +90,42 @@ def describe_days(days: DataFrame, inputs: Inputs, effects: WeekdayEffects) -> D
     `past` depends on earlier values of the target, and `given` does not. Neither looks at the day's own target
     or covariate. Unknown features are 0, which stands for 'as usual'.
     """
-    absent_totals = {name: F.lit(0) for name in OLDER_TOTALS if name not in days.columns}
-    constant = [*inputs.categories, *inputs.numbers, *OLDER_TOTALS]
+    totals = [total for name in inputs.covariates for total in _older_totals(name)]
+    absent_totals = {name: F.lit(0) for name in totals if name not in days.columns}
+    constant = [*inputs.categories, *inputs.numbers, *totals]
     dense = fill_calendar(days.withColumns(absent_totals), *SERIES_KEY, carry=constant)
-    for name, rows in effects.items():
-        table = literal_rows(days.sparkSession, rows, f"_group int, _weekday int, `{name}_weekday_effect` double")
-        same = (_group(name) == F.col("_group")) & (F.weekday("ds") == F.col("_weekday"))
-        dense = dense.join(F.broadcast(table), same, "left").drop("_group", "_weekday")
+    for name in inputs.categories:
+        dense = effects.attach(dense, name)
 
-    memory = in_series().rowsBetween(-MEMORY_DAYS, -1)
+    memory = in_series().rowsBetween(-LEVEL_DAYS, -1)
     earlier = in_series().rowsBetween(Window.unboundedPreceding, -1)
     level = F.coalesce(F.avg(inputs.target).over(memory), F.last(inputs.target, True).over(earlier), F.lit(0.0))
-    lags = {f"_lag{lag}": rows_earlier(inputs.target, lag) for lag in sorted(set().union(*TARGET_LAGS.values()))}
-    covariate = _covariate_lags(inputs.covariate)
-    return dense.withColumns({"level": level, **lags, **covariate}).select(
+    lags = {f"_lag{lag}": rows_earlier(inputs.target, lag) for own in inputs.target_features.values() for lag in own}
+    for name in inputs.covariates:
+        lags |= _covariate_lags(name, inputs)
+    return dense.withColumns({"level": level, **lags}).select(
         *days.columns,
         "level",
         _zero_filled(_past_features(inputs)).alias("past"),
-        _zero_filled(_given_features(inputs, list(covariate))).alias("given"),
+        _zero_filled(_given_features(inputs)).alias("given"),
     )
 
 
-def past_features(memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The `level` and `past` of `describe_days` for the next day, from rows of the last 28 values (NaN if unknown)."""
+def past_features(memory: np.ndarray, lag_sets: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The `level` and `past` of `describe_days` for the next day, from rows of the last values (NaN if unknown)."""
 
     def known_mean(values: np.ndarray, fallback: np.ndarray | float) -> np.ndarray:
         known = (~np.isnan(values)).sum(axis=1)
         return np.where(known > 0, np.nansum(values, axis=1) / np.maximum(known, 1), fallback)
 
-    level = known_mean(memory, 0.0)
-    means = [known_mean(memory[:, [-lag for lag in lags]], level) for lags in TARGET_LAGS.values()]
+    level = known_mean(memory[:, -LEVEL_DAYS:], 0.0)
+    means = [known_mean(memory[:, [-lag for lag in lags]], level) for lags in lag_sets]
     return level, np.column_stack([(mean - level) / scale_of(level) for mean in means])
 
 
-def _group(category: str) -> Column:
-    return F.pmod(F.hash(category), F.lit(CATEGORY_GROUPS))
+def _older_totals(covariate: str) -> tuple[str, str]:
+    """The columns in which `recent_history` keeps the sum and count of a covariate on the days that it drops."""
+    return f"{covariate}_older_sum", f"{covariate}_older_count"
 
 
 def _zero_filled(features: dict[str, str]) -> Column:
@@ -150,12 +133,14 @@ def _zero_filled(features: dict[str, str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def _covariate_lags(covariate: str) -> dict[str, Column]:
+def _covariate_lags(covariate: str, inputs: Inputs) -> dict[str, Column]:
     """The usual lag features, with an expanding mean that also covers the days dropped from a saved history."""
     earlier = in_series().rowsBetween(Window.unboundedPreceding, -1)
-    amount = F.zeroifnull(F.sum(covariate).over(earlier)) + F.zeroifnull("older_sum")
-    mean = F.try_divide(amount, F.count(covariate).over(earlier) + F.zeroifnull("older_count"))
-    return lag_columns(covariate) | {f"{covariate}_expanding_mean_lag1": mean}
+    older_sum, older_count = map(F.zeroifnull, _older_totals(covariate))
+    amount = F.zeroifnull(F.sum(covariate).over(earlier)) + older_sum
+    mean = F.try_divide(amount, F.count(covariate).over(earlier) + older_count)
+    lags = lag_columns(covariate, inputs.covariate_lags, inputs.covariate_window)
+    return lags | {f"{covariate}_expanding_mean_lag1": mean}
 
 
 def _past_features(inputs: Inputs) -> dict[str, str]:
@@ -164,18 +149,22 @@ def _past_features(inputs: Inputs) -> dict[str, str]:
         known = " + ".join(f"int(_lag{lag} IS NOT NULL)" for lag in lags)
         return f"(try_divide({amount}, {known}) - level) / (abs(level) + 1)"
 
-    return {f"{inputs.target}_{name}": departure(lags) for name, lags in TARGET_LAGS.items()}
+    return {f"{inputs.target}_{name}": departure(lags) for name, lags in inputs.target_features.items()}
 
 
-def _given_features(inputs: Inputs, covariate_lags: Sequence[str]) -> dict[str, str]:
+def _given_features(inputs: Inputs) -> dict[str, str]:
     def signed_log(name: str) -> str:
         return f"sign({quoted(name)}) * log1p(abs(double({quoted(name)})))"
 
-    usual = f"{inputs.covariate}_expanding_mean_lag1"
+    features = {}
+    for covariate in inputs.covariates:
+        usual = f"{covariate}_expanding_mean_lag1"
+        features |= {name: f"{signed_log(name)} - {signed_log(usual)}" for name in _covariate_lags(covariate, inputs)}
+        features[usual] = signed_log(usual)
     effects = [f"{name}_weekday_effect" for name in inputs.categories]
     return {
-        **{name: f"{signed_log(name)} - {signed_log(usual)}" for name in covariate_lags if name != usual},
-        **{name: signed_log(name) for name in (usual, *inputs.numbers)},
+        **features,
+        **{name: signed_log(name) for name in inputs.numbers},
         **{name: quoted(name) for name in (*effects, *inputs.flags)},
         "dayofweek": "weekday(ds)",
         "is_weekend": "weekday(ds) >= 5",

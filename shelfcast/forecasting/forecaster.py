@@ -1,6 +1,6 @@
 """The panel forecaster: several models, each trained on all series together and applied recursively."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NoReturn
@@ -13,27 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
-from shelfcast.forecasting.features import (
-    MEMORY_DAYS,
-    Inputs,
-    WeekdayEffects,
-    describe_days,
-    learn_weekday_effects,
-    past_features,
-    recent_history,
-    scale_of,
-)
-from shelfcast.forecasting.learners import DEFAULT_MODELS, NO_CHANGE, ModelArrays, scorer, to_arrays, train
-from shelfcast.operators.columns import complete_rows, require_columns
+from shelfcast.forecasting.features import Inputs, describe_days, past_features, recent_history, scale_of
+from shelfcast.forecasting.learners import DEFAULT_MODELS, NO_CHANGE, ModelArrays, is_late, scorer, to_arrays, train
+from shelfcast.forecasting.weekday_effects import WeekdayEffects
+from shelfcast.operators.columns import SERIES_KEY, complete_rows, require_columns
 from shelfcast.operators.horizon import future_days, with_day_flags, with_planned_values
 from shelfcast.operators.lags import in_series
 from shelfcast.session import run_together
+from shelfcast.settings import TRAINING_PARTITIONS
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.workspace import materialize
 
-# Training passes over its rows dozens of times. They are dealt to all cores, but within these numbers per task.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
-
 
 @dataclass
 class FittedForecaster(Artifact):
@@ -41,6 +31,7 @@ class FittedForecaster(Artifact):
 
     inputs: Inputs
     settings: dict[str, dict[str, Any]]
+    training_partitions: int
     feature_names: list[str]
     effects: WeekdayEffects
     models: dict[str, ModelArrays]
@@ -50,46 +41,58 @@ class FittedForecaster(Artifact):
         """The same models, set to forecast from the end of another history."""
         return replace(self, history=materialize(recent_history(history, self.inputs)))
 
-    def predict(self, horizon: int, seasons: DataFrame | None = None, plan: DataFrame | None = None) -> DataFrame:
-        """Forecast the days after each series' history: `unique_id`, `ds`, `step` and one column per model.
+    def future_inputs(self, horizon: int, seasons: DataFrame | None = None, plan: DataFrame | None = None) -> DataFrame:
+        """The days after each series' history, with what is known about them.
 
         Holidays follow the national calendar. `seasons` is the season sheet; without it a series stays in or out of
-        season as on its last day. `plan` may give the covariate for future days, which is otherwise taken as usual.
-        Each series is packed into one row of fixed size, and tasks take batches of them through the whole horizon.
+        season as on its last day. `plan` may give covariates for future days, which are otherwise taken as usual.
+        Its other columns, series and days are ignored.
         """
         lasting_flags = [name for name in self.inputs.flags if name != "is_holiday"]
         future = with_day_flags(future_days(self.history, horizon, lasting_flags), seasons)
-        if plan is not None:
-            future = with_planned_values(future, plan, [self.inputs.covariate])
+        return future if plan is None else with_planned_values(future, plan, self.inputs.covariates)
+
+    def predict(self, horizon: int, seasons: DataFrame | None = None, plan: DataFrame | None = None) -> DataFrame:
+        """Forecast the days of `future_inputs`: `unique_id`, `ds`, `step` and one column per model.
+
+        Each series is packed into one row of fixed size, and tasks take batches of them through the whole horizon.
+        """
+        future, depth = self.future_inputs(horizon, seasons, plan), self.inputs.memory_days
         days = describe_days(self.history.unionByName(future, allowMissingColumns=True), self.inputs, self.effects)
 
         is_past = F.col("step").isNull()
         value = F.coalesce(F.col(self.inputs.target).cast("double"), F.lit(float("nan"))).alias("value")
         past = F.sort_array(F.collect_list(F.when(is_past, F.struct("ds", value))))["value"]
         given = F.sort_array(F.collect_list(F.when(~is_past, F.struct("ds", F.array("given.*").alias("row")))))["row"]
-        padded = F.concat(F.array_repeat(F.lit(float("nan")), MEMORY_DAYS), past)
+        padded = F.concat(F.array_repeat(F.lit(float("nan")), depth), past)
         series = days.groupBy("unique_id").agg(
             F.max("last_ds").alias("last_ds"),
-            F.slice(padded, -MEMORY_DAYS, MEMORY_DAYS).alias("memory"),
+            F.slice(padded, -depth, depth).alias("memory"),
             F.flatten(given).alias("given"),
         )
         outputs = ", ".join(f"`{name}` double" for name in self.models)
         schema = f"unique_id {dict(series.dtypes)['unique_id']}, last_ds date, step int, {outputs}"
-        forecasts = series.mapInArrow(partial(_forecast_batches, self.models, horizon), schema)
+        lag_sets = list(self.inputs.target_features.values())
+        forecasts = series.mapInArrow(partial(_forecast_batches, self.models, lag_sets, horizon), schema)
         return forecasts.select("unique_id", F.date_add("last_ds", "step").alias("ds"), "step", *self.models)
 
 
 @dataclass
 class Forecaster:
-    """Which models to train (see `learners.DEFAULT_MODELS`), and on which columns."""
+    """Which models to train (see `learners.DEFAULT_MODELS`), and on which columns.
+
+    MLlib samples within partitions, so `training_partitions` is a setting of the run like its seeds: the same number
+    gives the same trees on any cluster. Choose about one for every million rows of history.
+    """
 
     models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: dict(DEFAULT_MODELS))
     inputs: Inputs = field(default_factory=Inputs)
+    training_partitions: int = TRAINING_PARTITIONS
 
     @classmethod
-    def of(cls, *names: str, inputs: Inputs | None = None) -> "Forecaster":
+    def of(cls, *names: str, **settings: Any) -> "Forecaster":
         """A forecaster with some of the default models."""
-        return cls({name: DEFAULT_MODELS[name] for name in names}, inputs or Inputs())
+        return cls({name: DEFAULT_MODELS[name] for name in names}, **settings)
 
     def predict(self, horizon: int) -> NoReturn:
         """Refuse to forecast: nothing has been learned yet."""
@@ -107,7 +110,8 @@ class Forecaster:
 
         trained = run_together(spark, [partial(arrays_of, settings) for settings in self.models.values()])
         settings = {name: dict(values) for name, values in self.models.items()}
-        return FittedForecaster(self.inputs, settings, names, effects, dict(zip(self.models, trained)), recent)
+        models = dict(zip(self.models, trained))
+        return FittedForecaster(self.inputs, settings, self.training_partitions, names, effects, models, recent)
 
     def score_next_days(self, history: DataFrame, later: DataFrame) -> DataFrame:
         """Train on a history, then predict each later row from the actuals of the days before it."""
@@ -128,17 +132,16 @@ class Forecaster:
     def _examples(self, history: DataFrame) -> tuple[WeekdayEffects, list[str], DataFrame | None]:
         """The category encoding, the feature names and the stored training rows, if there are any."""
         require_columns(history, self.inputs.columns)
-        spark = history.sparkSession
-        effects, rows = run_together(spark, [partial(learn_weekday_effects, history, self.inputs), history.count])
-        tasks = max(2 + rows // MAX_TASK_ROWS, min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS))
+        effects = WeekdayEffects.learn(history, self.inputs.target, self.inputs.categories)
         target, level = F.col(self.inputs.target), F.col("level")
-        dealt = history.select(self.inputs.columns).repartition(tasks, "unique_id")
-        seen = dealt.withColumn("_values_so_far", F.count(target).over(in_series()))
+        dealt = history.select(self.inputs.columns).repartition(self.training_partitions, "unique_id")
+        seen = dealt.withColumns({"_values_so_far": F.count(target).over(in_series()), "is_late": is_late()})
         days = describe_days(seen, self.inputs, effects)
         # Weighing by scale keeps small series, whose relative errors are large, from outvoting the others.
         label, weight = (target - level) / scale_of(level), scale_of(level)
         usable = _with_vector(complete_rows(days, self.inputs.target).where(F.col("_values_so_far") > 1))
-        examples = materialize(usable.select("features", label.alias("label"), weight.alias("weight")))
+        ordered = usable.repartition(self.training_partitions, "unique_id").sortWithinPartitions(SERIES_KEY)
+        examples = materialize(ordered.select("features", "is_late", label.alias("label"), weight.alias("weight")))
         return effects, days.select("past.*", "given.*").columns, None if examples.isEmpty() else examples
 
 
@@ -147,12 +150,15 @@ def _with_vector(days: DataFrame) -> DataFrame:
 
 
 def _forecast_batches(
-    models: Mapping[str, ModelArrays], horizon: int, batches: Iterator[pa.RecordBatch]
+    models: Mapping[str, ModelArrays],
+    lag_sets: Sequence[Sequence[int]],
+    horizon: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     scorers = {name: scorer(model) for name, model in models.items()}
     for batch in batches:
-        size = batch.num_rows
-        memory = batch["memory"].flatten().to_numpy().reshape(size, MEMORY_DAYS)
+        size, depth = batch.num_rows, len(batch["memory"][0])
+        memory = batch["memory"].flatten().to_numpy().reshape(size, depth)
         given = batch["given"].flatten().to_numpy().reshape(size, horizon, -1)
         owner = np.repeat(np.arange(size), horizon)
         columns = {
@@ -163,7 +169,7 @@ def _forecast_batches(
         for name, predict in scorers.items():
             path = np.hstack([memory, np.empty((size, horizon))])
             for step in range(horizon):
-                level, past = past_features(path[:, step : step + MEMORY_DAYS])
-                path[:, MEMORY_DAYS + step] = level + scale_of(level) * predict(np.hstack([past, given[:, step]]))
-            columns[name] = path[:, MEMORY_DAYS:].ravel()
+                level, past = past_features(path[:, step : step + depth], lag_sets)
+                path[:, depth + step] = level + scale_of(level) * predict(np.hstack([past, given[:, step]]))
+            columns[name] = path[:, depth:].ravel()
         yield pa.record_batch(columns)

@@ -7,9 +7,11 @@
     registry/<name>/      which run is which version of a named model
 """
 
+import json
 import re
 import uuid
-from typing import TypeVar
+from collections.abc import Mapping
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,6 @@ PARAMETER_SCHEMA = (
     "is_readable boolean"
 )
 
-# The parameter log is hashed by run id, so that logging or looking up one run touches only its share of the files.
-PARAMETER_BUCKETS = 16
-
 PLAIN_NAME = re.compile(r"[^\W_][\w .-]*")
 
 
@@ -42,12 +41,16 @@ def new_run_id() -> str:
 
 
 class RunStore:
-    """Saves, logs and finds training runs under a root folder."""
+    """Saves, logs and finds training runs under a root folder.
+
+    The parameter log is hashed by run id, so that logging or looking up one run touches only its share of the files.
+    A store must always be opened with the number of `parameter_buckets` that it began with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parameter_buckets: int = 16):
         self.spark = spark
         self.root = root
-        bucket = F.pmod(F.hash("run_id"), F.lit(PARAMETER_BUCKETS))
+        bucket = F.pmod(F.hash("run_id"), F.lit(parameter_buckets))
         self._parameters = MergedTable(spark, files.join(root, "parameters"), PARAMETER_SCHEMA, bucket)
         self._metrics = files.join(root, "metrics")
 
@@ -63,6 +66,18 @@ class RunStore:
         """Load a run's model, or raise `ArtifactError` if the run is unknown or half saved."""
         return kind.load(self.spark, self._path("runs", run_id))
 
+    def publish(self, name: str, model: Saved) -> Saved:
+        """Save a model under a new run id as the newest version of a name, and give the copy loaded from there."""
+        run_id = new_run_id()
+        self.save(run_id, model)
+        self.register(name, run_id)
+        return self.load(run_id, type(model))
+
+    def log_run(self, run_id: str, experiment: str, sections: Mapping[str, Mapping[str, Any]]) -> None:
+        """Log the settings of one run, given as sections of parameters."""
+        row = [run_id, experiment, json.dumps(sections, default=str)]
+        self.log_settings(literal_rows(self.spark, [row], "run_id string, experiment_name string, params string"))
+
     def log_settings(self, runs: DataFrame) -> None:
         """Flatten the JSON `params` of (`run_id`, `experiment_name`) rows, replacing what those runs had logged."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.operators.columns import SERIES_KEY
 from shelfcast.operators.panel import MISSING_DATE
+from shelfcast.session import run_together
 from shelfcast.sources.workspace import materialize
 
 
@@ -22,17 +23,21 @@ class Validated(NamedTuple):
 def validate_and_forecast(history: DataFrame, forecaster: Forecaster, horizon: int, windows: int = 1) -> Validated:
     """Hold out the history's last `windows` horizons, forecast each from the day before it, and then the future.
 
-    The models are trained once, on the days before the first window. Every series is forecast from all cutoffs in
-    the same pass, as one copy per cutoff.
+    The windows are forecast by models trained on the days before the first one, in one pass with a copy of each
+    series per cutoff. The future is forecast by models trained on the whole history.
     """
     last_day = history.agg(F.max("ds")).first()[0] or MISSING_DATE
-    cutoffs = [last_day - timedelta(days=horizon * back) for back in range(windows, -1, -1)]
-    fitted = forecaster.fit(history.where(F.col("ds") <= cutoffs[0]))
+    cutoffs = [last_day - timedelta(days=horizon * back) for back in range(windows, 0, -1)]
 
-    copies = history.withColumn("cutoff", F.explode(F.lit(cutoffs))).where(F.col("ds") <= F.col("cutoff"))
-    predicted = fitted.continuing(copies.withColumn("unique_id", F.struct("unique_id", "cutoff"))).predict(horizon)
-    rows = materialize(predicted.select("unique_id.*", "ds", "step", *forecaster.models))
+    def backtest() -> DataFrame:
+        fitted = forecaster.fit(history.where(F.col("ds") <= cutoffs[0]))
+        copies = history.withColumn("cutoff", F.explode(F.lit(cutoffs))).where(F.col("ds") <= F.col("cutoff"))
+        predicted = fitted.continuing(copies.withColumn("unique_id", F.struct("unique_id", "cutoff"))).predict(horizon)
+        actuals = history.select(*SERIES_KEY, F.col(forecaster.inputs.target).alias("y"))
+        rows = predicted.select("unique_id.*", "ds", "step", *forecaster.models)
+        return materialize(rows.join(actuals.where(F.col("ds") > cutoffs[0]), SERIES_KEY))
 
-    actuals = history.where(F.col("ds") > cutoffs[0]).select(*SERIES_KEY, F.col(forecaster.inputs.target).alias("y"))
-    is_future = F.col("cutoff") == last_day
-    return Validated(rows.where(~is_future).join(actuals, SERIES_KEY), rows.where(is_future).drop("cutoff"))
+    def forecasts() -> DataFrame:
+        return materialize(forecaster.fit(history).predict(horizon))
+
+    return Validated(*run_together(history.sparkSession, [backtest, forecasts]))

@@ -1,32 +1,45 @@
 """Forecasts of the demand panel. Models learn only from the days before the cutoff; later days supply actuals."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import autoregression, retraining
 from shelfcast.forecasting.baselines import simple_forecasts
-from shelfcast.forecasting.experiment import Experiment
+from shelfcast.forecasting.configured import ConfiguredRun, RunSettings, train_run
+from shelfcast.forecasting.experiment import Experiment, predict_from_run
 from shelfcast.forecasting.features import Inputs
 from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before, with_actuals
 from shelfcast.forecasting.intervals import with_intervals
+from shelfcast.forecasting.learners import DEFAULT_MODELS
+from shelfcast.forecasting.log_pipeline import LogPipeline
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
 from shelfcast.forecasting.validation import validate_and_forecast
 from shelfcast.functions.metrics import rmse
+from shelfcast.functions.numeric import total
 from shelfcast.operators.aggregation import latest_value
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
 from shelfcast.operators.evaluation import cross_validation_winners, winning_forecasts
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.session import run_together
-from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
-from shelfcast.sources.tables import DEMAND_PANEL, PRODUCT_SEASONS
+from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, TRAINING_PARTITIONS, WEEK_HORIZON
+from shelfcast.sources import files
+from shelfcast.sources.tables import (
+    DEMAND_PANEL,
+    INVENTORY_LOG,
+    PRODUCT_DAY,
+    PRODUCT_SEASONS,
+    WEATHER_DAYS,
+    replace_table,
+)
 from shelfcast.sources.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -34,6 +47,17 @@ logger = logging.getLogger(__name__)
 DEFAULT_EXPERIMENT = "demand"
 BACKTEST_CUTOFFS = (date(2025, 4, 18), date(2025, 4, 25), date(2025, 5, 2))
 RIDGE_PENALTIES = (1, 10, 100, 1000, 10000)
+STOCK_SCENARIOS = {"recorded": 1.0, "reduced": 0.8}
+NAMED_RUNS = {
+    "sales_only": {"sales_lags": [1, 7, 14]},
+    "stock_weather": {
+        "sales_lags": [1, 7, 14],
+        "covariates": ["stock_quantity", "daily_average_temperature_c"],
+        "covariate_lags": [1, 3],
+        "window": 5,
+        "static_columns": ["shelf_life_days"],
+    },
+}
 
 
 def forecast_run(
@@ -44,10 +68,16 @@ def forecast_run(
     horizon: int = MONTH_HORIZON,
     name: str = DEFAULT_EXPERIMENT,
     run_id: str | None = None,
+    run_name: str | None = None,
+    models: Sequence[str] = tuple(DEFAULT_MODELS),
+    inputs: Mapping[str, Any] | None = None,
+    parameters: Mapping[str, Any] | None = None,
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Train four models on all series, forecast, score them and name the best, all recorded under a new run id.
 
     The run is saved in the run store at `output_dir` and becomes the newest version of the model `name`.
+    `inputs` overrides fields of `features.Inputs`, and `parameters` are logged with the run's own settings.
     With a `run_id`, or 'newest', that saved run is loaded and scored instead.
     """
     store = RunStore(spark, output_dir or scratch_folder(spark, "runs"))
@@ -57,8 +87,10 @@ def forecast_run(
         experiment.load(store.registered_run(name) if run_id == "newest" else run_id)
         forecasts = materialize(experiment.predict(horizon))
     else:
-        experiment.train(history_before(panel, cutoff), Forecaster())
-        forecasts, _ = run_together(spark, [lambda: materialize(experiment.predict(horizon)), experiment.save])
+        forecaster = Forecaster.of(*models, inputs=Inputs(**inputs or {}), training_partitions=training_partitions)
+        experiment.train(history_before(panel, cutoff), forecaster)
+        save = partial(experiment.save, run_name, parameters)
+        forecasts, _ = run_together(spark, [lambda: materialize(experiment.predict(horizon)), save])
     _, actuals = split_at(panel, "ds", cutoff)
     best_model = F.lit(experiment.evaluate(forecasts, actuals)).cast("string").alias("best_model")
     if not run_id:
@@ -74,6 +106,7 @@ def forecast_reload_predict(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = WEEK_HORIZON,
     model: str = "ridge",
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Prove that a run can be restarted: train and save a model, load it by its id alone, and forecast with both.
 
@@ -84,7 +117,7 @@ def forecast_reload_predict(
     plan = days_from(panel, cutoff, horizon)
 
     trained = Experiment(RunStore(spark, root), DEFAULT_EXPERIMENT, seasons)
-    run_id = trained.train(history_before(panel, cutoff), Forecaster.of(model))
+    run_id = trained.train(history_before(panel, cutoff), Forecaster.of(model, training_partitions=training_partitions))
     before, _ = run_together(spark, [partial(trained.predict, horizon, plan), trained.save])
 
     restarted = Experiment(RunStore(spark, root), DEFAULT_EXPERIMENT, seasons)
@@ -93,6 +126,101 @@ def forecast_reload_predict(
     return before.withColumnRenamed(model, "yhat_before").join(after, [*SERIES_KEY, "step"])
 
 
+def stock_scenario_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = WEEK_HORIZON,
+    model: str = "ridge",
+    run_id: str | None = None,
+    future_inputs: str | None = None,
+    scenarios: Mapping[str, float] = STOCK_SCENARIOS,
+) -> DataFrame:
+    """Forecast from a saved run under several stock scenarios, each a multiple of the planned stock.
+
+    With the `run_id` of a run in `output_dir`, nothing is trained; otherwise a run is trained and saved first.
+    `future_inputs` is a Parquet table of planned stock by series and day, by default the panel from the cutoff on.
+    """
+    store, seasons = RunStore(spark, output_dir or scratch_folder(spark, "runs")), PRODUCT_SEASONS.read(spark, data_dir)
+    if not run_id:
+        experiment = Experiment(store, DEFAULT_EXPERIMENT, seasons)
+        run_id = experiment.train(history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), Forecaster.of(model))
+        experiment.save()
+    if future_inputs:
+        plan = spark.read.parquet(future_inputs)
+    else:
+        plan = days_from(DEMAND_PANEL.read(spark, data_dir), cutoff, horizon)
+
+    def under(name: str, factor: float) -> DataFrame:
+        scaled = plan.withColumn("stock_quantity", F.col("stock_quantity") * factor)
+        rows = predict_from_run(store, run_id, scaled, horizon, seasons)
+        named = rows.withColumnsRenamed({"stock_quantity": "planned_stock", model: "yhat"})
+        return named.select(F.lit(name).alias("scenario"), *SERIES_KEY, "step", "planned_stock", "yhat")
+
+    return reduce(DataFrame.union, (under(name, factor) for name, factor in scenarios.items()))
+
+
+def configured_forecast_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    runs: Mapping[str, Mapping[str, Any]] = NAMED_RUNS,
+) -> DataFrame:
+    """Train, log and save named runs with the caller's own features, and forecast with the first model of each.
+
+    `runs` maps each name to fields of `configured.RunSettings`. Columns may come from the panel or the weather.
+    """
+    store, panel = RunStore(spark, output_dir or scratch_folder(spark, "runs")), DEMAND_PANEL.read(spark, data_dir)
+    weather = WEATHER_DAYS.read(spark, data_dir).drop(*panel.drop("ds").columns)
+
+    def with_weather(days: DataFrame) -> DataFrame:
+        return days.join(F.broadcast(weather), "ds", "left")
+
+    def forecast(settings: RunSettings) -> DataFrame:
+        run_id = train_run(store, DEFAULT_EXPERIMENT, with_weather(history_before(panel, cutoff)), settings)
+        logger.info("Saved the run %s as %s in %s", settings.run_name, run_id, store.root)
+        run = store.load(run_id, ConfiguredRun)
+        future = with_weather(run.future_days().join(days_from(panel, cutoff, settings.horizon), SERIES_KEY, "left"))
+        yhat = F.col(settings.models[0]).alias("yhat")
+        return run.predict(future).select(F.lit(settings.run_name).alias("run_name"), *SERIES_KEY, yhat)
+
+    return reduce(DataFrame.union, map(forecast, [RunSettings(name, **fields) for name, fields in runs.items()]))
+
+
+def raw_log_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = MONTH_HORIZON,
+    model: str = "ridge",
+    training_partitions: int = TRAINING_PARTITIONS,
+) -> DataFrame:
+    """Fit one pipeline from the raw log to a forecast, save and reload it, and write its table `forecast`.
+
+    The pipeline becomes the newest version of the model 'log_pipeline' in `output_dir`. `yhat_before` comes from
+    the pipeline as fitted, and `yhat` from the reloaded one applied to the raw entries.
+    """
+    store, log = RunStore(spark, output_dir or scratch_folder(spark, "runs")), INVENTORY_LOG.read(spark, data_dir)
+    history, _ = split_at(log, "received_date", cutoff)
+    pipeline = LogPipeline(Forecaster.of(model, training_partitions=training_partitions))
+    fitted = pipeline.fit(history, PRODUCT_SEASONS.read(spark, data_dir))
+    before = fitted.forecaster.predict(horizon, fitted.seasons).withColumnRenamed(model, "yhat_before")
+    after = store.publish("log_pipeline", fitted).predict(history, horizon).withColumnRenamed(model, "yhat")
+
+    sales = complete_rows(log, *PRODUCT_DAY).withColumnsRenamed(dict(zip(PRODUCT_DAY, SERIES_KEY)))
+    earlier, later = split_at(sales, "ds", cutoff)
+    compared = (
+        before.join(after, SERIES_KEY)
+        .join(later.groupBy(SERIES_KEY).agg(total("sales_volume").alias("y")), SERIES_KEY, "left")
+        .join(earlier.groupBy("unique_id").agg(total("sales_volume").alias("history_sales")), "unique_id")
+        .select(*SERIES_KEY, "history_sales", F.zeroifnull("y").alias("y"), "yhat_before", "yhat")
+    )
+    return replace_table(compared, files.join(store.root, "forecast"))
+
+
 def baseline_forecasts(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, horizon: int = MONTH_HORIZON
 ) -> DataFrame:
@@ -107,11 +235,14 @@ def recursive_linear_forecast(
     return autoregression.recursive_forecasts(history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), horizon)
 
 
-def next_day_tree_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def next_day_tree_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, training_partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Train a random forest and boosted trees once, then predict every later day from the actuals before it."""
     panel, models = DEMAND_PANEL.read(spark, data_dir), ["rf", "xgb"]
     history, later = split_at(panel, "ds", cutoff)
-    return Forecaster.of(*models).score_next_days(history, later).select(*PANEL_COLUMNS, *models)
+    forecaster = Forecaster.of(*models, training_partitions=training_partitions)
+    return forecaster.score_next_days(history, later).select(*PANEL_COLUMNS, *models)
 
 
 def per_series_forecast(
@@ -127,11 +258,13 @@ def stock_level_forecast(
     cutoff: date = TRAINING_CUTOFF,
     horizon: int = WEEK_HORIZON,
     model: str = "ridge",
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Forecast stock on hand from earlier stock and sales, beside the last known stock and the actual."""
     panel = DEMAND_PANEL.read(spark, data_dir)
     history, _ = split_at(panel, "ds", cutoff)
-    fitted = Forecaster.of(model, inputs=Inputs("stock_quantity", covariate="y", flags=())).fit(history)
+    inputs = Inputs("stock_quantity", covariates=["y"], flags=())
+    fitted = Forecaster.of(model, inputs=inputs, training_partitions=training_partitions).fit(history)
     last_stock = fitted.history.groupBy("unique_id").agg(latest_value("stock_quantity", ["ds"]).alias("last_stock"))
     forecasts = fitted.predict(horizon).join(complete_rows(last_stock, "last_stock"), "unique_id")
     stock_forecast = F.greatest(model, F.lit(0.0)).alias("stock_forecast")
@@ -167,10 +300,12 @@ def forecast_intervals(
     horizon: int = MONTH_HORIZON,
     model: str = "ridge",
     level: int = 90,
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Forecast every series with prediction intervals that are calibrated on the end of the history."""
     panel = DEMAND_PANEL.read(spark, data_dir)
-    validated = validate_and_forecast(history_before(panel, cutoff), Forecaster.of(model), horizon)
+    forecaster = Forecaster.of(model, training_partitions=training_partitions)
+    validated = validate_and_forecast(history_before(panel, cutoff), forecaster, horizon)
     forecasts = with_intervals(validated.forecasts, validated.backtest, [model], level)
     bounds = [F.col(f"{model}_{side}_{level}").alias(f"{side}_{level}") for side in ("lo", "hi")]
     return with_actuals(forecasts, panel, cutoff).select(*PANEL_COLUMNS, F.col(model).alias("yhat"), *bounds)
@@ -183,13 +318,15 @@ def selected_model_forecast(
     horizon: int = 2 * WEEK_HORIZON,
     windows: int = 2,
     models: Sequence[str] = ("ridge", "rf"),
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Cross-validate the panel models, and forecast each series with the one that did best on it, with 90% bounds.
 
     A series that the validation windows do not reach is forecast by the first of the models.
     """
     history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
-    backtest, forecasts = validate_and_forecast(history, Forecaster.of(*models), horizon, windows)
+    forecaster = Forecaster.of(*models, training_partitions=training_partitions)
+    backtest, forecasts = validate_and_forecast(history, forecaster, horizon, windows)
     winners = cross_validation_winners(backtest.drop("step"), {"rmse": rmse})
     return winning_forecasts(with_intervals(forecasts, backtest, models).drop("step"), winners, default=models[0])
 

@@ -8,3 +8,6 @@ TRAINING_CUTOFF = date(2025, 5, 10)
 # Forecast horizons in days: the purchasing week and the planning month.
 WEEK_HORIZON = 7
 MONTH_HORIZON = 28
+
+# The number of partitions that a model's training rows are dealt into.
+TRAINING_PARTITIONS = 8
