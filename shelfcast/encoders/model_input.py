@@ -12,13 +12,10 @@ from shelfcast.encoders.base import Encoder, FittedEncoder, present
 from shelfcast.encoders.imputation import Imputation, Imputer
 from shelfcast.encoders.power import PowerScaler, PowerScaling
 from shelfcast.encoders.vocabulary import OrdinalEncoder, Vocabulary, starts
-from shelfcast.operators.columns import complete_rows, fill_columns, stacked
+from shelfcast.operators.columns import complete_rows, fill_columns, literal, literal_rows, stacked
 from shelfcast.operators.panel import MISSING_TEXT
 from shelfcast.session import run_together
 
-# One-hot features can be listed by name up to this many. Encoding itself has no limit.
-MAX_NAMED_FEATURES = 10_000
-
 
 @dataclass(eq=False)
 class ModelInputEncoding(FittedEncoder):
@@ -32,14 +29,13 @@ class ModelInputEncoding(FittedEncoder):
     imputation: Imputation
     scaling: PowerScaling
 
-    def feature_names(self) -> list[str]:
-        """All features in their fixed order: each category's values, then the flags, then the numbers."""
-        if sum(self.vocabulary.sizes.values()) > MAX_NAMED_FEATURES:
-            raise ValueError(f"Over {MAX_NAMED_FEATURES} one-hot features; query `vocabulary.codes` instead")
-        entries = sorted(self.vocabulary.codes.select("code", "column_name", "value").collect())
-        columns = list(self.vocabulary.sizes)
-        one_hot = [f"{name}_{value}" for column in columns for _, name, value in entries if name == column]
-        return [*one_hot, *self._plain_features()]
+    def feature_names(self) -> DataFrame:
+        """(`feature_index`, `feature_name`) of all features: each category's values, the flags, then the numbers."""
+        sizes, codes = self.vocabulary.sizes, self.vocabulary.codes
+        first = literal(starts(sizes, list(sizes)), "map<string, bigint>")[F.col("column_name")]
+        one_hot = codes.select(first + F.col("code"), F.concat_ws("_", "column_name", "value"))
+        plain = enumerate(self._plain_features(), sum(sizes.values()))
+        return literal_rows(codes.sparkSession, plain, "feature_index bigint, feature_name string").union(one_hot)
 
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Swap all encoded columns for one MLlib vector, whose entries follow `feature_names`."""

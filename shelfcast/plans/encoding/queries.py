@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.encoders.imputation import Imputation, learn_fills
 from shelfcast.encoders.model_input import ModelInputEncoder, OrdinalPowerEncoder
 from shelfcast.encoders.power import count_values, describe_powers, fit_powers
+from shelfcast.forecasting.run_store import RunStore
 from shelfcast.operators.columns import NUMBERS, SERIES_KEY, columns_of, named
 from shelfcast.operators.panel import split_at
 from shelfcast.settings import TRAINING_CUTOFF
 from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, LOAD_COLUMNS
+from shelfcast.sources.workspace import scratch_folder
 
 CATEGORY_COLUMNS = ("category", "sub_category")
 
@@ -22,16 +24,16 @@ def model_input_encoding(
 ) -> DataFrame:
     """Encode the panel for a model: one-hot slots, 0/1 flags and power-scaled numbers.
 
-    The fitted encoder is saved in `output_dir`, if given, for `ModelInputEncoding.load`.
+    The fitted encoder is kept as the newest version of 'model_input' in the run store at `output_dir`.
     """
     flags, numbers = ["in_season", "is_holiday"], ["stock_quantity", "shelf_life_days"]
     panel = DEMAND_PANEL.read(spark, data_dir)
     training, _ = split_at(panel, "ds", cutoff)
-    encoding = ModelInputEncoder(CATEGORY_COLUMNS, flags, numbers).fit(training)
-    if output_dir:
-        encoding.save(spark, output_dir)
+    store = RunStore(spark, output_dir or scratch_folder(spark, "encoders"))
+    encoding = store.publish("model_input", ModelInputEncoder(CATEGORY_COLUMNS, flags, numbers).fit(training))
     slots, scaled = [f"{name}_slot" for name in CATEGORY_COLUMNS], [f"{name}_z" for name in numbers]
-    return encoding.transform(panel).select(*SERIES_KEY, *slots, *flags, *scaled)
+    inputs = panel.select(*SERIES_KEY, *CATEGORY_COLUMNS, *flags, *numbers)
+    return encoding.transform(inputs).select(*SERIES_KEY, *slots, *flags, *scaled)
 
 
 def ordinal_power_encoding(
@@ -44,15 +46,13 @@ def ordinal_power_encoding(
 ) -> DataFrame:
     """Encode the log with ordinal codes for many-valued text and power scaling for numbers.
 
-    The fitted encoder is saved in `output_dir`, if given, for `OrdinalPowerEncoding.load`.
+    The fitted encoder is kept as the newest version of 'ordinal_power' in the run store at `output_dir`.
     """
     log = INVENTORY_LOG.read(spark, data_dir)
     training, _ = split_at(log, "received_date", cutoff)
-    encoding = OrdinalPowerEncoder(texts, numbers).fit(training)
-    if output_dir:
-        encoding.save(spark, output_dir)
-    encoded = encoding.transform(log)
-    return encoded.select("entry_id", *encoded.drop(*log.columns).columns)
+    store = RunStore(spark, output_dir or scratch_folder(spark, "encoders"))
+    encoding = store.publish("ordinal_power", OrdinalPowerEncoder(texts, numbers).fit(training))
+    return encoding.transform(log.select("entry_id", *texts, *numbers))
 
 
 def impute_numeric(
@@ -77,7 +77,7 @@ def onehot_encode(
     """One-hot encode category columns in sparse form: one row per entry and named feature that is 1."""
     log = INVENTORY_LOG.read(spark, data_dir)
     training, _ = split_at(log, "received_date", cutoff)
-    return ModelInputEncoder(columns).fit(training).sparse(log, ["entry_id"])
+    return ModelInputEncoder(columns).fit(training).sparse(log.select("entry_id", *columns), ["entry_id"])
 
 
 def yeo_johnson_fit(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -1,11 +1,15 @@
 """Who delivers what, and when."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import deliveries, suppliers
 from shelfcast.operators.deliveries import DAILY_PRODUCT_LIMIT, OUT_OF_SEASON_SHARE, Deliveries
+from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.tables import DELIVERY_CAPACITY, INVENTORY_LOG, PRODUCT_OFFERS, WEATHER_DAYS, replace_table
+from shelfcast.sources.workspace import scratch_folder
 
 
 def _deliveries(spark: SparkSession, data_dir: str, daily_limit: int, out_of_season_share: float) -> Deliveries:
@@ -23,13 +27,13 @@ def delivery_plan(
 ) -> DataFrame:
     """Plan each day's deliveries: the best supplier per product, within dock capacity, partly out of season.
 
-    With an `output_dir`, the tables `plan` and `daily_stats` are stored there side by side.
+    The tables `plan` and `daily_stats` are stored side by side in `output_dir`.
     """
+    output_dir = output_dir or scratch_folder(spark, "deliveries")
     planned = _deliveries(spark, data_dir, daily_limit, out_of_season_share)
-    if not output_dir:
-        return planned.plan
-    replace_table(planned.daily_stats, files.join(output_dir, "daily_stats"))
-    return replace_table(planned.plan, files.join(output_dir, "plan"))
+    tables = {"plan": planned.plan, "daily_stats": planned.daily_stats}
+    writes = [partial(replace_table, rows, files.join(output_dir, name)) for name, rows in tables.items()]
+    return run_together(spark, writes)[0]
 
 
 def delivery_daily_stats(

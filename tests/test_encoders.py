@@ -136,7 +136,7 @@ def test_saved_encoder_gives_named_features_for_other_rows(spark, training, tmp_
     fitted.save(spark, str(tmp_path))
     loaded = ModelInputEncoding.load(spark, str(tmp_path))
     others = spark.createDataFrame([("new", None, 2.0, 8), (None, True, None, 9)], training.schema)
-    assert loaded.feature_names() == ["kind_B", "kind_a", "kind_b", "flag", "amount_z"]
+    assert rows_of(loaded.feature_names()) == list(enumerate(["kind_B", "kind_a", "kind_b", "flag", "amount_z"]))
     assert rows_of(loaded.transform(others)) == rows_of(fitted.transform(others))
     scores = dict(rows_of(loaded.transform(others), "id", "amount_z"))
     vectors = {number: vector.toArray().tolist() for number, vector in loaded.with_vector(others).collect()}
