@@ -1,24 +1,38 @@
 """Bring a live table up to date and return it.
 
-Each stream takes what is new in its `inbox`. Without one, it is backfilled once, in several batches, from the stored
-table in the data folder. Given the same `output_dir` again, every job continues where it stopped.
+Each stream takes what is new in its `inbox`, the oldest files first and `files_per_batch` at a time. Without an inbox,
+it is backfilled once, in several batches, from the stored table in the data folder.
+Given the same `output_dir` again, every job continues where it stopped.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.tables import INVENTORY_LOG, MODEL_FORECASTS
+from shelfcast.forecasting.autoregression import Autoregression, lag_examples, moments_of
+from shelfcast.forecasting.history import history_before
+from shelfcast.forecasting.run_store import RunStore
+from shelfcast.settings import TRAINING_CUTOFF
+from shelfcast.sources import files
+from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECASTS
 from shelfcast.sources.workspace import scratch_folder
 from shelfcast.streaming.accuracy import ForecastAccuracyStream
 from shelfcast.streaming.backfill import backfill
-from shelfcast.streaming.indicators import DailyIndicatorStream
+from shelfcast.streaming.forecasts import ForecastStream
+from shelfcast.streaming.indicators import STATE_PARTITIONS, DailyIndicatorStream
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.sales import DailySalesStream, DailySalesTable
 from shelfcast.streaming.stock import CurrentStockStream, ReorderAlertStream
 
+FILES_PER_BATCH = 1000
+
+# The run that `stream_forecast_refresh` trains for itself if it is given none.
+INITIAL_RUN = "initial"
 
-def _up_to_date(job: StreamJob, data_dir: str, inbox: str | None) -> DataFrame:
+
+def _up_to_date(job: StreamJob, data_dir: str, inbox: str | None, files_per_batch: int) -> DataFrame:
     if inbox:
-        job.catch_up(inbox)
+        job.catch_up(inbox, files_per_batch)
     else:
         backfill(job, job.source.read(job.spark, data_dir))
     return job.result()
@@ -32,36 +46,86 @@ def daily_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily sales per product current from the arriving log, correcting past days when late rows come."""
-    return _up_to_date(DailySalesStream(spark, output_dir or scratch_folder(spark, "sales")), data_dir, inbox)
+    job = DailySalesStream(spark, output_dir or scratch_folder(spark, "sales"))
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
 
 
 def stream_inventory_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Publish each load day's stock-out rate, overstock cost and sales per category once the day is closed."""
-    return _up_to_date(DailyIndicatorStream(spark, output_dir or scratch_folder(spark, "kpis")), data_dir, inbox)
+    job = DailyIndicatorStream(spark, output_dir or scratch_folder(spark, "kpis"), state_partitions)
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
 
 
 def stream_current_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain each product's current stock from the arriving log, unharmed by late rows."""
-    return _up_to_date(CurrentStockStream(spark, output_dir or scratch_folder(spark, "stock")), data_dir, inbox)
+    job = CurrentStockStream(spark, output_dir or scratch_folder(spark, "stock"))
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
 
 
 def stream_reorder_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise an alert each time a product's stock falls to its reorder point, and stay quiet until it recovers."""
-    return _up_to_date(ReorderAlertStream(spark, output_dir or scratch_folder(spark, "alerts")), data_dir, inbox)
+    job = ReorderAlertStream(spark, output_dir or scratch_folder(spark, "alerts"))
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track each model's accuracy per day as actual sales arrive."""
     folder = output_dir or scratch_folder(spark, "accuracy")
-    return _up_to_date(ForecastAccuracyStream(spark, folder, MODEL_FORECASTS.read(spark, data_dir)), data_dir, inbox)
+    job = ForecastAccuracyStream(spark, folder, MODEL_FORECASTS.read(spark, data_dir))
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
+
+
+def stream_forecast_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    runs_dir: str | None = None,
+    run_id: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+) -> DataFrame:
+    """Keep every series' forecast for its coming week current as sales arrive, without retraining.
+
+    The model is the autoregression `run_id` in the run store at `runs_dir`. Without one, a model on a week of lags
+    is fitted once, on the panel before the cutoff, and serves every restart too.
+    """
+    folder = output_dir or scratch_folder(spark, "forecasts")
+    store, lags = RunStore(spark, runs_dir or files.join(folder, "models")), range(1, 8)
+    if not run_id and not store.is_saved(INITIAL_RUN):
+        history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
+        store.save(INITIAL_RUN, moments_of(lag_examples(history, lags), lags).fit())
+    job = ForecastStream(spark, folder, store.load(run_id or INITIAL_RUN, Autoregression))
+    return _up_to_date(job, data_dir, inbox, files_per_batch)

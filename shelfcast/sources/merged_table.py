@@ -124,3 +124,29 @@ class MergedTable:
     def _partition_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self.spark, files.join(self.path, write))
         return {name.removeprefix(f"{PART}="): files.join(write, name) for name in names}
+
+
+class DeltaTable(MergedTable):
+    """A table of figures that can be combined in any order, so that a merge need only write its own rows.
+
+    Readers combine the deltas. Once there are `compact_after` of them, the next merge folds them into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Merge, compact_after: int = 64):
+        super().__init__(spark, path, schema)
+        self.combine, self.compact_after = combine, compact_after
+
+    def deltas(self) -> DataFrame:
+        """The stored rows before they are combined, with up to one row per key in each delta."""
+        return super().read()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        deltas = super().read(partitions)
+        return self.combine(deltas, deltas.limit(0))
+
+    def _rewrite(self, version: _Version, touched: Collection[str], rows: DataFrame, combine: Merge) -> dict[str, str]:
+        is_due = len(version.folders) >= self.compact_after
+        write = files.join("data", uuid.uuid4().hex)
+        combined = combine(self._scan(version, version.folders if is_due else ()), rows)
+        combined.write.parquet(files.join(self.path, write, f"{PART}={version.number + 1}"))
+        return ({} if is_due else version.folders) | self._partition_folders(write)

@@ -2,19 +2,22 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.functions.numeric import total
 from shelfcast.operators.stock_reports import stock_indicators
-from shelfcast.session import session_setting, shuffle_partitions
+from shelfcast.session import session_setting
 from shelfcast.sources import files
 from shelfcast.sources.tables import INVENTORY_LOG
 from shelfcast.streaming.job import StreamJob
 
 DAY_SECONDS = 86_400
 
+# Rows are aggregated before the shuffle, and the state holds only open days by categories: a few tasks usually do.
+STATE_PARTITIONS = 4
+
 
 class DailyIndicatorStream(StreamJob):
     """Appends a load day's figures once rows from two days later arrive; its state is then dropped.
@@ -29,12 +32,12 @@ class DailyIndicatorStream(StreamJob):
         "overstock_cost double"
     )
 
-    # Rows are aggregated before the shuffle, and the state holds only open days by categories: a few tasks suffice.
-    state_partitions = 4
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
+        super().__init__(spark, folder)
+        self.state_partitions = state_partitions
 
     def start(self, rows: DataFrame, **trigger: Any) -> StreamingQuery:
-        partitions = min(self.state_partitions, shuffle_partitions(self.spark))
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
             return super().start(rows, **trigger)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:

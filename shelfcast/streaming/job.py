@@ -3,11 +3,11 @@
 from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.sources import files
-from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.merged_table import DeltaTable
 from shelfcast.sources.tables import Table
 
 STREAM_SOURCE = "stream"
@@ -29,9 +29,12 @@ class StreamJob(ABC):
         writer = self.writer(rows).option("checkpointLocation", files.join(self.folder, "progress"))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    def catch_up(self, inbox: str) -> None:
-        """Process the files in a folder that the job has not seen yet."""
-        self.start(self.source.stream(self.spark, inbox)).awaitTermination()
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+        """Process the files in a folder that the job has not seen yet: all at once, or so many at a time.
+
+        Batches follow the files' modification times, so files that are delivered in order are taken in order.
+        """
+        self.start(self.source.stream(self.spark, inbox, files_per_batch)).awaitTermination()
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -45,18 +48,15 @@ class StreamJob(ABC):
 class MergeJob(StreamJob):
     """A job whose figures can be merged, so that the stored table is its only state.
 
-    Rows count however late they come, and nothing piles up in the streaming state store.
+    A batch writes only its own figures. Rows count however late they come, and nothing piles up in the streaming
+    state store.
     """
 
     schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, files.join(folder, "table"), self.schema, self.partition())
-
-    def partition(self) -> Column | None:
-        """How the table is divided, so that a batch rewrites only the parts it touches."""
-        return None
+        self.table = DeltaTable(spark, files.join(folder, "table"), self.schema, self.combine)
 
     @abstractmethod
     def contributions(self, batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sales per product and day, kept current by a stream or by batch loads. Both tables are divided by month."""
+"""Sales per product and day, kept current by a stream or by batch loads."""
 
 from datetime import date
 
@@ -15,6 +15,9 @@ from shelfcast.streaming.job import MergeJob
 # A quarter's load is recorded under this text and the quarter's first day.
 QUARTER_LOAD = "quarter from "
 
+# A range of ids that is merged completely is recorded under this text and its first id.
+FINISHED_RANGE = "entries from "
+
 
 class DailySalesStream(MergeJob):
     """Counts entries, sales and late entries per product and day, correcting past days when late rows come."""
@@ -23,9 +26,6 @@ class DailySalesStream(MergeJob):
     arrival_order = "loaded_at"
     schema = "product_id string, received_date date, entries bigint, sales_volume double, late_entries bigint"
 
-    def partition(self) -> Column:
-        return month_start(F.col("received_date"))
-
     def contributions(self, batch: DataFrame) -> DataFrame:
         is_late = F.to_date("loaded_at") > F.col("received_date")
         return complete_rows(batch, *PRODUCT_DAY).select(
@@ -38,7 +38,7 @@ class DailySalesStream(MergeJob):
 
 
 class DailySalesTable:
-    """Entries, sales and closing stock per product and day, merged from named loads of the log."""
+    """Entries, sales and closing stock per product and day, merged from named loads of the log, by month."""
 
     # `stock_entry_id` remembers which entry the stock came from, so that loads may come in any order.
     schema = (
@@ -56,26 +56,42 @@ class DailySalesTable:
     def apply_quarters(self, log: DataFrame) -> list[date]:
         """Merge a log as one load per calendar quarter of `loaded_at`, oldest first; give the quarters' first days.
 
-        Each quarter is recorded with its last `entry_id`, and the scan skips what is recorded. So the log may be
-        passed again after a stop or as it grows: only its further entries are read and merged.
+        The log may be passed again after a stop or as it grows. Parquet readers skip nothing by `loaded_at`, so
+        each load is also bounded by its range of `entry_id`, by which they do.
         """
-        pending = complete_rows(log, *PRODUCT_DAY)
-        for name, last_entry in self.table.applied().items():
-            if name.startswith(QUARTER_LOAD):
-                loaded_then = _in_quarter(date.fromisoformat(name.removeprefix(QUARTER_LOAD)))
-                pending = pending.where(~loaded_then | (F.col("entry_id") > last_entry))
+        pending = self.pending(log)
         quarters = pending.groupBy(F.trunc(F.to_date("loaded_at"), "quarter"))
         dated_in = F.collect_set(self.table.partition).cast("array<string>")
-        loads = sorted(quarters.agg(F.max("entry_id"), dated_in).collect())
-        for start, last_entry, months in loads:
-            rows = self._contributions(pending.where(_in_quarter(start)))
-            self.table.merge(rows, self._combine, f"{QUARTER_LOAD}{start}", last_entry, months)
-        return [start for start, _, _ in loads]
+        loads = sorted(quarters.agg(F.min("entry_id"), F.max("entry_id"), dated_in).collect())
+        for start, first, last, months in loads:
+            rows = self._contributions(pending.where(_in_quarter(start) & F.col("entry_id").between(first, last)))
+            self.table.merge(rows, self._combine, f"{QUARTER_LOAD}{start}", last, months)
+        if loads:
+            self._record_range(log, min(load[1] for load in loads), max(load[2] for load in loads))
+        return [load[0] for load in loads]
+
+    def pending(self, log: DataFrame) -> DataFrame:
+        """The entries that `apply_quarters` has not merged yet. The scan skips the ids that finished runs covered."""
+        pending = complete_rows(log, *PRODUCT_DAY)
+        for start, last in self._recorded(QUARTER_LOAD).items():
+            pending = pending.where(~_in_quarter(date.fromisoformat(start)) | (F.col("entry_id") > last))
+        for first, last in self._recorded(FINISHED_RANGE).items():
+            pending = pending.where(~F.col("entry_id").between(int(first), last))
+        return pending
 
     def result(self) -> DataFrame:
         """The table as it stands."""
         return self.table.read().drop("stock_entry_id")
 
+    def _recorded(self, kind: str) -> dict[str, int]:
+        return {name.removeprefix(kind): last for name, last in self.table.applied().items() if name.startswith(kind)}
+
+    def _record_range(self, log: DataFrame, first: int, last: int) -> None:
+        """A log that still holds the start of an earlier range extends that one, so ranges do not pile up."""
+        starts = [first, *map(int, self._recorded(FINISHED_RANGE))]
+        first = log.where(F.col("entry_id").isin(starts)).agg(F.min("entry_id")).first()[0]
+        self.table.merge(log.limit(0), self._combine, f"{FINISHED_RANGE}{first}", last, touched=())
+
     @staticmethod
     def _contributions(entries: DataFrame) -> DataFrame:
         return complete_rows(entries, *PRODUCT_DAY).selectExpr(

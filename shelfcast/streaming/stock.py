@@ -8,16 +8,14 @@ from shelfcast.operators.alerts import READING_COLUMNS, reorder_alerts, stock_re
 from shelfcast.operators.columns import complete_rows, literal_rows
 from shelfcast.sources import files
 from shelfcast.sources.tables import INVENTORY_LOG
+from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.job import STREAM_SOURCE, MergeJob
 
 RECENCY = ["received_date", "entry_id"]
 
 
 class CurrentStockStream(MergeJob):
-    """Keeps each product's entry for its latest day, which a late row for an older day never replaces.
-
-    The table has one narrow row per product. Any sizeable batch would touch every part of it, so it is not divided.
-    """
+    """Keeps each product's entry for its latest day, which a late row for an older day never replaces."""
 
     source = INVENTORY_LOG.only(
         "product_id", "entry_id", "received_date", "stock_quantity", "reorder_point", "supplier_id"
@@ -54,11 +52,13 @@ class ReorderAlertStream(MergeJob):
         """Write the batch's alerts, then move the state on. A repeat in between writes the same alerts again."""
         if number <= self._last_batch():
             return
-        known = self.table.read().withColumn("is_new", F.lit(False))
-        readings = known.unionByName(self.contributions(batch).withColumn("is_new", F.lit(True)))
+        new = materialize(self.contributions(batch))
+        known = self.combine(self.table.deltas().join(new.select("product_id").distinct(), "product_id"), new.limit(0))
+        earlier = materialize(known).withColumn("is_new", F.lit(False))
+        readings = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
         alerts = reorder_alerts(readings).where("is_new").drop("is_new")
         alerts.write.mode("overwrite").parquet(files.join(self.folder, "alerts", f"batch={number}"))
-        super().process(batch, number)
+        self.table.merge(new, self.combine, STREAM_SOURCE, number)
 
     def result(self) -> DataFrame:
         """All alerts of the finished batches."""
