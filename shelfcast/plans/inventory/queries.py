@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
-from shelfcast.operators import replenishment, stock_reports
+from shelfcast.operators import policy_backtest, replenishment, stock_reports
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.settings import TRAINING_CUTOFF, WEEK_HORIZON
@@ -61,3 +61,13 @@ def purchase_recommendation(
     sales, _ = split_at(DEMAND_PANEL.read(spark, data_dir), "ds", cutoff)
     coming = days_from(MODEL_FORECASTS.read(spark, data_dir), cutoff, horizon)
     return replenishment.recommend_purchases(log, sales, coming, model, service_factor)
+
+
+def reorder_policy_backtest(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, service_factor: float = DEFAULT_SERVICE_FACTOR
+) -> DataFrame:
+    """Hold the reorder policy learned before the cutoff against later sales: daily orders, lost sales and stock."""
+    panel = DEMAND_PANEL.read(spark, data_dir)
+    sales, _ = split_at(panel, "ds", cutoff)
+    log, _ = split_at(INVENTORY_LOG.read(spark, data_dir), "received_date", cutoff)
+    return policy_backtest.replay_policies(policy_backtest.learn_policies(sales, log, service_factor), panel, cutoff)
