@@ -76,7 +76,7 @@ class PrefixScheme:
         return -(-sizes * self.percent // 100)
 
     def _usable_limits(self) -> tuple[int, ...]:
-        """A part of class k may hold k - 1 tokens that cover nothing, so low thresholds leave room for fewer classes."""
+        """A part of class k may hold k - 1 tokens that cover nothing, so low thresholds allow fewer classes."""
         limits = self.class_limits
         while sum(range(len(limits) + 1)) * (100 - self.percent) > self.percent:
             limits = limits[:-1]

@@ -29,7 +29,9 @@ def test_only_paths_that_agree_to_the_end_meet_in_a_deep_node():
     assert sorted(leaves[nodes == node].tolist() for node in set(nodes)) == [[0, 3], [2, 4]]
 
 
-@pytest.mark.parametrize("window, group_suffixes, n_listed", [(20, 2**18, 100), (5, 60, 100), (3, 60, 0), (1, 200, 100)])
+@pytest.mark.parametrize(
+    "window, group_suffixes, n_listed", [(20, 2**18, 100), (5, 60, 100), (3, 60, 0), (1, 200, 100)]
+)
 def test_removal_equals_brute_force(spark, monkeypatch, window, group_suffixes, n_listed):
     monkeypatch.setattr(suffix_trees, "LISTED_PREFIXES", n_listed)
     texts = corpora.texts_with_copies(window)
