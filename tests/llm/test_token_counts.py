@@ -40,7 +40,8 @@ def test_inserts_revisions_and_deletes(spark, tmp_path):
     assert ledger.apply("nothing") and rows_of(ledger.totals()) == []
     first = [(1, "web", "en", "v1", 10), (1, "web", "en", "v2", 12), (2, "web", "en", "v1", 5)]
     first += [(2, "web", "en", "v1", 5), (2, "web", "de", "v1", 4), (None, "web", "en", "v1", 9)]
-    ledger.apply("first", literal_rows(spark, [*first, (3, None, None, "v1", 7), (4, "news", "fr", "v1", None)], COUNTS))
+    first += [(3, None, None, "v1", 7), (4, "news", "fr", "v1", None)]
+    ledger.apply("first", literal_rows(spark, first, COUNTS))
     assert rows_of(ledger.totals()) == [
         (None, None, "v1", 1, 7),
         ("news", "fr", "v1", 1, 0),
