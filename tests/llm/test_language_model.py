@@ -24,9 +24,10 @@ def tokens_of(text):
 
 def unigram_figures(training_texts, text_items):
     counts = Counter(token for text in training_texts for token in tokens_of(text))
+    mass = counts.total() + len(counts) + 1
     for doc_id, text in text_items:
         tokens = tokens_of(text)
-        base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
+        base = sum(math.log10((counts[token] + 1) / mass) for token in tokens)
         yield doc_id, len(tokens), sum(token in counts for token in tokens), base
 
 
