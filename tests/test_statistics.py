@@ -91,7 +91,7 @@ def test_correlations_across_batches_and_tasks(spark):
 
 def test_strong_pairs_of_the_engineered_table(spark, small_dir, tmp_path):
     features.feature_table_build(spark, small_dir, str(tmp_path))
-    table = pd.read_parquet(tmp_path / "features").drop(columns="product_id")
+    table = pd.read_parquet(tmp_path / "features").drop(columns=["product_id", "month_start"])
     values = table.assign(**{name: table[name].map(date.toordinal) for name in ("received_date", "lpo")}).astype(float)
     pairs = [(a, b, *brute_force_correlation(values[a], values[b])) for b, a in combinations(table, 2)]
     strong = [pair for pair in pairs if pair[3] is not None and pair[3] >= 0.7]
