@@ -8,6 +8,7 @@ softmaxes over the weights of the context's features, which are hashed into the
 2011). The last has the word as its only feature, and its maximum-entropy solution is the word's smoothed count.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -79,7 +80,7 @@ class FactoredSoftmax:
         for first in range(0, len(slots), MINIBATCH_TOKENS):
             batch = slice(first, first + MINIBATCH_TOKENS)
             for _, probabilities, target in self._factors(features[:, batch], slots[batch], weights):
-                result[batch] += np.log10(probabilities[np.arange(len(target)), target])
+                result[batch] += np.log10(probabilities.take(target))
         return result
 
     def learn(self, tokens: Tokens, weights: np.ndarray, n_seen: np.ndarray) -> None:
@@ -90,21 +91,21 @@ class FactoredSoftmax:
         for first in range(0, len(slots), MINIBATCH_TOKENS):
             batch = slice(first, first + MINIBATCH_TOKENS)
             for rows, probabilities, target in self._factors(features[:, batch], slots[batch], weights):
-                before = n_seen[rows]
+                before = n_seen.take(rows)
                 np.add.at(n_seen, rows.ravel(), 1.0)
-                curvature = PRIOR_CURVATURE + PAST_CURVATURE * before + BATCH_CURVATURE * (n_seen[rows] - before)
-                step = (-1 / curvature).astype(np.float32)
-                probabilities[np.arange(len(target)), target] -= 1
-                for output, error in enumerate(np.ascontiguousarray(probabilities.T)):
-                    np.add.at(weights[:, output], rows.ravel(), (step * error).ravel())
-
-    def _factors(self, features: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-        """For the class and for the slot: the table rows in use, the softmax, and the output that came true."""
+                in_batch = (n_seen.take(rows) - before).astype(np.float32)
+                curvature = PRIOR_CURVATURE + PAST_CURVATURE * before.astype(np.float32) + BATCH_CURVATURE * in_batch
+                probabilities.ravel()[target] -= 1
+                _add_to_rows(weights, rows, -1 / curvature, probabilities)
+
+    def _factors(
+        self, features: np.ndarray, slots: np.ndarray, weights: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For the class and for the slot: the table rows in use, the softmax, and its cells that came true."""
         counts = (self.slot_counts + 1.0).reshape(FAN_OUT, FAN_OUT)
         priors = np.vstack([counts.sum(axis=1), counts])
         biases = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         classes, places = np.divmod(slots, FAN_OUT)
-        factors = []
         for node, target in ((np.zeros_like(classes), classes), (1 + classes, places)):
             rows = (features + node) & (len(weights) - 1)
             odds = biases.take(node, axis=0)
@@ -112,8 +113,19 @@ class FactoredSoftmax:
                 odds += weights.take(feature_rows, axis=0)
             np.exp(odds, out=odds)
             odds /= np.einsum("ij->i", odds)[:, None]
-            factors.append((rows, odds, target))
-        return factors
+            yield rows, odds, np.arange(0, odds.size, FAN_OUT) + target
+
+
+def _add_to_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, errors: np.ndarray) -> None:
+    """For each feature and token, add the token's errors times the step to the feature's row.
+
+    Two outputs move as one complex number, and one feature's rows at a time stay in the processor's cache.
+    """
+    pairs = np.ascontiguousarray(errors.view(np.complex64).T).view(np.float32)
+    for feature_rows, feature_steps in zip(rows, np.stack([steps, steps], axis=2)):
+        changes = (pairs * feature_steps.ravel()).view(np.complex64)
+        for column, change in zip(weights.view(np.complex64).T, changes):
+            np.add.at(column, feature_rows, change)
 
 
 def _features(tokens: Tokens, slots: np.ndarray) -> np.ndarray:
