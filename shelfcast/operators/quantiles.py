@@ -2,8 +2,8 @@
 
 Spark's `percentile` and `mode` gather a group's distinct values in the memory of one task. Here the values are
 counted by an ordinary aggregate and sorted into narrow bands. The band totals tell which band holds each wanted
-rank, and only those bands are put in order. A band is sorted by one task, which can spill, so the work is spread
-unless a group's distinct values nearly all agree in their leading digits.
+rank. Those bands are cut again, into even slices between their own least and greatest value, and only the slices
+that hold a rank are put in order. So even values that all agree in their leading digits are not sorted as a whole.
 """
 
 from collections.abc import Mapping, Sequence
@@ -41,21 +41,16 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], wanted: Mapping[
     """`quantiles`, from the result of `value_counts`."""
     fineness = min(BANDS_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_BANDS)
     banded = counts.withColumn("_band", _band(F.col("value"), fineness))
-    group = Window.partitionBy(*keys).orderBy("_band")
+    size = F.sum("frequency").alias("_size")
     bands = (
         banded.groupBy(*keys, "_band")
-        .agg(F.sum("frequency").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(group) - F.col("_size"),
-                "_total": F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
+        .agg(size, F.min("value").alias("_least"), F.max("value").alias("_greatest"))
+        .withColumns({"_before": F.lit(0), "_total": F.sum("_size").over(Window.partitionBy(*keys))})
     )
-    ranks = [(F.col("_total") - 1) * probability for probability in wanted.values()]
-    holds_a_rank = [(rank > F.col("_before") - 1) & (rank < F.col("_before") + F.col("_size")) for rank in ranks]
-    near = join_groups(banded, bands.where(reduce(or_, holds_a_rank)), [*keys, "_band"])
-    reached = F.col("_before") + F.sum("frequency").over(Window.partitionBy(*keys, "_band").orderBy("value"))
+    sliced = _near_ranks(banded, bands, [*keys, "_band"], wanted).withColumn("_slice", _slice(fineness))
+    slice_keys = [*keys, "_band", "_slice"]
+    near = _near_ranks(sliced, sliced.groupBy(*slice_keys, "_before", "_total").agg(size), slice_keys, wanted)
+    reached = F.col("_before") + F.sum("frequency").over(Window.partitionBy(*slice_keys).orderBy("value"))
     figures = {name: _interpolated(probability) for name, probability in wanted.items()}
     return near.withColumn("_reached", reached).groupBy(*keys).agg(*named({"value_count": F.max("_total"), **figures}))
 
@@ -70,6 +65,24 @@ def _band(value: Column, fineness: int) -> Column:
     return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
 
+def _slice(fineness: int) -> Column:
+    least, greatest = F.col("_least"), F.col("_greatest")
+    share = F.try_divide(F.col("value") - least, greatest - least)
+    return F.when(least < greatest, F.rint(share * fineness)).otherwise(0.0)
+
+
+def _near_ranks(counts: DataFrame, parts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+    """The counted values in the parts that hold a wanted rank, with the number of values `_before` their part.
+
+    The last key orders the parts of a whole. Each comes with its `_size`, and the number of values before the whole.
+    """
+    in_order = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
+    placed = parts.withColumn("_before", F.col("_before") + F.sum("_size").over(in_order) - F.col("_size"))
+    ranks = [(F.col("_total") - 1) * probability for probability in wanted.values()]
+    holds_a_rank = [(rank > F.col("_before") - 1) & (rank < F.col("_before") + F.col("_size")) for rank in ranks]
+    return join_groups(counts.select(*keys, "value", "frequency"), placed.where(reduce(or_, holds_a_rank)), keys)
+
+
 def _interpolated(probability: float) -> Column:
     rank = (F.col("_total") - 1) * probability
     below = F.min(F.when(F.col("_reached") > F.floor(rank), F.col("value")))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import aggregation, joins, ordering
-from shelfcast.operators.quantiles import quantiles
+from shelfcast.operators.quantiles import _near_ranks, quantiles
 from shelfcast.session import session_setting
 from tests.helpers import assert_same_rows, rows_of
 
@@ -35,6 +35,26 @@ def test_quantiles_are_exact(skewed, keys):
     assert_same_rows(quantiles(skewed, keys, "v", wanted).collect(), expected)
 
 
+def test_values_that_share_their_leading_digits_are_not_sorted_as_a_whole(spark, monkeypatch):
+    remaining = []
+
+    def recording(*arguments):
+        remaining.append(_near_ranks(*arguments))
+        return remaining[-1]
+
+    monkeypatch.setattr("shelfcast.operators.quantiles._near_ranks", recording)
+    crowded = spark.range(ROWS).select((F.col("id") - 10**12).alias("v"))
+    found = quantiles(crowded, [], "v", {"low": 0.25, "median": 0.5}).first()
+    assert found == (ROWS, *np.quantile(np.arange(ROWS) - 10**12, [0.25, 0.5]))
+    assert remaining[0].count() == ROWS and remaining[1].count() < ROWS / 20
+
+
+def test_quantiles_among_infinities(spark):
+    values = spark.createDataFrame([(-np.inf,), (5e-324,), (1.0,), (np.inf,), (np.inf,)], "v double")
+    found = quantiles(values, [], "v", {"least": 0.0, "low": 0.25, "median": 0.5, "high": 0.9}).first()
+    assert found == (5, -np.inf, 5e-324, 1.0, np.inf)
+
+
 def test_median_rule_equals_the_in_memory_median_and_is_planned_without_reading(skewed):
     dated = skewed.withColumn("day", F.expr("date_from_unix_date(int(pmod(n, 3)))"))
     rules = {"v": "median", "n": "count"}
