@@ -8,6 +8,8 @@ dense panel, which is many times larger than the input, is never shuffled, sorte
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,9 +113,12 @@ def filled_stretches(
     span = overall_span(rows, series, day, frequency)
     if known is not None:
         merged = _restrict_to(merged, known, series, day, span)
-    stretches = _stretches(merged, series, day, span, carry, frequency)
-
     numbers, kinds = columns_of(merged, NUMBERS + FLAGS, without=fixed), dict(merged.dtypes)
+    # A series that has all its numbers in the first period carries them on, so it needs no usual values.
+    opens_whole = reduce(and_, (F.isnotnull(quoted(name)) for name in numbers), F.col(day) == span["first"])
+    marked = merged.withColumn("_whole", F.when(opens_whole, True))
+    stretches = _stretches(marked, series, day, span, [*carry, "_whole"], frequency)
+
     fills = dict.fromkeys(["entries", target], F.lit(0))
     fills |= dict.fromkeys(columns_of(merged, TEXTS, without=fixed), F.lit(MISSING_TEXT))
     fills |= dict.fromkeys(columns_of(merged, DATES, without=fixed), F.lit(MISSING_DATE))
@@ -121,9 +126,10 @@ def filled_stretches(
         fills |= {name: F.lit(fill_numbers).cast(kinds[name]) for name in numbers}
     elif numbers:
         stretches = materialize(stretches)
-        stretches = stretches.join(_usual_values(stretches, series, day, numbers, frequency), series, "left")
+        usual = _usual_values(stretches.where("_whole IS NULL"), series, day, numbers, frequency)
+        stretches = stretches.join(usual, series, "left")
         fills |= {name: F.expr(f"CAST(_usual[{index}] AS {kinds[name]})") for index, name in enumerate(numbers)}
-    return fill_columns(stretches, fills).drop("_usual")
+    return fill_columns(stretches, fills).drop("_usual", "_whole")
 
 
 def expand(

@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs' behaviour on a large cluster rests on."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -90,6 +91,23 @@ def test_the_daily_panel_aggregates_the_log_once(plan_of, monkeypatch):
     assert "FileScan" not in plans[-1]
 
 
+def test_usual_values_are_worked_out_only_for_series_with_something_to_fill(spark, monkeypatch):
+    usual_values, counted = panel._usual_values, set()
+
+    def recording(stretches, *arguments):
+        counted.update(row.series for row in stretches.collect())
+        return usual_values(stretches, *arguments)
+
+    monkeypatch.setattr(panel, "_usual_values", recording)
+    bookings = [("whole", 1, 5), ("whole", 2, None), ("late", 2, 7), ("blank", 1, None), ("blank", 2, 9)]
+    rows = [(n, series, date(2025, 1, day), 1.0, stock) for n, (series, day, stock) in enumerate(bookings)]
+    log = spark.createDataFrame(rows, "n long, series string, day date, sold double, stock int")
+    dense = panel.regularize(log, "series", "day", "sold", order=["n"])
+    assert dense.columns == ["series", "day", "entries", "sold", "stock"]
+    assert sorted(dense.select("series", "stock").collect()) == sorted([("blank", 9), ("late", 7), ("whole", 5)] * 2)
+    assert counted == {"late", "blank"}
+
+
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     scan = re.findall(r"FileScan.*", plan_of("safety_stock_levels"))[-1]
     assert "LessThan(received_date,2025-05-10)" in scan and "IsNotNull(product_id)" in scan
