@@ -1,13 +1,20 @@
-"""Tell every document how often its hashed features occur in the whole corpus, for about five bytes a feature.
+"""Tell every document how often its hashed features occur in the whole corpus, for a few bytes a feature.
 
 Documents are dealt into blocks by id. A block adds up its own features and sends each distinct one, once, to the
 bucket that owns its hash range. The bucket answers with the totals in the order in which it was asked, so no
-document ids travel, and a feature held by a third of the corpus weighs one entry per block. A block's content
+document ids travel, and a feature held by a third of the corpus weighs one entry per sender. A block's content
 depends on the data alone, so a task that runs again asks the same questions.
+
+A block that wrote to each of a million buckets would send a row per feature. So nobody writes to more than
+`FAN_OUT` receivers: where there are more buckets, relays add up the questions of neighbouring senders for a wide
+hash range and pass them on. One level of relays reaches about 140 TB of text, and every task stays the size of a
+block or two.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +26,12 @@ from shelfcast.operators.columns import complete_rows
 
 BLOCK_BYTES = 2**22
 BLOCKS_PER_BUCKET = 2
+FAN_OUT = 2**12
 MAX_COUNT = np.iinfo(np.uint16).max
 
+QUESTIONS = "bucket long, sender long, features binary, counts binary"
+ANSWERS = "bucket long, sender long, counts binary"
+
 
 def map_with_corpus_counts(
     documents: DataFrame,
@@ -28,6 +39,7 @@ def map_with_corpus_counts(
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The rows that `finish` makes of each block of (`doc_id`, `text`) and the corpus totals of its features.
 
@@ -39,30 +51,66 @@ def map_with_corpus_counts(
     texts = complete_rows(documents, "doc_id").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
-    n_buckets = math.ceil(n_blocks / BLOCKS_PER_BUCKET)
+    hop = Hop.towards(math.ceil(n_blocks / BLOCKS_PER_BUCKET), fan_out)
 
     def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        features, counts = count(_distinct_ids(block))
-        buckets = ((features >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+        return hop.ask(key[0], *count(_distinct_ids(block)))
+
+    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return finish(_distinct_ids(block), _totals(answers))
+
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
+    answers = hop.answers(blocks.groupBy("block").applyInArrow(ask, QUESTIONS))
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(receive, schema)
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A leg of the exchange: each sender writes to `width` of `n_buckets` hash ranges, and `n_further` legs follow."""
+
+    width: int
+    n_buckets: int
+    n_further: int
+
+    @classmethod
+    def towards(cls, n_buckets: int, fan_out: int = FAN_OUT) -> Self:
+        """The first of the fewest legs, all equally wide, that end in at least `n_buckets` ranges."""
+        if fan_out < 2:
+            raise ValueError("A sender must be able to write to at least two receivers")
+        n_hops = 1
+        while fan_out**n_hops < n_buckets:
+            n_hops += 1
+        width = min(math.ceil(n_buckets ** (1 / n_hops)), fan_out)
+        return cls(width, width, n_hops - 1)
+
+    def ask(self, sender: pa.Scalar, features: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """One row per bucket, from ascending features. Only a relay needs the high bits that choose the bucket."""
+        buckets = ((features >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int64)
         firsts = np.flatnonzero(opens_run(buckets))
         offsets = np.append(firsts, len(features))
         return pa.table(
             {
                 "bucket": buckets[firsts],
-                "block": pa.repeat(key[0], len(firsts)),
-                "features": to_binary(features.astype(np.uint32), offsets),
+                "sender": pa.repeat(sender, len(firsts)),
+                "features": to_binary(features.astype(np.uint64 if self.n_further else np.uint32), offsets),
                 "counts": to_binary(np.minimum(counts, MAX_COUNT).astype(np.uint16), offsets),
             }
         )
 
-    def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        totals, _ = from_binary(answers.sort_by("bucket")["counts"], np.uint16)
-        return finish(_distinct_ids(block), totals)
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """One row of corpus totals for each row of questions."""
+        if not self.n_further:
+            return questions.groupBy("bucket").applyInArrow(_answer, ANSWERS)
+        onward = Hop(self.width, self.n_buckets * self.width, self.n_further - 1)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
-    questions = blocks.groupBy("block").applyInArrow(ask, "bucket long, block long, features binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "bucket long, block long, counts binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
+        def pass_on(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+            features, places = np.unique(from_binary(asked["features"], np.uint64)[0], return_inverse=True)
+            return onward.ask(key[0], features, np.bincount(places, from_binary(asked["counts"], np.uint16)[0]))
+
+        relays = questions.withColumn("relay", F.expr(f"sender DIV {self.width}")).repartition("relay", "bucket")
+        returned = onward.answers(relays.groupBy("relay", "bucket").applyInArrow(pass_on, QUESTIONS))
+        by_relay = returned.withColumn("wider", F.expr(f"bucket DIV {self.width}")).groupBy("sender", "wider")
+        return relays.groupBy("relay", "bucket").cogroup(by_relay).applyInArrow(_hand_back, ANSWERS)
 
 
 def _distinct_ids(block: pa.Table) -> pa.Table:
@@ -70,6 +118,11 @@ def _distinct_ids(block: pa.Table) -> pa.Table:
     return ordered.filter(opens_run(ordered["doc_id"].to_numpy()))
 
 
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The answers to one sender, in the order of its features."""
+    return from_binary(answers.sort_by("bucket")["counts"], np.uint16)[0]
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     features, offsets = from_binary(questions["features"], np.uint32)
     counts, _ = from_binary(questions["counts"], np.uint16)
@@ -80,4 +133,13 @@ def _answer(questions: pa.Table) -> pa.Table:
     sums = row_sums(counts[order], np.append(firsts, len(order)))
     totals = np.empty(len(order), np.uint16)
     totals[order] = np.repeat(np.minimum(sums, MAX_COUNT).astype(np.uint16), lengths)
-    return questions.select(["bucket", "block"]).append_column("counts", to_binary(totals, offsets))
+    return _reply(questions, totals, offsets)
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    features, offsets = from_binary(questions["features"], np.uint64)
+    return _reply(questions, _totals(answers)[np.unique(features, return_inverse=True)[1]], offsets)
+
+
+def _reply(questions: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return questions.select(["bucket", "sender"]).append_column("counts", to_binary(totals, offsets))
