@@ -27,7 +27,8 @@ MIN_REPEAT_WORDS = 50
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the documents that are clearly in one of them.
 
-    Texts that are null or have no letters go. So does everything if no document has a label.
+    Texts that are null or have no letters go. So does everything if no document has a label. A document of several
+    rows stays if any of them is accepted.
     """
     predictions = LanguageIdentifier.fit(docs).predict(docs)
     accepted = predictions.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
