@@ -13,6 +13,8 @@ DOCUMENTS = Table(
 )
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint"}, extensible=True)
+LABELS = Table("labels", {"doc_id": "bigint"}, extensible=True)
+CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

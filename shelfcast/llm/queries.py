@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import DOCUMENTS, EMBEDDINGS, PAGES
+from shelfcast.llm.documents import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from shelfcast.llm.embedding_dedup import EmbeddingDedup
+from shelfcast.llm.filter_audit import FilterAudit, LaterCopy, matching, repetitive, shouting, too_short
 from shelfcast.llm.html_extraction import extract_articles
 from shelfcast.llm.jaccard_join import JaccardJoin
 from shelfcast.llm.language_id import LanguageIdentifier
 from shelfcast.llm.language_model import LanguageModel
 from shelfcast.llm.mixing import TemperatureMixer
+from shelfcast.llm.packing import SequencePacker
 from shelfcast.llm.sentence_pieces import PieceCodec
 from shelfcast.llm.substring_dedup import SubstringDedup
-from shelfcast.llm.tokenizer_files import PIECE_MODEL, tokenizer_file
+from shelfcast.llm.tokenizer_files import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,22 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir)).encode(documents)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per source what five cleaning filters remove in each of their orders, and how many labelled documents."""
+    audit = FilterAudit(
+        {"A": too_short(200), "B": repetitive(50), "C": shouting(2), "D": matching("[#$%&*|]"), "E": LaterCopy()}
+    )
+    marks = LABELS.read(spark, data_dir).selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit.report(audit.verdicts(DOCUMENTS.read(spark, data_dir)), marks, separator="")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and give each piece's place and a checksum of its ids."""
+    packer = SequencePacker(capacity=2048, end_id=0)
+    pieces = packer.cut(DOCUMENTS.read(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return packer.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def _fold(n_folds: int) -> Column:
     """A document's fold, which any other tool can work out from its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

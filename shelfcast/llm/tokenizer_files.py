@@ -5,8 +5,12 @@ from pathlib import Path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder or not (Path(folder) / name).is_file():
+        raise FileNotFoundError(f"Pass the folder that holds {name}, or set the environment variable TOKENIZER_DIR")
+    return Path(folder) / name
