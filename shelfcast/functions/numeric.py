@@ -39,10 +39,25 @@ def pearson(left: Column, right: Column) -> Column:
     return F.when(both_vary, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
 
 
-def name_of_least(scores: Mapping[str, Column]) -> Column:
-    """The name of the lowest non-null score in a row, the first named on a tie; null if all are null."""
+def name_of_least(scores: Mapping[str, Column], tolerance: float = 0.0) -> Column:
+    """The name of the lowest non-null score in a row, the first named on a tie; null if all are null.
+
+    Scores tie with the lowest if they are within a relative `tolerance` of it.
+    """
     lowest = F.array_min(F.array(*scores.values()))
-    return F.coalesce(*[F.when(score == lowest, name) for name, score in scores.items()])
+    limit = lowest * (1 + tolerance * F.signum(lowest)) if tolerance else lowest
+    return F.coalesce(*[F.when(score <= limit, name) for name, score in scores.items()])
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many items of a sorted list are less than a value, found by bisection; 0 if either is null."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    highest_bit = F.log2(F.greatest(F.size(ascending), F.lit(1)) + 0.5).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
 def look_up(key: Column, values: Mapping[object, object]) -> Column:

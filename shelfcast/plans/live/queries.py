@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.forecasting.autoregression import Autoregression, lag_examples, moments_of
 from shelfcast.forecasting.history import history_before
 from shelfcast.forecasting.run_store import RunStore
-from shelfcast.settings import TRAINING_CUTOFF
+from shelfcast.settings import SERIES_BUCKETS, TRAINING_CUTOFF
 from shelfcast.sources import files
 from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECASTS
 from shelfcast.sources.workspace import scratch_folder
 from shelfcast.streaming.accuracy import ForecastAccuracyStream
 from shelfcast.streaming.backfill import backfill
+from shelfcast.streaming.closing import CLOSING_DAYS, DayClosingStream
 from shelfcast.streaming.forecasts import ForecastStream
 from shelfcast.streaming.indicators import STATE_PARTITIONS, DailyIndicatorStream
 from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.matching import GRACE_DAYS, ForecastMatchingStream
 from shelfcast.streaming.sales import DailySalesStream, DailySalesTable
 from shelfcast.streaming.stock import CurrentStockStream, ReorderAlertStream
 
@@ -65,7 +67,10 @@ def stream_inventory_kpis(
     files_per_batch: int = FILES_PER_BATCH,
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
-    """Publish each load day's stock-out rate, overstock cost and sales per category once the day is closed."""
+    """Publish each load day's stock-out rate, overstock cost and sales per category once the day is closed.
+
+    The folder `batches` tells how many rows each batch dropped because their day had been published.
+    """
     job = DailyIndicatorStream(spark, output_dir or scratch_folder(spark, "kpis"), state_partitions)
     return _up_to_date(job, data_dir, inbox, files_per_batch)
 
@@ -116,16 +121,56 @@ def stream_forecast_refresh(
     runs_dir: str | None = None,
     run_id: str | None = None,
     cutoff: date = TRAINING_CUTOFF,
+    buckets: int = SERIES_BUCKETS,
 ) -> DataFrame:
     """Keep every series' forecast for its coming week current as sales arrive, without retraining.
 
     The model is the autoregression `run_id` in the run store at `runs_dir`. Without one, a model on a week of lags
-    is fitted once, on the panel before the cutoff, and serves every restart too.
+    is fitted once, on the panel before the cutoff, and serves every restart too. Any reader finds the current
+    forecasts, and only those, in the Parquet table `forecasts`.
     """
     folder = output_dir or scratch_folder(spark, "forecasts")
     store, lags = RunStore(spark, runs_dir or files.join(folder, "models")), range(1, 8)
     if not run_id and not store.is_saved(INITIAL_RUN):
         history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
         store.save(INITIAL_RUN, moments_of(lag_examples(history, lags), lags).fit())
-    job = ForecastStream(spark, folder, store.load(run_id or INITIAL_RUN, Autoregression))
+    job = ForecastStream(spark, folder, store.load(run_id or INITIAL_RUN, Autoregression), buckets=buckets)
+    return _up_to_date(job, data_dir, inbox, files_per_batch)
+
+
+def stream_late_row_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    closing_days: int = CLOSING_DAYS,
+) -> DataFrame:
+    """Close each business day as the log arrives, and set what came in time against what came too late.
+
+    Rejected rows are kept with their reason in `quarantine`, and each batch's counts in `batches`.
+    """
+    job = DayClosingStream(spark, output_dir or scratch_folder(spark, "closing"), closing_days)
     return _up_to_date(job, data_dir, inbox, files_per_batch)
+
+
+def stream_forecast_matching(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    grace_days: int = GRACE_DAYS,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Pair forecasts with actual sales while both arrive, and keep each series' errors and unscored forecasts current.
+
+    An `inbox` has a folder for each stream, `model_forecasts` and `demand_panel`.
+    """
+    folder = output_dir or scratch_folder(spark, "matching")
+    job = ForecastMatchingStream(spark, folder, grace_days=grace_days, state_partitions=state_partitions)
+    if inbox:
+        job.catch_up(inbox, files_per_batch)
+    else:
+        job.backfill(*(table.read(spark, data_dir) for table in job.sources))
+    return job.result()

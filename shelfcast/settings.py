@@ -9,5 +9,8 @@ TRAINING_CUTOFF = date(2025, 5, 10)
 WEEK_HORIZON = 7
 MONTH_HORIZON = 28
 
-# The number of partitions that a model's training rows are dealt into.
+# The least number of partitions that a tree model's training rows are dealt into.
 TRAINING_PARTITIONS = 8
+
+# The number of parts into which tables kept by series are hashed. Choose one for about every 100 MB.
+SERIES_BUCKETS = 16

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +20,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
     system, location = _locate(spark, path)
@@ -88,6 +94,14 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise failure(f"{path} could not be created")
 
 
+def settle(spark: SparkSession, path: str, value: Any) -> Any:
+    """The value that a JSON file holds. If there is no file yet, it is created with the given one."""
+    if not exists(spark, path):
+        with suppress(FileExistsError):
+            publish_json(spark, path, value)
+    return read_json(spark, path)
+
+
 def latest_version(spark: SparkSession, folder: str) -> int:
     """The highest number among the files that `version_path` names in a folder, or 0.
 

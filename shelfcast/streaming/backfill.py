@@ -1,5 +1,7 @@
 """Feeding a stored table through a streaming job, to build its state before it goes live."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,15 @@ def backfill(job: StreamJob, rows: DataFrame, batches: int = DEFAULT_BATCHES) ->
 
     The job catches up after every delivery. A backfill that was stopped continues with the first one missing.
     """
-    spark, inbox, record = job.spark, files.join(job.folder, "inbox"), files.join(job.folder, "backfill")
-    position = _position(rows, job.arrival_order)
+    inbox = files.join(job.folder, "inbox")
+    for _ in deliveries(rows, job.arrival_order, inbox, files.join(job.folder, "backfill"), batches):
+        job.catch_up(inbox)
+    return inbox
+
+
+def deliveries(rows: DataFrame, order: str, inbox: str, record: str, batches: int) -> Iterator[None]:
+    """Make the deliveries that the folder `record` does not list yet, and pause after each, or once without any."""
+    spark, position = rows.sparkSession, _position(rows, order)
     cuts_file = files.join(record, "cuts.json")
     if not files.exists(spark, cuts_file):
         shares = [index / batches for index in range(1, batches)]
@@ -31,10 +40,9 @@ def backfill(job: StreamJob, rows: DataFrame, batches: int = DEFAULT_BATCHES) ->
         delivery = delivery if until is None else delivery.where(position <= until)
         delivery.write.mode("overwrite").parquet(files.join(inbox, f"backfill-{number:05d}"))
         files.publish_json(spark, files.version_path(record, number), {"until": until})
-        job.catch_up(inbox)
+        yield
     if not pending:
-        job.catch_up(inbox)
-    return inbox
+        yield
 
 
 def _position(rows: DataFrame, order: str) -> Column:

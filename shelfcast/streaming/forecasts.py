@@ -1,41 +1,80 @@
 """Every series' forecast for its coming days, kept current from a saved model as sales arrive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.forecasting.autoregression import Autoregression
-from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY
-from shelfcast.settings import WEEK_HORIZON
+from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, literal_rows
+from shelfcast.settings import SERIES_BUCKETS, WEEK_HORIZON
+from shelfcast.sources import files
+from shelfcast.sources.merged_table import MergedTable
 from shelfcast.sources.tables import DEMAND_PANEL
-from shelfcast.streaming.job import MergeJob
+from shelfcast.streaming.job import STREAM_SOURCE, StreamJob
+
+STATE_SCHEMA = "unique_id string, rows_seen bigint, latest array<struct<ds date, y double>>"
 
 
-class ForecastStream(MergeJob):
-    """Stores each series' latest sales, as many as the model looks back, with the forecast that follows from them.
+class ForecastStream(StreamJob):
+    """Keeps `forecasts`, a plain Parquet table that holds each series' current forecast and no earlier one.
 
-    A late row takes its place among those by date, or else is too old to matter, so arrival order has no effect.
+    Apart from it lies the `state`: each series' latest sales, as many as the model looks back. A late row takes its
+    place among those by date, or else is too old to matter, so arrival order has no effect.
+
+    Both are hashed by series into `buckets`, a number that is fixed at the first start. A batch reads and replaces
+    only the buckets of its own series.
     """
 
     source = DEMAND_PANEL.only(*PANEL_COLUMNS)
     arrival_order = "ds"
-    schema = "unique_id string, rows_seen bigint, latest array<struct<ds date, y double>>, forecast array<double>"
+    schema = "unique_id string, ds date, step int, last_ds date, rows_seen bigint, yhat double"
 
-    def __init__(self, spark: SparkSession, folder: str, model: Autoregression, horizon: int = WEEK_HORIZON):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Autoregression,
+        horizon: int = WEEK_HORIZON,
+        buckets: int = SERIES_BUCKETS,
+    ):
         super().__init__(spark, folder)
-        self.model, self.horizon = model, horizon
+        self.model, self.horizon, self._forecasts = model, horizon, files.join(folder, "forecasts")
+        self._bucket = F.pmod(F.xxhash64("unique_id"), files.settle(spark, files.join(folder, "buckets.json"), buckets))
+        self.state = MergedTable(spark, files.join(folder, "state"), STATE_SCHEMA, self._bucket)
 
-    def contributions(self, batch: DataFrame) -> DataFrame:
-        sale = F.struct("ds", F.zeroifnull("y").alias("y"))
-        return batch.select("unique_id", F.lit(1).alias("rows_seen"), F.array(sale).alias("latest"))
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.foreachBatch(self.process)
 
-    def combine(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        latest = F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, max(self.model.lags))
-        series = stored.unionByName(new, allowMissingColumns=True).groupBy("unique_id")
-        merged = series.agg(F.sum("rows_seen").alias("rows_seen"), latest.alias("latest"))
-        return merged.withColumn("forecast", self.model.continuation(F.col("latest.y"), self.horizon))
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Move the state on, then publish. A batch that is repeated after a stop is only published again."""
+        touched = self.state.partitions_of(batch)
+        self.state.merge(batch, self._with_sales, STREAM_SOURCE, number, touched)
+        self.publish(touched)
+
+    def publish(self, buckets: Iterable[str] | None = None) -> None:
+        """Replace the forecasts of some buckets, or, after a change of model or horizon, of all."""
+        steps = F.posexplode(self.model.continuation(F.col("latest.y"), self.horizon)).alias("place", "yhat")
+        forecasts = (
+            self.state.read(buckets)
+            .select("unique_id", "rows_seen", F.col("latest")[0]["ds"].alias("last_ds"), steps)
+            .withColumn("step", F.col("place") + 1)
+            .withColumn("ds", F.date_add("last_ds", "step"))
+            .select(*SERIES_KEY, "step", "last_ds", "rows_seen", "yhat", self._bucket.alias("bucket"))
+        )
+        writer = forecasts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(self._forecasts)
 
     def result(self) -> DataFrame:
-        last_ds = F.col("latest")[0]["ds"].alias("last_ds")
-        steps = self.table.read().select("unique_id", "rows_seen", last_ds, F.posexplode("forecast").alias("n", "yhat"))
-        dated = steps.withColumn("step", F.col("n") + 1).withColumn("ds", F.date_add("last_ds", "step"))
-        return dated.select(*SERIES_KEY, "step", "last_ds", "rows_seen", "yhat")
+        if not files.exists(self.spark, self._forecasts):
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._forecasts).drop("bucket")
+
+    def _with_sales(self, state: DataFrame, batch: DataFrame) -> DataFrame:
+        """Grouping by bucket first leaves each bucket in one task, and so in one file."""
+        sales = batch.select("unique_id", F.lit(1), F.array(F.struct("ds", F.zeroifnull("y").alias("y"))))
+        latest = F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, max(self.model.lags))
+        dealt = state.union(sales).withColumn("bucket", self._bucket).repartition("bucket")
+        merged = dealt.groupBy("bucket", "unique_id").agg(F.sum("rows_seen").alias("rows_seen"), latest.alias("latest"))
+        return merged.drop("bucket")

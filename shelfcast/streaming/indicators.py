@@ -1,28 +1,30 @@
 """Stock indicators per load day and category, published once the day is closed."""
 
-from typing import Any
+import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from shelfcast.functions.numeric import total
 from shelfcast.operators.stock_reports import stock_indicators
-from shelfcast.session import session_setting
 from shelfcast.sources import files
 from shelfcast.sources.tables import INVENTORY_LOG
-from shelfcast.streaming.job import StreamJob
+from shelfcast.streaming.watermarked import DAY_SECONDS, WatermarkedJob, day_instant
 
-DAY_SECONDS = 86_400
+# A batch's rows are counted by load day, exactly so for up to a century of distinct days.
+MAX_BATCH_DAYS = 36_525
 
 # Rows are aggregated before the shuffle, and the state holds only open days by categories: a few tasks usually do.
 STATE_PARTITIONS = 4
 
 
-class DailyIndicatorStream(StreamJob):
+class DailyIndicatorStream(WatermarkedJob):
     """Appends a load day's figures once rows from two days later arrive; its state is then dropped.
 
-    Rows must arrive in `loaded_at` order, give or take that day of grace.
+    Rows must arrive in `loaded_at` order, give or take that day of grace. `progress` counts those that do not.
     """
 
     source = INVENTORY_LOG.only("loaded_at", "category", "sales_volume", "stock_quantity", "max_stock")
@@ -33,19 +35,14 @@ class DailyIndicatorStream(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
-        super().__init__(spark, folder)
-        self.state_partitions = state_partitions
-
-    def start(self, rows: DataFrame, **trigger: Any) -> StreamingQuery:
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
-            return super().start(rows, **trigger)
+        super().__init__(spark, folder, state_partitions)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        # A watermark needs an instant. Counting whole days from the epoch gives one without involving a time zone.
-        load_time = F.timestamp_seconds(F.unix_date(F.to_date("loaded_at")).cast("bigint") * DAY_SECONDS)
+        arrivals = F.to_json(F.histogram_numeric(F.unix_seconds("load_time"), F.lit(MAX_BATCH_DAYS))).alias("days")
         load_day = F.date_from_unix_date((F.unix_seconds("window.start") / DAY_SECONDS).cast("int"))
         days = (
-            rows.withColumn("load_time", load_time)
+            rows.withColumn("load_time", day_instant(F.to_date("loaded_at")))
+            .observe("arrivals", arrivals)
             .withWatermark("load_time", "1 day")
             .groupBy(F.window("load_time", "1 day"), "category")
             .agg(F.count("*").alias("entries"), total("sales_volume").alias("sales_volume"), *stock_indicators())
@@ -56,5 +53,13 @@ class DailyIndicatorStream(StreamJob):
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._table())
 
+    def late_rows(self, batch: StreamingQueryProgress, closed_until: str) -> int:
+        """Spark drops rows after each task has aggregated them, so its own figure counts groups and not rows."""
+        if not super().late_rows(batch, closed_until):
+            return 0
+        last_closed = datetime.fromisoformat(closed_until).timestamp() - DAY_SECONDS
+        days = json.loads(batch.observedMetrics["arrivals"]["days"])
+        return sum(int(day["y"]) for day in days if day["x"] <= last_closed)
+
     def _table(self) -> str:
         return files.join(self.folder, "table")

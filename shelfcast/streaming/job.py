@@ -6,6 +6,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.operators.columns import literal_rows
 from shelfcast.sources import files
 from shelfcast.sources.merged_table import DeltaTable
 from shelfcast.sources.tables import Table
@@ -34,7 +35,11 @@ class StreamJob(ABC):
 
         Batches follow the files' modification times, so files that are delivered in order are taken in order.
         """
-        self.start(self.source.stream(self.spark, inbox, files_per_batch)).awaitTermination()
+        self.follow(self.start(self.source.stream(self.spark, inbox, files_per_batch)))
+
+    def follow(self, query: StreamingQuery) -> None:
+        """Wait until a query that `start` gave ends or fails."""
+        query.awaitTermination()
 
     @abstractmethod
     def writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -75,3 +80,18 @@ class MergeJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+    def last_batch(self) -> int:
+        """The number of the last batch that the table has taken, or -1."""
+        return self.table.applied().get(STREAM_SOURCE, -1)
+
+    def write_batch(self, name: str, rows: DataFrame, number: int) -> None:
+        """Write a batch's rows of a further output before merging the batch. A repeat replaces them."""
+        rows.write.mode("overwrite").parquet(files.join(self.folder, name, f"batch={number}"))
+
+    def read_batches(self, name: str, schema: str) -> DataFrame:
+        """The rows of a further output from all merged batches, each with its `batch`."""
+        schema, last_batch = f"{schema}, batch bigint", self.last_batch()
+        if last_batch < 0:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(files.join(self.folder, name)).where(f"batch <= {last_batch}")

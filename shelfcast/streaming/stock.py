@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.aggregation import latest_rows
 from shelfcast.operators.alerts import READING_COLUMNS, reorder_alerts, stock_readings
-from shelfcast.operators.columns import complete_rows, literal_rows
-from shelfcast.sources import files
+from shelfcast.operators.columns import complete_rows
 from shelfcast.sources.tables import INVENTORY_LOG
 from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.job import STREAM_SOURCE, MergeJob
@@ -50,23 +49,15 @@ class ReorderAlertStream(MergeJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Write the batch's alerts, then move the state on. A repeat in between writes the same alerts again."""
-        if number <= self._last_batch():
+        if number <= self.last_batch():
             return
         new = materialize(self.contributions(batch))
         known = self.combine(self.table.deltas().join(new.select("product_id").distinct(), "product_id"), new.limit(0))
         earlier = materialize(known).withColumn("is_new", F.lit(False))
         readings = earlier.unionByName(new.withColumn("is_new", F.lit(True)))
-        alerts = reorder_alerts(readings).where("is_new").drop("is_new")
-        alerts.write.mode("overwrite").parquet(files.join(self.folder, "alerts", f"batch={number}"))
+        self.write_batch("alerts", reorder_alerts(readings).where("is_new").drop("is_new"), number)
         self.table.merge(new, self.combine, STREAM_SOURCE, number)
 
     def result(self) -> DataFrame:
         """All alerts of the finished batches."""
-        schema, last_batch = f"{self.schema}, shortfall double", self._last_batch()
-        if last_batch < 0:
-            return literal_rows(self.spark, [], schema)
-        alerts = self.spark.read.schema(f"{schema}, batch bigint").parquet(files.join(self.folder, "alerts"))
-        return alerts.where(F.col("batch") <= last_batch).drop("batch")
-
-    def _last_batch(self) -> int:
-        return self.table.applied().get(STREAM_SOURCE, -1)
+        return self.read_batches("alerts", f"{self.schema}, shortfall double").drop("batch")

@@ -13,6 +13,7 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session("shelfcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_SETTING, None):

@@ -53,6 +53,25 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def deliver(spark, rows, schema, inbox):
+    """Add one file of rows to a stream's folder."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def stop_in_second_batch(job, after_merging):
+    """Make a job fail just before, or just after, it merges its second batch."""
+    merge = job.table.merge
+
+    def interrupted(rows, combine, source, sequence, **options):
+        if sequence != 1 or after_merging:
+            merge(rows, combine, source, sequence, **options)
+        if sequence == 1:
+            raise RuntimeError("stopped for the test")
+
+    job.table.merge = interrupted
+    return job
+
+
 def _order(row):
     return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
 

@@ -15,21 +15,7 @@ from shelfcast.streaming.backfill import backfill
 from shelfcast.streaming.indicators import DailyIndicatorStream
 from shelfcast.streaming.sales import DailySalesStream, DailySalesTable
 from shelfcast.streaming.stock import CurrentStockStream, ReorderAlertStream
-from tests.helpers import assert_matches_sql, day, rows_of
-
-
-def stop_in_second_batch(job, after_merging):
-    """Make a job fail just before, or just after, it merges its second batch."""
-    merge = job.table.merge
-
-    def interrupted(rows, combine, source, sequence, **options):
-        if sequence != 1 or after_merging:
-            merge(rows, combine, source, sequence, **options)
-        if sequence == 1:
-            raise RuntimeError("stopped for the test")
-
-    job.table.merge = interrupted
-    return job
+from tests.helpers import assert_matches_sql, day, rows_of, stop_in_second_batch
 
 
 @pytest.mark.parametrize(
