@@ -10,6 +10,7 @@ from shelfcast.operators.columns import literal, literal_rows, long_numbers, nam
 from shelfcast.operators.joins import attach_group_figures
 from shelfcast.operators.quantiles import quantiles, quantiles_of_counts, value_counts
 from shelfcast.operators.sketches import MERGE_BRANCHES, sketched_quantiles
+from shelfcast.sources.workspace import materialize
 
 Number = TypeVar("Number", Column, float)
 
@@ -26,7 +27,7 @@ TRACKED_VALUES = 6000
 
 def profile_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Completeness, range, mean, sample deviation and exact median of each column, from one count of their values."""
-    counts = value_counts(long_numbers(frame, columns), ["column_name"], "value")
+    counts = materialize(value_counts(long_numbers(frame, columns), ["column_name"], "value"))
     medians = quantiles_of_counts(counts, ["column_name"], {"median_value": 0.5})
     # The median is within one deviation of the mean, so sums measured from it lose no precision.
     offset, frequency, size = F.col("value") - F.col("median_value"), F.col("frequency"), F.col("value_count")

@@ -1,9 +1,11 @@
 """Exact quantiles and modes of groups of any size.
 
 Spark's `percentile` and `mode` gather a group's distinct values in the memory of one task. Here the values are
-counted by an ordinary aggregate and sorted into narrow bands. The band totals tell which band holds each wanted
-rank. Those bands are cut again, into even slices between their own least and greatest value, and only the slices
-that hold a rank are put in order. So even values that all agree in their leading digits are not sorted as a whole.
+counted by an ordinary aggregate, and a group is put in order only once it has few enough of them.
+
+Larger groups are narrowed first. Pivots from a sketch divide their distinct values into parts of about equal size,
+however those are distributed. A part that holds no wanted rank is replaced by one value with the part's whole count,
+which leaves every other rank where it was. A pass cuts a group some hundredfold, and is repeated as often as needed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,16 +15,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import count_below
 from shelfcast.operators.columns import named
-from shelfcast.operators.joins import join_groups
-from shelfcast.session import shuffle_partitions
+from shelfcast.sources.workspace import materialize
+
+# The most distinct values of one group that a task puts in order.
+TASK_VALUES = 2**20
 
-# Bands per unit of the values' logarithm. A larger cluster gets finer ones, up to about 460,000 in twelve decades.
-BANDS_PER_TASK = 16
-MAX_BANDS = 16_384
+PARTS_PER_RANK = 256
 
-# Exceeds minus the logarithm of the smallest double, which keeps the bands of the two signs apart.
-LOG_OFFSET = 750
+# A pass broadcasts this many pivots at most. The smaller groups beyond that wait for the next.
+PASS_PIVOTS = 2**22
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -33,26 +36,43 @@ def value_counts(frame: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
 
 def quantiles(frame: DataFrame, keys: Sequence[str], column: str, wanted: Mapping[str, float]) -> DataFrame:
-    """Per group with values: `value_count`, and one column per named probability, interpolated linearly."""
-    return quantiles_of_counts(value_counts(frame, keys, column), keys, wanted)
+    """Per group with values: `value_count`, and one column per named probability, interpolated linearly.
+
+    The frame is read once, during the call, since the number of passes depends on what it holds.
+    """
+    return quantiles_of_counts(materialize(value_counts(frame, keys, column)), keys, wanted)
 
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
-    """`quantiles`, from the result of `value_counts`."""
-    fineness = min(BANDS_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_BANDS)
-    banded = counts.withColumn("_band", _band(F.col("value"), fineness))
-    size = F.sum("frequency").alias("_size")
-    bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(size, F.min("value").alias("_least"), F.max("value").alias("_greatest"))
-        .withColumns({"_before": F.lit(0), "_total": F.sum("_size").over(Window.partitionBy(*keys))})
-    )
-    sliced = _near_ranks(banded, bands, [*keys, "_band"], wanted).withColumn("_slice", _slice(fineness))
-    slice_keys = [*keys, "_band", "_slice"]
-    near = _near_ranks(sliced, sliced.groupBy(*slice_keys, "_before", "_total").agg(size), slice_keys, wanted)
-    reached = F.col("_before") + F.sum("frequency").over(Window.partitionBy(*slice_keys).orderBy("value"))
+    """`quantiles`, from a stored result of `value_counts`."""
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    sums = {
+        name: F.sum("frequency").over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in {"_reached": Window.currentRow, "_total": Window.unboundedFollowing}.items()
+    }
+    ranked = narrowed(counts, keys, list(wanted.values())).withColumns(sums)
     figures = {name: _interpolated(probability) for name, probability in wanted.items()}
-    return near.withColumn("_reached", reached).groupBy(*keys).agg(*named({"value_count": F.max("_total"), **figures}))
+    return ranked.groupBy(*keys).agg(*named({"value_count": F.max("_total"), **figures}))
+
+
+def narrowed(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Counts with the same totals and the same values at some probabilities, in which every group fits a task."""
+    n_parts, finished = PARTS_PER_RANK * len(probabilities), []
+    too_many, per_pass = F.col("count") > max(TASK_VALUES, 2 * n_parts), max(PASS_PIVOTS // n_parts, 1)
+    # Broadcasts name a group by its digest, so that their size does not depend on the length of keys.
+    spelling = F.to_json(F.struct(*keys, F.lit(0)))
+    group = F.struct(F.xxhash64(spelling), F.xxhash64(F.lit(1), *keys, spelling)).alias("_group")
+    while not (large := counts.groupBy(*keys).count().where(too_many)).isEmpty():
+        chosen = materialize(large.orderBy(F.desc("count")).limit(per_pass).select(group))
+        marked = counts.select(*keys, "value", "frequency", group)
+        others = marked.join(F.broadcast(chosen), "_group", "left_anti").drop("_group")
+        counts = _lumped(marked.join(F.broadcast(chosen), "_group"), keys, probabilities, n_parts)
+        if chosen.count() < per_pass:
+            finished.append(others)
+        else:
+            counts = counts.unionByName(others)
+        counts = materialize(counts)
+    return reduce(DataFrame.unionByName, finished, counts)
 
 
 def most_frequent(value: Column | str, frequency: Column | str) -> Column:
@@ -60,27 +80,20 @@ def most_frequent(value: Column | str, frequency: Column | str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(F.negative(frequency), value)))
 
 
-def _band(value: Column, fineness: int) -> Column:
-    magnitude = F.rint((F.log(F.abs(value)) + LOG_OFFSET) * fineness)
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
-
-
-def _slice(fineness: int) -> Column:
-    least, greatest = F.col("_least"), F.col("_greatest")
-    share = F.try_divide(F.col("value") - least, greatest - least)
-    return F.when(least < greatest, F.rint(share * fineness)).otherwise(0.0)
-
-
-def _near_ranks(counts: DataFrame, parts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
-    """The counted values in the parts that hold a wanted rank, with the number of values `_before` their part.
-
-    The last key orders the parts of a whole. Each comes with its `_size`, and the number of values before the whole.
-    """
-    in_order = Window.partitionBy(*keys[:-1]).orderBy(keys[-1])
-    placed = parts.withColumn("_before", F.col("_before") + F.sum("_size").over(in_order) - F.col("_size"))
-    ranks = [(F.col("_total") - 1) * probability for probability in wanted.values()]
-    holds_a_rank = [(rank > F.col("_before") - 1) & (rank < F.col("_before") + F.col("_size")) for rank in ranks]
-    return join_groups(counts.select(*keys, "value", "frequency"), placed.where(reduce(or_, holds_a_rank)), keys)
+def _lumped(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float], n_parts: int) -> DataFrame:
+    """One pass over groups that are too large."""
+    shares = ", ".join(f"{number / n_parts}D" for number in range(1, n_parts))
+    pivots = counts.groupBy("_group").agg(F.expr(f"percentile_approx(value, array({shares}), {4 * n_parts}) _pivots"))
+    part = count_below(F.col("_pivots"), F.col("value")).alias("_part")
+    divided = materialize(counts.join(F.broadcast(pivots), "_group").select(*counts.columns, part))
+
+    parts = divided.groupBy("_group", *keys, "_part").agg(F.max("value").alias("value"), F.sum("frequency").alias("_n"))
+    whole = Window.partitionBy("_group")
+    reached, last_rank = F.sum("_n").over(whole.orderBy("_part")), F.sum("_n").over(whole) - 1
+    holds = [(last_rank * share > reached - F.col("_n") - 1) & (last_rank * share < reached) for share in probabilities]
+    judged = parts.withColumn("_holds_rank", reduce(or_, holds))
+    near = divided.join(F.broadcast(judged.where("_holds_rank").select("_group", "_part")), ["_group", "_part"])
+    return near.select(*keys, "value", "frequency").union(judged.where("NOT _holds_rank").select(*keys, "value", "_n"))
 
 
 def _interpolated(probability: float) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import aggregation, joins, ordering
-from shelfcast.operators.quantiles import _near_ranks, quantiles
+from shelfcast.operators import quantiles as selection
+from shelfcast.operators.quantiles import quantiles, value_counts
 from shelfcast.session import session_setting
 from tests.helpers import assert_same_rows, rows_of
 
@@ -26,8 +27,25 @@ def skewed(spark):
     return spark.createDataFrame([*rows, (2**62, "alone", 2.0)], "n long, key string, v double").cache()
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task sort only 100 values, and list the groups that each pass narrows."""
+    lumped, passes = selection._lumped, []
+
+    def recording(counts, keys, *arguments):
+        passes.append(rows_of(counts.select(*keys).distinct()))
+        return lumped(counts, keys, *arguments)
+
+    for name, value in {"TASK_VALUES": 100, "PARTS_PER_RANK": 8, "_lumped": recording}.items():
+        monkeypatch.setattr(selection, name, value)
+    return passes
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_quantiles_are_exact(skewed, keys):
+@pytest.mark.parametrize("narrowing", [False, True])
+def test_quantiles_are_exact(skewed, request, keys, narrowing):
+    if narrowing:
+        request.getfixturevalue("small_tasks")
     wanted = {"least": 0.0, "low": 0.25, "median": 0.5, "high": 0.9, "greatest": 1.0}
     known = pd.DataFrame(rows_of(skewed.dropna(subset="v"), "key", "v"), columns=["key", "v"])
     groups = known.groupby(known.key.map(repr) if keys else np.zeros(len(known)))
@@ -35,18 +53,28 @@ def test_quantiles_are_exact(skewed, keys):
     assert_same_rows(quantiles(skewed, keys, "v", wanted).collect(), expected)
 
 
-def test_values_that_share_their_leading_digits_are_not_sorted_as_a_whole(spark, monkeypatch):
-    remaining = []
+@pytest.mark.parametrize("value", ["id - 1e12", "if(id = 0, 1e300, 1 + id * 1e-15)", "pow(1.1, id)"])
+def test_a_large_group_is_narrowed_until_it_fits_a_task_however_its_values_crowd(spark, small_tasks, value):
+    rows = spark.range(ROWS).selectExpr("if(id % 100 = 1, 'small', 'large') AS key", f"double({value}) AS v")
+    counts = selection.narrowed(value_counts(rows, ["key"], "v"), ["key"], [0.25, 0.5])
+    sizes = dict(counts.groupBy("key").count().collect())
+    assert sizes["small"] == ROWS / 100 and sizes["large"] <= 100
+    assert len(small_tasks) > 1 and all(keys == [("large",)] for keys in small_tasks)
+    found = selection.quantiles_of_counts(counts, ["key"], {"low": 0.25, "median": 0.5})
+    in_memory = rows.groupBy("key").agg(F.count("*"), F.percentile("v", 0.25), F.median("v"))
+    assert_same_rows(found.collect(), in_memory.collect(), 1e-15)
+
+
+def test_groups_that_fit_a_task_skip_the_narrowing(spark, small_tasks):
+    rows = spark.range(ROWS).selectExpr("id % 100 AS key", "id AS v")
+    assert quantiles(rows, ["key"], "v", {"median": 0.5}).count() == 100 and not small_tasks
 
-    def recording(*arguments):
-        remaining.append(_near_ranks(*arguments))
-        return remaining[-1]
 
-    monkeypatch.setattr("shelfcast.operators.quantiles._near_ranks", recording)
-    crowded = spark.range(ROWS).select((F.col("id") - 10**12).alias("v"))
-    found = quantiles(crowded, [], "v", {"low": 0.25, "median": 0.5}).first()
-    assert found == (ROWS, *np.quantile(np.arange(ROWS) - 10**12, [0.25, 0.5]))
-    assert remaining[0].count() == ROWS and remaining[1].count() < ROWS / 20
+def test_large_groups_take_turns_when_their_pivots_are_too_many(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(selection, "PASS_PIVOTS", 16)
+    rows = spark.range(600).selectExpr("nullif(id % 3, 0) AS key", "id AS v")
+    assert rows_of(quantiles(rows, ["key"], "v", {"m": 0.5})) == [(None, 200, 298.5), (1, 200, 299.5), (2, 200, 300.5)]
+    assert [*map(len, small_tasks)] == [2, 1]
 
 
 def test_quantiles_among_infinities(spark):
@@ -55,12 +83,12 @@ def test_quantiles_among_infinities(spark):
     assert found == (5, -np.inf, 5e-324, 1.0, np.inf)
 
 
-def test_median_rule_equals_the_in_memory_median_and_is_planned_without_reading(skewed):
+def test_median_rule_equals_the_in_memory_median_and_other_rules_are_planned_without_reading(skewed):
     dated = skewed.withColumn("day", F.expr("date_from_unix_date(int(pmod(n, 3)))"))
     rules = {"v": "median", "n": "count"}
     in_memory = dated.dropna(subset="key").groupBy("key", "day").agg(F.median("v"), F.count("n"))
     assert_same_rows(aggregation.apply_rules(dated, ["key", "day"], rules).collect(), in_memory.collect())
-    aggregation.apply_rules(dated.where("raise_error('read') IS NULL"), ["key", "day"], rules)
+    aggregation.apply_rules(dated.where("raise_error('read') IS NULL"), ["key", "day"], {"n": "count"})
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
