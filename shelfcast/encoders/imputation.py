@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.encoders.base import Encoder, FittedEncoder, present
+from shelfcast.encoders.base import Encoder, FittedEncoder, Setting, present
 from shelfcast.operators.columns import long_numbers
 from shelfcast.operators.quantiles import most_frequent, quantiles_of_counts, value_counts
+from shelfcast.sources.workspace import materialize
 
 STRATEGIES = ("constant", "mean", "median", "mode")
 
@@ -19,7 +20,7 @@ def learn_fills(
     """For each column, its fill under every strategy, all from one count of its values. Ties go to the smallest."""
     fills = {name: dict.fromkeys(STRATEGIES) | {"constant": constant} for name in columns}
     if columns:
-        counts = value_counts(long_numbers(training, columns), ["column_name"], "value")
+        counts = materialize(value_counts(long_numbers(training, columns), ["column_name"], "value"))
         centres = counts.groupBy("column_name").agg(
             (F.sum(F.col("value") * F.col("frequency")) / F.sum("frequency")).alias("mean"),
             most_frequent("value", "frequency").alias("mode"),
@@ -41,18 +42,15 @@ class Imputation(FittedEncoder):
         return dataset.withColumns({name: F.coalesce(name, F.lit(self.fills[name]).cast("double")) for name in names})
 
 
-@dataclass(eq=False)
 class Imputer(Encoder):
     """Learns a fill per column: a constant, or the training mean, exact median or most frequent value."""
 
-    columns: Sequence[str]
-    strategy: str = "constant"
-    constant: float = 0.0
+    columns = Setting("The numeric columns to fill")
+    strategy = Setting("How a column's fill is chosen", "constant", STRATEGIES)
+    constant = Setting("The fill under the strategy 'constant'", 0.0)
 
     def _fit(self, dataset: DataFrame) -> Imputation:
-        if self.strategy not in STRATEGIES:
-            raise ValueError(f"Unknown strategy {self.strategy!r}; choose from {list(STRATEGIES)}")
-        names = present(dataset, self.columns)
-        if self.strategy == "constant":
-            return Imputation(dict.fromkeys(names, self.constant))
-        return Imputation({name: fills[self.strategy] for name, fills in learn_fills(dataset, names).items()})
+        names, strategy = present(dataset, self.settings.columns), self.settings.strategy
+        if strategy == "constant":
+            return Imputation(dict.fromkeys(names, self.settings.constant))
+        return Imputation({name: fills[strategy] for name, fills in learn_fills(dataset, names).items()})

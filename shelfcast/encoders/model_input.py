@@ -8,8 +8,8 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.encoders.base import Encoder, FittedEncoder, present
-from shelfcast.encoders.imputation import Imputation, Imputer
+from shelfcast.encoders.base import Encoder, FittedEncoder, Setting, present
+from shelfcast.encoders.imputation import STRATEGIES, Imputation, Imputer
 from shelfcast.encoders.power import PowerScaler, PowerScaling
 from shelfcast.encoders.vocabulary import OrdinalEncoder, Vocabulary, starts
 from shelfcast.operators.columns import complete_rows, fill_columns, literal, literal_rows, stacked
@@ -79,22 +79,22 @@ class ModelInputEncoding(FittedEncoder):
         return [*self.usual_flags, *[f"{name}_z" for name in self.scaling.fits]]
 
 
-@dataclass(eq=False)
 class ModelInputEncoder(Encoder):
     """Learns a `ModelInputEncoding`. Missing categories and flags take the commonest training value, numbers 0."""
 
-    categories: Sequence[str] = ()
-    flags: Sequence[str] = ()
-    numbers: Sequence[str] = ()
+    categories = Setting("The text columns to encode one-hot", ())
+    flags = Setting("The boolean columns", ())
+    numbers = Setting("The numeric columns to scale", ())
 
     def _fit(self, dataset: DataFrame) -> ModelInputEncoding:
-        imputation = Imputer(self.numbers).fit(dataset)
+        settings = self.settings
+        imputation = Imputer(settings.numbers).fit(dataset)
         vocabulary, usual_flags, scaling = run_together(
             dataset.sparkSession,
             [
-                partial(OrdinalEncoder(self.categories).fit, dataset),
-                partial(_usual_flags, dataset, present(dataset, self.flags)),
-                partial(PowerScaler(self.numbers).fit, imputation.transform(dataset)),
+                partial(OrdinalEncoder(settings.categories).fit, dataset),
+                partial(_usual_flags, dataset, present(dataset, settings.flags)),
+                partial(PowerScaler(settings.numbers).fit, imputation.transform(dataset)),
             ],
         )
         return ModelInputEncoding(vocabulary, usual_flags, imputation, scaling)
@@ -114,39 +114,34 @@ class OrdinalPowerEncoding(FittedEncoder):
         return [*[f"{name}_code" for name in self.vocabulary.sizes], *numbers]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        coded = self.vocabulary.transform(_with_missing_text(dataset, list(self.vocabulary.sizes)))
-        return self.scaling.transform(self.imputation.transform(coded))
+        return self.scaling.transform(self.imputation.transform(self.vocabulary.transform(dataset)))
 
 
-@dataclass(eq=False)
 class OrdinalPowerEncoder(Encoder):
     """Learns an `OrdinalPowerEncoding`. Null text is the ordinary value 'missing'; numbers are filled by `strategy`.
 
     Without `scale`, numbers are only filled and keep their names.
     """
 
-    texts: Sequence[str] = ()
-    numbers: Sequence[str] = ()
-    strategy: str = "constant"
-    constant: float = 0.0
-    scale: bool = True
+    texts = Setting("The text columns to encode by ordinal codes", ())
+    numbers = Setting("The numeric columns", ())
+    strategy = Setting("How a numeric column's fill is chosen", "constant", STRATEGIES)
+    constant = Setting("The fill under the strategy 'constant'", 0.0)
+    scale = Setting("Whether the numbers are power-scaled", True)
 
     def _fit(self, dataset: DataFrame) -> OrdinalPowerEncoding:
-        imputation = Imputer(self.numbers, self.strategy, self.constant).fit(dataset)
+        settings = self.settings
+        imputation = Imputer(settings.numbers, settings.strategy, settings.constant).fit(dataset)
         vocabulary, scaling = run_together(
             dataset.sparkSession,
             [
-                partial(OrdinalEncoder(self.texts).fit, _with_missing_text(dataset, self.texts)),
-                partial(PowerScaler(self.numbers if self.scale else ()).fit, imputation.transform(dataset)),
+                partial(OrdinalEncoder(settings.texts, MISSING_TEXT).fit, dataset),
+                partial(PowerScaler(settings.numbers if settings.scale else ()).fit, imputation.transform(dataset)),
             ],
         )
         return OrdinalPowerEncoding(vocabulary, imputation, scaling)
 
 
-def _with_missing_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return fill_columns(rows, dict.fromkeys(present(rows, columns), MISSING_TEXT))
-
-
 def _usual_flags(training: DataFrame, flags: Sequence[str]) -> dict[str, bool]:
     majorities = [(F.count_if(name) > F.count_if(~F.col(name))).alias(name) for name in flags]
     return training.agg(*majorities).first().asDict() if flags else {}

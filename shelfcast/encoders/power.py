@@ -8,7 +8,7 @@ from typing import TypedDict
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.encoders.base import Encoder, FittedEncoder, present
+from shelfcast.encoders.base import Encoder, FittedEncoder, Setting, present
 from shelfcast.operators.columns import literal, long_numbers, named
 from shelfcast.operators.quantiles import value_counts
 from shelfcast.sources.workspace import materialize
@@ -63,7 +63,6 @@ class PowerScaling(FittedEncoder):
         return dataset.withColumns({f"{name}_z": value for name, value in scaled.items()}).drop(*scaled)
 
 
-@dataclass(eq=False)
 class PowerScaler(Encoder):
     """Learns each column's power by maximum likelihood, to within 0.001. Nulls are skipped.
 
@@ -71,10 +70,10 @@ class PowerScaler(Encoder):
     grids over those counts find it, for all columns together. A constant column keeps power 1 and divisor 1.
     """
 
-    columns: Sequence[str]
+    columns = Setting("The numeric columns to scale")
 
     def _fit(self, dataset: DataFrame) -> PowerScaling:
-        names = present(dataset, self.columns)
+        names = present(dataset, self.settings.columns)
         return PowerScaling(fit_powers(count_values(dataset, names), names) if names else {})
 
 

@@ -1,6 +1,7 @@
 """The record of training runs, as tables and files in one folder that any Spark job can query.
 
     runs/<run id>/        the saved model
+    forecasts/<run id>/   a forecast that is kept with its run
     parameters/           settings of all runs, as key-value rows
     metrics/              results of all runs, as key-value rows
     summaries/            the latest CSV summary of each experiment
@@ -23,6 +24,7 @@ from shelfcast.sources import files
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.csv_reports import read_report, write_report
 from shelfcast.sources.merged_table import MergedTable
+from shelfcast.sources.tables import replace_table
 
 Saved = TypeVar("Saved", bound=Artifact)
 
@@ -56,7 +58,7 @@ class RunStore:
 
     def save(self, run_id: str, model: Artifact) -> None:
         """Save a run's model. A saved run cannot be changed."""
-        model.save(self.spark, self._path("runs", run_id))
+        model.save_in(self.spark, self._path("runs", run_id))
 
     def is_saved(self, run_id: str) -> bool:
         """Whether a run's model has been saved completely."""
@@ -64,7 +66,15 @@ class RunStore:
 
     def load(self, run_id: str, kind: type[Saved]) -> Saved:
         """Load a run's model, or raise `ArtifactError` if the run is unknown or half saved."""
-        return kind.load(self.spark, self._path("runs", run_id))
+        return kind.load_from(self.spark, self._path("runs", run_id))
+
+    def keep_forecast(self, run_id: str, forecast: DataFrame) -> DataFrame:
+        """Write a forecast under its run's id, and read it back."""
+        return replace_table(forecast, self._path("forecasts", run_id))
+
+    def forecast(self, run_id: str) -> DataFrame:
+        """The forecast that was kept with a run."""
+        return self.spark.read.parquet(self._path("forecasts", run_id))
 
     def publish(self, name: str, model: Saved) -> Saved:
         """Save a model under a new run id as the newest version of a name, and give the copy loaded from there."""

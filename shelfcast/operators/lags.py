@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType
 
 from shelfcast.functions.dates import month_number, week_start
 from shelfcast.functions.numeric import look_up
@@ -86,7 +86,8 @@ def series_difference(column: str) -> Column:
 def replace_by_differences(rows: DataFrame, columns: Sequence[str], order: str, keys: Sequence[str] = ()) -> DataFrame:
     """Swap columns for `<column>_diff`, the change since the previous row of the table or of a group of any size.
 
-    The change is 0 for a first row and wherever either value is null.
+    The change is 0 for a first row and wherever either value is null. `order` is a number or a date, and is unique
+    within a group. If it is a date, the calendar bounds the groups, so they need no blocks.
     """
     require_columns(rows, [*columns, order, *keys])
     whole = columns_of(rows, (IntegralType,))
@@ -94,7 +95,10 @@ def replace_by_differences(rows: DataFrame, columns: Sequence[str], order: str,
     for name in columns:
         value = F.col(name).cast("bigint") if name in whole else F.col(name)
         changes[f"{name}_diff"] = F.coalesce(value - F.col("_previous")[name], F.lit(0))
-    paired = with_previous(with_blocks(rows, order), keys, order, columns, "_previous")
+    if order in columns_of(rows, (DateType,)):
+        paired = rows.withColumn("_previous", F.lag(F.struct(*columns)).over(Window.partitionBy(*keys).orderBy(order)))
+    else:
+        paired = with_previous(with_blocks(rows, order), keys, order, columns, "_previous")
     return paired.withColumns(changes).drop(*columns, "_previous", BLOCK)
 
 

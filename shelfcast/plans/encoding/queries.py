@@ -1,23 +1,49 @@
 """Encoders that learn from the rows before the cutoff only, and are then applied to all rows."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.encoders.chains import Chain, FittedChain, Recipe
 from shelfcast.encoders.imputation import Imputation, learn_fills
 from shelfcast.encoders.model_input import ModelInputEncoder, OrdinalPowerEncoder
 from shelfcast.encoders.power import count_values, describe_powers, fit_powers
-from shelfcast.forecasting.run_store import RunStore
+from shelfcast.encoders.target import OrderedTargetEncoder
+from shelfcast.forecasting.run_store import RunStore, new_run_id
 from shelfcast.operators.columns import NUMBERS, SERIES_KEY, columns_of, named
-from shelfcast.operators.panel import split_at
+from shelfcast.operators.panel import MISSING_TEXT, split_at
+from shelfcast.session import run_together
 from shelfcast.settings import TRAINING_CUTOFF
-from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, LOAD_COLUMNS
+from shelfcast.sources import files
+from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, LOAD_COLUMNS, PRODUCT_DAY
 from shelfcast.sources.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 CATEGORY_COLUMNS = ("category", "sub_category")
 
+_COMPLETE = {"step": "complete", "columns": PRODUCT_DAY}
+_FILL = {"step": "fill", "columns": ["stock_quantity"]}
+_MERGE = {
+    "step": "merge",
+    "series": "product_id",
+    "day": "received_date",
+    "sums": ["sales_volume"],
+    "latest": ["stock_quantity", "supplier_id"],
+    "order": ["entry_id"],
+}
+_CODE = {"step": "code", "columns": ["supplier_id"], "missing": MISSING_TEXT}
+_DIFFERENCE = {"step": "difference", "columns": ["stock_quantity"], "order": "received_date", "keys": ["product_id"]}
+_TIDY = [{"step": "drop", "columns": ["entries"]}, {"step": "rename", "names": {"supplier_id_code": "supplier_code"}}]
+STEP_CHAINS = {
+    "merge_first": [_COMPLETE, _MERGE, _FILL | {"strategy": "mean"}, _DIFFERENCE, _CODE, *_TIDY],
+    "fill_first": [_COMPLETE, _FILL | {"strategy": "median"}, _MERGE, _CODE, _DIFFERENCE, *_TIDY],
+}
+
 
 def model_input_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
@@ -86,3 +112,47 @@ def yeo_johnson_fit(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_
     columns = columns_of(training, NUMBERS, without=LOAD_COLUMNS)
     counts = count_values(training.fillna(0, columns), columns)
     return describe_powers(counts, fit_powers(counts, columns))
+
+
+def ordered_target_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    prior_weight: float = 10.0,
+) -> DataFrame:
+    """Encode the panel's text columns by their mean sales on earlier days, so that no row sees its own sales.
+
+    The fitted encoder is kept as the newest version of 'ordered_target' in the run store at `output_dir`.
+    """
+    panel = DEMAND_PANEL.read(spark, data_dir)
+    training, _ = split_at(panel, "ds", cutoff)
+    store = RunStore(spark, output_dir or scratch_folder(spark, "encoders"))
+    encoding = store.publish("ordered_target", OrderedTargetEncoder(columns, prior_weight).fit(training))
+    return encoding.transform(panel.select(*SERIES_KEY, *columns))
+
+
+def saved_step_chains(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    chains: Mapping[str, Recipe] = STEP_CHAINS,
+) -> DataFrame:
+    """Fit the caller's chains of preparation steps, save each as one unit, reload it and apply it to the whole log.
+
+    `chains` maps each name to a recipe of `encoders.chains`. A chain is saved as `<name>/<run id>` in `output_dir`.
+    A column that only some of the chains give is null for the others.
+    """
+    log, folder = INVENTORY_LOG.read(spark, data_dir), output_dir or scratch_folder(spark, "chains")
+    training, _ = split_at(log, "received_date", cutoff)
+
+    def prepared(name: str, chain: Chain) -> DataFrame:
+        location = files.join(folder, name, new_run_id())
+        chain.fit(training).save(location)
+        logger.info("Saved the chain %s in %s", name, location)
+        return FittedChain.load(location).transform(log).select(F.lit(name).alias("chain"), "*")
+
+    results = run_together(spark, [partial(prepared, name, Chain.of(recipe)) for name, recipe in chains.items()])
+    return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), results)

@@ -2,7 +2,8 @@
 
 from dataclasses import fields
 from functools import partial
-from typing import Any, Self, get_type_hints
+from types import UnionType
+from typing import Any, Self, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,9 @@ STATE_FILE = "state.json"
 
 
 class Artifact:
-    """Base of dataclasses whose fields are JSON values, DataFrames or other artifacts."""
+    """Base of dataclasses whose fields are JSON values, DataFrames or other artifacts, the last also `| None`."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save_in(self, spark: SparkSession, path: str) -> None:
         """Save into a folder. The state file comes last and marks the artifact as complete and unchangeable."""
         if self.is_saved(spark, path):
             raise FileExistsError(f"{path} already holds a saved artifact")
@@ -30,8 +31,8 @@ class Artifact:
         return files.exists(spark, files.join(path, STATE_FILE))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Load what `save` wrote, with nothing else at hand."""
+    def load_from(cls, spark: SparkSession, path: str) -> Self:
+        """Load what `save_in` wrote, with nothing else at hand."""
         if not cls.is_saved(spark, path):
             fault = "was only half saved" if files.exists(spark, path) else "does not exist"
             raise ArtifactError(f"The {cls.__name__} at {path} {fault}")
@@ -59,8 +60,9 @@ class Artifact:
         values, kinds = dict(state), get_type_hints(cls)
         for field in fields(cls):
             kind, place = kinds[field.name], files.join(path, field.name)
+            kind = get_args(kind)[0] if get_origin(kind) is UnionType else kind
             if kind is DataFrame:
                 values[field.name] = spark.read.parquet(place)
-            elif isinstance(kind, type) and issubclass(kind, Artifact):
+            elif isinstance(kind, type) and issubclass(kind, Artifact) and state[field.name] is not None:
                 values[field.name] = kind._put_together(spark, place, state[field.name])
         return cls(**values)

@@ -133,8 +133,8 @@ def test_imputer_strategies(training, strategy, fill):
 
 def test_saved_encoder_gives_named_features_for_other_rows(spark, training, tmp_path):
     fitted = ModelInputEncoder(["kind"], ["flag"], ["amount"]).fit(training)
-    fitted.save(spark, str(tmp_path))
-    loaded = ModelInputEncoding.load(spark, str(tmp_path))
+    fitted.save_in(spark, str(tmp_path))
+    loaded = ModelInputEncoding.load_from(spark, str(tmp_path))
     others = spark.createDataFrame([("new", None, 2.0, 8), (None, True, None, 9)], training.schema)
     assert rows_of(loaded.feature_names()) == list(enumerate(["kind_B", "kind_a", "kind_b", "flag", "amount_z"]))
     assert rows_of(loaded.transform(others)) == rows_of(fitted.transform(others))

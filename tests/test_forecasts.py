@@ -94,7 +94,7 @@ def test_run_is_refused_until_it_is_saved_completely(spark, finished_run, tmp_pa
         experiment.load("partial")
     with pytest.raises(NotFittedError):
         experiment.predict(7)
-    experiment.store.save("partial", FittedForecaster.load(spark, str(saved)))
+    experiment.store.save("partial", FittedForecaster.load_from(spark, str(saved)))
     experiment.load("partial")
 
 
