@@ -43,8 +43,8 @@ def test_odd_rows(spark, identifier):
 
 def test_a_reloaded_identifier_gives_the_same_scores_with_joined_words(spark, identifier, tmp_path):
     table = corpora.documents(spark, [text for _, text, language in LESSONS if language])
-    identifier.save(spark, str(tmp_path))
-    joined = LanguageIdentifier.load(spark, str(tmp_path)).predict(table, broadcast_scores=2)
+    identifier.save_in(spark, str(tmp_path))
+    joined = LanguageIdentifier.load_from(spark, str(tmp_path)).predict(table, broadcast_scores=2)
     assert_same_rows(joined.collect(), identifier.predict(table).collect())
 
 
