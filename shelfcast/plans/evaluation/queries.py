@@ -9,6 +9,7 @@ from shelfcast.forecasting.run_reports import metric_rows, summary_rows
 from shelfcast.forecasting.run_store import RunStore, new_run_id
 from shelfcast.functions import metrics
 from shelfcast.operators import evaluation
+from shelfcast.operators.model_selection import ScaledError, select_models
 from shelfcast.sources.tables import BACKTEST_FORECASTS, DELIVERED_MODELS, DEMAND_PANEL, MODEL_FORECASTS, RUN_CONFIGS
 from shelfcast.sources.workspace import materialize, scratch_folder
 
@@ -90,6 +91,12 @@ def cv_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cross_validation_winners(BACKTEST_FORECASTS.read(spark, data_dir), SELECTION_METRICS)
 
 
+def scaled_error_selection(spark: SparkSession, data_dir: str, season_days: int = 7) -> DataFrame:
+    """Name each series' best model by MASE: its cross-validation error over that of repeating the week before."""
+    metric = ScaledError(DEMAND_PANEL.read(spark, data_dir), season_days)
+    return select_models(BACKTEST_FORECASTS.read(spark, data_dir), metric)
+
+
 def champion_forecast(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
     """Publish for each series the forecast of the model that won its cross-validation, with the 90% interval."""
     backtest = BACKTEST_FORECASTS.read(spark, data_dir)
