@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.feature_history import next_day_features, with_known_features
 from shelfcast.functions.dates import date_parts, day_classification, is_national_holiday, month_name
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
 from shelfcast.functions.text import tokens, whole_number
@@ -17,9 +18,10 @@ from shelfcast.operators.horizon import days_from, future_days, with_day_flags,
 from shelfcast.operators.panel import fill_calendar, fill_static, merge_periods, split_at
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS, STATISTIC_DESCRIPTIONS, with_reorder_policy
 from shelfcast.operators.seasons import listed_months, with_season_flag
-from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
+from shelfcast.settings import MONTH_HORIZON, SERIES_BUCKETS, TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources import files
 from shelfcast.sources.column_dictionary import with_comments
+from shelfcast.sources.series_table import SeriesTable
 from shelfcast.sources.tables import (
     DEMAND_PANEL,
     INVENTORY_LOG,
@@ -220,3 +222,26 @@ def future_stock_lags(
     """Continue the stock lag features from the history into the forecast week."""
     history, future = _planned_stock(DEMAND_PANEL.read(spark, data_dir), cutoff, horizon)
     return lags.continue_lags(history, future, "stock_quantity")
+
+
+def feature_history_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    buckets: int = SERIES_BUCKETS,
+    load_name: str | None = None,
+) -> DataFrame:
+    """Keep the panel stored by series, and give each log entry the sales and stock features known before its day.
+
+    The history in `output_dir` gets the panel as two loads, before the cutoff and from it on. With a `load_name`,
+    the panel is one further load. A load that is already in is skipped.
+    """
+    history = SeriesTable(spark, output_dir or scratch_folder(spark, "history"), buckets)
+    panel = DEMAND_PANEL.read(spark, data_dir)
+    halves = dict(zip((f"before {cutoff}", f"from {cutoff}"), split_at(panel, "ds", cutoff)))
+    for name, rows in ({load_name: panel} if load_name else halves).items():
+        history.add(name, rows)
+    entries = INVENTORY_LOG.read(spark, data_dir).select("entry_id", *PRODUCT_DAY)
+    features = {"y_lag1": F.col("y"), **next_day_features("stock_quantity", "stock")}
+    return with_known_features(entries, history.read(), *PRODUCT_DAY, features)
