@@ -8,15 +8,25 @@ from typing import Any, NoReturn
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotFittedError
 from shelfcast.forecasting.features import Inputs, describe_days, past_features, recent_history, scale_of
-from shelfcast.forecasting.learners import DEFAULT_MODELS, NO_CHANGE, ModelArrays, is_late, scorer, to_arrays, train
+from shelfcast.forecasting.history import by_series
+from shelfcast.forecasting.learners import (
+    DEFAULT_MODELS,
+    ModelArrays,
+    Models,
+    checked_models,
+    is_late,
+    scorer,
+    to_arrays,
+    train_models,
+    with_prediction,
+)
 from shelfcast.forecasting.weekday_effects import WeekdayEffects
-from shelfcast.operators.columns import SERIES_KEY, complete_rows, require_columns
+from shelfcast.operators.columns import SERIES_KEY, complete_rows, named, require_columns
 from shelfcast.operators.horizon import future_days, with_day_flags, with_planned_values
 from shelfcast.operators.lags import in_series
 from shelfcast.session import run_together
@@ -79,20 +89,23 @@ class FittedForecaster(Artifact):
 
 @dataclass
 class Forecaster:
-    """Which models to train (see `learners.DEFAULT_MODELS`), and on which columns.
+    """Which models to train, and on which columns; see `learners.train_models`.
 
-    MLlib samples within partitions, so `training_partitions` is a setting of the run like its seeds: the same number
-    gives the same trees on any cluster. Choose about one for every million rows of history.
+    `training_partitions` concerns tree models only, and is a setting of the run like its seeds: the same number
+    gives the same trees on any cluster.
     """
 
-    models: Mapping[str, Mapping[str, Any]] = field(default_factory=lambda: dict(DEFAULT_MODELS))
+    models: Models = field(default_factory=lambda: dict(DEFAULT_MODELS))
     inputs: Inputs = field(default_factory=Inputs)
     training_partitions: int = TRAINING_PARTITIONS
 
+    def __post_init__(self) -> None:
+        self.models = checked_models(self.models)
+
     @classmethod
     def of(cls, *names: str, **settings: Any) -> "Forecaster":
         """A forecaster with some of the default models."""
-        return cls({name: DEFAULT_MODELS[name] for name in names}, **settings)
+        return cls(checked_models(names), **settings)
 
     def predict(self, horizon: int) -> NoReturn:
         """Refuse to forecast: nothing has been learned yet."""
@@ -101,52 +114,41 @@ class Forecaster:
     def fit(self, history: DataFrame) -> FittedForecaster:
         """Train every model on a panel. Where it has nothing to learn from, the models predict each series' level."""
         spark = history.sparkSession
-        (effects, names, examples), recent = run_together(
-            spark, [partial(self._examples, history), lambda: materialize(recent_history(history, self.inputs))]
+        (effects, names, trained), recent = run_together(
+            spark, [partial(self._train, history), lambda: materialize(recent_history(history, self.inputs))]
         )
-
-        def arrays_of(settings: Mapping[str, Any]) -> ModelArrays:
-            return NO_CHANGE if examples is None else to_arrays(spark, train(examples, settings))
-
-        trained = run_together(spark, [partial(arrays_of, settings) for settings in self.models.values()])
-        settings = {name: dict(values) for name, values in self.models.items()}
-        models = dict(zip(self.models, trained))
+        settings, models = dict(self.models), to_arrays(spark, trained)
         return FittedForecaster(self.inputs, settings, self.training_partitions, names, effects, models, recent)
 
     def score_next_days(self, history: DataFrame, later: DataFrame) -> DataFrame:
         """Train on a history, then predict each later row from the actuals of the days before it."""
-        effects, _, examples = self._examples(history)
+        effects, _, trained = self._train(history)
         recent = recent_history(history, self.inputs)
         timeline = later.withColumn("_later", F.lit(True)).unionByName(recent, allowMissingColumns=True)
-        days = _with_vector(describe_days(timeline, self.inputs, effects).where("_later"))
-        if examples is None:
-            return days.select(*later.columns, *[F.col("level").alias(name) for name in self.models])
-        trainings = [partial(train, examples, settings) for settings in self.models.values()]
-        trained: list[Model] = run_together(history.sparkSession, trainings)
-        for name, model in zip(self.models, trained):
-            days = model.setPredictionCol(name).transform(days)
+        days = describe_days(timeline, self.inputs, effects).where("_later")
+        for name, model in trained.items():
+            days = with_prediction(days, _features(), model, name)
         level = F.col("level")
         predictions = [(level + scale_of(level) * F.col(name)).alias(name) for name in self.models]
         return days.select(*later.columns, *predictions)
 
-    def _examples(self, history: DataFrame) -> tuple[WeekdayEffects, list[str], DataFrame | None]:
-        """The category encoding, the feature names and the stored training rows, if there are any."""
+    def _train(self, history: DataFrame) -> tuple[WeekdayEffects, list[str], dict[str, Model | ModelArrays]]:
+        """The category encoding, the feature names and the models."""
         require_columns(history, self.inputs.columns)
         effects = WeekdayEffects.learn(history, self.inputs.target, self.inputs.categories)
         target, level = F.col(self.inputs.target), F.col("level")
-        dealt = history.select(self.inputs.columns).repartition(self.training_partitions, "unique_id")
-        seen = dealt.withColumns({"_values_so_far": F.count(target).over(in_series()), "is_late": is_late()})
-        days = describe_days(seen, self.inputs, effects)
+        marks = {"_values_so_far": F.count(target).over(in_series()), "is_late": is_late()}
+        days = describe_days(by_series(history.select(self.inputs.columns)).withColumns(marks), self.inputs, effects)
         # Weighing by scale keeps small series, whose relative errors are large, from outvoting the others.
-        label, weight = (target - level) / scale_of(level), scale_of(level)
-        usable = _with_vector(complete_rows(days, self.inputs.target).where(F.col("_values_so_far") > 1))
-        ordered = usable.repartition(self.training_partitions, "unique_id").sortWithinPartitions(SERIES_KEY)
-        examples = materialize(ordered.select("features", "is_late", label.alias("label"), weight.alias("weight")))
-        return effects, days.select("past.*", "given.*").columns, None if examples.isEmpty() else examples
+        figures = {"features": _features(), "label": (target - level) / scale_of(level), "weight": scale_of(level)}
+        usable = complete_rows(days, self.inputs.target).where(F.col("_values_so_far") > 1)
+        examples = usable.select(*SERIES_KEY, "is_late", *named(figures))
+        trained = train_models(examples, F.col("features"), self.models, self.training_partitions)
+        return effects, days.select("past.*", "given.*").columns, trained
 
 
-def _with_vector(days: DataFrame) -> DataFrame:
-    return days.withColumn("features", array_to_vector(F.array("past.*", "given.*")))
+def _features() -> Column:
+    return F.array("past.*", "given.*")
 
 
 def _forecast_batches(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import SERIES_KEY
+from shelfcast.session import shuffle_partitions
 
 
 def history_before(panel: DataFrame, cutoff: date) -> DataFrame:
@@ -13,6 +14,11 @@ def history_before(panel: DataFrame, cutoff: date) -> DataFrame:
     return panel.where(F.col("ds") < cutoff).fillna(0.0, ["y"])
 
 
+def by_series(panel: DataFrame) -> DataFrame:
+    """Deal whole series to all of the session's tasks. Features cost far more than the few bytes of a row suggest."""
+    return panel.repartition(shuffle_partitions(panel.sparkSession), "unique_id")
+
+
 def with_actuals(forecasts: DataFrame, panel: DataFrame, since: date, column: str = "y") -> DataFrame:
     """Add the panel's value for each forecast day, null where unknown. Only rows from `since` on are read."""
     return forecasts.join(panel.where(F.col("ds") >= since).select(*SERIES_KEY, column), SERIES_KEY, "left")

@@ -4,19 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import complete_rows, literal_rows, stacked
-from shelfcast.operators.joins import attach_group_figures, join_groups
+from shelfcast.encoders.target import daily_totals, days_so_far, value_key
+from shelfcast.operators.as_of import timelines, volume_of, with_earlier_figures
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.workspace import materialize
 
-SCHEMA = "column_name string, value string, row_count bigint, effects map<string, double>"
-
-# The table is broadcast only while its measured size, with this much on top per category, stays under the limit.
+# The table is broadcast only while its measured size stays under this limit.
 BROADCAST_BYTES = 64 * 2**20
-ENTRY_OVERHEAD_BYTES = 200
 
 # Rounding keeps the order in which tasks add up a mean from reaching the models.
 EFFECT_DECIMALS = 9
@@ -24,35 +21,29 @@ EFFECT_DECIMALS = 9
 
 @dataclass
 class WeekdayEffects(Artifact):
-    """One row per category column and value, null included, with an effect for each weekday that it was seen on."""
+    """A timeline per category column and value, null included, of the seven effects as they stood after each day."""
 
     table: DataFrame
     volume: int
 
     @classmethod
     def learn(cls, history: DataFrame, target: str, categories: Sequence[str]) -> Self:
-        """Measure each weekday's mean target against the mean of the category's weekdays."""
-        if not categories:
-            return cls(literal_rows(history.sparkSession, [], SCHEMA), 0)
-        key = ["column_name", "value"]
-        values = stacked({"column_name": name, "value": F.col(name).cast("string")} for name in categories)
-        days = complete_rows(history, target).select(values, F.dayname("ds").alias("day"), F.col(target).alias("y"))
-        weekdays = days.groupBy(*key, "day").agg(F.avg("y").alias("mean"), F.count("*").alias("rows"))
-        level = F.avg("mean").over(Window.partitionBy(key))
-        effect = F.round((F.col("mean") - level) / (F.abs(level) + 1), EFFECT_DECIMALS)
-        effects = F.map_from_entries(F.collect_list(F.struct("day", "effect"))).alias("effects")
-        weeks = weekdays.withColumn("effect", effect).groupBy(key).agg(F.sum("rows").alias("row_count"), effects)
-        table = materialize(weeks)
-        volume = F.sum(F.zeroifnull(F.octet_length("value")) + ENTRY_OVERHEAD_BYTES)
-        return cls(table, table.agg(volume).first()[0] or 0)
+        """Measure each weekday's mean target so far against the mean of the category's weekdays."""
+        days = daily_totals(history if categories else history.limit(0), categories or [None], target, "ds")
+        amounts, counts = (
+            [F.sum(F.when(F.weekday("day") == weekday, F.col(name))).over(days_so_far()) for weekday in range(7)]
+            for name in ("amount", "rows")
+        )
+        measured = days.withColumn("means", F.array([*map(F.try_divide, amounts, counts)]))
+        known = F.array_compact("means")
+        level = F.aggregate(known, F.lit(0.0), lambda total, mean: total + mean) / F.size(known)
+        effects = F.transform("means", lambda mean: F.round((mean - level) / (F.abs(level) + 1), EFFECT_DECIMALS))
+        table = materialize(timelines(measured, F.col("key"), "day", {"effects": effects}))
+        return cls(table, volume_of(table, 7))
 
     def attach(self, days: DataFrame, category: str) -> DataFrame:
-        """Add `<category>_weekday_effect` to panel rows. It is null for a category or weekday not seen in training."""
-        entries = self.table.where(F.col("column_name") == category).drop("column_name")
-        lookup = entries.toDF("_value", "_rows", "_effects")
-        keyed = days.withColumn("_value", days[category].cast("string"))
-        if self.volume <= BROADCAST_BYTES:
-            joined = join_groups(keyed, F.broadcast(lookup), ["_value"], "left")
-        else:
-            joined = attach_group_figures(keyed, lookup, ["_value"], "_rows", ["unique_id"])
-        return joined.select(*days.columns, F.col("_effects")[F.dayname("ds")].alias(f"{category}_weekday_effect"))
+        """Add `<category>_weekday_effect` to panel rows, from earlier days only. It is null where those show none."""
+        own, is_small = self.table.where(F.col("key.column_name") == category), self.volume <= BROADCAST_BYTES
+        known = with_earlier_figures(days, own, value_key(category), "ds", "_known", is_small, ["unique_id"])
+        effect = F.col("_known.effects")[F.weekday("ds")]
+        return known.select(*days.columns, effect.alias(f"{category}_weekday_effect"))

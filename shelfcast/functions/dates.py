@@ -1,7 +1,9 @@
 """Calendar parts, periods and holidays. None of them depends on the locale or the time zone."""
 
+import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ WEEKEND_DAYS = DAY_NAMES[5:]
 FIXED_HOLIDAYS = ((1, 1), (4, 21), (5, 1), (9, 7), (10, 12), (11, 2), (11, 15), (12, 25))
 HOLIDAYS_SINCE = {(11, 20): 2024}
 
+# A Monday that opens a year, so that weeks, months and quarters counted from it are those of the calendar.
+PERIOD_ANCHOR = date(2024, 1, 1)
+
 
 def month_name(day: Column) -> Column:
     """The English name of the month."""
@@ -38,28 +43,66 @@ def month_start(day: Column) -> Column:
     return F.trunc(day.cast("date"), "month")
 
 
-def hour_start(moment: Column) -> Column:
-    """The full hour of a timestamp without time zone."""
-    return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), F.lit(0), F.lit(0))
-
-
 def month_number(day: Column) -> Column:
     """A running count of months, so that neighbouring months differ by one across the turn of a year."""
     return F.year(day) * 12 + F.month(day)
 
 
-class Frequency(NamedTuple):
-    """The start of the period that holds a moment, and the interval from one period to the next."""
-
-    start: Callable[[Column], Column]
-    interval: str
+@dataclass(frozen=True)
+class Frequency:
+    """Periods of a whole number of hours, days, business days or months, one of which opens at `PERIOD_ANCHOR`.
+
+    A weekend belongs to the business day before it. Hours are those of timestamps without time zone.
+    """
+
+    unit: str
+    multiple: int = 1
+
+    def number(self, moment: Column) -> Column:
+        """A running count of the periods, which is 0 for that of the anchor."""
+        anchor = F.lit(PERIOD_ANCHOR)
+        units = F.datediff(moment.cast("date"), anchor)
+        if self.unit == "hour":
+            units = 24 * units + F.hour(moment)
+        elif self.unit == "business_day":
+            units = 5 * F.floor(units / 7) + F.weekday(moment) - F.greatest(F.weekday(moment) - 4, F.lit(0))
+        elif self.unit == "month":
+            units = month_number(moment) - month_number(anchor)
+        return F.floor(units / self.multiple).cast("int")
+
+    def opening(self, number: Column) -> Column:
+        """The start of the period with a `number`."""
+        anchor, units = F.lit(PERIOD_ANCHOR), number * self.multiple
+        if self.unit == "hour":
+            return anchor.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), units)
+        if self.unit == "business_day":
+            return F.date_add(anchor, units + 2 * F.floor(units / 5).cast("int"))
+        return F.add_months(anchor, units) if self.unit == "month" else F.date_add(anchor, units)
+
+    def start(self, moment: Column) -> Column:
+        """The start of the period that holds a moment."""
+        return moment.cast("date") if self == Frequency("day") else self.opening(self.number(moment))
+
+    def previous(self, start: Column) -> Column:
+        """The start of the period before."""
+        return self.opening(self.number(start) - 1)
+
+    def starts(self, first: Column, last: Column) -> Column:
+        """The list of the periods' starts from one to another."""
+        if self.unit == "business_day":
+            return F.transform(F.sequence(self.number(first), self.number(last)), self.opening)
+        return F.sequence(first, last, F.expr(f"INTERVAL '{self.multiple}' {self.unit}"))
 
 
 FREQUENCIES = {
-    "hour": Frequency(hour_start, "INTERVAL '1' HOUR"),
-    "day": Frequency(lambda moment: moment.cast("date"), "INTERVAL '1' DAY"),
-    "week": Frequency(week_start, "INTERVAL '7' DAY"),
-    "month": Frequency(month_start, "INTERVAL '1' MONTH"),
+    "hour": Frequency("hour"),
+    "day": Frequency("day"),
+    "business_day": Frequency("business_day"),
+    "week": Frequency("day", 7),
+    "fortnight": Frequency("day", 14),
+    "month": Frequency("month"),
+    "quarter": Frequency("month", 3),
+    "year": Frequency("month", 12),
 }
 
 DATE_PARTS: dict[str, Callable[[Column], Column]] = {
@@ -80,10 +123,12 @@ DATE_PARTS: dict[str, Callable[[Column], Column]] = {
 
 
 def frequency_named(name: str) -> Frequency:
-    """The frequency 'hour', 'day', 'week' or 'month'."""
-    if name not in FREQUENCIES:
-        raise ValueError(f"Unknown frequency {name!r}; choose from {list(FREQUENCIES)}")
-    return FREQUENCIES[name]
+    """One of the `FREQUENCIES`, or a whole multiple of one, such as '3 days' or '2 quarters'."""
+    parts = re.fullmatch(r"(?:([1-9][0-9]*) )?([a-z_]+?)s?", name)
+    if not parts or parts[2] not in FREQUENCIES:
+        raise ValueError(f"Unknown frequency {name!r}; choose from {list(FREQUENCIES)} or a multiple like '2 weeks'")
+    single = FREQUENCIES[parts[2]]
+    return Frequency(single.unit, single.multiple * int(parts[1] or 1))
 
 
 def date_parts(day: Column, names: Sequence[str]) -> dict[str, Column]:

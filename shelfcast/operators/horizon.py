@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_national_holiday
 from shelfcast.operators.aggregation import latest_rows
-from shelfcast.operators.columns import SERIES_KEY
+from shelfcast.operators.columns import SERIES_KEY, require_columns
 from shelfcast.operators.panel import fill_both_ways
 from shelfcast.operators.seasons import with_season_flag
 
@@ -32,10 +32,21 @@ def future_days(history: DataFrame, horizon: int, attributes: Sequence[str] = ()
     return with_steps(origins, horizon).select(*SERIES_KEY, "step", "last_ds", *attributes)
 
 
+def with_plan(future: DataFrame, plan: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the values that a plan gives for future days. Equal rows count once, and rows that disagree are an error."""
+    require_columns(plan, [*SERIES_KEY, *columns])
+    if not columns:
+        return future
+    values = F.struct(*columns)
+    days = plan.groupBy(SERIES_KEY).agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+    conflict = F.concat_ws(" ", F.lit("The plan has rows that disagree for"), F.struct(SERIES_KEY).cast("string"))
+    agreed = F.when(F.col("_least") != F.col("_greatest"), F.raise_error(conflict)).otherwise(F.col("_least"))
+    return future.join(days, SERIES_KEY, "left").withColumn("_plan", agreed).select(*future.columns, "_plan.*")
+
+
 def with_planned_values(future: DataFrame, plan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the values that a plan gives for future days, filling its gaps from the series' other future days."""
-    planned = future.join(plan.select(*SERIES_KEY, *columns), SERIES_KEY, "left")
-    return fill_both_ways(planned, *SERIES_KEY, columns)
+    """`with_plan`, with the plan's gaps filled from the series' other future days."""
+    return fill_both_ways(with_plan(future, plan, columns), *SERIES_KEY, columns)
 
 
 def with_day_flags(future: DataFrame, sheet: DataFrame | None) -> DataFrame:

@@ -145,7 +145,7 @@ def expand(
             return once
         return "_period" if name == day else quoted(name)
 
-    dense = stretches.withColumn("_period", F.explode(F.sequence(day, "until", _step(frequency))))
+    dense = stretches.withColumn("_period", F.explode(_periods(day, frequency)))
     return dense.selectExpr([f"{value(name)} AS {quoted(name)}" for name in stretches.columns if name != "until"])
 
 
@@ -201,8 +201,8 @@ def fill_static(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_columns(filled, dict.fromkeys(columns_of(attributes, TEXTS), UNKNOWN_TEXT))
 
 
-def _step(frequency: str) -> Column:
-    return F.expr(frequency_named(frequency).interval)
+def _periods(day: str, frequency: str) -> Column:
+    return frequency_named(frequency).starts(F.col(day), F.col("until"))
 
 
 def _restrict_to(merged: DataFrame, known: DataFrame, series: str, day: str, span: Column) -> DataFrame:
@@ -218,22 +218,22 @@ def _stretches(
     ordered = Window.partitionBy(series).orderBy(day)
     so_far = f"OVER (PARTITION BY {quoted(series)} ORDER BY {quoted(day)} ROWS UNBOUNDED PRECEDING)"
     carried = {name: F.expr(f"last({quoted(name)}) IGNORE NULLS {so_far}") for name in carry}
-    until = F.coalesce(F.lead(day).over(ordered) - _step(frequency), day if span is None else span["last"])
+    previous = frequency_named(frequency).previous(F.col(day))
+    until = F.coalesce(F.lead(previous).over(ordered), day if span is None else span["last"])
     if span is None:
         return observed.withColumns({**carried, "until": until})
 
     starts_late = (F.row_number().over(ordered) == 1) & (F.col(day) > span["first"])
     marked = observed.withColumns({**carried, "until": until, "_gap_start": F.when(starts_late, span["first"])})
     doubled = marked.selectExpr("*", "explode(if(_gap_start IS NULL, array(false), array(true, false))) AS _is_gap")
-    gap_end = f"{quoted(day)} - {frequency_named(frequency).interval}"
-    in_gap, names = {series: quoted(series), day: "_gap_start", "until": gap_end}, [*observed.columns, "until"]
+    in_gap, names = {series: quoted(series), day: "_gap_start", "until": "_gap_end"}, [*observed.columns, "until"]
     values = [f"if(_is_gap, {in_gap.get(name, 'NULL')}, {quoted(name)})" for name in names]
-    return doubled.selectExpr(values).toDF(*names)
+    return doubled.withColumn("_gap_end", previous).selectExpr(values).toDF(*names)
 
 
 def _usual_values(stretches: DataFrame, series: str, day: str, columns: Sequence[str], frequency: str) -> DataFrame:
     """Per series, the array `_usual` with each column's most frequent value, weighing rows by their periods."""
-    periods = F.size(F.sequence(day, "until", _step(frequency))).alias("periods")
+    periods = F.size(_periods(day, frequency)).alias("periods")
     values = F.posexplode(F.array([F.expr(f"double({quoted(name)})") for name in columns])).alias("index", "value")
     return (
         stretches.select("*", periods)

@@ -17,17 +17,21 @@ from shelfcast.forecasting.features import Inputs
 from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before, with_actuals
 from shelfcast.forecasting.intervals import with_intervals
-from shelfcast.forecasting.learners import DEFAULT_MODELS
+from shelfcast.forecasting.joint import JointAutoregression
+from shelfcast.forecasting.learners import DEFAULT_MODELS, Models, checked_models
 from shelfcast.forecasting.log_pipeline import LogPipeline
+from shelfcast.forecasting.periods import PERIOD_LAGS, period_forecasts
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
 from shelfcast.forecasting.validation import validate_and_forecast
+from shelfcast.functions.dates import frequency_named
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import total
 from shelfcast.operators.aggregation import latest_value
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
 from shelfcast.operators.evaluation import cross_validation_winners, winning_forecasts
 from shelfcast.operators.horizon import days_from
+from shelfcast.operators.lags import DEFAULT_LAGS
 from shelfcast.operators.panel import split_at
 from shelfcast.session import run_together
 from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, TRAINING_PARTITIONS, WEEK_HORIZON
@@ -58,6 +62,12 @@ NAMED_RUNS = {
         "static_columns": ["shelf_life_days"],
     },
 }
+NAMED_MODELS = {
+    "ridge_light": {"learner": "ridge", "penalty": 1},
+    "ridge_heavy": {"learner": "ridge", "penalty": 10_000},
+    "stumps": {"learner": "random_forest", "numTrees": 3, "maxDepth": 1, "seed": 7},
+    "boosted": {"learner": "boosted_trees", "maxIter": 20, "maxDepth": 5, "stepSize": 0.2, "seed": 7},
+}
 
 
 def forecast_run(
@@ -73,11 +83,13 @@ def forecast_run(
     inputs: Mapping[str, Any] | None = None,
     parameters: Mapping[str, Any] | None = None,
     training_partitions: int = TRAINING_PARTITIONS,
+    own_models: Models | None = None,
 ) -> DataFrame:
     """Train four models on all series, forecast, score them and name the best, all recorded under a new run id.
 
     The run is saved in the run store at `output_dir` and becomes the newest version of the model `name`.
     `inputs` overrides fields of `features.Inputs`, and `parameters` are logged with the run's own settings.
+    `own_models`, with settings like those of `learners.DEFAULT_MODELS`, are trained in place of `models`.
     With a `run_id`, or 'newest', that saved run is loaded and scored instead.
     """
     store = RunStore(spark, output_dir or scratch_folder(spark, "runs"))
@@ -87,7 +99,7 @@ def forecast_run(
         experiment.load(store.registered_run(name) if run_id == "newest" else run_id)
         forecasts = materialize(experiment.predict(horizon))
     else:
-        forecaster = Forecaster.of(*models, inputs=Inputs(**inputs or {}), training_partitions=training_partitions)
+        forecaster = Forecaster(checked_models(own_models or models), Inputs(**inputs or {}), training_partitions)
         experiment.train(history_before(panel, cutoff), forecaster)
         save = partial(experiment.save, run_name, parameters)
         forecasts, _ = run_together(spark, [lambda: materialize(experiment.predict(horizon)), save])
@@ -183,12 +195,35 @@ def configured_forecast_runs(
         logger.info("Saved the run %s as %s in %s", settings.run_name, run_id, store.root)
         run = store.load(run_id, ConfiguredRun)
         future = with_weather(run.future_days().join(days_from(panel, cutoff, settings.horizon), SERIES_KEY, "left"))
-        yhat = F.col(settings.models[0]).alias("yhat")
+        yhat = F.col(next(iter(settings.models))).alias("yhat")
         return run.predict(future).select(F.lit(settings.run_name).alias("run_name"), *SERIES_KEY, yhat)
 
     return reduce(DataFrame.union, map(forecast, [RunSettings(name, **fields) for name, fields in runs.items()]))
 
 
+def caller_models_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = WEEK_HORIZON,
+    models: Models = NAMED_MODELS,
+    static_columns: Sequence[str] = ("category", "sub_category"),
+    text_encoding: str = "one_hot",
+    run_name: str = "own_models",
+) -> DataFrame:
+    """Train, log and save the caller's own named models on sales lags and static columns, and forecast with each.
+
+    Each model names its `learner` and that learner's settings; see `forecasting.learners`.
+    """
+    settings = RunSettings(run_name, models, horizon, static_columns=static_columns, text_encoding=text_encoding)
+    store = RunStore(spark, output_dir or scratch_folder(spark, "runs"))
+    run_id = train_run(store, DEFAULT_EXPERIMENT, history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), settings)
+    logger.info("Saved the run %s as %s in %s", run_name, run_id, store.root)
+    forecasts = store.load(run_id, ConfiguredRun).predict()
+    return forecasts.unpivot(SERIES_KEY, None, "model", "yhat").select("model", *SERIES_KEY, "yhat")
+
+
 def raw_log_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -235,6 +270,42 @@ def recursive_linear_forecast(
     return autoregression.recursive_forecasts(history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), horizon)
 
 
+def joint_sales_stock_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = MONTH_HORIZON,
+    lags: Sequence[int] = DEFAULT_LAGS,
+) -> DataFrame:
+    """Forecast sales and stock together, each model feeding the other, so that no stock plan is needed."""
+    history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
+    forecasts = JointAutoregression.fit(history, lags=lags).predict(history, horizon)
+    return forecasts.withColumnsRenamed({"y": "yhat", "stock_quantity": "stock_forecast"})
+
+
+def period_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = 4,
+    frequencies: Sequence[str] = ("business_day", "fortnight", "quarter"),
+    lags: Sequence[int] = PERIOD_LAGS,
+) -> DataFrame:
+    """Forecast each product's sales per planning period from the raw log, beside what was booked.
+
+    A frequency is day, business_day, week, fortnight, month, quarter or year, or a multiple such as '3 weeks'.
+    """
+    log = INVENTORY_LOG.read(spark, data_dir)
+    if "hour" in [frequency_named(name).unit for name in frequencies]:
+        raise ValueError("The log is dated by day, so it has no hourly periods")
+
+    def forecast(name: str) -> DataFrame:
+        options = {"frequency": name, "cutoff": cutoff, "horizon": horizon, "lags": lags}
+        return period_forecasts(log, *PRODUCT_DAY, "sales_volume", **options).select(F.lit(name).alias("freq"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(forecast, name) for name in frequencies]))
+
+
 def next_day_tree_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, training_partitions: int = TRAINING_PARTITIONS
 ) -> DataFrame:

@@ -1,15 +1,24 @@
 """The state of the stock, and what to hold and buy."""
 
-from datetime import date
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.forecasting.experiment import Experiment
+from shelfcast.forecasting.forecaster import Forecaster
+from shelfcast.forecasting.history import history_before
+from shelfcast.forecasting.run_store import RunStore
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
-from shelfcast.operators import policy_backtest, replenishment, stock_reports
+from shelfcast.operators import policy_backtest, purchasing, replenishment, stock_reports
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
-from shelfcast.settings import TRAINING_CUTOFF, WEEK_HORIZON
-from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECASTS
+from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
+from shelfcast.sources import files
+from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECASTS, PRODUCT_OFFERS
+from shelfcast.sources.workspace import materialize, scratch_folder
+
+logger = logging.getLogger(__name__)
 
 
 def stock_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +72,33 @@ def purchase_recommendation(
     return replenishment.recommend_purchases(log, sales, coming, model, service_factor)
 
 
+def purchase_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = MONTH_HORIZON,
+    model: str = "ridge",
+) -> DataFrame:
+    """Go from sales history to dated orders: forecast, choose each product's supplier and keep its stock up.
+
+    Products are planned if their stock on the day before the cutoff is known. `output_dir` is a run store, which
+    gets the model and its forecast under a new run id. Its table `orders`, which `purchasing.read_orders` reads by
+    supplier and date, is replaced.
+    """
+    store, panel = RunStore(spark, output_dir or scratch_folder(spark, "runs")), DEMAND_PANEL.read(spark, data_dir)
+    terms = purchasing.supply_terms(PRODUCT_OFFERS.read(spark, data_dir))
+    experiment = Experiment(store, "purchasing")
+    run_id = experiment.train(history_before(panel, cutoff), Forecaster.of(model))
+    experiment.save(parameters={"cutoff": cutoff, "horizon": horizon})
+    forecasts = store.keep_forecast(run_id, experiment.predict(horizon).withColumnRenamed(model, "yhat"))
+    opening_stock = days_from(panel, cutoff - timedelta(days=1), 1)
+    schedule = materialize(purchasing.schedule_orders(forecasts, opening_stock, terms))
+    purchasing.write_orders(schedule, files.join(store.root, "orders"))
+    logger.info("Planned the orders in %s from run %s", store.root, run_id)
+    return schedule
+
+
 def reorder_policy_backtest(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, service_factor: float = DEFAULT_SERVICE_FACTOR
 ) -> DataFrame:

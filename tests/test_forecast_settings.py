@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,11 +33,27 @@ def history(spark, small_dir):
     return history_before(DEMAND_PANEL.read(spark, small_dir), TRAINING_CUTOFF)
 
 
-def test_every_category_has_its_own_weekday_effects(spark):
+def test_every_category_has_its_own_weekday_effects_from_earlier_days_only(spark):
     rows = [(f"cat{n}", day(6 + weekday), 7.0 * (weekday == n % 7)) for n in range(400) for weekday in range(7)]
     days = spark.createDataFrame(rows, "category string, ds date, y double")
-    attached = weekday_effects.WeekdayEffects.learn(days, "y", ["category"]).attach(days, "category")
-    assert rows_of(attached) == sorted((*row, (row[2] - 1) / 2) for row in rows)
+    effects = weekday_effects.WeekdayEffects.learn(days, "y", ["category"])
+    assert rows_of(effects.attach(days, "category")) == sorted((*row, None) for row in rows)
+    next_week = effects.attach(days.withColumn("ds", F.date_add("ds", 7)), "category")
+    assert rows_of(next_week) == sorted((name, ds + timedelta(days=7), y, (y - 1) / 2) for name, ds, y in rows)
+
+
+@pytest.mark.parametrize("configured", [False, True])
+def test_equal_plan_rows_count_once_and_conflicting_ones_fail(history, configured):
+    if configured:
+        run = ConfiguredRun.fit(history, RunSettings("run", horizon=3, covariates=["stock_quantity"]))
+        days, predict = run.future_days(), run.predict
+    else:
+        fitted = Forecaster({"own": {"learner": "ridge", "penalty": 5}}).fit(history)
+        days, predict = fitted.future_inputs(3), partial(fitted.predict, 3, None)
+    plan = days.withColumn("stock_quantity", F.lit(40.0))
+    assert_same_rows(predict(plan.union(plan)).collect(), predict(plan).collect())
+    with pytest.raises(Exception, match="The plan has rows that disagree for"):
+        predict(plan.union(plan.withColumn("stock_quantity", F.lit(None)))).collect()
 
 
 def test_trees_depend_on_the_settings_but_not_on_the_session(spark, history, monkeypatch):

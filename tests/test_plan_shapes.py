@@ -5,9 +5,13 @@ from datetime import date
 
 import pytest
 
-from shelfcast.operators import panel
+from shelfcast.forecasting import learners
+from shelfcast.forecasting.configured import ConfiguredRun, RunSettings
+from shelfcast.forecasting.forecaster import Forecaster
+from shelfcast.operators import panel, quantiles
 from shelfcast.plans.catalog import JOBS
 from shelfcast.session import session_setting
+from shelfcast.sources.tables import DEMAND_PANEL
 from shelfcast.sources.workspace import materialize
 from tests.helpers import physical_plan
 
@@ -32,6 +36,13 @@ SHUFFLE_BUDGETS = {
     "stationarity_kpss": 1,
     "correlation_matrix": 1,
     "cv_best_model": 1,
+    "iqr_outliers": 0,
+    "ordered_target_encoding": 0,
+    "joint_sales_stock_forecast": 1,
+    "scaled_error_selection": 2,
+    "aggregate_by_rules": 3,
+    "iqr_outliers_by_product": 4,
+    "stock_health_report": 5,
     "safety_stock_levels": 2,
     "supply_grid": 2,
     "demand_factor_bands": 2,
@@ -77,14 +88,40 @@ def test_exact_medians_gather_no_group_in_memory(plan_of, name):
     assert not re.search(r"percentile\(|mode\(|collect_", plan_of(name))
 
 
-def test_the_daily_panel_aggregates_the_log_once(plan_of, monkeypatch):
+def stored_plans(monkeypatch, module):
+    """Collects the plans of the intermediate results that a module stores."""
     plans = []
 
     def recording(frame):
         plans.append(physical_plan(frame))
         return materialize(frame)
 
-    monkeypatch.setattr(panel, "materialize", recording)
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["iqr_outliers", "aggregate_by_rules", "iqr_outliers_by_product"])
+def test_quantiles_of_small_groups_take_one_shuffle_beforehand(plan_of, monkeypatch, name):
+    plans = stored_plans(monkeypatch, quantiles)
+    plan_of(name)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("configured", [False, True])
+def test_only_tree_examples_leave_the_sessions_parallelism(spark, small_dir, monkeypatch, configured):
+    plans, history = stored_plans(monkeypatch, learners), DEMAND_PANEL.read(spark, small_dir)
+    models = {"line": {"learner": "ridge"}, "tree": {"learner": "random_forest", "numTrees": 1, "maxDepth": 1}}
+    with session_setting(spark, "spark.sql.shuffle.partitions", 11):
+        if configured:
+            ConfiguredRun.fit(history, RunSettings("run", models, training_partitions=3))
+        else:
+            Forecaster(models, training_partitions=3).fit(history)
+    assert [re.findall(r"hashpartitioning\(unique_id#\d+, (\d+)\)", plan) for plan in plans] == [["11"], ["3"]]
+    assert "Window" in plans[0] and "Window" not in plans[1]
+
+
+def test_the_daily_panel_aggregates_the_log_once(plan_of, monkeypatch):
+    plans = stored_plans(monkeypatch, panel)
     plans.append(plan_of("panel_integrity"))
     by_product_day = r"hashpartitioning\(product_id#\d+, (?:received_date|_groupingexpression)"
     assert len(re.findall(by_product_day, "".join(plans))) == 1
