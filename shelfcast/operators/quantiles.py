@@ -10,13 +10,12 @@ which leaves every other rank where it was. A pass cuts a group some hundredfold
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import count_below
-from shelfcast.operators.columns import named
+from shelfcast.operators.columns import literal, named
 from shelfcast.sources.workspace import materialize
 
 # The most distinct values of one group that a task puts in order.
@@ -90,8 +89,9 @@ def _lumped(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[floa
     parts = divided.groupBy("_group", *keys, "_part").agg(F.max("value").alias("value"), F.sum("frequency").alias("_n"))
     whole = Window.partitionBy("_group")
     reached, last_rank = F.sum("_n").over(whole.orderBy("_part")), F.sum("_n").over(whole) - 1
-    holds = [(last_rank * share > reached - F.col("_n") - 1) & (last_rank * share < reached) for share in probabilities]
-    judged = parts.withColumn("_holds_rank", reduce(or_, holds))
+    ranks = F.transform(literal(list(probabilities), "array<double>"), lambda share: share * F.col("_last_rank"))
+    holds = F.exists(ranks, lambda rank: (rank > F.col("_reached") - F.col("_n") - 1) & (rank < F.col("_reached")))
+    judged = parts.withColumns({"_reached": reached, "_last_rank": last_rank}).withColumn("_holds_rank", holds)
     near = divided.join(F.broadcast(judged.where("_holds_rank").select("_group", "_part")), ["_group", "_part"])
     return near.select(*keys, "value", "frequency").union(judged.where("NOT _holds_rank").select(*keys, "value", "_n"))
 

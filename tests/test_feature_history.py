@@ -53,7 +53,7 @@ def test_work_by_series_shuffles_no_history(spark, history):
 
 
 def test_features_are_those_known_before_the_day(spark, history):
-    questions = [("a", day(1)), ("a", day(2)), ("a", day(6)), ("a", day(7)), ("a", day(400)), ("a", None), ("A", day(9))]
+    questions = [("a", day(n)) for n in (1, 2, 6, 7, 400)] + [("a", None), ("A", day(9))]
     asked = spark.createDataFrame([(n, *row) for n, row in enumerate(questions)], "n int, product string, booked date")
     served = with_known_features(asked, history, "product", "booked", next_day_features("stock", "s", [1, 2], 2))
     nothing = (0, None, None, None, None, None)

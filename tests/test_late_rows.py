@@ -20,12 +20,13 @@ def test_rows_behind_the_watermark_are_counted_per_batch_across_restarts(spark,
         deliver(spark, [(datetime(2025, 1, n), "Dairy", 2.0, 0.0, 3) for n in days], job.source.schema, inbox)
         job.catch_up(inbox)
     assert rows_of(job.result(), "load_day", "entries") == [(day(1), 1), (day(2), 1)]
-    assert rows_of(job.progress(), "batch", "late_rows", "released_rows") == [(0, 0, 0), (1, 0, 2), (2, 4, 0), (3, 1, 0)]
+    batches = rows_of(job.progress(), "batch", "late_rows", "released_rows")
+    assert batches == [(0, 0, 0), (1, 0, 2), (2, 4, 0), (3, 1, 0)]
 
 
 @pytest.mark.parametrize("cuts, counts", [([0, 7], [(7, 4, 3)]), ([0, 4, 7], [(4, 4, 0), (3, 0, 3)])])
 def test_days_close_row_by_row_whatever_the_batches(spark, tmp_path, cuts, counts):
-    arriving = [(day(1), 1.0), (day(2), 2.0), (day(1), None), (day(3), 8.0), (day(1), 16.0), (None, 32.0), (day(0), 5.0)]
+    arriving = zip([*map(day, [1, 2, 1, 3, 1]), None, day(0)], [1.0, 2.0, None, 8.0, 16.0, 32.0, 5.0])
     entries = [{"entry_id": 10 * n, "received_date": ds, "sales_volume": y} for n, (ds, y) in enumerate(arriving)]
     job = DayClosingStream(spark, str(tmp_path))
     for number in [*range(len(counts)), 0]:
@@ -52,18 +53,19 @@ def test_a_stopped_audit_loses_and_doubles_nothing(spark, awkward_dir, tmp_path,
         backfill(stop_in_second_batch(job, after_merging), log)
     assert job.batch_counts().count() == 1 + after_merging
     assert_matches_sql(audit(spark, awkward_dir, str(tmp_path)), awkward_dir, expected_sql(audit))
-    assert job.batch_counts().groupBy().sum("read_rows", "rejected_rows").first() == (log.count(), job.quarantine().count())
+    totals = job.batch_counts().groupBy().sum("read_rows", "rejected_rows").first()
+    assert totals == (log.count(), job.quarantine().count())
 
 
 @pytest.mark.parametrize("leader", [0, 1], ids=["forecasts lead", "actuals lead"])
 def test_accuracy_is_the_same_whichever_stream_leads(spark, tmp_path, leader):
     job = ForecastMatchingStream(spark, str(tmp_path / "job"), ["m", "n"], grace_days=2, state_partitions=1)
-    old, repeated = date(1960, 1, 1), ("a", day(90), 9.0, 9.0)
-    forecasts = [[("a", old, 4.0, None), ("a", day(1), 5.0, float("nan")), ("b", day(1), 1.0, None), repeated], [repeated]]
+    old, nan, repeated = date(1960, 1, 1), float("nan"), ("a", day(90), 9.0, 9.0)
+    forecasts = [[("a", old, 4.0, None), ("a", day(1), 5.0, nan), ("b", day(1), 1.0, None), repeated], [repeated]]
     actuals = [[("a", old, 1.0), ("a", day(1), 9.0), ("b", day(1), None), ("c", day(90), 1.0)], [("a", day(90), 9.0)]]
-    streams = [[*parts, []] if side == leader else [[], *parts] for side, parts in enumerate([forecasts, actuals])]
-    streams[leader].insert(1, streams[leader].pop())
-    for parts in zip(*streams):
+    forecasts.insert(1 - leader, [])
+    actuals.insert(leader, [])
+    for parts in zip(forecasts, actuals):
         for table, rows in zip(job.sources, parts):
             deliver(spark, rows, table.schema, str(tmp_path / table.name))
         job.catch_up(str(tmp_path))

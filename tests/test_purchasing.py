@@ -39,7 +39,8 @@ def test_orders_keep_the_minimum_once_they_can_arrive(spark, tmp_path):
 
 
 def test_the_job_beats_repeating_the_last_day_and_keeps_its_run(spark, medium_dir, tmp_path):
-    schedule, panel = purchase_schedule(spark, medium_dir, str(tmp_path)).toPandas(), read_pandas(medium_dir, "demand_panel")
+    schedule = purchase_schedule(spark, medium_dir, str(tmp_path)).toPandas()
+    panel = read_pandas(medium_dir, "demand_panel")
     assert set(schedule.groupby("unique_id").size()) == {28} and schedule.ds.min() == TRAINING_CUTOFF
     last = panel[panel.ds < TRAINING_CUTOFF].sort_values("ds").fillna({"y": 0}).groupby("unique_id").y.last()
     known = schedule.merge(panel).dropna(subset="y")
