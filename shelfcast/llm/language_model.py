@@ -18,20 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import from_binary, offsets_of, owners, row_sums, to_binary, to_lists
-from shelfcast.llm.maxent import FAN_OUT, N_SLOTS, FactoredSoftmax, slot_boundaries, tokenize
+from shelfcast.llm.maxent import FAN_OUT, LEAVES_PER_SLOT, N_SLOTS, FactoredSoftmax, tokenize
 from shelfcast.llm.text import map_texts, slices
 from shelfcast.llm.vocabulary import most_frequent, with_rare_word_totals
-from shelfcast.sources.workspace import releasing_shuffles, stored
+from shelfcast.operators.quantiles import narrowed
+from shelfcast.sources.workspace import releasing_shuffles, scratch_tables, stored
 
 # The weight table travels in stripes, and a task averages one stripe of a bounded number of shards.
 N_STRIPES = 32
 SHARDS_PER_AVERAGE = 64
 CHANGES = "shard long, stripe long, change binary, n_examples binary"
 
+PARTIAL_SCORES = (
+    "n_tokens long, n_frequent long, frequent_part double, context_part double, rare_words array<long>, "
+    "lift array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Training:
-    """The table has 2 ** `table_bits` rows of 64 bytes. The `n_steps` steps together see every token once."""
+    """The table has 2 ** `table_bits` rows of 64 bytes. The `n_steps` steps together see every token once.
+
+    `broadcast_words` affects only the cost.
+    """
 
     table_bits: int = 18
     n_steps: int = 4
@@ -54,16 +63,17 @@ class LanguageModel:
         """Learn from every whole `text`; `doc_id` only deals the rows out. Without rows, all slots are as likely."""
         counted = map_texts(documents, [F.col("text").cast("string")], _count_words, "word long, spelling long, n long")
         vocabulary = stored(counted.groupBy("word").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")))
-        frequent = most_frequent(vocabulary, "n", training.broadcast_words)
-        words, spellings, counts = (column.to_numpy() for column in frequent.columns)
-        boundaries = slot_boundaries(spellings, counts)
+        frequent = most_frequent(vocabulary.select("word", "n"), "n", training.broadcast_words)
+        counts = pd.Series(frequent["n"].to_numpy(), frequent["word"].to_numpy())
+        boundaries = _slot_boundaries(vocabulary)
 
         slotted = Bucketizer(splits=[-np.inf, *boundaries.tolist(), np.inf], inputCol="spelling", outputCol="slot")
-        totals = np.zeros((N_SLOTS, 2), np.int64)
-        for slot, *figures in slotted.transform(vocabulary).groupBy("slot").agg(F.sum("n"), F.count("*")).collect():
-            totals[int(slot)] = figures
-        softmax = FactoredSoftmax(boundaries, totals[:, 0])
-        return cls(vocabulary, pd.Series(counts, words), softmax, totals[:, 1], _train(documents, softmax, training))
+        leaf = F.col("slot").cast("long") * LEAVES_PER_SLOT + F.pmod("word", F.lit(LEAVES_PER_SLOT))
+        leaves, *figures = slotted.transform(vocabulary).groupBy(leaf).agg(F.sum("n"), F.count("*")).toArrow().columns
+        totals = np.zeros((2, N_SLOTS * LEAVES_PER_SLOT), np.int64)
+        totals[:, leaves.to_numpy()] = [column.to_numpy() for column in figures]
+        softmax, slot_words = FactoredSoftmax.of(boundaries, *totals), totals[1].reshape(N_SLOTS, -1).sum(axis=1)
+        return cls(vocabulary, counts, softmax, slot_words, _train(documents, softmax, training))
 
     @property
     def n_tokens(self) -> int:
@@ -87,19 +97,22 @@ class LanguageModel:
             slots, words = softmax.slots(tokens), tokens.hashes.view(np.int64)
             counts = frequent.reindex(words, fill_value=0).to_numpy()
             text, n_rare = owners(tokens.counts), row_sums(counts == 0, offsets_of(tokens.counts))
+            of_slot, lift = softmax.log10_factors(tokens, slots, weights)
             return [
                 tokens.counts,
                 tokens.counts - n_rare,
                 np.bincount(text, np.log10(counts + 1)),
-                np.bincount(text, softmax.log10_probabilities(tokens, slots, weights) - slot_mass[slots]),
+                np.bincount(text, of_slot - slot_mass[slots] + lift * (counts > 0)),
                 to_lists(words[counts == 0], offsets_of(n_rare)),
+                to_lists(lift[counts == 0], offsets_of(n_rare)),
             ]
 
-        schema = "n_tokens long, n_frequent long, frequent_part double, slot_part double, rare_words array<long>"
+        is_known = F.col("n").isNotNull().cast("long")
         scored = with_rare_word_totals(
-            map_texts(documents, [F.col("text").cast("string")], score_batch, schema, keep=["doc_id"]),
+            map_texts(documents, [F.col("text").cast("string")], score_batch, PARTIAL_SCORES, keep=["doc_id"]),
             lambda words: words.join(self.vocabulary.select("word", "n"), "word", "left"),
-            {"n_rare_known": F.col("n").isNotNull().cast("long"), "rare_part": F.log10(F.col("n") + 1)},
+            {"n_rare_known": is_known, "rare_part": F.log10(F.col("n") + 1), "rare_lift": is_known * F.col("lift")},
+            beside=["lift"],
         )
         word_part = F.col("frequent_part") + F.col("rare_part")
         unigram_mass = math.log10(self.n_tokens + int(self.slot_words.sum()) + 1)
@@ -108,7 +121,7 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
             (word_part - F.col("n_tokens") * unigram_mass).alias("base_score"),
-            (word_part + F.col("slot_part")).alias("score"),
+            (word_part + F.col("context_part") + F.col("rare_lift")).alias("score"),
         )
 
 
@@ -120,6 +133,18 @@ def _count_words(texts: pa.Array) -> list[np.ndarray]:
     return [words, spellings, np.bincount(places)]
 
 
+def _slot_boundaries(vocabulary: DataFrame) -> np.ndarray:
+    """Where the slots after the first begin: around the most frequent spellings, and at even shares of all others."""
+    shares = np.arange(1, N_SLOTS // 2) / (N_SLOTS // 2)
+    with scratch_tables(vocabulary.sparkSession) as store:
+        spellings = store(vocabulary.groupBy(F.col("spelling").cast("double")).sum("n").toDF("value", "frequency"))
+        frequent = [row.value for row in spellings.orderBy(F.desc("frequency"), "value").take(N_SLOTS // 4)] or [0.0]
+        others = narrowed(spellings.where(~F.col("value").isin(frequent)), [], shares.tolist()).toArrow()
+    values, counts = (column.to_numpy() for column in others.sort_by("value").columns)
+    even = values[np.searchsorted(counts.cumsum(), np.floor((counts.sum() - 1) * shares), "right")] if others else []
+    return np.unique([*frequent, *np.add(frequent, 1), *even]).astype(np.int64)
+
+
 def _train(documents: DataFrame, softmax: FactoredSoftmax, training: Training) -> np.ndarray:
     spark = documents.sparkSession
     weights, n_seen = np.zeros((2**training.table_bits, FAN_OUT), np.float32), np.zeros(2**training.table_bits)

@@ -1,16 +1,17 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax, for one batch of texts.
 
-    P(word | context) = P(class | context) * P(slot | class, context) * P(word | slot)
+    P(word | context) = P(class | context) * P(slot | class, context) * P(word | slot, context)
 
 Words are divided into slots by ranges of their spelling. The most frequent have a slot of their own, words of one
-stem or script share one, and an unseen word has a slot too. Each class is a run of slots. The first two factors are
-softmaxes over the weights of the context's features, which are hashed into the rows of one table (Mikolov et al.,
-2011). The last has the word as its only feature, and its maximum-entropy solution is the word's smoothed count.
+stem or script share one, and an unseen word has a slot too. Each class is a run of slots. Within a slot, a word is
+chosen digit by digit of its hash, down to one of a million leaves. Every choice is a softmax over the weights of the
+context's features, which are hashed into the rows of one table (Mikolov et al., 2011). Words that still share a
+leaf divide it by their smoothed counts, and each slot sets one count aside for all unseen words.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,21 @@ from shelfcast.llm.text import Words, leading_bytes
 FAN_OUT = 16
 N_SLOTS = FAN_OUT**2
 
+WORD_DIGITS = 3
+LEAVES_PER_SLOT = FAN_OUT**WORD_DIGITS
+
 # Spellings are compared by this many bytes, which a double holds exactly.
 SPELLING_BYTES = 6
 
 # Each feature: what it sees of earlier tokens, and how far back they lie. They are the bigram, the trigram,
-# the skip-gram over the last word, and the 4-gram of classes.
+# the skip-gram over the last word, and the 4-gram of classes. Choices within a slot use the bigram alone.
 FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("class", (1, 2, 3)))
 
 MINIBATCH_TOKENS = 4096
 
 # A row's step is the inverse of its estimated curvature: that of a prior, of each earlier example, and of each example
-# in the minibatch. The last is an upper bound, as all features of an example move at once.
-PRIOR_CURVATURE, PAST_CURVATURE, BATCH_CURVATURE = 4.0, 1 / FAN_OUT, len(FEATURES) / 4
+# in the minibatch. The last is an upper bound, and counts once per feature, as all of an example's move at once.
+PRIOR_CURVATURE, PAST_CURVATURE, BATCH_CURVATURE = 4.0, 1 / FAN_OUT, 1 / 4
 
 
 class Tokens(NamedTuple):
@@ -52,51 +56,71 @@ def tokenize(texts: pa.Array | pa.ChunkedArray) -> Tokens:
     return Tokens(np.insert(words.hashes(), ends, 0), np.insert(spellings.view(np.int64), ends, 0), words.counts + 1)
 
 
-def slot_boundaries(spellings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Where the slots after the first begin: around the most frequent spellings, and at even shares of the others."""
-    spellings, places = np.unique(np.append(spellings, 0), return_inverse=True)
-    mass = np.bincount(places, np.append(counts, 0))
-    frequent = np.argsort(-mass, kind="stable")[: N_SLOTS // 4]
-    mass[frequent] = 0
-    shares = np.linspace(0, mass.sum(), N_SLOTS // 2, endpoint=False)[1:]
-    even = spellings[np.searchsorted(np.cumsum(mass), shares)]
-    return np.unique(np.concatenate([spellings[frequent], spellings[frequent] + 1, even]))
-
-
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """The two context-dependent factors. With all weights at zero, they give each slot its share of `slot_counts`."""
+    """The tree of choices. With all weights at zero, each gives its branches their shares of the training tokens.
+
+    `shares` has a row for each choice within the slots, level after level, and `is_open` tells those that have
+    words on more than one branch.
+    """
 
     boundaries: np.ndarray
     slot_counts: np.ndarray
+    shares: np.ndarray
+    is_open: np.ndarray
+
+    @classmethod
+    def of(cls, boundaries: np.ndarray, leaf_tokens: np.ndarray, leaf_words: np.ndarray) -> Self:
+        """From where the slots after the first begin, and each leaf's training tokens and distinct words."""
+        mass = leaf_tokens + leaf_words
+        levels = [mass.reshape(N_SLOTS * FAN_OUT**level, FAN_OUT, -1).sum(axis=2) for level in range(WORD_DIGITS)]
+        branches = np.vstack(levels)
+        shares = (branches / np.maximum(branches.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        return cls(boundaries, leaf_tokens.reshape(N_SLOTS, -1).sum(axis=1), shares, (branches > 0).sum(axis=1) > 1)
 
     def slots(self, tokens: Tokens) -> np.ndarray:
         """The slot of every token."""
         return np.searchsorted(self.boundaries, tokens.spellings, "right")
 
-    def log10_probabilities(self, tokens: Tokens, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Of each token's slot, given the tokens before it."""
-        features, result = _features(tokens, slots), np.zeros(len(slots))
+    def log10_factors(self, tokens: Tokens, slots: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per token: the probability of its slot, and how far context lifts a known word above its share there."""
+        features, leaves, (of_slot, lift) = _features(tokens, slots), _leaves(tokens, slots), np.zeros((2, len(slots)))
         for first in range(0, len(slots), MINIBATCH_TOKENS):
             batch = slice(first, first + MINIBATCH_TOKENS)
             for _, probabilities, target in self._factors(features[:, batch], slots[batch], weights):
-                result[batch] += np.log10(probabilities.take(target))
-        return result
+                of_slot[batch] += np.log10(probabilities.take(target))
+            for choosing, rows, shares, target in self._word_choices(features[0, batch], leaves[batch], len(weights)):
+                odds = np.exp(weights.take(rows, axis=0))
+                lift[first + choosing] += np.log10(odds.take(target) / np.einsum("ij,ij->i", odds, shares))
+        return of_slot, lift
 
     def learn(self, tokens: Tokens, weights: np.ndarray, n_seen: np.ndarray) -> None:
         """One pass of gradient ascent on the likelihood, in place. `n_seen` counts the examples of each row."""
         slots = self.slots(tokens)
         order = np.random.default_rng(0).permutation(len(slots))
-        features, slots = _features(tokens, slots).take(order, axis=1), slots[order]
+        features, leaves, slots = _features(tokens, slots).take(order, 1), _leaves(tokens, slots)[order], slots[order]
         for first in range(0, len(slots), MINIBATCH_TOKENS):
             batch = slice(first, first + MINIBATCH_TOKENS)
             for rows, probabilities, target in self._factors(features[:, batch], slots[batch], weights):
-                before = n_seen.take(rows)
-                np.add.at(n_seen, rows.ravel(), 1.0)
-                in_batch = (n_seen.take(rows) - before).astype(np.float32)
-                curvature = PRIOR_CURVATURE + PAST_CURVATURE * before.astype(np.float32) + BATCH_CURVATURE * in_batch
-                probabilities.ravel()[target] -= 1
-                _add_to_rows(weights, rows, -1 / curvature, probabilities)
+                _step(weights, n_seen, rows, probabilities, target)
+            for _, rows, odds, target in self._word_choices(features[0, batch], leaves[batch], len(weights)):
+                odds *= np.exp(weights.take(rows, axis=0))
+                odds /= np.einsum("ij->i", odds)[:, None]
+                _step(weights, n_seen, rows[None], odds, target)
+
+    def _word_choices(
+        self, bigrams: np.ndarray, leaves: np.ndarray, n_rows: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each digit: the tokens that have a choice, their table rows, its shares, and the cells that came true."""
+        first_node = 0
+        for level in range(WORD_DIGITS):
+            path = leaves // FAN_OUT ** (WORD_DIGITS - 1 - level)
+            choosing = np.flatnonzero(self.is_open.take(first_node + path // FAN_OUT))
+            node, digit = first_node + path[choosing] // FAN_OUT, path[choosing] & FAN_OUT - 1
+            rows = (bigrams[choosing] + 1 + FAN_OUT + node) & (n_rows - 1)
+            shares = self.shares.view(np.float32).take(node, axis=0)
+            yield choosing, rows, shares, np.arange(0, shares.size, FAN_OUT) + digit
+            first_node += N_SLOTS * FAN_OUT**level
 
     def _factors(
         self, features: np.ndarray, slots: np.ndarray, weights: np.ndarray
@@ -116,6 +140,22 @@ class FactoredSoftmax:
             yield rows, odds, np.arange(0, odds.size, FAN_OUT) + target
 
 
+def _leaves(tokens: Tokens, slots: np.ndarray) -> np.ndarray:
+    return slots * LEAVES_PER_SLOT + (tokens.hashes.view(np.int64) & LEAVES_PER_SLOT - 1)
+
+
+def _step(
+    weights: np.ndarray, n_seen: np.ndarray, rows: np.ndarray, probabilities: np.ndarray, target: np.ndarray
+) -> None:
+    """Move the rows of one softmax's features towards the cells that came true."""
+    before = n_seen.take(rows)
+    np.add.at(n_seen, rows.ravel(), 1.0)
+    in_batch = (n_seen.take(rows) - before).astype(np.float32)
+    curvature = PRIOR_CURVATURE + PAST_CURVATURE * before.astype(np.float32) + BATCH_CURVATURE * len(rows) * in_batch
+    probabilities.ravel()[target] -= 1
+    _add_to_rows(weights, rows, -1 / curvature, probabilities)
+
+
 def _add_to_rows(weights: np.ndarray, rows: np.ndarray, steps: np.ndarray, errors: np.ndarray) -> None:
     """For each feature and token, add the token's errors times the step to the feature's row.
 

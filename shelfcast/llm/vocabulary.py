@@ -1,6 +1,6 @@
 """Look words up in a table of any size: the most frequent by a broadcast of bounded length, the rest by a join."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,17 @@ def most_frequent(table: DataFrame, count: str, limit: int) -> pa.Table:
 
 
 def with_rare_word_totals(
-    rows: DataFrame, describe: Callable[[DataFrame], DataFrame], totals: dict[str, Column]
+    rows: DataFrame, describe: Callable[[DataFrame], DataFrame], totals: dict[str, Column], beside: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each row's list `rare_words` by totals over what is known about these words, or 0 if it is empty.
 
-    `describe` gets each distinct `word` once, with its `n_uses`, and adds the columns that the totals sum.
+    `describe` gets each distinct `word` once, with its `n_uses`, and adds the columns that the totals sum. They
+    may also use the lists `beside`, which have a value for each use of a word.
     """
     with scratch_tables(rows.sparkSession) as store:
         numbered = store(rows.withColumn("row", F.monotonically_increasing_id()))
-        uses = numbered.select("row", F.explode("rare_words").alias("word"))
+        uses = numbered.select("row", F.inline(F.arrays_zip(F.col("rare_words").alias("word"), *beside)))
         words = store(describe(uses.groupBy("word").agg(F.count("*").alias("n_uses"))))
         described = attach_group_figures(uses, words, ["word"], "n_uses", ["row"])
         summed = described.groupBy("row").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        return stored(numbered.join(summed, "row", "left").drop("row", "rare_words").fillna(0, list(totals)))
+        return stored(numbered.join(summed, "row", "left").drop("row", "rare_words", *beside).fillna(0, list(totals)))

@@ -4,12 +4,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import language_model, queries
+from shelfcast.llm import language_model, maxent, queries
 from shelfcast.llm.language_model import LanguageModel, Training
 from shelfcast.llm.maxent import N_SLOTS, tokenize
 from tests.helpers import assert_same_rows, read_pandas, rows_of
@@ -69,7 +70,73 @@ def test_the_probabilities_of_all_slots_add_up_to_one(model):
     tokens = tokenize(pa.array(["s1 s7 s9"] * N_SLOTS))
     slots = model.softmax.slots(tokens)
     slots[3::4] = np.arange(N_SLOTS)
-    assert (10 ** model.softmax.log10_probabilities(tokens, slots, model.weights)[3::4]).sum() == pytest.approx(1)
+    assert (10 ** model.softmax.log10_factors(tokens, slots, model.weights)[0][3::4]).sum() == pytest.approx(1)
+
+
+# All words that begin with "intern" share a slot.
+ONE_STEM = ["red internal", "blue internet"] * 1000 + [f"green intern{n}" for n in range(300)]
+
+
+@pytest.fixture(scope="module")
+def stem_model(spark):
+    return LanguageModel.fit(corpora.documents(spark, ONE_STEM), SMALL)
+
+
+def test_context_chooses_between_the_words_of_a_slot(spark, stem_model):
+    texts = ["blue internet", "red internet", "red internal", "blue internal"]
+    scores = [score for _, score in rows_of(stem_model.score(corpora.documents(spark, texts)), "doc_id", "score")]
+    assert min(scores[::2]) > max(scores[1::2]) + 1
+
+
+def plain_score(model, text):
+    """Walk down the tree for one token after the other, with all shares counted from the training texts."""
+    counts = Counter(token for own in ONE_STEM for token in tokens_of(own))
+
+    def path_of(word):
+        tokens = tokenize(pa.array([word or ""]))
+        slot, digest = int(model.softmax.slots(tokens)[0]), int(tokens.hashes[0])
+        return f"{slot:02x}{digest % 4096:03x}"
+
+    paths, tokens, total = {word: path_of(word) for word in counts}, tokenize(pa.array([text])), 0.0
+
+    def mass(prefix):
+        under = [word for word, path in paths.items() if path.startswith(prefix)]
+        return sum(counts[word] for word in under) + (len(under) if len(prefix) > 2 else 16 ** (2 - len(prefix)))
+
+    for word, features in zip(tokens_of(text), maxent._features(tokens, model.softmax.slots(tokens)).T.tolist()):
+        path = path_of(word)
+        for depth in range(5 if word in counts else 2):
+            node = (16**depth - 1) // 15 + int(path[:depth] or "0", 16)
+            rows = [(feature + node) % len(model.weights) for feature in features[: 4 if depth < 2 else 1]]
+            odds = np.exp(model.weights[rows].sum(axis=0)) * [mass(f"{path[:depth]}{n:x}") for n in range(16)]
+            total += math.log10(odds[int(path[depth], 16)] / odds.sum())
+        known = sum(mass(f"{path[:2]}{n:x}") for n in range(16))
+        total += math.log10((known * (counts[word] + 1) / mass(path) if word in counts else 1) / (known + 1))
+    return total
+
+
+def test_scores_equal_a_plain_scorer_whatever_is_broadcast(spark, stem_model):
+    texts = ["green intern7 blue internet", "red intern250 internship unseen", ""]
+    other = LanguageModel.fit(corpora.documents(spark, ONE_STEM), replace(SMALL, broadcast_words=1))
+    for model in (stem_model, other):
+        scores = rows_of(model.score(corpora.documents(spark, texts)), "doc_id", "score")
+        assert_same_rows(scores, [(n, plain_score(stem_model, text)) for n, text in enumerate(texts)], 1e-5)
+
+
+def test_a_training_step_follows_the_gradient_of_the_likelihood(stem_model):
+    softmax, tokens = stem_model.softmax, tokenize(pa.array(["intern7"]))
+    stepped = np.zeros_like(stem_model.weights)
+    softmax.learn(tokens, stepped, np.zeros(len(stepped)))
+
+    def likelihood(row, column, value):
+        weights = np.zeros_like(stepped)
+        weights[row, column] = value
+        return np.sum(softmax.log10_factors(tokens, softmax.slots(tokens), weights)) * math.log(10)
+
+    assert len(rows := np.flatnonzero(np.abs(stepped).max(axis=1) > 0.05)) > 4
+    for row in rows:
+        slope = np.array([likelihood(row, n, 0.01) - likelihood(row, n, -0.01) for n in range(16)]) / 0.02
+        assert stepped[row] @ slope == pytest.approx(np.linalg.norm(stepped[row]) * np.linalg.norm(slope), rel=1e-3)
 
 
 def test_weights_depend_neither_on_partitioning_nor_on_the_averaging_tree(spark, model, training_texts, monkeypatch):
