@@ -20,6 +20,7 @@ from shelfcast.llm.arrays import from_binary, from_lists, offsets_of, owners, ra
 from shelfcast.llm.text import Words, hash_spans, map_texts, valid_text
 from shelfcast.llm.vocabulary import most_frequent, with_rare_word_totals
 from shelfcast.operators.columns import complete_rows
+from shelfcast.operators.joins import attach_group_figures
 from shelfcast.sources.artifacts import Artifact
 from shelfcast.sources.workspace import stored
 
@@ -32,6 +33,8 @@ UNSEEN_COUNT = 0.5
 # Words are cut into n-grams this many bytes at a time.
 NGRAM_SLICE_BYTES = 2**18
 
+RARE_NGRAMS = "array<struct<key long, size long, counts array<long>>>"
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier(Artifact):
@@ -71,32 +74,38 @@ class LanguageIdentifier(Artifact):
         return cls(languages, [totals.get(n, [0] * len(languages)) for n in range(longest_ngram + 1)], words, ngrams)
 
     def predict(self, documents: DataFrame, broadcast_scores: int = 2**20) -> DataFrame:
-        """Per row: `doc_id`, `lang_pred` and `score`, from the whole `text` alone.
+        """Per row: `doc_id`, `lang_pred`, `score` and `familiarity`, from the whole `text` alone.
 
         `score` is the winner's share of a softmax over the languages, times the share of the words about which
         anything is known. A text that is null or has no letter is `und` with score 0, as is every text if training
         had no labels. Ties go to the more common language. Repeated rows and rows without an id are treated like
         any other, other columns are ignored, and an empty table gives no rows.
 
-        Each of the two broadcasts holds at most `broadcast_scores` numbers. Words beyond the first are joined.
-        N-grams beyond the second, the rarest, back off to shorter ones.
+        `familiarity` is low for text that is in no language, however clearly one wins. It is the mean over the words
+        of 1 for a known word, and for any other the share of its longest n-grams that are known.
+
+        Each of the two broadcasts holds at most `broadcast_scores` numbers. Rarer words and n-grams are joined, so
+        that limit affects no result.
         """
         numbers = range(len(self.languages))
         limit = broadcast_scores // len(numbers)
         keyed = map_texts(self.words, ["word"], lambda words: [_keys(words)], "key long", keep=["counts", "n"])
         score_frequent = partial(_score_frequent_words, self._shared(keyed.withColumn("size", F.lit(0)), limit))
-        score_rare = partial(_score_rare_words, self._shared(self.ngrams, limit), np.array(self.totals))
+        frequent_ngrams = self._shared(self.ngrams, limit)
+        score_rare = partial(_score_rare_words, frequent_ngrams, np.array(self.totals))
 
         def describe(words: DataFrame) -> DataFrame:
             found = words.join(self.words.select("word", "counts"), "word", "left")
-            schema = "scores array<double>, is_scored boolean"
-            return map_texts(found, ["word", "counts"], score_rare, schema, words.columns, NGRAM_SLICE_BYTES)
+            found, inputs = self._with_rare_ngrams(found, frequent_ngrams), ["word", "counts", "rare_ngrams"]
+            schema = "scores array<double>, is_scored boolean, familiarity double"
+            return map_texts(found, inputs, score_rare, schema, words.columns, NGRAM_SLICE_BYTES)
 
         schema = "n_words long, n_frequent long, scores array<double>, rare_words array<string>"
         scored = with_rare_word_totals(
             map_texts(documents, [valid_text("text")], score_frequent, schema, keep=["doc_id"]),
             describe,
-            {"n_rare": F.col("is_scored").cast("long"), **{f"rare_{n}": F.col("scores")[n] for n in numbers}},
+            {"n_rare": F.col("is_scored").cast("long"), "n_familiar": F.col("familiarity")}
+            | {f"rare_{n}": F.col("scores")[n] for n in numbers},
         )
         # The words of a text are not independent, so evidence is taken to grow with the root of their number.
         damping = F.sqrt(F.greatest("n_words", F.lit(1)))
@@ -111,14 +120,32 @@ class LanguageIdentifier(Artifact):
         return [
             F.when(F.col("n_words") > 0, winner).otherwise(UNDETERMINED).alias("lang_pred"),
             F.coalesce(known_share / odds, F.lit(0.0)).alias("score"),
+            F.zeroifnull(F.try_divide(F.col("n_frequent") + F.col("n_familiar"), "n_words")).alias("familiarity"),
         ]
 
+    def _with_rare_ngrams(self, words: DataFrame, frequent: Broadcast) -> DataFrame:
+        """Give each word without `counts` those of its n-grams that training has seen and the broadcast lacks."""
+        if len(frequent.value[0]) == self.ngrams.count():
+            return words.withColumn("rare_ngrams", F.lit(None).cast(RARE_NGRAMS))
+        unseen, lacking = words.where("counts IS NULL"), partial(_lacking_ngrams, frequent, len(self.totals) - 1)
+        asked = stored(map_texts(unseen, ["word"], lacking, "word long, key long", max_bytes=NGRAM_SLICE_BYTES))
+        ngrams = self.ngrams.select("key", F.struct("key", "size", "counts").alias("ngram"))
+        answers = attach_group_figures(asked, asked.groupBy("key").count().join(ngrams, "key"), ["key"], "count")
+        listed = answers.groupBy(F.col("word").alias("key")).agg(F.collect_set("ngram").alias("rare_ngrams"))
+        keyed = map_texts(words, ["word"], lambda spellings: [_keys(spellings)], "key long", words.columns)
+        return keyed.join(listed, "key", "left")
+
     def _shared(self, table: DataFrame, limit: int) -> Broadcast:
         """The keys of a table's most frequent rows, and their scores."""
-        rows = most_frequent(table, "n", limit)
-        counts = _matrix(rows["counts"], len(self.languages))
-        scores = _log_frequencies(counts, np.array(self.totals)[rows["size"].to_numpy()])
-        return table.sparkSession.sparkContext.broadcast((pd.Index(rows["key"].to_numpy()), scores))
+        scored = _score_table(most_frequent(table, "n", limit), np.array(self.totals))
+        return table.sparkSession.sparkContext.broadcast(scored)
+
+
+def _score_table(rows: pa.Table, totals: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The distinct keys of rows with a `size` and `counts`, and their scores."""
+    keys, firsts = np.unique(rows["key"].to_numpy(), return_index=True)
+    counts, sizes = _matrix(rows["counts"], totals.shape[1])[firsts], rows["size"].to_numpy()[firsts]
+    return pd.Index(keys), _log_frequencies(counts, totals[sizes])
 
 
 def _log_frequencies(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -184,22 +211,32 @@ def _score_frequent_words(shared: Broadcast, texts: pa.Array) -> list[pa.Array |
     return [n_words, n_found, _lists(sums), to_lists(words.take(word[~found]), offsets_of(n_words - n_found))]
 
 
+def _lacking_ngrams(shared: Broadcast, longest: int, words: pa.Array) -> list[np.ndarray]:
+    word, keys = map(np.concatenate, zip(*(_ngram_keys(words, size) for size in range(1, longest + 1))))
+    lacks = shared.value[0].get_indexer(keys) < 0
+    return [_keys(words)[word[lacks]], keys[lacks]]
+
+
 def _score_rare_words(
-    shared: Broadcast, totals: np.ndarray, words: pa.Array, counts: pa.Array
+    shared: Broadcast, totals: np.ndarray, words: pa.Array, counts: pa.Array, rare_ngrams: pa.Array
 ) -> list[pa.Array | np.ndarray]:
     """Score words by their counts, or by backing off through n-grams where they have none."""
-    ngram_keys, ngram_scores = shared.value
+    joined = pa.Table.from_batches([pa.RecordBatch.from_struct_array(rare_ngrams.flatten())])
+    tables, longest = [shared.value, _score_table(joined, totals)], len(totals) - 1
     is_scored, scores = np.array(counts.is_valid()), np.zeros((len(words), totals.shape[1]))
     scores[is_scored] = _log_frequencies(_matrix(counts, totals.shape[1]), totals[0])
-    for size in range(len(totals) - 1, 0, -1):
+    familiarity = is_scored.astype(np.float64)
+    for size in range(longest, 0, -1):
         waiting = np.flatnonzero(~is_scored)
-        word, keys = _ngram_keys(words.take(waiting), size)
-        row = ngram_keys.get_indexer(keys)
-        word, row = word[row >= 0], row[row >= 0]
-        n_found = np.bincount(word, minlength=len(waiting))
-        scores[waiting] = _add_up(ngram_scores, row, word, len(waiting)) / np.maximum(n_found, 1)[:, None]
-        is_scored[waiting] = n_found > 0
-    return [_lists(scores), is_scored]
+        (word, keys), n_found, sums = _ngram_keys(words.take(waiting), size), 0, 0
+        for ngram_keys, ngram_scores in tables:
+            row = ngram_keys.get_indexer(keys)
+            n_found += np.bincount(word[row >= 0], minlength=len(waiting))
+            sums += _add_up(ngram_scores, row[row >= 0], word[row >= 0], len(waiting))
+        scores[waiting], is_scored[waiting] = sums / np.maximum(n_found, 1)[:, None], n_found > 0
+        if size == longest:
+            familiarity[waiting] = n_found / np.maximum(np.bincount(word, minlength=len(waiting)), 1)
+    return [_lists(scores), is_scored, familiarity]
 
 
 def _add_up(matrix: np.ndarray, rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:

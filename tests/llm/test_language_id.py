@@ -1,7 +1,10 @@
 """Language identification: hand-made cases, odd rows and held-out accuracy."""
 
 import math
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfcast.llm import queries
@@ -27,7 +30,7 @@ def identifier(spark):
 
 def test_words_come_first_and_shorter_ngrams_last(spark, identifier):
     cases = {"kotka": "soft", "kotkat": "hard", "LAMANA": "soft", "qöq": "hard", "7kotik-tokot": "hard", "both": "soft"}
-    rows = rows_of(identifier.predict(corpora.documents(spark, list(cases))))
+    rows = rows_of(identifier.predict(corpora.documents(spark, list(cases))).drop("familiarity"))
     assert [language for _, language, _ in rows] == list(cases.values())
     soft, hard = 3 / 10 + 0.5 / 10, 1 / 7 + 0.5 / 10
     assert math.isclose(rows[-1][2], soft / (soft + hard))
@@ -36,7 +39,7 @@ def test_words_come_first_and_shorter_ngrams_last(spark, identifier):
 def test_odd_rows(spark, identifier):
     rows = [(1, None), (2, ""), (3, "12 -- \u0301"), (4, "zzz 漢字"), (None, "kotik"), *[(5, "mama " * 100_000)] * 2]
     table = corpora.with_clashing_columns(corpora.rows_table(spark, rows, "doc_id long, text string"))
-    result = rows_of(identifier.predict(table))
+    result = rows_of(identifier.predict(table).drop("familiarity"))
     assert result[0][:2] == (None, "hard")
     assert result[1:] == [(1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "soft", 0), (5, "soft", 1), (5, "soft", 1)]
 
@@ -48,9 +51,35 @@ def test_a_reloaded_identifier_gives_the_same_scores_with_joined_words(spark, id
     assert_same_rows(joined.collect(), identifier.predict(table).collect())
 
 
+def plain_prediction(text):
+    def units(source, size):
+        words = [f" {word} " if size > 1 else word for word in re.findall(r"[^\W\d_]+", source.lower())]
+        return [word[n : n + size] for word in words for n in range(len(word) - size + 1)] if size else words
+
+    names, evidence, n_scored, n_familiar = ["soft", "hard"], np.zeros(2), 0, 0
+    lessons = [" ".join(lesson or "" for _, lesson, language in LESSONS if language == name) for name in names]
+    for word in (words := units(text, 0)):
+        for size in (0, 4, 3, 2, 1):
+            counts = [Counter(units(lesson, size)) for lesson in lessons]
+            if seen := [unit for unit in units(word, size) if any(unit in own for own in counts)]:
+                floor = 0.5 / max(own.total() for own in counts)
+                evidence += np.log([[own[unit] / own.total() + floor for own in counts] for unit in seen]).mean(axis=0)
+                n_scored, n_familiar = n_scored + 1, n_familiar + (size in (0, 4)) * len(seen) / len(units(word, size))
+                break
+    odds = np.exp(evidence / math.sqrt(len(words)))
+    return names[odds.argmax()], odds.max() / odds.sum() * n_scored / len(words), n_familiar / len(words)
+
+
+@pytest.mark.parametrize("broadcast_scores", [2, 30, 2**20])
+def test_scores_equal_a_plain_scorer_whatever_is_broadcast(spark, identifier, broadcast_scores):
+    texts = ["kotkat lamana", "Mama ötti zzz", "tokotik tokotik nalama both", "qöq xa", "mmmm ktkt 漢字 lana"]
+    predictions = identifier.predict(corpora.documents(spark, texts), broadcast_scores)
+    assert_same_rows(predictions.collect(), [(n, *plain_prediction(text)) for n, text in enumerate(texts)])
+
+
 def test_without_labels_everything_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(corpora.documents(spark, []))
-    assert rows_of(untrained.predict(corpora.documents(spark, ["some words"]))) == [(0, "und", 0)]
+    assert rows_of(untrained.predict(corpora.documents(spark, ["some words"]))) == [(0, "und", 0, 0)]
 
 
 def test_held_out_accuracy(spark, medium_dir):
