@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.html_pages import Page
 from shelfcast.llm.html_slots import Template, article_blocks
-from shelfcast.llm.html_templates import deduce_templates, host_of
+from shelfcast.llm.html_templates import known_tokens, page_digest, rows_of_lists, skeletons_of, templates_of
 from shelfcast.llm.text import map_texts, valid_text
-from shelfcast.operators.joins import attach_group_figures
+from shelfcast.sources.workspace import scratch_tables, stored
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -20,17 +20,16 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     text. Pages of any length are read whole, repeated rows are kept, other columns are ignored, and an empty table
     gives no rows.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    hosted = pages.select("page_id", "url", "html", host_of("url", "page_id").alias("host"))
-    joined = attach_group_figures(hosted, templates, ["host"], "n_pages", ["page_id", "url"])
-    texts = map_texts(joined, [valid_text("html"), "host", "classes"], _extract, "text string", ["page_id", "url"])
+    with scratch_tables(pages.sparkSession) as store:
+        skeletons = store(skeletons_of(pages))
+        templates = store(templates_of(skeletons, store)) if templates is None else templates
+        distinct = skeletons.select("page", "host", F.array_distinct("tokens").alias("tokens")).distinct()
+        known = stored(known_tokens(distinct, templates, "page", ["prose", "repeats"]))
+    joined = pages.select("page_id", "url", "html", page_digest().alias("page")).join(known, "page", "left")
+    texts = map_texts(joined, [valid_text("html"), "known"], _extract, "text string", ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _extract(sources: pa.Array, hosts: pa.Array, classes: pa.Array) -> list[pa.Array]:
-    templates, texts = {}, []
-    for source, host, listed in zip(sources.to_pylist(), hosts.to_pylist(), classes):
-        if host not in templates:
-            templates[host] = Template.of(listed.as_py())
-        texts.append(" ".join(block.text for block in article_blocks(Page(source), templates[host])))
-    return [pa.array(texts, pa.string())]
+def _extract(sources: pa.Array, known: pa.Array) -> list[pa.Array]:
+    articles = map(article_blocks, map(Page, sources.to_pylist()), map(Template.of, rows_of_lists(known)))
+    return [pa.array([" ".join(block.text for block in blocks) for blocks in articles], pa.string())]

@@ -29,33 +29,41 @@ INLINE = frozenset(
 SEPARATORS = frozenset("br hr area base col embed input link meta param track".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LAYOUT = frozenset("div table td".split())
-FURNITURE = frozenset("nav header footer aside menu dialog".split())
+FURNITURE = frozenset("nav footer aside menu dialog".split())
 WIDGETS = frozenset("button select label svg canvas iframe object audio video noscript template".split())
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ENDED_BY |= {"tr": {"tr"}, "option": {"option"}}
 
-# Words by which a class, id or ARIA role says that its element is no part of an article.
+# A class, id or ARIA role suggests that its element is no part of an article if it has one of the first words, and
+# no words but these and the second.
 FURNITURE_NAMES = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead banner footer contentinfo "
     "copyright sidebar complementary widget related share social cookie cookies consent notice alert popup modal "
     "dialog newsletter subscribe ad ads advert adverts advertisement sponsor sponsored promo comment comments reply "
     "replies".split()
 )
-
-TEXT, START, END = range(3)
+PLACEMENT_NAMES = frozenset(
+    "site page main global primary secondary top bottom left right inline sticky js post posts article articles "
+    "stories entry media box slot unit bar block area panel section list item links buttons form wrap wrapper "
+    "container".split()
+)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. It spans the tokens `first` to `last`; `is_named` says that it has a class or an id."""
+    """A block element. It spans the tokens `first` to `last`; `is_named` says that it has a class or an id.
+
+    It `is_furniture` if it is hidden or its tag says so, and `is_suspect` if it is a form or its name suggests so.
+    """
 
     tag: str
     role: int
     parent: "Element | None"
     is_named: bool
-    is_furniture: bool
     first: int
     last: int = 0
+    is_furniture: bool = False
+    is_suspect: bool = False
 
     def holds(self, place: int) -> bool:
         """Whether the token at a place lies inside."""
@@ -63,22 +71,23 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between two block tags, with its place among the tokens."""
+    """A run of text between two block tags, with its place among the tokens and its characters outside links."""
 
     place: int
     element: Element
     text: str
-    link_chars: int
+    token: int
+    prose: int
 
 
 class Page:
     """The tokens, elements and text blocks of a page. Markup of any quality is accepted, as in a browser."""
 
     def __init__(self, source: str) -> None:
-        self.tokens, self.kinds, self.elements, self.blocks = [], [], [], []
+        self.tokens, self.elements, self.blocks = [], [], []
         self._open, self._n_open, self._n_siblings = [], Counter(), Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._push("", 0, False, False)
+        self._pieces, self._link_chars, self._in_link, self._in_code = [], 0, False, False
+        self._push("", 0, False)
         parts = MARKUP.split(source)
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -107,10 +116,15 @@ class Page:
             self._pieces.append(" ")
         if tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+        elif tag == "code":
+            self._in_code = not is_end
 
     def _start(self, tag: str, attributes: str) -> None:
-        name, is_furniture = _describe(attributes) if attributes else ("", False)
-        if tag in INLINE and (tag in ("html", "head", "body", "img") or not (is_furniture or self._n_open[tag])):
+        name, is_hidden, is_suspect = _describe(attributes) if attributes else ("", False, False)
+        # In program code, names are those of a syntax highlighter.
+        is_suspect = is_suspect and not (self._in_code or self._n_open["pre"])
+        stands_out = is_hidden or is_suspect or self._n_open[tag]
+        if tag in INLINE and (tag in ("html", "head", "body", "img") or not stands_out):
             return
         if attributes.endswith("/") and (tag in INLINE or tag in WIDGETS):
             return
@@ -122,46 +136,46 @@ class Page:
             # Nameless layout boxes are told apart by their place among their siblings.
             self._n_siblings[parent, tag] += 1
             label = self._n_siblings[parent, tag]
-        is_furniture = is_furniture or tag == "form" or tag in FURNITURE or tag in WIDGETS
-        self._push(tag, _token(f"<{tag} {label}", parent.role), bool(name), is_furniture)
+        self._push(tag, _token(f"<{tag} {label}", parent.role), bool(name))
+        self._open[-1].is_furniture = is_hidden or tag in FURNITURE or tag in WIDGETS
+        self._open[-1].is_suspect = is_suspect or tag == "form"
 
-    def _push(self, tag: str, role: int, is_named: bool, is_furniture: bool) -> None:
+    def _push(self, tag: str, role: int, is_named: bool) -> None:
         self._end_block()
-        element = Element(tag, role, self._open[-1] if self._open else None, is_named, is_furniture, len(self.tokens))
+        element = Element(tag, role, self._open[-1] if self._open else None, is_named, len(self.tokens))
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
-        self._emit(role, START)
+        self.tokens.append(role)
 
     def _pop(self) -> str:
         self._end_block()
         element = self._open.pop()
-        element.last, self._in_link = len(self.tokens), False
+        element.last, self._in_link, self._in_code = len(self.tokens), False, False
         self._n_open[element.tag] -= 1
-        self._emit(~element.role, END)
+        self.tokens.append(~element.role)
         return element.tag
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(len(self.tokens), self._open[-1], text, min(self._link_chars, len(text))))
-            self._emit(_token(text, self._open[-1].role), TEXT)
+            token, prose = _token(text, self._open[-1].role), max(len(text) - self._link_chars, 0)
+            self.blocks.append(Block(len(self.tokens), self._open[-1], text, token, prose))
+            self.tokens.append(token)
         self._pieces, self._link_chars = [], 0
 
-    def _emit(self, token: int, kind: int) -> None:
-        self.tokens.append(token)
-        self.kinds.append(kind)
-
 
 def _token(text: str, role: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), role) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id without serial numbers, and whether it is hidden or named as furniture."""
+def _describe(attributes: str) -> tuple[str, bool, bool]:
+    """An element's first class or id without serial numbers, whether it is hidden, and whether it is suspect."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    if not names:
-        return "", is_hidden
-    words = (word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", " ".join(names)))
-    return re.sub(r"[-_]\d+", "", names[0]), is_hidden or not FURNITURE_NAMES.isdisjoint(words)
+    return re.sub(r"[-_]\d+", "", names[0]) if names else "", is_hidden, any(map(_suggests_furniture, names))
+
+
+def _suggests_furniture(name: str) -> bool:
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} - PLACEMENT_NAMES
+    return bool(words) and words <= FURNITURE_NAMES

@@ -1,104 +1,181 @@
-"""Read the article out of the slots that a host's template leaves on a page."""
+"""Read the article out of the slots that a host's template leaves on a page.
+
+The slot with most varying prose across the host anchors the article, which takes in every varying slot under the same
+element. What the template prints itself goes, unless it is woven into the text, as a recurring heading is.
+"""
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
-from shelfcast.llm.html_pages import FURNITURE, HEADINGS, Block, Element, Page
+from shelfcast.llm.html_pages import HEADINGS, Block, Element, Page
 
 # Elements that are parts of a text rather than places for one.
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote".split())
 TEXT_PARTS = PARAGRAPHS | frozenset("ul ol li dl dt dd figure figcaption".split())
 
+# Elements that belong with the text after them, and with their siblings.
+LABELS = HEADINGS | frozenset("caption th dt summary".split())
+ITEMS = frozenset("li dd td".split())
+
 # How many times more a slot's prose counts if it follows the headline, and again if it is marked as the article.
 CUE_WEIGHT = 4
 
 
 class Template(NamedTuple):
-    """A host's template tokens with the varying prose in the slot that each opens, and those of repeating classes."""
+    """A page's template tokens with the varying prose in the slot that each opens, and those of repeating classes."""
 
     prose: dict[int, float]
     repeating: set[int]
 
     @classmethod
-    def of(cls, classes: list[dict] | None) -> Self:
-        """From the `classes` of `deduce_templates`. A host without any has a template of no tokens."""
-        members = [(token, part["repeats"]) for part in classes or [] for token in part["tokens"]]
-        prose = {token["token"]: token["prose"] for token, _ in members}
-        return cls(prose, {token["token"] for token, repeats in members if repeats})
+    def of(cls, members: Iterable[tuple[int, float, bool]] | None) -> Self:
+        """From the `token`, `prose` and `repeats` that `deduce_templates` gives. Without any, it has no tokens."""
+        members = list(members or ())
+        return cls({token: prose for token, prose, _ in members}, {token for token, _, repeats in members if repeats})
 
+    def prints(self, block: Block) -> bool:
+        """Whether a text is the template's own."""
+        return block.token in self.prose
 
-def prose_by_holder(blocks: Iterable[Block]) -> Iterator[tuple[Block, Element, int]]:
-    """Each block with the element whose slot it fills, and its number of characters outside links."""
-    for block in blocks:
-        holder = block.element
-        if holder.tag == "div" and not holder.is_named and holder.last - holder.first == 2:
-            holder = holder.parent
-        while holder.tag in TEXT_PARTS:
-            holder = holder.parent
-        yield block, holder, len(block.text) - block.link_chars
 
+def holder_of(block: Block) -> Element:
+    """The element whose slot a block fills."""
+    holder = block.element
+    if holder.tag == "div" and not holder.is_named and holder.last - holder.first == 2:
+        holder = holder.parent
+    while holder.tag in TEXT_PARTS:
+        holder = holder.parent
+    return holder
 
-def article_blocks(page: Page, template: Template) -> list[Block]:
-    """The blocks of the slot that holds most varying prose across the host, without the template's own text.
 
-    Elements that the template does not know are weighed by this page alone.
-    """
-    blocks = [block for block in _outside_furniture(page) if not _is_link_list(block)]
-    blocks = _outside_records(page, blocks, template) or blocks
-    if not blocks:
+def article_blocks(page: Page, template: Template) -> list[Block]:
+    """The article's blocks in page order. Elements that the template does not know are weighed by this page alone."""
+    visible, suspects = _outside_furniture(page, template)
+    unlinked = [block for block in visible if not _is_link(block)]
+    records = _in_records(page, unlinked, template)
+    prose = [block for block in unlinked if block not in records and block not in suspects] or unlinked
+    if not prose:
         return []
-    slot = _main_slot(page, blocks, template)
-    extent = slot.parent if sum(element.role == slot.role for element in page.elements) > 1 else slot
-    extent = next((e for e in reversed(page.elements) if e.tag == "article" and e.holds(slot.first)), extent)
-    ahead = [block for block in blocks if block.place < extent.first][-3:]
-    inside = [block for block in blocks if extent.holds(block.place)]
-    if not any(block.element.tag == "h1" for block in inside):
-        inside = [block for block in ahead if block.element.tag == "h1"] + inside
-
-    varying = [block for block in inside if page.tokens[block.place] not in template.prose]
-    n_fixed = sum(len(block.text) for block in inside) - sum(len(block.text) for block in varying)
-    # Where fixed text outweighs what varies, the host's pages are copies of one article, which is no template.
-    return inside if n_fixed > template.prose.get(slot.role, n_fixed) else varying
+    slot = _main_slot(page, prose, template)
+    first, last, headline = _extent(page, template, slot, prose)
+    inside = [block for block in visible if first <= block.place <= last or block is headline]
+    text = {*prose, *(block for block in suspects if block not in records and not _is_link(block))}.intersection(inside)
+    varying = {block for block in text if not template.prints(block)}
+    # Where not even the headline varies, the host's pages are copies of one article, which is no template.
+    is_copy = not varying or not headline and any(block.element.tag == "h1" for block in text)
+    return _woven_together(inside, text if is_copy else varying, records, slot)
+
+
+def _woven_together(blocks: list[Block], text: set[Block], records: set[Block], slot: Element) -> list[Block]:
+    """The article's own text, with those of the links, records and template texts among it that are part of it."""
+    if len(text) == len(blocks):
+        return blocks
+    holders, parents = {holder_of(block) for block in text}, {block.element.parent for block in text}
+    start, end = min(text).place, max((block.place for block in text if slot.holds(block.place)), default=0)
+    kept, precedes_kept = [], False
+    for block in reversed(blocks):
+        element, holder = block.element, holder_of(block)
+        if block in text or block in records:
+            belongs = block in text or start < block.place < end
+        elif element.tag in LABELS:
+            belongs = precedes_kept
+        else:
+            in_flow = holder in holders and not element.is_named or element.tag == "td"
+            is_due = block.place < end or _is_link(block) and element.tag in ITEMS and holder.parent
+            belongs = element.tag in ITEMS and element.parent in parents or in_flow and start < block.place and is_due
+        kept += [block] if belongs else []
+        precedes_kept = belongs
+    return kept[::-1]
 
 
 def _main_slot(page: Page, blocks: list[Block], template: Template) -> Element:
     own, cues, after_headline = Counter(), Counter(), None
     is_marked = _inherited(page, lambda element: element.tag in ("article", "main"))
-    headline = next((b for b in blocks if b.element.tag == "h1" and page.tokens[b.place] not in template.prose), None)
-    for block, holder, n_chars in prose_by_holder(blocks):
-        own[holder] += n_chars
-        if after_headline is None and headline and block.place > headline.place and n_chars > len(headline.text):
+    headline = next((block for block in blocks if block.element.tag == "h1" and not template.prints(block)), None)
+    for block in [block for block in blocks if block.element.tag not in HEADINGS] or blocks:
+        holder = holder_of(block)
+        own[holder] += block.prose
+        if after_headline is None and headline and block.place > headline.place and block.prose > len(headline.text):
             after_headline = holder
         cues[holder] = bool(is_marked[holder]) + (holder is after_headline)
     return max(own, key=lambda e: ((template.prose.get(e.role, own[e]) + 1) * CUE_WEIGHT ** cues[e], own[e]))
 
 
-def _outside_furniture(page: Page) -> list[Block]:
-    """The blocks outside what the markup calls a menu, an advert or the like. A wrapper of the article is none."""
-    landmark = next((e for tag in ("main", "h1") for e in page.elements if e.tag == tag), None)
-    longest = max(page.blocks, key=lambda block: len(block.text), default=None)
+def _extent(page: Page, template: Template, slot: Element, prose: list[Block]) -> tuple[int, int, Block | None]:
+    """The first and last place of the article around its main slot, and its headline, which may lie before them."""
+    article = next((element for element in _around(slot) if element.tag == "article"), None)
+    box = article or (slot.parent if sum(element.role == slot.role for element in page.elements) > 1 else slot)
+    varying = {block for block in prose if not template.prints(block)}
+    headline = max((block for block in varying if block.element.tag == "h1" and block.place < box.last), default=None)
+    weight = template.prose.get(slot.role, float("inf"))
+    heavier = [e.last for e in page.elements if e.parent is box.parent and template.prose.get(e.role, 0) > weight]
+    last = box.last if article else max([box.last, *heavier])
+
+    def is_unbroken(after: int, before: int) -> bool:
+        return all(block in varying for block in page.blocks if after < block.place < before)
+
+    if headline is None:
+        has_title = next(block for block in prose if box.holds(block.place)).element.tag in HEADINGS
+        outer = box if article or has_title or not (box.parent and box.parent.parent) else box.parent
+        return outer.first if is_unbroken(outer.first, box.first) else box.first, last, None
+    common = next(element for element in _around(box) if element.holds(headline.place))
+    if common.parent and not article and is_unbroken(common.first, headline.place):
+        return common.first, max(common.last, last), headline
+    if is_unbroken(headline.place, box.first):
+        return min(headline.place, box.first), last, headline
+    # Beyond a menu, a heading is the site's name unless the host's other pages show that it varies.
+    return box.first, last, headline if headline.element.role in template.prose else None
+
+
+def _outside_furniture(page: Page, template: Template) -> tuple[list[Block], set[Block]]:
+    """The blocks outside menus, adverts and the like, and those of them that only a name speaks against.
+
+    A name needs a second sign: the element recurs on the host, or its text is not set in paragraphs. What wraps the
+    page's content or its headline is no furniture, and neither is the header of an article.
+    """
+    landmarks = {e.tag: e.first for e in reversed(page.elements) if e.tag in ("main", "article", "h1")}.values()
+    in_content = _inherited(page, lambda element: element.tag in ("article", "main"))
+    titles = [block.element for block in page.blocks if block.element.tag == "h1" and not template.prints(block)]
+    headed = {e for title in titles if in_content[title] or title.role in template.prose for e in _around(title)}
+
+    def is_marked(element: Element) -> bool:
+        return element.is_furniture or element.tag == "header" and not (in_content[element] or element in headed)
+
+    marked = _inherited(page, is_marked)
+    blocks = [block for block in page.blocks if not marked[block.element]]
+    longest = max(blocks, key=lambda block: (bool(in_content[block.element]), len(block.text)), default=None)
 
-    def is_furniture(element: Element) -> bool:
-        wraps = landmark and longest and element.holds(landmark.first) and element.holds(longest.place)
-        return element.is_furniture and (element.tag in FURNITURE or not wraps)
+    def is_suspect(element: Element) -> bool:
+        if not element.is_suspect or element in headed:
+            return False
+        return not (longest and element.holds(longest.place) and any(map(element.holds, landmarks)))
 
-    furniture = _inherited(page, is_furniture)
-    return [block for block in page.blocks if not furniture[block.element]]
+    suspect = _inherited(page, is_suspect)
+    recurring = _inherited(page, lambda e: is_suspect(e) and (e.tag == "form" or e.role in template.prose))
+    in_paragraphs = {None, *(suspect[block.element] for block in blocks if block.element.tag in TEXT_PARTS)}
+    blocks = [block for block in blocks if suspect[block.element] in in_paragraphs and not recurring[block.element]]
+    return blocks, {block for block in blocks if suspect[block.element]}
 
 
-def _outside_records(page: Page, blocks: list[Block], template: Template) -> list[Block]:
-    """The blocks outside repeating classes with several fields, such as comments. A heading marks a section."""
+def _in_records(page: Page, blocks: list[Block], template: Template) -> set[Block]:
+    """The blocks of repeating classes with several fields, such as comments. A heading marks a section instead."""
     record = _inherited(page, lambda e: e.role in template.repeating and e.tag in ("div", "article"))
     fields = defaultdict(dict)
     for block in blocks:
         fields[record[block.element]][block.element.role] = block.element.tag
     listed = {e for e, tags in fields.items() if e and len(tags) > 1 and not {"h1", "h2", "h3"} & {*tags.values()}}
-    return [block for block in blocks if record[block.element] not in listed]
+    return {block for block in blocks if record[block.element] in listed}
+
+
+def _is_link(block: Block) -> bool:
+    return 2 * block.prose < len(block.text) and block.element.tag not in PARAGRAPHS
 
 
-def _is_link_list(block: Block) -> bool:
-    return 2 * block.link_chars > len(block.text) and block.element.tag not in PARAGRAPHS
+def _around(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _inherited(page: Page, test: Callable[[Element], bool]) -> dict[Element | None, Element | None]:

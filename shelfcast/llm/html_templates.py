@@ -5,30 +5,37 @@ class is valid if its tokens always come in the same order, and if it always lie
 class. The valid classes, nested, are the template. What they do not account for is the data in its slots.
 
 A vector is never written out. Its digest is folded up page by page, so a host of any size is aggregated where its
-pages are read.
+pages are read. Nor is a template ever held whole: a page looks up its own tokens, so a host may have any number of
+layouts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.html_pages import START, Page
-from shelfcast.llm.html_slots import prose_by_holder
+from shelfcast.llm.arrays import from_lists, offsets_of, whole
+from shelfcast.llm.html_pages import Page
+from shelfcast.llm.html_slots import holder_of
 from shelfcast.llm.text import map_texts, valid_text
+from shelfcast.operators.columns import named
 from shelfcast.operators.joins import attach_group_figures
-from shelfcast.sources.workspace import scratch_tables, stored
+from shelfcast.sources.workspace import Store, scratch_tables, stored
 
-TOKENS = "tokens array<long>, kinds array<byte>, holders array<long>, prose array<int>"
-PLACEMENTS = "host string, vector long, parent long, gap long, sequence long, is_valid boolean"
+# A page's tokens, and for each text among them the tokens of its element and of its slot, and its prose.
+TOKENS = "tokens array<long>, elements array<long>, holders array<long>, prose array<long>"
+PLACEMENTS = "vector long, parent long, gap long, sequence long, is_valid boolean"
 
 # The share of a class's pages that must agree on its order and place, so that a few odd pages do not void it.
-# Text without a tag of its own needs the same share of all the host's pages.
+# A text of the template is on the same share of the pages that have its element.
 AGREEMENT = 0.9
 
+PLACED_TOKENS = 2**18
+
 
 def host_of(url: str, page_id: str) -> Column:
     """The lower-case host of a URL. A page without one is a host of its own."""
@@ -36,106 +43,114 @@ def host_of(url: str, page_id: str) -> Column:
     return F.when(host != "", host).otherwise(F.concat_ws("", F.lit("#"), page_id))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """Per host of the pages (`page_id`, `url`, `html`): `host`, `n_pages` and the list of its valid `classes`.
+def page_digest() -> Column:
+    """What tells a row of (`page_id`, `url`, `html`) from all but its repeats."""
+    return F.xxhash64("page_id", "url", "html")
+
+
+def skeletons_of(pages: DataFrame) -> DataFrame:
+    """The `TOKENS` of each row with its `host`, its `page` digest and a `row` number, for which it must be stored."""
+    hosted = pages.select(host_of("url", "page_id").alias("host"), page_digest().alias("page"), "html")
+    tokenised = map_texts(hosted, [valid_text("html")], _tokenise, TOKENS, keep=["host", "page"])
+    return tokenised.withColumn("row", F.monotonically_increasing_id())
+
 
-    A class has its `vector` digest, the `parent` class and the `gap` of it in which it lies, whether it `repeats`
-    on a page, and its `tokens`, each with the mean `prose` that varies from page to page in the slot that it opens.
-    A class must occur on `min_pages` pages and on `min_share` of its host's, so a template has at most
-    1 / `min_share` times the tokens of an average page.
+def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """One row per `host` of the pages (`page_id`, `url`, `html`) and `token` of its valid classes.
+
+    A class has its `vector` digest, its `support` in pages, which is at least `min_pages`, the `parent` class and the
+    `gap` of it in which it lies, and whether it `repeats` on a page. A token has the mean `prose` that varies from
+    page to page in the slot that it opens.
     """
     with scratch_tables(pages.sparkSession) as store:
-        hosted = pages.select(host_of("url", "page_id").alias("host"), "html")
-        tokenised = map_texts(hosted, [valid_text("html")], _tokenise, TOKENS, keep=["host"])
-        skeletons = store(tokenised.withColumn("page", F.monotonically_increasing_id()))
-        hosts = store(skeletons.groupBy("host").agg(F.count("*").alias("n_pages")))
-        tokens = store(_occurrence_vectors(skeletons))
-        classes = store(_equivalence_classes(tokens.where(F.col("support") >= min_pages), hosts, min_share))
-        valid = classes.join(_valid_placements(skeletons, classes, hosts), ["host", "vector"])
-        members = store(valid.withColumn("token", F.explode("members")).drop("members"))
-
-        data = tokens.where(F.col("prose") > 0).join(members, ["host", "token"], "left_anti")
-        slots = data.groupBy("host", F.col("holder").alias("token")).agg(F.sum("prose").alias("prose"))
-        weighed = members.join(slots, ["host", "token"], "left")
-        token = F.struct("token", F.coalesce(F.col("prose") / F.col("support"), F.lit(0.0)).alias("prose"))
-        shape = ["vector", "parent", "gap", "repeats"]
-        nested = weighed.groupBy("host", *shape).agg(F.collect_list(token).alias("tokens"))
-        templates = nested.groupBy("host").agg(F.collect_list(F.struct(*shape, "tokens")).alias("classes"))
-        return stored(hosts.join(templates, "host", "left"))
+        return stored(templates_of(store(skeletons_of(pages)), store, min_pages))
+
+
+def templates_of(skeletons: DataFrame, store: Store, min_pages: int = 5) -> DataFrame:
+    """`deduce_templates`, from stored skeletons."""
+    tokens = store(_occurrence_vectors(skeletons))
+    members = store(_class_members(tokens.where(F.col("support") >= min_pages)))
+    valid = store(members.join(_valid_placements(skeletons, members), "vector"))
+    data = tokens.where(F.col("prose") > 0).join(valid, ["host", "token"], "left_anti")
+    slots = data.groupBy("host", F.col("holder").alias("token")).agg(F.sum("prose").alias("prose"))
+    weighed = valid.join(slots, ["host", "token"], "left").drop("size")
+    return weighed.withColumn("prose", F.zeroifnull("prose") / F.col("support"))
+
+
+def known_tokens(skeletons: DataFrame, members: DataFrame, page: str, figures: Sequence[str]) -> DataFrame:
+    """Per value of the column `page`: the list `known` of its tokens that are members, in order, with their figures."""
+    key = F.xxhash64("host", "token").alias("key")
+    uses = skeletons.select(page, "host", F.posexplode("tokens").alias("place", "token")).select(page, "place", key)
+    table = members.select(key, "support", F.struct("token", *figures).alias("member"))
+    found = attach_group_figures(uses, table, ["key"], "support", [page]).where("member IS NOT NULL")
+    return found.groupBy(page).agg(F.sort_array(F.collect_list(F.struct("place", "member")))["member"].alias("known"))
+
+
+def rows_of_lists(lists: pa.Array) -> list[list[tuple]]:
+    """A column of lists of structs as tuples, which is far quicker than by way of dictionaries."""
+    values, lengths = from_lists(lists)
+    rows = list(zip(*(column.to_numpy(False).tolist() for column in values.flatten())))
+    return [rows[first:end] for first, end in pairwise(offsets_of(lengths))]
 
 
 def _tokenise(sources: pa.Array) -> list[pa.Array]:
     rows = []
     for page in map(Page, sources.to_pylist()):
-        holders, prose = [0] * len(page.tokens), [0] * len(page.tokens)
-        for block, holder, n_chars in prose_by_holder(page.blocks):
-            holders[block.place], prose[block.place] = holder.role, n_chars
-        rows.append((page.tokens, page.kinds, holders, prose))
-    kinds = pa.int64(), pa.int8(), pa.int64(), pa.int32()
-    return [pa.array(column, pa.list_(kind)) for column, kind in zip(zip(*rows), kinds)]
+        figures = [(0, 0, 0)] * len(page.tokens)
+        for block in page.blocks:
+            figures[block.place] = block.element.role, holder_of(block).role, block.prose
+        rows.append((page.tokens, *zip(*figures)))
+    return [pa.array(column, pa.list_(pa.int64())) for column in zip(*rows)]
 
 
 def _occurrence_vectors(skeletons: DataFrame) -> DataFrame:
-    """Per host and token: the digest of its counts by page, and on how many pages it occurs."""
-    schema = "host string, page long, token long, is_tag boolean, holder long, n long, prose long"
-    per_page = skeletons.mapInArrow(_count_per_page, schema)
-    return per_page.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
-        F.count("*").alias("support"),
-        (F.max("n") > 1).alias("repeats"),
-        F.max("is_tag").alias("is_tag"),
-        F.max("holder").alias("holder"),
-        F.sum("prose").alias("prose"),
-    )
-
-
-def _count_per_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        flat = {name: batch[name].flatten() for name in ("tokens", "kinds", "holders", "prose")}
-        grouped = pa.table({"row": pc.list_parent_indices(batch["tokens"]), **flat}).group_by(
-            ["row", "tokens", "kinds"], use_threads=False
-        )
-        counted = grouped.aggregate([("holders", "max"), ([], "count_all"), ("prose", "sum")])
-        pages = [batch[name].take(counted["row"]) for name in ("host", "page")]
-        figures = [counted[name] for name in ("holders_max", "count_all", "prose_sum")]
-        columns = [*pages, counted["tokens"], pc.equal(counted["kinds"], START), *figures]
-        yield from pa.table(columns, ["host", "page", "token", "is_tag", "holder", "n", "prose"]).to_batches()
-
-
-def _equivalence_classes(tokens: DataFrame, hosts: DataFrame, min_share: float) -> DataFrame:
-    """The frequent tokens, grouped by vector. Texts that merely recur, as copies of an article do, form no class."""
-    sized = attach_group_figures(tokens, hosts, ["host"], "n_pages", ["token"])
-    frequent = sized.where(F.col("support") >= min_share * F.col("n_pages"))
-    grouped = frequent.groupBy("host", "vector", "support", "repeats", "n_pages").agg(
-        F.collect_list("token").alias("members"), F.max("is_tag").alias("has_tag")
-    )
-    return grouped.where(F.col("has_tag") | (F.col("support") >= AGREEMENT * F.col("n_pages"))).drop("n_pages")
-
-
-def _valid_placements(skeletons: DataFrame, classes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """(`host`, `vector`, `parent`, `gap`) of the classes that are ordered and nested on nearly all of their pages."""
-    listed = classes.groupBy("host").agg(F.collect_list(F.struct("vector", "members")).alias("classes"))
-    candidates = hosts.join(listed, "host", "left")
-    pages = attach_group_figures(skeletons.select("host", "page", "tokens"), candidates, ["host"], "n_pages", ["page"])
-    placements = pages.select("host", "tokens", "classes").mapInArrow(_place_classes, PLACEMENTS)
+    """Per host and token: the digest of its counts by page, which no token of another host shares, and its pages."""
+    schema = "host string, row long, token long, element long, holder long, n long, prose long"
+    per_page = map_texts(skeletons, ["tokens", "elements", "holders", "prose", "host", "row"], _count_per_page, schema)
+    figures = {
+        "vector": F.bit_xor(F.xxhash64("row", "n")),
+        "support": F.count("*"),
+        "repeats": F.max("n") > 1,
+        "prose": F.sum("prose"),
+    }
+    return per_page.groupBy("host", "token", "element").agg(*named(figures), F.max("holder").alias("holder"))
+
+
+def _count_per_page(
+    tokens: pa.Array, elements: pa.Array, holders: pa.Array, prose: pa.Array, *pages: pa.Array
+) -> list[pa.Array]:
+    flat = [pc.list_parent_indices(tokens), *(lists.flatten() for lists in (tokens, elements, holders, prose))]
+    names = ["page", "token", "element", "holder", "prose"]
+    grouped = pa.table(flat, names).group_by(names[:3], use_threads=False)
+    page, *figures = map(whole, grouped.aggregate([("holder", "max"), ([], "count_all"), ("prose", "sum")]).columns)
+    return [*(column.take(page) for column in pages), *figures]
+
+
+def _class_members(tokens: DataFrame) -> DataFrame:
+    """The tokens with the `size` of their class. Texts that merely recur, as copies of an article do, form none."""
+    elements = tokens.where("element = 0").selectExpr("host", "token AS element", "support AS element_support")
+    texts = attach_group_figures(tokens.where("element <> 0"), elements, ["host", "element"], "element_support")
+    copied = texts.where(F.col("support") < AGREEMENT * F.col("element_support")).select("vector")
+    sizes = tokens.groupBy("vector").agg(F.count("*").alias("size")).join(copied, "vector", "left_anti")
+    return tokens.select("host", "token", "vector", "support", "repeats").join(sizes, "vector")
+
+
+def _valid_placements(skeletons: DataFrame, members: DataFrame) -> DataFrame:
+    """(`vector`, `parent`, `gap`) of the classes that are ordered and nested on nearly all of their pages."""
+    pages = known_tokens(skeletons, members, "row", ["vector", "size"])
+    placements = map_texts(pages, ["known"], _place_classes, PLACEMENTS, max_bytes=PLACED_TOKENS)
     votes = placements.groupBy(placements.columns).count()
     winner = F.max(F.when(F.col("is_valid"), F.struct("count", "parent", "gap"))).alias("winner")
-    tallied = votes.groupBy("host", "vector").agg(winner, F.sum("count").alias("n_votes"))
+    tallied = votes.groupBy("vector").agg(winner, F.sum("count").alias("n_votes"))
     agreed = tallied.where(F.col("winner.count") >= AGREEMENT * F.col("n_votes"))
-    return agreed.select("host", "vector", "winner.parent", "winner.gap")
-
-
-def _place_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_host, rows = {}, []
-        for host, tokens, classes in zip(batch["host"].to_pylist(), batch["tokens"], batch["classes"]):
-            if host not in by_host:
-                classes = classes.as_py() or []
-                by_host[host] = {token: (c["vector"], len(c["members"])) for c in classes for token in c["members"]}
-            rows += ((host, *placement) for placement in nest(tokens.values.to_numpy().tolist(), by_host[host]))
-        if rows:
-            names = ["host", "vector", "parent", "gap", "sequence", "is_valid"]
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
+    return agreed.select("vector", "winner.parent", "winner.gap")
+
+
+def _place_classes(pages: pa.Array) -> list[pa.Array]:
+    rows = []
+    for known in rows_of_lists(pages):
+        rows += nest([token for token, _, _ in known], {token: (vector, size) for token, vector, size in known})
+    return [pa.array(column) for column in zip(*rows)]
 
 
 @dataclass(slots=True)

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -73,12 +74,58 @@ def test_templates_reveal_articles_that_single_pages_do_not(spark):
     alone = rows_of(extract_articles(table, templates.limit(0)))
     assert sum(row in expected for row in alone) < len(expected) / 2
 
-    classes = templates.where("host = 'opaque.example'").first().classes
+    members = templates.where("host = 'opaque.example'")
+    classes = members.groupBy("vector", "parent", "gap", "repeats").count().collect()
     (root,) = (part for part in classes if part.parent == 0)
-    loops = sorted((part.gap, len(part.tokens)) for part in classes if part.repeats and part.parent == root.vector)
+    loops = sorted((part.gap, part["count"]) for part in classes if part.repeats and part.parent == root.vector)
     # The menu items and the comments. The paragraphs enclose a text of the root class, so they do not nest in it.
     assert [n_tokens for _, n_tokens in loops] == [2, 6]
 
+    for host in SITES:
+        found = templates.where(templates.host == host).groupBy("vector").agg({"token": "collect_list"}).collect()
+        assert {frozenset(tokens) for _, tokens in found} == plain_classes([Page(s) for u, s, _ in pages if host in u])
+
+
+def plain_classes(pages):
+    """The valid classes, from occurrence vectors that are written out."""
+    by_vector = defaultdict(set)
+    for token in {token for page in pages for token in page.tokens}:
+        by_vector[tuple(page.tokens.count(token) for page in pages)].add(token)
+    classes = [frozenset(tokens) for vector, tokens in by_vector.items() if sum(map(bool, vector)) >= 5]
+    members = {token: (tokens, len(tokens)) for tokens in classes for token in tokens}
+    votes = Counter(placement for page in pages for placement in nest(page.tokens, members))
+    support = Counter(placement[0] for placement in votes.elements())
+    return {tokens for (tokens, *_, is_valid), n in votes.items() if is_valid and n >= 0.9 * support[tokens]}
+
+
+# Layouts in which every text is part of the article. Each {} is filled anew on every page.
+WHOLE_ARTICLES = [
+    "<main><article class='post category-social'><h2>{}</h2><p>{}</p></article></main>",
+    "<article><header><h1>{}</h1></header><p>{}</p></article>",
+    "<div class=post><header class=entry-header><h1>{}</h1></header><div class=text><p>{}</p></div></div>",
+    "<article><h1>{}</h1><p>{}</p><section id=related-work><h2>{}</h2><p>{}</p></section></article>",
+    "<article><h1>{}</h1><section id=social-history><p>{}</p></section><p>{}</p></article>",
+    "<article><h1>{}</h1><pre>{} <span class=hljs-comment>{}</span> <span class=comment>{}</span></pre></article>",
+    "<article><h1>{}</h1><p>{}</p><ul><li>See <a href=/x>{}</a></li></ul></article>",
+    "<article><h1>{}</h1><h2>Ingredients</h2><ul><li>{}</li><li>salt</li></ul><h2>Method</h2><p>{}</p></article>",
+    "<div class=post><h1>{}</h1><div class=lead>{}</div><div class=body><p>{}</p><p>{}</p></div></div>",
+    "<main><div class=lead><p>{}</p></div><div class=body><p>{}</p><p>{}</p></div></main>",
+    "<h1>{}</h1><div class=lead><p>{} {}</p></div><div class=body><p>{} {}</p><p>{}</p></div>",
+]
+
+
+def test_articles_come_out_whole_also_from_layouts_that_are_rare_on_their_host(spark):
+    rng, rows, expected = random.Random(1), [], []
+    for number, layout in enumerate(WHOLE_ARTICLES * 6):
+        article = layout.format(*(" ".join(corpora.prose(rng, 20)) for _ in range(6)))
+        signed = article.replace("</article>", "<p class=k1>Thanks for reading.</p></article>")
+        source = f"<nav>Home</nav>{signed}<footer>Imprint</footer>"
+        for host in ("all", f"own{number % len(WHOLE_ARTICLES)}"):
+            wrapper = f"<div class=layout{number % len(WHOLE_ARTICLES)}>" * (host == "all")
+            rows.append((len(rows), f"https://{host}.example/{number}", wrapper + source))
+            expected.append((len(expected), " ".join(re.sub("<[^>]*>", " ", article).split())))
+    assert rows_of(extract_articles(corpora.rows_table(spark, rows, PAGES)), "page_id", "text") == expected
+
 
 def test_classes_must_be_ordered_and_nested():
     classes = {1: (10, 3), 2: (10, 3), 3: (10, 3), 4: (20, 2), 5: (20, 2)}
@@ -102,8 +149,9 @@ def test_classes_must_be_ordered_and_nested():
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("plain &#" + "9" * 5000 + "; <a href='cut", "plain \ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<article><h1>Baking</h1><p>bread</p><section id=cookies><p>oat</section></article>", "Baking bread oat"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_single_pages(source, text):
     assert " ".join(block.text for block in article_blocks(Page(source), Template.of(None))) == text
