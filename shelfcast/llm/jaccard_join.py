@@ -4,6 +4,7 @@
 2. Sets that share a signature are candidates. So that a large group of near copies is never written out as
    pairs, each set joins the family of its leader: the most central set with which it shares a signature.
 3. The members of two families that share signatures meet in tiles of bounded size, where all shingles are compared.
+   A set stays away if the sizes, or the shingles that occur nowhere else, rule out every member of the other family.
 """
 
 from dataclasses import dataclass
@@ -105,25 +106,33 @@ class JaccardJoin:
         return offers.where(F.col("best").isNotNull()).groupBy("doc_id").agg(*chosen)
 
     def _settle(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """(`doc_id`, `leader`, `settled`): whether each member links with its leader."""
+        """The members with `settled`: whether each links with its leader."""
         leading = sets.selectExpr("doc_id AS leader", "shingles AS leading")
         leaders = members.select("leader", "salt").distinct().join(leading, "leader")
         pairs = members.join(sets.select("doc_id", "shingles"), "doc_id").join(leaders, ["leader", "salt"])
         overlap = F.size(F.array_intersect("shingles", "leading")).cast("long")
         total = F.size("shingles").cast("long") + F.size("leading")
-        return pairs.select("doc_id", "leader", self._is_link(overlap, total).alias("settled"))
+        return pairs.select(*members.columns, self._is_link(overlap, total).alias("settled"))
 
     def _tiles(self, members: DataFrame, sets: DataFrame, store: Store) -> GroupedData:
         """The candidates, grouped so that any two of them face each other in exactly one group."""
+        # A set can share only shingles that recur, which limits the size of any set that it links with.
+        largest_partner = F.expr(f"{100 + self.percent} * n_shared DIV {self.percent} - n_shingles").alias("reach")
         index = sets.join(members, "doc_id").select(
             "doc_id",
             "n_shingles",
+            "salt",
+            largest_partner,
             F.struct("leader", "settled").alias("family"),
             F.explode("signatures").alias("signature"),
         )
-        families = index.select("signature", F.col("family").alias("other")).distinct()
-        met = index.join(families, "signature").where("family <> other OR NOT family.settled")
-        visits = store(met.drop("signature").distinct())
+        families = index.groupBy("signature", F.col("family").alias("other")).agg(
+            F.min("n_shingles").alias("least_size"), F.max("reach").alias("greatest_reach")
+        )
+        salted = index.select("signature", "salt").distinct().join(families, "signature")
+        met = index.join(salted, ["signature", "salt"]).where("family <> other OR NOT family.settled")
+        possible = met.where("least_size <= reach AND n_shingles <= greatest_reach")
+        visits = store(possible.select("doc_id", "n_shingles", "family", "other").distinct())
 
         load = F.greatest(F.count("*") / self.tile_documents, F.sum("n_shingles") / TILE_SHINGLES)
         sides = visits.groupBy("family", "other").agg(F.count("*").alias("n_sets"), F.ceil(load).alias("n_tiles"))

@@ -20,7 +20,8 @@ from shelfcast.llm.arrays import GOLDEN, mix, offsets_of, opens_run, owners, ran
 from shelfcast.llm.text import Words, hash_sequences
 
 SIGNED_SETS = (
-    "doc_id long, n_shingles long, digest binary, centrality float, shingles array<long>, signatures array<long>"
+    "doc_id long, n_shingles long, n_shared long, digest binary, centrality float, shingles array<long>, "
+    "signatures array<long>"
 )
 
 
@@ -51,7 +52,8 @@ class PrefixScheme:
         tokens, frequencies, offsets = vocabulary[members], corpus_frequencies[members], offsets_of(sizes)
         digests = np.stack([row_sums(tokens, offsets), row_sums(mix(tokens), offsets)], axis=1)
 
-        may_link = row_sums(frequencies > 1, offsets) >= self._least_overlap(sizes)
+        n_shared = row_sums(frequencies > 1, offsets)
+        may_link = n_shared >= self._least_overlap(sizes)
         kept_sizes = sizes * may_link
         kept, owner = np.repeat(may_link, sizes), owners(kept_sizes)
         order = np.argsort(owner << 16 | frequencies[kept], kind="stable")
@@ -62,6 +64,7 @@ class PrefixScheme:
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": sizes,
+                "n_shared": n_shared,
                 "digest": to_binary(digests.ravel(), 2 * np.arange(len(sizes) + 1)),
                 "centrality": centrality.astype(np.float32),
                 "shingles": to_lists(tokens.view(np.int64), offsets_of(kept_sizes)),

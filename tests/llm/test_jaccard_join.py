@@ -84,6 +84,23 @@ def test_ties_at_the_threshold_long_texts_and_odd_ids(spark):
     assert rows_of(JaccardJoin(shingle_words=1, percent=90).components(table)) == expected
 
 
+def test_a_group_just_under_the_threshold_is_not_compared_pairwise(spark):
+    rng, base, verify = random.Random(0), [f"w{n}" for n in range(200)], JaccardJoin._verify
+    own = [set(rng.sample(range(200), 12)) for _ in range(500)]
+    texts = [" ".join(f"d{d}p{n}" if n in places else w for n, w in enumerate(base)) for d, places in enumerate(own)]
+    n_compared = spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _verify(self, tiles):
+            n_compared.add(sum(tiles["is_left"].to_pylist()) * sum(tiles["is_right"].to_pylist()))
+            return verify(self, tiles)
+
+    groups = CountingJoin(shingle_words=1, percent=90, tile_documents=50).components(corpora.documents(spark, texts))
+    assert groups.where("doc_id <> component_id").isEmpty() and n_compared.value == 0
+    _, links = CountingJoin(shingle_words=1, percent=75).links(corpora.documents(spark, texts[:20]))
+    assert links.count() == 190 <= n_compared.value
+
+
 def test_job_matches_its_sql(spark, small_dir):
     query = queries.near_duplicate_documents
     assert_matches_sql(query(spark, small_dir), small_dir, expected_sql(query))
