@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import from_binary, opens_run
+from shelfcast.operators.joins import attach_group_figures
 from shelfcast.session import shuffle_partitions
 from shelfcast.sources.workspace import Store
 
@@ -23,7 +24,7 @@ from shelfcast.sources.workspace import Store
 # A prefix with only a few suffixes is not worth lengthening for that.
 PREFIXES_PER_GROUP, MIN_PREFIXES, FEW_SUFFIXES = 4, 1000, 1000
 
-# Up to this many crowded prefixes are listed in the plan. More are joined.
+# Up to this many crowded prefixes are listed in the plan. More are joined, the most crowded under a salt.
 LISTED_PREFIXES = 10_000
 
 
@@ -55,7 +56,7 @@ class SuffixTree:
         # A prefix that is still crowded at full depth is a deep node already. Its leaves are judged where they lie.
         leaves = suffixes.where("crowded").withColumn("leaf", F.xxhash64("doc_id", "start"))
         earliest = leaves.groupBy("labels", "digest").agg(F.min_by("leaf", F.struct("doc_id", "start")).alias("leaf"))
-        judged = _flagged(leaves, store(earliest.select("leaf")), "is_earliest")
+        judged = _flagged(leaves, store(earliest.selectExpr("leaf", "1 AS count")), "is_earliest")
         return found.union(judged.where("NOT is_earliest").select("doc_id", "start"))
 
     def _suffixes(self, passages: DataFrame) -> DataFrame:
@@ -80,19 +81,20 @@ class SuffixTree:
             longer = suffixes.withColumn("longer", prefix)
             suffixes = longer.withColumn("prefix", F.expr("if(crowded, longer, prefix)")).drop("crowded")
             counted = longer.where("crowded").groupBy("longer").count()
-            crowded = store(counted.where(F.col("count") > limit).select("longer"))
+            crowded = store(counted.where(F.col("count") > limit))
             if crowded.isEmpty():
                 return suffixes.withColumn("crowded", F.lit(False)), False
             suffixes = _flagged(suffixes, crowded, "crowded")
         return suffixes, True
 
 
-def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add whether each row is among the distinct whole numbers in the one column of `keys`."""
-    (key,), listed = keys.columns, keys.take(LISTED_PREFIXES + 1)
-    if len(listed) > LISTED_PREFIXES:
-        return rows.join(keys.withColumn(flag, F.lit(True)), key, "left").fillna({flag: False})
-    return rows.withColumn(flag, F.expr(f"{key} IN ({', '.join(str(row[key]) for row in listed)})"))
+def _flagged(rows: DataFrame, counts: DataFrame, flag: str) -> DataFrame:
+    """Add whether each row is among some distinct whole numbers, each given with the `count` of its rows."""
+    (key,), listed = counts.drop("count").columns, counts.take(LISTED_PREFIXES + 1)
+    if len(listed) <= LISTED_PREFIXES:
+        return rows.withColumn(flag, F.expr(f"{key} IN ({', '.join(str(row[key]) for row in listed)})"))
+    counted = attach_group_figures(rows, counts, [key], "count", ["doc_id", "start"])
+    return counted.withColumn(flag, F.isnotnull("count")).drop("count")
 
 
 def _labels(words: Column) -> Column:
