@@ -2,13 +2,13 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given, extra ones included, and an empty table stays empty. The first four
-leave out rows without a `doc_id`, and take rows that share one as one document, with the greatest of their texts.
+leave out rows without a `doc_id`, and take rows that share one as one document; see `documents.one_row_per_id`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import DOCUMENTS, one_row_per_id
+from shelfcast.llm.documents import DOCUMENTS, one_row_per_id, unused_name
 from shelfcast.llm.jaccard_join import JaccardJoin
 from shelfcast.llm.language_id import UNDETERMINED, LanguageIdentifier
 from shelfcast.llm.mixing import TemperatureMixer
@@ -19,20 +19,29 @@ from shelfcast.operators.columns import quoted
 from shelfcast.sources.workspace import stored
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.3
 
 # Shorter repeats are mostly stock phrases and single lines, which belong to their documents.
 MIN_REPEAT_WORDS = 50
 
+DRAW_ORDER = ("epoch", "position")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and keep the documents that are clearly in one of them.
+    """Keep the documents that are clearly in one of the labelled languages, and set `lang` to that language.
 
-    Texts that are null or have no letters go. So does everything if no document has a label. A document of several
-    rows stays if any of them is accepted.
+    Each half of the texts is judged by what the other half teaches, so neither its own label nor that of a copy
+    vouches for a text. Texts that are null, have no letters or resemble no language go. So does everything in a half
+    if the other has no label. A document of several rows takes the surest of their accepted languages.
     """
-    predictions = LanguageIdentifier.fit(docs).predict(docs)
-    accepted = predictions.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return _like(docs, one_row_per_id(docs).join(accepted, "doc_id", "left_semi"))
+    in_first_half = F.xxhash64("text") < 0
+    halves = [docs.where(in_first_half), docs.where(~in_first_half)]
+    first, second = (LanguageIdentifier.fit(other).predict(own) for own, other in (halves, halves[::-1]))
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    accepted = first.union(second).where((F.col("lang_pred") != UNDETERMINED) & is_clear)
+    found = unused_name(docs, "language")
+    languages = accepted.groupBy("doc_id").agg(F.max_by("lang_pred", F.struct("score", "lang_pred")).alias(found))
+    return _like(docs, one_row_per_id(docs).join(languages, "doc_id").withColumn("lang", F.col(found)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of each long passage. A document that loses all of its words goes."""
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cleaned = SubstringDedup(window=MIN_REPEAT_WORDS).remove_repeats(packed)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     revised = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -51,8 +60,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources. A document has one row for each time that it is drawn; one without words has none."""
-    return _like(docs, one_row_per_id(docs).join(TemperatureMixer().draw(docs).select("doc_id"), "doc_id"))
+    """Even out the sources. A document has one row for each time that it is drawn; one without words has none.
+
+    Each row also gets its `epoch`, and the `position` from 0 to 1 by which to order the rows for training, so that
+    the sources interleave evenly. These two replace columns of their names.
+    """
+    draws, rows = TemperatureMixer().draw(docs).select("doc_id", *DRAW_ORDER), one_row_per_id(docs).drop(*DRAW_ORDER)
+    return rows.join(draws, "doc_id").select(*map(quoted, rows.columns), *DRAW_ORDER)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +85,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written as Parquet and read by the next stage."""
+    # A missing vocabulary should fail now, and not after four stages.
+    tokenizer_file(PIECE_MODEL)
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
