@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import complete_rows
+from shelfcast.operators.columns import complete_rows, quoted
 from shelfcast.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -26,7 +26,10 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Rows without a `doc_id` are left out. Of rows that share one, that with the greatest text stands for all."""
-    place = unused_name(documents, "place")
-    numbered = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("text")))
+    """Rows without a `doc_id` are left out. Of rows that share one, that with the greatest text stands for all.
+
+    Between equal texts, it is the row whose other columns are greatest when written as JSON.
+    """
+    place, others = unused_name(documents, "place"), F.struct(*map(quoted, documents.drop("text").columns))
+    numbered = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(others).desc()))
     return complete_rows(documents, "doc_id").withColumn(place, numbered).where(F.col(place) == 1).drop(place)

@@ -8,6 +8,7 @@ import sentencepiece
 import corpus_pipeline
 from shelfcast.llm.tokenizer_files import PIECE_MODEL, tokenizer_file
 from shelfcast.sources.workspace import stored
+from tests.helpers import rows_of
 from tests.llm import corpora
 
 
@@ -29,8 +30,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     rows += [rows[0], (None, say(20), "en", "web", None), (73, "只有 漢字", None, "web", 5)]
     docs, kept = corpora.with_clashing_columns(corpora.rows_table(spark, rows)), []
     columns = docs.dtypes
-    for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns + [("epoch", "int"), ("position", "double")] * (name == "sentencepiece")
         docs = stored(stage(spark, docs, ""))
         kept.append(sorted(docs.collect(), key=lambda row: row.doc_id))
     identified, distinct, cut, mixed, encoded = kept
@@ -44,6 +45,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
     assert [library.decode(row.piece_ids) for row in encoded] == [texts[row.doc_id] for row in mixed]
     assert all(row.round_trip and row["a.b"] == row.row == "extra" for row in encoded)
+    epochs = [row.epoch for row in sorted(encoded, key=lambda row: row.position) if row.source is None]
+    assert epochs == sorted([0, 1, 2, 3] * 10)
+
+
+def test_labels_are_corrected_and_labelled_junk_goes(spark):
+    rng, letters = random.Random(0), {"en": "aelmn", "fr": "iouqx", "junk": "lmnlmnbcd"}
+
+    def say(language):
+        return " ".join("".join(rng.choices(letters[language], k=5)) for _ in range(60))
+
+    cases = [(name, name) for name in ["en", "fr"] * 20] + [("fr", "en"), ("fr", None), ("junk", "en")]
+    rows = [(n, say(language), label, "a", 0) for n, (language, label) in enumerate(cases)]
+    rows += [(43, *rows[42][1:]), (*rows[0][:3], "b", 0), (*rows[0][:3], None, 0)]
+    kept = corpus_pipeline.identify_languages(spark, corpora.rows_table(spark, rows), "")
+    expected = [(n, language, "a" if n else "b") for n, (language, _) in enumerate(cases[:-1])]
+    assert rows_of(kept, "doc_id", "lang", "source") == expected
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
