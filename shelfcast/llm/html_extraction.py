@@ -25,7 +25,9 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
         templates = store(templates_of(skeletons, store)) if templates is None else templates
         distinct = skeletons.select("page", "host", F.array_distinct("tokens").alias("tokens")).distinct()
         known = stored(known_tokens(distinct, templates, "page", ["prose", "repeats"]))
-    joined = pages.select("page_id", "url", "html", page_digest().alias("page")).join(known, "page", "left")
+    keyed = pages.select("page_id", "url", "html", page_digest().alias("page"))
+    # The lists grow with the pages, but compress so well that the planner would take them for small.
+    joined = keyed.join(known.hint("merge"), "page", "left")
     texts = map_texts(joined, [valid_text("html"), "known"], _extract, "text string", ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
