@@ -63,3 +63,17 @@ def test_odd_rows(spark):
     table = corpora.rows_table(spark, [*rows, (4, "c", "w " * 100_000)], SCHEMA)
     assert rows_of(TemperatureMixer().draw(table), "doc_id", "epoch", "n_tokens") == [(3, 0, 2), (4, 0, 100_000)]
     assert TemperatureMixer().draw(table, tokens=F.lit(0)).collect() == []
+
+
+def test_the_draw_equals_reading_each_source_block_by_block(spark):
+    rng, mixer = random.Random(5), TemperatureMixer(target_entropy=1, total_tokens=600)
+    rows = [(n, "small" if n < 20 else "big", "w " * rng.randrange(1, 10)) for n in range(99)]
+    table, expected = corpora.rows_table(spark, rows, SCHEMA), []
+    blocked = table.withColumns({"block": F.pmod(mixer._lot("doc_id"), 10), "epoch": F.explode(F.lit([*range(6)]))})
+    lots = [mixer._lot("source", "epoch", "block"), mixer._lot("epoch", "doc_id")]
+    read = {"small": 0, "big": 0}
+    for source, epoch, _, _, doc_id, text in rows_of(blocked, "source", "epoch", *lots, "doc_id", "text"):
+        if (middle := read[source] + len(text.split()) / 2) < 300:
+            expected.append((doc_id, epoch, middle / 300))
+        read[source] += len(text.split())
+    assert_same_rows(rows_of(mixer.draw(table), "doc_id", "epoch", "position"), expected)
