@@ -148,6 +148,7 @@ def stock_scenario_forecast(
     run_id: str | None = None,
     future_inputs: str | None = None,
     scenarios: Mapping[str, float] = STOCK_SCENARIOS,
+    training_partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Forecast from a saved run under several stock scenarios, each a multiple of the planned stock.
 
@@ -157,7 +158,8 @@ def stock_scenario_forecast(
     store, seasons = RunStore(spark, output_dir or scratch_folder(spark, "runs")), PRODUCT_SEASONS.read(spark, data_dir)
     if not run_id:
         experiment = Experiment(store, DEFAULT_EXPERIMENT, seasons)
-        run_id = experiment.train(history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), Forecaster.of(model))
+        forecaster = Forecaster.of(model, training_partitions=training_partitions)
+        run_id = experiment.train(history_before(DEMAND_PANEL.read(spark, data_dir), cutoff), forecaster)
         experiment.save()
     if future_inputs:
         plan = spark.read.parquet(future_inputs)
