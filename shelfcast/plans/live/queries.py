@@ -5,6 +5,7 @@ it is backfilled once, in several batches, from the stored table in the data fol
 Given the same `output_dir` again, every job continues where it stopped.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from shelfcast.sources.workspace import scratch_folder
 from shelfcast.streaming.accuracy import ForecastAccuracyStream
 from shelfcast.streaming.backfill import backfill
 from shelfcast.streaming.closing import CLOSING_DAYS, DayClosingStream
-from shelfcast.streaming.forecasts import ForecastStream
+from shelfcast.streaming.forecasts import KEPT_ROWS, ForecastStream, editions
 from shelfcast.streaming.indicators import STATE_PARTITIONS, DailyIndicatorStream
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.matching import GRACE_DAYS, ForecastMatchingStream
@@ -31,6 +32,16 @@ FILES_PER_BATCH = 1000
 # The run that `stream_forecast_refresh` trains for itself if it is given none.
 INITIAL_RUN = "initial"
 
+WEEK_OF_LAGS = (1, 2, 3, 4, 5, 6, 7)
+SEASONAL_LAGS = (*WEEK_OF_LAGS, 14, 21, 28)
+
+
+def _fitted_once(store: RunStore, run_id: str, data_dir: str, cutoff: date, lags: Sequence[int]) -> Autoregression:
+    if not store.is_saved(run_id):
+        history = history_before(DEMAND_PANEL.read(store.spark, data_dir), cutoff)
+        store.save(run_id, moments_of(lag_examples(history, lags), lags).fit())
+    return store.load(run_id, Autoregression)
+
 
 def _up_to_date(job: StreamJob, data_dir: str, inbox: str | None, files_per_batch: int) -> DataFrame:
     if inbox:
@@ -127,15 +138,47 @@ def stream_forecast_refresh(
 
     The model is the autoregression `run_id` in the run store at `runs_dir`. Without one, a model on a week of lags
     is fitted once, on the panel before the cutoff, and serves every restart too. Any reader finds the current
-    forecasts, and only those, in the Parquet table `forecasts`.
+    forecasts, and only those, in the Parquet table `forecasts`. A restart with another run replaces them all.
     """
     folder = output_dir or scratch_folder(spark, "forecasts")
-    store, lags = RunStore(spark, runs_dir or files.join(folder, "models")), range(1, 8)
-    if not run_id and not store.is_saved(INITIAL_RUN):
-        history = history_before(DEMAND_PANEL.read(spark, data_dir), cutoff)
-        store.save(INITIAL_RUN, moments_of(lag_examples(history, lags), lags).fit())
-    job = ForecastStream(spark, folder, store.load(run_id or INITIAL_RUN, Autoregression), buckets=buckets)
-    return _up_to_date(job, data_dir, inbox, files_per_batch)
+    store = RunStore(spark, runs_dir or files.join(folder, "models"))
+    if run_id:
+        model = store.load(run_id, Autoregression)
+    else:
+        model = _fitted_once(store, INITIAL_RUN, data_dir, cutoff, WEEK_OF_LAGS)
+    return _up_to_date(ForecastStream(spark, folder, model, buckets=buckets), data_dir, inbox, files_per_batch)
+
+
+def stream_model_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    runs_dir: str | None = None,
+    run_id: str = "seasonal",
+    lags: Sequence[int] = SEASONAL_LAGS,
+    cutoff: date = TRAINING_CUTOFF,
+    buckets: int = SERIES_BUCKETS,
+) -> DataFrame:
+    """Move the live forecasts to another model without replaying the sales, and show how far each is revised.
+
+    `output_dir` is that of `stream_forecast_refresh`. The stream first catches up under the model that it has been
+    serving. The successor is the run `run_id`, which is fitted on `lags` before the cutoff unless it is saved already.
+    Give that id to later refreshes.
+    """
+    folder = output_dir or scratch_folder(spark, "forecasts")
+    store = RunStore(spark, runs_dir or files.join(folder, "models"))
+    successor = _fitted_once(store, run_id, data_dir, cutoff, lags)
+    if serving := next(editions(spark, folder), None):
+        current = ForecastStream(spark, folder, serving.model, serving.horizon)
+    else:
+        initial = _fitted_once(store, INITIAL_RUN, data_dir, cutoff, WEEK_OF_LAGS)
+        current = ForecastStream(spark, folder, initial, buckets=buckets, kept_rows=max(KEPT_ROWS, *successor.lags))
+    following = ForecastStream(spark, folder, successor, current.edition.horizon)
+    _up_to_date(current, data_dir, inbox, files_per_batch)
+    following.roll_over()
+    return following.revisions()
 
 
 def stream_late_row_audit(

@@ -1,10 +1,12 @@
 """Every series' forecast for its coming days, kept current from a saved model as sales arrive."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.forecasting.autoregression import Autoregression
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, literal_rows
@@ -16,15 +18,38 @@ from shelfcast.streaming.job import STREAM_SOURCE, StreamJob
 
 STATE_SCHEMA = "unique_id string, rows_seen bigint, latest array<struct<ds date, y double>>"
 
+# Four weeks of sales are kept per series, so that a later model may look back further than the first.
+KEPT_ROWS = 28
+
+EDITIONS = "editions"
+
+
+@dataclass(frozen=True)
+class Edition:
+    """What the forecasts of a table are made with."""
+
+    model: Autoregression
+    horizon: int
+
+
+def editions(spark: SparkSession, folder: str) -> Iterator[Edition]:
+    """The editions that the `ForecastStream` in a folder has published in full, the latest first."""
+    log = files.join(folder, EDITIONS)
+    for number in range(files.latest_version(spark, log), 0, -1):
+        if entry := files.read_json(spark, files.version_path(log, number)):
+            yield Edition(Autoregression(**entry["model"]), entry["horizon"])
+
 
 class ForecastStream(StreamJob):
     """Keeps `forecasts`, a plain Parquet table that holds each series' current forecast and no earlier one.
 
-    Apart from it lies the `state`: each series' latest sales, as many as the model looks back. A late row takes its
-    place among those by date, or else is too old to matter, so arrival order has no effect.
+    Apart from it lies the `state`: each series' latest sales, `kept_rows` of them or as many as the first model looks
+    back. A late row takes its place among those by date, or else is too old to matter, so arrival order has no effect.
+
+    Both are hashed by series into `buckets`. A batch reads and replaces only the buckets of its own series. The first
+    start fixes both numbers.
 
-    Both are hashed by series into `buckets`, a number that is fixed at the first start. A batch reads and replaces
-    only the buckets of its own series.
+    A start with another model or horizon replaces all forecasts from the state, without reading any sales again.
     """
 
     source = DEMAND_PANEL.only(*PANEL_COLUMNS)
@@ -38,11 +63,38 @@ class ForecastStream(StreamJob):
         model: Autoregression,
         horizon: int = WEEK_HORIZON,
         buckets: int = SERIES_BUCKETS,
+        kept_rows: int = KEPT_ROWS,
     ):
         super().__init__(spark, folder)
-        self.model, self.horizon, self._forecasts = model, horizon, files.join(folder, "forecasts")
+        self.edition, self._forecasts = Edition(model, horizon), files.join(folder, "forecasts")
         self._bucket = F.pmod(F.xxhash64("unique_id"), files.settle(spark, files.join(folder, "buckets.json"), buckets))
         self.state = MergedTable(spark, files.join(folder, "state"), STATE_SCHEMA, self._bucket)
+        self.kept_rows = self._settle_kept_rows(max(kept_rows, *model.lags))
+        if max(model.lags) > self.kept_rows:
+            raise ValueError(
+                f"The model looks back {max(model.lags)} rows, but {folder} keeps {self.kept_rows} per series; "
+                "backfill a new folder for it"
+            )
+
+    def start(self, rows: DataFrame, **trigger: Any) -> StreamingQuery:
+        self.roll_over()
+        return super().start(rows, **trigger)
+
+    def roll_over(self) -> bool:
+        """Bring all stored forecasts to this job's edition, and tell whether that was still to do.
+
+        An empty entry in the log marks the table as mixed until the work is done. So after a stop halfway, the next
+        start publishes everything, also if it goes back to the earlier model.
+        """
+        log, entry = files.join(self.folder, EDITIONS), asdict(self.edition)
+        last = files.latest_version(self.spark, log)
+        if last and files.read_json(self.spark, files.version_path(log, last)) == entry:
+            return False
+        files.publish_json(self.spark, files.version_path(log, last + 1), None)
+        if self.state.applied():
+            self.publish()
+        files.publish_json(self.spark, files.version_path(log, last + 2), entry)
+        return True
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.process)
@@ -54,15 +106,8 @@ class ForecastStream(StreamJob):
         self.publish(touched)
 
     def publish(self, buckets: Iterable[str] | None = None) -> None:
-        """Replace the forecasts of some buckets, or, after a change of model or horizon, of all."""
-        steps = F.posexplode(self.model.continuation(F.col("latest.y"), self.horizon)).alias("place", "yhat")
-        forecasts = (
-            self.state.read(buckets)
-            .select("unique_id", "rows_seen", F.col("latest")[0]["ds"].alias("last_ds"), steps)
-            .withColumn("step", F.col("place") + 1)
-            .withColumn("ds", F.date_add("last_ds", "step"))
-            .select(*SERIES_KEY, "step", "last_ds", "rows_seen", "yhat", self._bucket.alias("bucket"))
-        )
+        """Replace the forecasts of some buckets, or of all."""
+        forecasts = _forecasts_of(self.state.read(buckets), self.edition).withColumn("bucket", self._bucket)
         writer = forecasts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("bucket").parquet(self._forecasts)
 
@@ -71,10 +116,42 @@ class ForecastStream(StreamJob):
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._forecasts).drop("bucket")
 
+    def revisions(self) -> DataFrame:
+        """The stored forecasts beside `yhat_before`, what the edition before would forecast from the same sales.
+
+        That and the `revision` are null without such an edition, and beyond its horizon.
+        """
+        published = editions(self.spark, self.folder)
+        current = next(published, None)
+        if earlier := next((edition for edition in published if edition != current), None):
+            before = _forecasts_of(self.state.read(), earlier).select(*SERIES_KEY, F.col("yhat").alias("yhat_before"))
+            compared = self.result().join(before, list(SERIES_KEY), "left")
+        else:
+            compared = self.result().withColumn("yhat_before", F.lit(None).cast("double"))
+        return compared.withColumn("revision", F.col("yhat") - F.col("yhat_before"))
+
+    def _settle_kept_rows(self, wanted: int) -> int:
+        """A state that was stored without this number shows it in the series that have lost rows."""
+        record = files.join(self.folder, "kept_rows.json")
+        if not files.exists(self.spark, record) and self.state.applied():
+            shortened = self.state.read().where(F.col("rows_seen") > F.size("latest"))
+            wanted = shortened.agg(F.min(F.size("latest"))).first()[0] or wanted
+        return files.settle(self.spark, record, wanted)
+
     def _with_sales(self, state: DataFrame, batch: DataFrame) -> DataFrame:
         """Grouping by bucket first leaves each bucket in one task, and so in one file."""
         sales = batch.select("unique_id", F.lit(1), F.array(F.struct("ds", F.zeroifnull("y").alias("y"))))
-        latest = F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, max(self.model.lags))
+        latest = F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, self.kept_rows)
         dealt = state.union(sales).withColumn("bucket", self._bucket).repartition("bucket")
         merged = dealt.groupBy("bucket", "unique_id").agg(F.sum("rows_seen").alias("rows_seen"), latest.alias("latest"))
         return merged.drop("bucket")
+
+
+def _forecasts_of(state: DataFrame, edition: Edition) -> DataFrame:
+    steps = F.posexplode(edition.model.continuation(F.col("latest.y"), edition.horizon)).alias("place", "yhat")
+    return (
+        state.select("unique_id", "rows_seen", F.col("latest")[0]["ds"].alias("last_ds"), steps)
+        .withColumn("step", F.col("place") + 1)
+        .withColumn("ds", F.date_add("last_ds", "step"))
+        .select(*SERIES_KEY, "step", "last_ds", "rows_seen", "yhat")
+    )

@@ -1,5 +1,6 @@
 """The stored forecasts are right after every batch and restart, and a batch touches only its own buckets."""
 
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -7,18 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.forecasting.autoregression import Autoregression
-from shelfcast.streaming.forecasts import ForecastStream
-from tests.helpers import assert_same_rows, day, deliver
+from shelfcast.plans.live.queries import stream_model_rollover
+from shelfcast.streaming.forecasts import ForecastStream, editions
+from tests.helpers import assert_same_rows, day, deliver, rows_of, run_sql
 
 MODEL = Autoregression([1, 3], 1.0, [0.5, 0.25])
+LONGER = Autoregression([2, 5], 0.0, [1.0, -0.5])
 
+SALES = [(name, day(number), float(number * ord(name))) for name in "abcdef" for number in range(1, 9)]
 
-def plain_forecasts(sales):
+
+def plain_forecasts(sales, model=MODEL, horizon=2):
     for name in {name for name, _, _ in sales}:
         own = sorted((ds, y or 0.0) for other, ds, y in sales if other == name)
-        values, last = [0.0] * 3 + [y for _, y in own], own[-1][0]
-        for step in (1, 2):
-            values.append(1 + 0.5 * values[-1] + 0.25 * values[-3])
+        values, last = [0.0] * max(model.lags) + [y for _, y in own], own[-1][0]
+        for step in range(1, horizon + 1):
+            values.append(model.intercept + sum(w * values[-lag] for lag, w in zip(model.lags, model.weights)))
             yield name, last + timedelta(days=step), step, last, len(own), values[-1]
 
 
@@ -55,3 +60,50 @@ def test_a_batch_reads_and_replaces_only_the_buckets_of_its_series(spark, tmp_pa
     job.process(spark.createDataFrame([("p7", day(2), 3.0)], job.source.schema), 1)
     assert len(files_read) == 1 and len(before) == 8 and sum(path.exists() for path in before) == 7
     assert_same_rows(stored_rows(tmp_path), plain_forecasts([*sales, ("p7", day(2), 3.0)]))
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """The inbox of a stream that has forecast `SALES` with the first model."""
+    job, folder = ForecastStream(spark, str(tmp_path), MODEL, horizon=2, buckets=4, kept_rows=5), f"{tmp_path}/inbox"
+    deliver(spark, SALES, job.source.schema, folder)
+    job.catch_up(folder)
+    return folder
+
+
+def test_a_restart_with_another_model_also_replaces_the_forecasts_of_silent_series(spark, tmp_path, inbox):
+    job, sales = ForecastStream(spark, str(tmp_path), LONGER, horizon=3), [*SALES, ("a", day(9), 1.0)]
+    assert set(rows_of(job.revisions(), "yhat_before", "revision")) == {(None, None)}
+    deliver(spark, sales[-1:], job.source.schema, inbox)
+    job.catch_up(inbox)
+    assert_same_rows(stored_rows(tmp_path), plain_forecasts(sales, LONGER, 3))
+    before = [(name, step, yhat if step < 3 else None) for name, _, step, *_, yhat in plain_forecasts(sales, MODEL, 3)]
+    assert_same_rows(rows_of(job.revisions(), "unique_id", "step", "yhat_before"), before)
+    assert not job.roll_over()
+
+
+def test_going_back_after_a_rollover_that_stopped_halfway_leaves_no_mixture(spark, tmp_path, inbox):
+    job = ForecastStream(spark, str(tmp_path), LONGER, horizon=3)
+    publish, some = job.publish, job.state.partitions_of(spark.createDataFrame(SALES[:1], job.source.schema))
+    job.publish = lambda: publish(some) or 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        job.catch_up(inbox)
+    assert len(stored_rows(tmp_path)) > 12
+    ForecastStream(spark, str(tmp_path), MODEL, horizon=2).catch_up(inbox)
+    assert_same_rows(stored_rows(tmp_path), plain_forecasts(SALES))
+
+
+def test_a_model_that_looks_back_beyond_the_state_is_refused(spark, tmp_path, inbox):
+    shutil.copytree(tmp_path / "state", tmp_path / "state alone" / "state")
+    for folder in (tmp_path, tmp_path / "state alone"):
+        with pytest.raises(ValueError, match="looks back 6 rows.* keeps 5"):
+            ForecastStream(spark, str(folder), Autoregression([6], 0.0, [1.0]), kept_rows=100)
+
+
+def test_the_rollover_job_equals_a_plain_loop_and_can_be_repeated(spark, small_dir, tmp_path):
+    first = stream_model_rollover(spark, small_dir, str(tmp_path), buckets=2).collect()
+    assert_same_rows(stream_model_rollover(spark, small_dir, str(tmp_path)).collect(), first)
+    sales = [tuple(row.values()) for row in run_sql(small_dir, "SELECT unique_id, ds, y FROM demand_panel").to_pylist()]
+    new, old = (sorted(plain_forecasts(sales, edition.model, 7)) for edition in editions(spark, str(tmp_path)))
+    assert_same_rows(stored_rows(tmp_path), new, 1e-6)
+    assert_same_rows(first, [(*row, before[-1], row[-1] - before[-1]) for row, before in zip(new, old)], 1e-6)
