@@ -14,6 +14,7 @@ from shelfcast.encoders.base import Configurable
 from shelfcast.encoders.imputation import Imputer
 from shelfcast.encoders.model_input import ModelInputEncoder, OrdinalPowerEncoder
 from shelfcast.encoders.power import PowerScaler
+from shelfcast.encoders.regression import RidgeRegressor
 from shelfcast.encoders.target import OrderedTargetEncoder
 from shelfcast.encoders.vocabulary import OrdinalEncoder
 from shelfcast.errors import ArtifactError, NotFittedError
@@ -30,6 +31,7 @@ STEPS: dict[str, type[Configurable]] = {
     "fill_both_ways": steps.FillBothWays,
     "difference": steps.Difference,
     "lags": steps.Lags,
+    "earlier": steps.EarlierValues,
     "rolling": steps.RollingFigures,
     "slot_lags": steps.SlotLags,
     "date_parts": steps.DateParts,
@@ -42,6 +44,7 @@ STEPS: dict[str, type[Configurable]] = {
     "target_encode": OrderedTargetEncoder,
     "model_input": ModelInputEncoder,
     "ordinal_power": OrdinalPowerEncoder,
+    "ridge": RidgeRegressor,
 }
 
 # Each step is its kind, under the key 'step', and its settings.
@@ -94,6 +97,10 @@ class FittedChain(PipelineModel):
         super().__init__(stages)
         self.recipe = recipe
 
+    def copy(self, extra: dict | None = None) -> "FittedChain":
+        """A copy that can still be saved with its recipe."""
+        return FittedChain(self.recipe, super().copy(extra).stages)
+
     def write(self) -> MLWriter:
         return _ChainWriter(self)
 

@@ -129,6 +129,19 @@ class Lags(NamedStep):
         return lags.replace_by_lags(dataset, **vars(self.settings))
 
 
+class EarlierValues(NamedStep):
+    """Adds a series' earlier values of a column, as `<column>_lag<n>`, and keeps the column. That suits a target."""
+
+    column = Setting("The column to look back in", "y")
+    lags = Setting("How many rows back the values lie", DEFAULT_LAGS)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        column, distances = self.settings.column, self.settings.lags
+        if any(distance < 1 for distance in distances):
+            raise ValueError("An earlier value lies at least one row back")
+        return dataset.withColumns({f"{column}_lag{rows}": lags.rows_earlier(column, rows) for rows in distances})
+
+
 class RollingFigures(NamedStep):
     """Adds rolling figures of daily means; see `lags.with_rolling_daily_figures`."""
 

@@ -1,8 +1,9 @@
 """Encoders that learn from the rows before the cutoff only, and are then applied to all rows."""
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,21 @@ from shelfcast.encoders.chains import Chain, FittedChain, Recipe
 from shelfcast.encoders.imputation import Imputation, learn_fills
 from shelfcast.encoders.model_input import ModelInputEncoder, OrdinalPowerEncoder
 from shelfcast.encoders.power import count_values, describe_powers, fit_powers
-from shelfcast.encoders.target import OrderedTargetEncoder
+from shelfcast.encoders.target import OrderedTargetEncoder, weight_errors
+from shelfcast.encoders.tuning import ChainSearch, Grid, ranking
 from shelfcast.forecasting.run_store import RunStore, new_run_id
 from shelfcast.operators.columns import NUMBERS, SERIES_KEY, columns_of, named
 from shelfcast.operators.panel import MISSING_TEXT, split_at
 from shelfcast.session import run_together
-from shelfcast.settings import TRAINING_CUTOFF
+from shelfcast.settings import TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources import files
 from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, LOAD_COLUMNS, PRODUCT_DAY
-from shelfcast.sources.workspace import scratch_folder
+from shelfcast.sources.workspace import scratch_folder, stored
 
 logger = logging.getLogger(__name__)
 
 CATEGORY_COLUMNS = ("category", "sub_category")
+PRIOR_WEIGHTS = (0.0, 1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0)
 
 _COMPLETE = {"step": "complete", "columns": PRODUCT_DAY}
 _FILL = {"step": "fill", "columns": ["stock_quantity"]}
@@ -44,6 +47,15 @@ STEP_CHAINS = {
     "fill_first": [_COMPLETE, _FILL | {"strategy": "median"}, _MERGE, _CODE, _DIFFERENCE, *_TIDY],
 }
 
+_SALES_LAGS = ["y_lag1", "y_lag2", "y_lag7", "y_lag14"]
+DEMAND_CHAIN = [
+    {"step": "earlier", "column": "y", "lags": [1, 2, 7, 14]},
+    {"step": "target_encode", "columns": ["sub_category"]},
+    {"step": "fill", "columns": _SALES_LAGS},
+    {"step": "ridge", "columns": [*_SALES_LAGS, "sub_category_encoded"]},
+]
+DEMAND_GRID = {"fill.strategy": ["constant", "median"], "ridge.penalty": [0, 100, 10_000]}
+
 
 def model_input_encoding(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
@@ -133,6 +145,18 @@ def ordered_target_encoding(
     return encoding.transform(panel.select(*SERIES_KEY, *columns))
 
 
+def target_encoding_weights(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    weights: Sequence[float] = PRIOR_WEIGHTS,
+) -> DataFrame:
+    """Find how far each text column's mean sales should be drawn to the overall mean, and whether it helps at all."""
+    training, _ = split_at(DEMAND_PANEL.read(spark, data_dir), "ds", cutoff)
+    return weight_errors(training, columns, weights)
+
+
 def saved_step_chains(
     spark: SparkSession,
     data_dir: str,
@@ -156,3 +180,32 @@ def saved_step_chains(
 
     results = run_together(spark, [partial(prepared, name, Chain.of(recipe)) for name, recipe in chains.items()])
     return reduce(lambda earlier, later: earlier.unionByName(later, allowMissingColumns=True), results)
+
+
+def chain_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    chains: Mapping[str, Recipe] | None = None,
+    grid: Grid = DEMAND_GRID,
+    folds: int = 2,
+    validation_days: int = WEEK_HORIZON,
+) -> DataFrame:
+    """Tune chains that end in a model by validation over time, and save each fitted with its best settings.
+
+    Every combination of the `grid` is judged on the last `folds` periods before the cutoff. The best is fitted on
+    all rows before the cutoff and saved as `<name>/<run id>` in `output_dir`.
+    """
+    training, _ = split_at(DEMAND_PANEL.read(spark, data_dir), "ds", cutoff)
+    cutoffs = [cutoff - timedelta(days=validation_days * back) for back in range(1, folds + 1)]
+    folder, reports = output_dir or scratch_folder(spark, "chains"), []
+    for name, recipe in (chains or {"demand": DEMAND_CHAIN}).items():
+        search = ChainSearch(recipe, grid, cutoffs, validation_days)
+        ranked = stored(ranking(search.scores(training)))
+        if best := ranked.where("is_best").first():
+            location = files.join(folder, name, new_run_id())
+            search.chain(json.loads(best.settings)).fit(training).save(location)
+            logger.info("Saved the chain %s with %s in %s", name, best.settings, location)
+        reports.append(ranked.select(F.lit(name).alias("chain"), "*"))
+    return reduce(DataFrame.union, reports)

@@ -26,6 +26,8 @@ EXAMPLES = {
     "fill_both_ways": ({"columns": ["stock"]}, "stock"),
     "difference": ({"columns": ["y"], "order": "ds", "keys": ["unique_id"]}, "y_diff"),
     "lags": ({"column": "stock", "lags": [2]}, "stock_lag2"),
+    "earlier": ({"lags": [2]}, "y_lag2"),
+    "ridge": ({"columns": ["stock"], "penalty": 1}, "prediction"),
     "rolling": ({"day": "ds", "column": "y", "windows": [2]}, "y_mean_2d"),
     "slot_lags": ({"day": "ds", "column": "y", "order": "n"}, "y_lag_3"),
     "date_parts": ({"day": "ds"}, "dayofweek"),
