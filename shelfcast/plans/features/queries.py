@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.feature_history import next_day_features, with_known_features
 from shelfcast.functions.dates import date_parts, day_classification, is_national_holiday, month_name
+from shelfcast.functions.numeric import total
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
 from shelfcast.functions.text import tokens, whole_number
 from shelfcast.operators import lags
@@ -245,3 +246,27 @@ def feature_history_lookup(
     entries = INVENTORY_LOG.read(spark, data_dir).select("entry_id", *PRODUCT_DAY)
     features = {"y_lag1": F.col("y"), **next_day_features("stock_quantity", "stock")}
     return with_known_features(entries, history.read(), *PRODUCT_DAY, features)
+
+
+def restated_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    buckets: int = SERIES_BUCKETS,
+) -> DataFrame:
+    """List the training days whose sales late entries have changed since the cutoff, as known then and as known now.
+
+    The history in `output_dir`, one for each cutoff, first gets the daily totals of the entries loaded before it.
+    Whenever the log has grown, the days that later entries touch are added as corrections.
+    """
+    history = SeriesTable(spark, files.join(output_dir or scratch_folder(spark, "sales"), str(cutoff)), buckets)
+    log, in_time, first_load = INVENTORY_LOG.read(spark, data_dir), F.to_date("loaded_at") < cutoff, "at the cutoff"
+
+    def days(entries: DataFrame) -> DataFrame:
+        totals = entries.groupBy(*PRODUCT_DAY).agg(F.count("*"), total("sales_volume"), F.bool_and(in_time))
+        return totals.toDF(*SERIES_KEY, "entries", "y", "in_time")
+
+    history.add(first_load, days(log.where(in_time)).drop("in_time"))
+    history.add(f"up to entry {log.agg(F.max('entry_id')).first()[0]}", days(log).where("NOT in_time").drop("in_time"))
+    return history.changes(since=first_load).where(F.col("ds") < cutoff)

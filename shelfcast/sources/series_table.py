@@ -2,9 +2,11 @@
 
 import hashlib
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,9 @@ from shelfcast.sources.tables import Table
 
 ATTEMPT = "load_attempt"
 
+# The partition that holds each load, in the order in which they were added.
+Loads = dict[str, str]
+
 
 class SeriesTable:
     """A Parquet table in a folder, bucketed by `unique_id` and sorted by `ds`, to which loads are only ever added.
@@ -23,6 +28,8 @@ class SeriesTable:
     The first load fixes the columns and the number of `buckets`. Each attempt at a load writes a partition of its
     own, which counts once a numbered file names it. So a stopped load leaves no trace in the rows, and of two writers
     of one load only one succeeds. The folder holds all of this; any session's catalogue merely points to it.
+
+    No partition is ever changed, so the table can be read as it stood after any earlier load.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = SERIES_BUCKETS):
@@ -33,37 +40,93 @@ class SeriesTable:
         """Add a load, unless one of that name is in, and tell whether it was. Rows without series or day are not."""
         if name in self.loads():
             return False
-        rows, attempt = complete_rows(rows, *SERIES_KEY), uuid.uuid4().hex
+        attempt = self._write(complete_rows(rows, *SERIES_KEY))
+        return self._commit(lambda loads: loads if name in loads else loads | {name: attempt})[name] == attempt
+
+    def compact(self) -> bool:
+        """Fold all loads into one file per bucket, without the corrected rows, and tell whether that was to do.
+
+        Readers get the same rows from fewer files. The loads keep their names, and any that arrive meanwhile stay.
+        """
+        folded = self.loads()
+        if len(set(folded.values())) < 2:
+            return False
+        attempt = self._write(self._rows_of(folded))
+        self._commit(lambda loads: loads | dict.fromkeys(folded, attempt))
+        return True
+
+    def loads(self, as_of: str | None = None) -> Loads:
+        """The loads that are in now, or that were in when the load `as_of` had just been added."""
+        number = files.latest_version(self.spark, self._commits)
+        if as_of is not None:
+            if as_of not in self._version(number):
+                raise ArtifactError(f"{self.path} has no load {as_of!r}")
+            number = bisect_left(range(number), True, key=lambda earlier: as_of in self._version(earlier))
+        return self._version(number)
+
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """One row per series and day, now or after the load `as_of`.
+
+        A later load corrects an earlier one, and within one the greatest row wins.
+        """
+        return self._rows_of(self.loads(as_of))
+
+    def changes(self, since: str) -> DataFrame:
+        """The rows that differ from what the table held after the load `since`, from one scan without a shuffle.
+
+        Each value comes with `<name>_before`. `is_new` tells a day that was absent from one whose values were null.
+        """
+        then, now = _partitions(self.loads(since)), _partitions(self.loads())
+        rows = self._scan([*then, *now])
+        names = rows.drop(*SERIES_KEY, ATTEMPT).columns
+
+        def standing(attempts: Sequence[str]) -> Column:
+            ranked = F.struct(_rank(attempts), F.struct(*map(quoted, names)).alias("row"))
+            return F.max(F.when(_rank(attempts) > 0, ranked))["row"]
+
+        days = rows.groupBy(*SERIES_KEY).agg(standing(then).alias("old"), standing(now).alias("new"))
+        before = [F.col("old")[name].alias(f"{name}_before") for name in names]
+        changed = days.where(~F.col("old").eqNullSafe(F.col("new")))
+        return changed.select(*SERIES_KEY, F.isnull("old").alias("is_new"), *before, "new.*")
+
+    def _rows_of(self, loads: Loads) -> DataFrame:
+        attempts = _partitions(loads)
+        rows = self._scan(attempts)
+        values = map(quoted, rows.drop(*SERIES_KEY, ATTEMPT).columns)
+        next_day = F.lead("ds").over(Window.partitionBy("unique_id").orderBy("ds", _rank(attempts), *values))
+        return rows.withColumn("_next", next_day).where("_next IS DISTINCT FROM ds").drop("_next", ATTEMPT)
+
+    def _scan(self, attempts: Sequence[str]) -> DataFrame:
+        if not attempts:
+            raise ArtifactError(f"Nothing has been loaded into {self.path}")
+        table = self._table()
+        self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table).where(F.col(ATTEMPT).isin(attempts))
+
+    def _write(self, rows: DataFrame) -> str:
+        """Write a new partition, which does not count yet, and give its name."""
+        attempt = uuid.uuid4().hex
         layout = files.settle(self.spark, self._layout, {"columns": dict(rows.dtypes), "buckets": self.buckets})
         Table(self.path, layout["columns"]).check(rows.schema)
         # Spark hashes to buckets as it does to tasks, so this gives one file per bucket.
         dealt = rows.select(*map(quoted, layout["columns"])).repartition(layout["buckets"], "unique_id")
         writer = dealt.withColumn(ATTEMPT, F.lit(attempt)).write.format("parquet").mode("append").partitionBy(ATTEMPT)
         writer.bucketBy(layout["buckets"], "unique_id").sortBy(SERIES_KEY).saveAsTable(self._table())
-        while name not in (loads := self.loads()):
-            commit = files.version_path(self._commits, len(loads) + 1)
+        return attempt
+
+    def _commit(self, change: Callable[[Loads], Loads]) -> Loads:
+        """Publish a change of the loads. A writer that another overtakes applies it to the newer ones."""
+        while True:
+            number = files.latest_version(self.spark, self._commits)
+            loads = self._version(number)
             with suppress(FileExistsError):
-                files.publish_json(self.spark, commit, loads | {name: attempt})
-        return loads[name] == attempt
+                if (changed := change(loads)) != loads:
+                    files.publish_json(self.spark, files.version_path(self._commits, number + 1), changed)
+                return changed
 
-    def loads(self) -> dict[str, str]:
-        """The partition of each load, in the order in which they were added."""
-        number = files.latest_version(self.spark, self._commits)
+    def _version(self, number: int) -> Loads:
         return files.read_json(self.spark, files.version_path(self._commits, number)) if number else {}
 
-    def read(self) -> DataFrame:
-        """One row per series and day. A later load corrects an earlier one, and within one the greatest row wins."""
-        attempts = list(self.loads().values())
-        if not attempts:
-            raise ArtifactError(f"Nothing has been loaded into {self.path}")
-        table = self._table()
-        self.spark.catalog.recoverPartitions(table)
-        rows = self.spark.table(table).where(F.col(ATTEMPT).isin(attempts))
-        number = F.array_position(literal(attempts, "array<string>"), F.col(ATTEMPT))
-        values = map(quoted, rows.drop(*SERIES_KEY, ATTEMPT).columns)
-        next_day = F.lead("ds").over(Window.partitionBy("unique_id").orderBy("ds", number, *values))
-        return rows.withColumn("_next", next_day).where("_next IS DISTINCT FROM ds").drop("_next", ATTEMPT)
-
     def _table(self) -> str:
         """The name under which the catalogue knows the folder. It is entered as external, so it owns no files."""
         layout = files.read_json(self.spark, self._layout)
@@ -76,3 +139,12 @@ class SeriesTable:
             f"LOCATION '{location}'"
         )
         return name
+
+
+def _partitions(loads: Loads) -> list[str]:
+    return list(dict.fromkeys(loads.values()))
+
+
+def _rank(attempts: Sequence[str]) -> Column:
+    """The place of a row's partition among some, from 1, or else 0."""
+    return F.array_position(literal(attempts, "array<string>"), F.col(ATTEMPT))

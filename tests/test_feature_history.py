@@ -60,3 +60,40 @@ def test_features_are_those_known_before_the_day(spark, history):
     expected = [nothing, (1, day(1), 1, None, 1, None), (2, day(3), 3, 1, 2, None), (3, day(6), 8, 3, 4, 2)]
     expected += [(4, day(7), None, 8, 4, 5.5), nothing, nothing]
     assert rows_of(served.drop("product", "booked")) == [(n, *row) for n, row in enumerate(expected)]
+
+
+@pytest.fixture
+def corrected(spark, tmp_path):
+    table = SeriesTable(spark, str(tmp_path), buckets=2)
+    table.add("first", panel(spark, ("a", 1, 5.0), ("a", 2, None), ("a", 3, 7.0), ("b", 1, 2.0)))
+    table.add("second", panel(spark, ("a", 1, 4.0), ("a", 2, 1.0), ("a", 3, 7.0), ("c", 1, None)))
+    return table
+
+
+def test_earlier_states_and_changes_are_the_same_after_compaction(corrected):
+    first = [("a", day(1), 5.0), ("a", day(2), None), ("a", day(3), 7.0), ("b", day(1), 2.0)]
+    changes = [("a", day(1), False, 5.0, 4.0), ("a", day(2), False, None, 1.0), ("c", day(1), True, None, None)]
+    current = rows_of(corrected.read())
+    for is_due in (True, False):
+        assert rows_of(corrected.read(as_of="first")) == first and rows_of(corrected.read()) == current
+        assert rows_of(corrected.changes("first")) == changes and rows_of(corrected.changes("second")) == []
+        assert "Exchange" not in physical_plan(corrected.changes("first"))
+        assert corrected.compact() == is_due
+    assert list(corrected.loads()) == ["first", "second"]
+    (partition,) = set(corrected.loads().values())
+    assert len(files.list_names(corrected.spark, f"{corrected.path}/rows/load_attempt={partition}")) <= 2
+    with pytest.raises(ArtifactError, match="no load 'third'"):
+        corrected.read(as_of="third")
+
+
+def test_a_load_that_overtakes_a_compaction_still_corrects_it(spark, corrected, monkeypatch):
+    publish = files.publish_json
+
+    def overtake(*arguments):
+        monkeypatch.setattr(files, "publish_json", publish)
+        SeriesTable(spark, corrected.path).add("third", panel(spark, ("a", 1, 0.0)))
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_json", overtake)
+    assert corrected.compact() and not corrected.add("first", panel(spark, ("a", 1, 5.0)))
+    assert rows_of(corrected.read().where("unique_id = 'a'"), "stock") == [(0.0,), (1.0,), (7.0,)]
