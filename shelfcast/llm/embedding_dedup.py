@@ -7,11 +7,15 @@ binomial law of a pair right at the threshold, so recall holds whatever the data
 Windows take a fixed share of all vectors, which would make the counting quadratic. The vectors are therefore first
 dealt into cells of bounded size by the signs of further projections, in as many independent layouts as the recall
 demands. A pair belongs to the first layout that puts it into one cell, and so is counted once.
+
+The layouts are searched a few at a time, and each wave's shuffle files are freed before the next. So the disk that is
+needed stays a small multiple of the vectors, although the number of layouts grows with them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from shelfcast.llm.arrays import from_binary, from_lists, offsets_of, ranges, to_binary, to_lists
 from shelfcast.llm.components import component_roots, star_forest
 from shelfcast.operators.columns import complete_rows
 from shelfcast.operators.joins import attach_group_figures
@@ -33,17 +37,23 @@ FINDINGS = "vec_id long, n_links long, root long"
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
-    """Links vectors whose cosine is at least `threshold`, each such pair with probability `recall` or more."""
+    """Links vectors whose cosine is at least `threshold`, each such pair with probability `recall` or more.
+
+    `wave_layouts` is how many copies of the vectors are shuffled at a time. It does not affect the result.
+    """
 
     threshold: float = 0.9
     recall: float = 0.999
     n_projections: int = 48
     tile_vectors: int = 2048
     seed: int = 0
+    wave_layouts: int = 2
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1")
+        if self.wave_layouts < 1:
+            raise ValueError("A wave must hold at least one layout")
 
     @property
     def min_collisions(self) -> int:
@@ -97,49 +107,62 @@ class EmbeddingDedup:
         """
         n_layouts, n_signs = self.layouts(vectors.count())
 
-        @F.arrow_udf("array<long>")
-        def cells_of(embeddings: pa.Array) -> pa.Array:
-            return self._cells(n_layouts, n_signs, embeddings)
+        @F.arrow_udf("struct<width int, vector binary, cells array<long>>")
+        def place(embeddings: pa.Array) -> pa.Array:
+            return self._placed(n_layouts, n_signs, embeddings)
 
-        placed = store(vectors.withColumn("cells", cells_of("embedding")))
-        listed = placed.select("*", F.size("embedding").alias("width"), F.posexplode("cells").alias("layout", "cell"))
-        cell = ["width", "layout", "cell"]
+        rows = vectors.withColumn("placed", place("embedding"))
+        placed, cell = store(rows.select("vec_id", "n_copies", "placed.*")), ["width", "layout", "cell"]
+        listed = placed.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
         crowded = store(listed.groupBy(cell).count().where(F.col("count") > self.tile_vectors))
-        sized = attach_group_figures(listed, crowded, cell, "count", ["vec_id", "layout"])
-        n_tiles = F.coalesce(F.ceil(F.col("count") / self.tile_vectors), F.lit(1))
-        faced = sized.withColumn("tile", F.pmod(F.xxhash64("vec_id"), n_tiles)).withColumn(
-            "facing", F.explode(F.sequence(F.lit(0), n_tiles - 1))
-        )
-        paired = faced.withColumns({"left": F.least("tile", "facing"), "right": F.greatest("tile", "facing")})
-        grouped = paired.drop("count").groupBy(*cell, "left", "right")
-        return grouped.applyInArrow(lambda tiles: self._search(tiles), FINDINGS)
-
-    def _cells(self, n_layouts: int, n_signs: int, embeddings: pa.Array) -> pa.Array:
+        crowded_layouts = set(crowded.agg(F.collect_set("layout")).first()[0])
+
+        def search(wave: range) -> DataFrame:
+            in_wave = F.col("layout").between(wave[0], wave[-1])
+            sized, n_tiles = listed.where(in_wave), F.lit(1)
+            if crowded_layouts.intersection(wave):
+                sized = attach_group_figures(sized, crowded.where(in_wave), cell, "count", ["vec_id", "layout"])
+                n_tiles = F.coalesce(F.ceil(F.col("count") / self.tile_vectors), n_tiles)
+            faced = sized.withColumn("tile", F.pmod(F.xxhash64("vec_id"), n_tiles)).withColumn(
+                "facing", F.explode(F.sequence(F.lit(0), n_tiles - 1))
+            )
+            paired = faced.withColumns({"left": F.least("tile", "facing"), "right": F.greatest("tile", "facing")})
+            grouped = paired.drop("count", "facing").groupBy(*cell, "left", "right")
+            return store(grouped.applyInArrow(lambda tiles: self._search(tiles, n_signs), FINDINGS))
+
+        waves = (range(first, first + self.wave_layouts) for first in range(0, n_layouts, self.wave_layouts))
+        return reduce(DataFrame.union, map(search, waves))
+
+    def _placed(self, n_layouts: int, n_signs: int, embeddings: pa.Array) -> pa.Array:
+        """Each vector's `width`, its parts as bytes, which Spark moves in one piece, and its cell in every layout."""
         values, widths = from_lists(embeddings)
+        values, offsets = values.to_numpy(), offsets_of(widths)
+        values = values if values.dtype == np.float32 else values.astype(np.float64)
         cells = np.empty((len(widths), n_layouts), np.int64)
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
-            vectors = _unit(values.to_numpy()[ranges(offsets_of(widths)[rows], widths[rows])].reshape(-1, width))
+            vectors = _unit(values[ranges(offsets[rows], widths[rows])].reshape(-1, width))
             for layout in range(n_layouts):
-                signs = vectors @ self._lines(1 + layout, width, n_signs) > 0
-                cells[rows, layout] = signs @ (1 << np.arange(n_signs))
-        return to_lists(cells.ravel(), np.arange(len(cells) + 1) * n_layouts)
+                cells[rows, layout] = self._cells(vectors, layout, n_signs)
+        cell_lists = to_lists(cells.ravel(), np.arange(len(cells) + 1) * n_layouts)
+        columns = [widths.astype(np.int32), to_binary(values, offsets), cell_lists]
+        return pa.StructArray.from_arrays(columns, ["width", "vector", "cells"])
 
-    def _lines(self, purpose: int, width: int, n_lines: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, purpose]).standard_normal((width, n_lines))
+    def _cells(self, vectors: np.ndarray, layout: int, n_signs: int) -> np.ndarray:
+        return (vectors @ _lines(self.seed, 1 + layout, vectors.shape[1], n_signs) > 0) @ (1 << np.arange(n_signs))
 
-    def _search(self, tiles: pa.Table) -> pa.Table:
+    def _search(self, tiles: pa.Table, n_signs: int) -> pa.Table:
         tiles = tiles.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
         ids, n_copies, tile = (tiles[name].to_numpy() for name in ("vec_id", "n_copies", "tile"))
-        vectors = _unit(from_lists(tiles["embedding"])[0].to_numpy().reshape(len(ids), -1))
-        earlier_cells = from_lists(tiles["cells"])[0].to_numpy().reshape(len(ids), -1).T[: tiles["layout"][0].as_py()]
-        n_queries, first_target = (tile == tiles["left"][0].as_py()).sum(), (tile != tiles["right"][0].as_py()).sum()
+        width, layout, left, right = (tiles[name][0].as_py() for name in ("width", "layout", "left", "right"))
+        packed = from_binary(tiles["vector"])[0].reshape(len(ids), -1)
+        vectors = _unit(packed.view(f"f{packed.shape[1] // width}"))
 
         n_links, forest = np.zeros(len(ids), np.int64), (ids[:0], ids[:0])
-        for query, target in self._candidates(vectors, n_queries, first_target):
-            for cells in earlier_cells:
-                is_new = cells[query] != cells[target]
-                query, target = query[is_new], target[is_new]
+        for query, target in self._candidates(vectors, (tile == left).sum(), (tile != right).sum()):
+            query, target = self._meeting_first(vectors, query, target, layout, n_signs)
+            if not len(query):
+                continue
             (queries, row), (targets, column) = (np.unique(side, return_inverse=True) for side in (query, target))
             is_link = (vectors[queries] @ vectors[targets].T)[row, column] >= self.threshold
             query, target = query[is_link], target[is_link]
@@ -150,17 +173,29 @@ class EmbeddingDedup:
         roots[forest[0]] = ids[forest[1]]
         return pa.table({"vec_id": ids, "n_links": n_links, "root": roots}).filter(n_links > 0)
 
+    def _meeting_first(
+        self, vectors: np.ndarray, query: np.ndarray, target: np.ndarray, layout: int, n_signs: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that no earlier layout puts into one cell. Few outlast a layout, so its cells are not shipped."""
+        for earlier in range(layout):
+            if not len(query):
+                break
+            cells = self._cells(vectors, earlier, n_signs)
+            apart = cells[query] != cells[target]
+            query, target = query[apart], target[apart]
+        return query, target
+
     def _candidates(
         self, vectors: np.ndarray, n_queries: int, first_target: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of one of the first vectors and a later target that collide often enough, a strip at a time."""
         reach = WINDOW * math.sqrt(2 - 2 * self.threshold)
         small = np.min_scalar_type(len(vectors))
-        windows = []
-        for projection in (vectors @ self._lines(0, vectors.shape[1], self.n_projections)).T:
-            order = np.argsort(projection)
-            line, rank = projection[order], np.argsort(order)
-            low, high = np.searchsorted(line, line - reach), np.searchsorted(line, line + reach, "right")
+        windows, places = [], np.arange(len(vectors))
+        for projection in _lines(self.seed, 0, vectors.shape[1], self.n_projections).T @ vectors.T:
+            order, rank = np.argsort(projection), np.empty_like(places)
+            line, rank[order] = projection[order], places
+            low, high = line.searchsorted(line - reach), line.searchsorted(line + reach, "right")
             windows.append((rank.astype(small), low[rank, None].astype(small), (high - low)[rank, None].astype(small)))
         for first in range(0, n_queries, QUERIES_PER_STRIP):
             strip, start = slice(first, min(first + QUERIES_PER_STRIP, n_queries)), max(first_target, first)
@@ -173,6 +208,11 @@ class EmbeddingDedup:
             yield first + query[is_later], start + target[is_later]
 
 
+@lru_cache(maxsize=256)
+def _lines(seed: int, purpose: int, width: int, n_lines: int) -> np.ndarray:
+    return np.random.default_rng([seed, purpose]).standard_normal((width, n_lines))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -48,6 +48,17 @@ def test_a_crowd_of_copies_split_into_tiles_equals_brute_force(spark):
     assert components(spark, vectors, EmbeddingDedup(recall=1 - 1e-7, tile_vectors=100)) == expected
 
 
+def test_off_centre_single_precision_vectors_have_the_same_links_in_any_waves(spark):
+    rng = np.random.default_rng(2)
+    around = at_cosine(rng, np.repeat(unit(rng.standard_normal((1, 24))), 250, axis=0), 0.85)
+    vectors = np.vstack([around, at_cosine(rng, around[:60], 0.92)]).astype(np.float32).astype(np.float64)
+    table = corpora.rows_table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    n_links = (unit(vectors) @ unit(vectors).T >= 0.9).sum(axis=1) - 1
+    for wave_layouts in (5, 1000):
+        dedup = EmbeddingDedup(recall=1 - 1e-6, tile_vectors=200, wave_layouts=wave_layouts)
+        assert rows_of(dedup.components(table), "vec_id", "n_links") == list(enumerate(n_links))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300])]
