@@ -1,8 +1,9 @@
 """Pack documents into training sequences of a fixed size, cutting only those that are longer than a sequence.
 
-Every piece starts as a sequence of its own. Sequences are dealt at random into groups of bounded size, in which the
-exchanges of `bin_search` fill some and empty others. Full ones are finished. The rest are dealt anew, into fewer groups
-with other partners, for as long as that empties any. Only a number and a length per piece take part in this.
+Every piece starts as a sequence of its own. The pieces are dealt in order of length into groups of bounded size, so
+that no group has the long ones and another the short ones that would fill them up. There the exchanges of
+`bin_search` fill some sequences and empty others. Full ones are finished. The rest are dealt anew at random, into fewer
+groups with other partners, for as long as that empties any. Only a number and a length per piece take part in this.
 """
 
 import math
@@ -14,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import from_binary, from_lists, offsets_of, owners, ranges, to_binary, to_lists
@@ -26,6 +27,9 @@ from shelfcast.sources.workspace import Store, scratch_tables, stored
 
 ENCODING_BYTES = 2**23
 
+# The pieces of this many groups at most are put in order together.
+GROUPS_PER_DECK = 128
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # A sequence goes by the number of its first item.
@@ -95,7 +99,8 @@ class SequencePacker:
         n_items = n_sequences = items.count()
         for attempt in range(max(self.max_passes, 1)):
             n_groups = math.ceil(n_items / self.group_pieces) or 1
-            dealt = underfull.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(attempt)), F.lit(n_groups)))
+            group = F.pmod(F.xxhash64("sequence_id", F.lit(attempt)), F.lit(n_groups))
+            dealt = underfull.withColumn("group", _group_by_turns(n_groups) if attempt == 0 and n_groups > 1 else group)
             placed = store(dealt.groupBy("group").applyInArrow(search, PLACES))
             finished.append(placed.where("is_full"))
             underfull, opens, is_open = placed.where("NOT is_full"), F.col("offset") == 0, ~F.col("is_full")
@@ -106,6 +111,13 @@ class SequencePacker:
         return reduce(DataFrame.union, finished, underfull)
 
 
+def _group_by_turns(n_groups: int) -> Column:
+    """Pieces are hashed into decks of bounded size, however many have one length, and a deck is dealt like cards."""
+    n_decks = math.ceil(n_groups / GROUPS_PER_DECK)
+    deck, hands = F.pmod(F.xxhash64("item"), F.lit(n_decks)), math.ceil(n_groups / n_decks)
+    return deck * hands + F.row_number().over(Window.partitionBy(deck).orderBy("length", "item")) % hands
+
+
 def _search(items: pa.Table, capacity: int) -> pa.Table:
     items, bins = items.sort_by("item"), defaultdict(list)
     for row, sequence in enumerate(items["sequence_id"].to_pylist()):

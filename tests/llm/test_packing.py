@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import packing, queries
 from shelfcast.llm.bin_search import EXCHANGES, exchange_until_stable
 from shelfcast.llm.packing import SequencePacker
 from shelfcast.llm.token_ids import IdEncoder
@@ -88,6 +88,20 @@ def test_exchanges_and_further_passes_empty_what_best_fit_leaves(spark):
     assert n_sequences[1] < 1.02 * sum(lengths) / 2048
 
 
+def test_every_group_gets_the_short_pieces_that_fill_its_long_ones(spark):
+    rng = random.Random(0)
+    lengths = [length for long in rng.sample(range(1025, 1800), 100) for length in (long, 2048 - long)] * 8
+    pieces = spark.createDataFrame([(n,) for n in rng.sample(lengths, len(lengths))], "length int")
+    assert SequencePacker(group_pieces=200, max_passes=1).pack(pieces).where("offset = 0").count() == 800
+
+
+def test_pieces_of_one_length_are_spread_over_decks_and_even_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUPS_PER_DECK", 4)
+    pieces = spark.range(12_000).selectExpr("id AS item", "if(id % 2 = 0, 700, 1 + id % 2048) AS length")
+    sizes = rows_of(pieces.withColumn("group", packing._group_by_turns(12)).groupBy("group").count(), "count")
+    assert len(sizes) == 12 and all(900 < size < 1100 for (size,) in sizes)
+
+
 def test_sequences_give_back_every_document(spark, library):
     texts = [*corpora.ODD_TEXTS, "a " * 15, "a " * 16, "a " * 31, "word " * 30_000]
     rows = [(n, text, "en", "web", 0) for n, text in [*enumerate(texts), (3, texts[3]), (None, "no id")]]
