@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import from_binary, from_lists, offsets_of, ranges, to_binary, to_lists
+from shelfcast.llm.collisions import set_bits, set_in_at_least, window_members
 from shelfcast.llm.components import component_roots, star_forest
 from shelfcast.operators.columns import complete_rows
 from shelfcast.operators.joins import attach_group_figures
@@ -113,15 +114,16 @@ class EmbeddingDedup:
 
         rows = vectors.withColumn("placed", place("embedding"))
         placed, cell = store(rows.select("vec_id", "n_copies", "placed.*")), ["width", "layout", "cell"]
-        listed = placed.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
+        listed = placed.select("width", F.posexplode("cells").alias("layout", "cell"))
         crowded = store(listed.groupBy(cell).count().where(F.col("count") > self.tile_vectors))
         crowded_layouts = set(crowded.agg(F.collect_set("layout")).first()[0])
 
         def search(wave: range) -> DataFrame:
-            in_wave = F.col("layout").between(wave[0], wave[-1])
-            sized, n_tiles = listed.where(in_wave), F.lit(1)
+            cells = [F.struct(F.lit(layout).alias("layout"), F.col("cells")[layout].alias("cell")) for layout in wave]
+            sized, n_tiles = placed.select("*", F.inline(F.array(cells))).drop("cells"), F.lit(1)
             if crowded_layouts.intersection(wave):
-                sized = attach_group_figures(sized, crowded.where(in_wave), cell, "count", ["vec_id", "layout"])
+                own = crowded.where(F.col("layout").isin(*wave))
+                sized = attach_group_figures(sized, own, cell, "count", ["vec_id", "layout"])
                 n_tiles = F.coalesce(F.ceil(F.col("count") / self.tile_vectors), n_tiles)
             faced = sized.withColumn("tile", F.pmod(F.xxhash64("vec_id"), n_tiles)).withColumn(
                 "facing", F.explode(F.sequence(F.lit(0), n_tiles - 1))
@@ -130,7 +132,7 @@ class EmbeddingDedup:
             grouped = paired.drop("count", "facing").groupBy(*cell, "left", "right")
             return store(grouped.applyInArrow(lambda tiles: self._search(tiles, n_signs), FINDINGS))
 
-        waves = (range(first, first + self.wave_layouts) for first in range(0, n_layouts, self.wave_layouts))
+        waves = (range(first, n_layouts)[: self.wave_layouts] for first in range(0, n_layouts, self.wave_layouts))
         return reduce(DataFrame.union, map(search, waves))
 
     def _placed(self, n_layouts: int, n_signs: int, embeddings: pa.Array) -> pa.Array:
@@ -190,22 +192,13 @@ class EmbeddingDedup:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of one of the first vectors and a later target that collide often enough, a strip at a time."""
         reach = WINDOW * math.sqrt(2 - 2 * self.threshold)
-        small = np.min_scalar_type(len(vectors))
-        windows, places = [], np.arange(len(vectors))
-        for projection in _lines(self.seed, 0, vectors.shape[1], self.n_projections).T @ vectors.T:
-            order, rank = np.argsort(projection), np.empty_like(places)
-            line, rank[order] = projection[order], places
-            low, high = line.searchsorted(line - reach), line.searchsorted(line + reach, "right")
-            windows.append((rank.astype(small), low[rank, None].astype(small), (high - low)[rank, None].astype(small)))
+        projections = _lines(self.seed, 0, vectors.shape[1], self.n_projections).T @ vectors.T
+        windows = (window_members(projection, reach, n_queries, first_target) for projection in projections)
+        frequent = set_in_at_least(self.min_collisions, windows)
         for first in range(0, n_queries, QUERIES_PER_STRIP):
-            strip, start = slice(first, min(first + QUERIES_PER_STRIP, n_queries)), max(first_target, first)
-            collisions = np.zeros((strip.stop - first, len(vectors) - start), np.min_scalar_type(self.n_projections))
-            for rank, low, length in windows:
-                # The unsigned difference wraps around for ranks below the window.
-                collisions += (rank[start:] - low[strip] < length[strip]).view(np.uint8)
-            query, target = np.nonzero(collisions >= self.min_collisions)
-            is_later = first + query < start + target
-            yield first + query[is_later], start + target[is_later]
+            query, target = set_bits(frequent[first : first + QUERIES_PER_STRIP], len(vectors) - first_target)
+            is_later = first + query < first_target + target
+            yield first + query[is_later], first_target + target[is_later]
 
 
 @lru_cache(maxsize=256)

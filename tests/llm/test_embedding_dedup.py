@@ -3,8 +3,11 @@
 import math
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast.llm import queries
+from shelfcast.llm.collisions import set_bits, set_in_at_least, window_members
 from shelfcast.llm.embedding_dedup import EmbeddingDedup
 from shelfcast.plans import expected_sql
 from tests.helpers import assert_matches_sql, rows_of
@@ -27,6 +30,17 @@ def components(spark, vectors, dedup):
     return rows_of(dedup.components(corpora.rows_table(spark, list(enumerate(vectors.tolist())), SCHEMA)))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.data(), st.integers(1, 20), st.integers(1, 140))
+def test_collisions_counted_in_bits_equal_a_plain_count(data, n_lines, n_points):
+    lines = np.random.default_rng(n_points).integers(0, 8, (n_lines, n_points)).astype(float)
+    n_queries, first_target, count = (data.draw(st.integers(0, most)) for most in (n_points, n_points, n_lines + 1))
+    collisions = (abs(lines[:, :n_queries, None] - lines[:, None, first_target:]) <= 3).sum(axis=0)
+    frequent = set_in_at_least(count, (window_members(line, 3, n_queries, first_target) for line in lines))
+    found = set_bits(frequent, n_points - first_target)
+    assert np.array_equal(found, np.nonzero(collisions >= count))
+
+
 def test_recall_holds_at_the_threshold_and_nothing_below_it_links(spark):
     rng = np.random.default_rng(0)
     near, far = unit(rng.standard_normal((2, 600, 64)))
