@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import count_below
+from shelfcast.functions.numeric import count_below, nan_to_null
 from shelfcast.operators.columns import literal, named
 from shelfcast.sources.workspace import materialize
 
@@ -26,6 +26,9 @@ PARTS_PER_RANK = 256
 # A pass broadcasts this many pivots at most. The smaller groups beyond that wait for the next.
 PASS_PIVOTS = 2**22
 
+# Weights are counted in whole thousandths, so that their sums do not depend on the order of addition.
+WEIGHT_UNITS = 1000
+
 
 def value_counts(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """How often (`frequency`) each known number (`value`) of a column occurs in each group."""
@@ -44,14 +47,30 @@ def quantiles(frame: DataFrame, keys: Sequence[str], column: str, wanted: Mappin
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """`quantiles`, from a stored result of `value_counts`."""
-    in_order = Window.partitionBy(*keys).orderBy("value")
-    sums = {
-        name: F.sum("frequency").over(in_order.rowsBetween(Window.unboundedPreceding, end))
-        for name, end in {"_reached": Window.currentRow, "_total": Window.unboundedFollowing}.items()
-    }
-    ranked = narrowed(counts, keys, list(wanted.values())).withColumns(sums)
     figures = {name: _interpolated(probability) for name, probability in wanted.items()}
-    return ranked.groupBy(*keys).agg(*named({"value_count": F.max("_total"), **figures}))
+    return _ranked(counts, keys, wanted).groupBy(*keys).agg(*named({"value_count": F.max("_total"), **figures}))
+
+
+def weight_units(weight: str) -> Column:
+    """A weight as a whole number of `WEIGHT_UNITS`, null for NaN."""
+    return F.rint(nan_to_null(F.col(weight).cast("double")) * WEIGHT_UNITS)
+
+
+def weighted_quantiles(
+    frame: DataFrame, keys: Sequence[str], column: str, weight: str, wanted: Mapping[str, float]
+) -> DataFrame:
+    """Per group: its `total_weight`, and for each named share the least value up to which the weights reach it.
+
+    Rows without a known value or a positive weight are left out, and so are groups of only such rows.
+    """
+    if not wanted or not all(0 <= share <= 1 for share in wanted.values()):
+        raise ValueError("Name at least one share, each from 0 to 1")
+    value, units = nan_to_null(F.col(column).cast("double")), weight_units(weight)
+    known = frame.where(value.isNotNull() & (units > 0))
+    counts = materialize(known.groupBy(*keys, value.alias("value")).agg(F.sum(units).alias("frequency")))
+    reached, figures = F.col("_reached") / F.col("_total"), {"total_weight": F.max("_total") / WEIGHT_UNITS}
+    figures |= {name: F.min(F.when(reached >= share, F.col("value"))) for name, share in wanted.items()}
+    return _ranked(counts, keys, wanted).groupBy(*keys).agg(*named(figures))
 
 
 def narrowed(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
@@ -79,6 +98,16 @@ def most_frequent(value: Column | str, frequency: Column | str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(F.negative(frequency), value)))
 
 
+def _ranked(counts: DataFrame, keys: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
+    """The narrowed counts, each with the count `_reached` up to its value and its group's `_total`."""
+    in_order = Window.partitionBy(*keys).orderBy("value")
+    sums = {
+        name: F.sum("frequency").over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in {"_reached": Window.currentRow, "_total": Window.unboundedFollowing}.items()
+    }
+    return narrowed(counts, keys, list(wanted.values())).withColumns(sums)
+
+
 def _lumped(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float], n_parts: int) -> DataFrame:
     """One pass over groups that are too large."""
     shares = ", ".join(f"{number / n_parts}D" for number in range(1, n_parts))

@@ -1,6 +1,7 @@
 """The state of the stock, and what to hold and buy."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from shelfcast.forecasting.history import history_before
 from shelfcast.forecasting.run_store import RunStore
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
 from shelfcast.operators import policy_backtest, purchasing, replenishment, stock_reports
+from shelfcast.operators.assortment import CLASS_SHARES, TAIL_CLASS, sales_classes
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.panel import split_at
 from shelfcast.settings import MONTH_HORIZON, TRAINING_CUTOFF, WEEK_HORIZON
@@ -36,6 +38,13 @@ def stock_class_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_reports.classes_by(stock_classification(spark, data_dir), "category")
 
 
+def product_sales_classes(
+    spark: SparkSession, data_dir: str, shares: Mapping[str, float] = CLASS_SHARES, tail: str = TAIL_CLASS
+) -> DataFrame:
+    """Class each product A, B or C by its part in the sales of the shop and of its category."""
+    return sales_classes(INVENTORY_LOG.read(spark, data_dir), shares, tail)
+
+
 def expired_stock(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Count, per category, the stock whose shelf life has run out by a date, by default the log's last."""
     return stock_reports.expired_by_category(INVENTORY_LOG.read(spark, data_dir), as_of)

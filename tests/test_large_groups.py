@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import aggregation, joins, ordering
 from shelfcast.operators import quantiles as selection
-from shelfcast.operators.quantiles import quantiles, value_counts
+from shelfcast.operators.quantiles import quantiles, value_counts, weighted_quantiles
 from shelfcast.session import session_setting
 from tests.helpers import assert_same_rows, rows_of
 
@@ -53,6 +53,19 @@ def test_quantiles_are_exact(skewed, request, keys, narrowing):
     assert_same_rows(quantiles(skewed, keys, "v", wanted).collect(), expected)
 
 
+@pytest.mark.parametrize("narrowing", [False, True])
+def test_weighted_quantiles_are_exact(skewed, request, narrowing):
+    passes = request.getfixturevalue("small_tasks") if narrowing else []
+    weight = "CASE pmod(n, 13) WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN 40 ELSE pmod(n, 7) / 8 - 0.25 END"
+    rows, wanted = skewed.withColumn("w", F.expr(weight)), {"least": 0.0, "low": 0.25, "high": 0.875, "greatest": 1.0}
+    known, expected = pd.DataFrame(rows.select("key", "v", "w").collect(), columns=["key", "v", "w"]), []
+    for _, own in known[known.v.notna() & (known.w > 0)].groupby(known.key.map(repr)):
+        borders = np.quantile(own.v, list(wanted.values()), weights=own.w, method="inverted_cdf")
+        expected.append((*own.key[:1], own.w.sum(), *borders))
+    assert_same_rows(weighted_quantiles(rows, ["key"], "v", "w", wanted).collect(), expected, tolerance=0)
+    assert bool(passes) == narrowing
+
+
 @pytest.mark.parametrize("value", ["id - 1e12", "if(id = 0, 1e300, 1 + id * 1e-15)", "pow(1.1, id)"])
 def test_a_large_group_is_narrowed_until_it_fits_a_task_however_its_values_crowd(spark, small_tasks, value):
     rows = spark.range(ROWS).selectExpr("if(id % 100 = 1, 'small', 'large') AS key", f"double({value}) AS v")
