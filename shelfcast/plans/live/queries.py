@@ -19,7 +19,7 @@ from shelfcast.sources.tables import DEMAND_PANEL, INVENTORY_LOG, MODEL_FORECAST
 from shelfcast.sources.workspace import scratch_folder
 from shelfcast.streaming.accuracy import ForecastAccuracyStream
 from shelfcast.streaming.backfill import backfill
-from shelfcast.streaming.closing import CLOSING_DAYS, DayClosingStream
+from shelfcast.streaming.closing import ACCEPTED_SHARE, CLOSING_DAYS, DayClosingStream, closing_delays
 from shelfcast.streaming.forecasts import KEPT_ROWS, ForecastStream, editions
 from shelfcast.streaming.indicators import STATE_PARTITIONS, DailyIndicatorStream
 from shelfcast.streaming.job import StreamJob
@@ -197,6 +197,14 @@ def stream_late_row_audit(
     return _up_to_date(job, data_dir, inbox, files_per_batch)
 
 
+def closing_delay_report(spark: SparkSession, data_dir: str, accepted_share: float = ACCEPTED_SHARE) -> DataFrame:
+    """Show from the stored log how many late rows each delay in closing a day would lose, and recommend one.
+
+    The first start of `stream_late_row_audit` fixes its `closing_days`, so this is worth running before.
+    """
+    return closing_delays(INVENTORY_LOG.read(spark, data_dir), accepted_share)
+
+
 def stream_forecast_matching(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import count_below, total
@@ -14,6 +14,9 @@ from shelfcast.streaming.job import STREAM_SOURCE, MergeJob
 
 CLOSING_DAYS = 2
 
+# The share of the dated rows that a recommended delay lets in.
+ACCEPTED_SHARE = 0.99
+
 UNDATED, DAY_CLOSED = "no_date", "day_closed"
 
 SUMS = ("accepted_entries", "accepted_sales", "rejected_entries", "rejected_sales")
@@ -85,6 +88,34 @@ class DayClosingStream(MergeJob):
         return measured.withColumns({"reason": reason, "days_behind": F.when(is_late, F.col("days_behind"))})
 
 
+def closing_delays(log: DataFrame, accepted_share: float = ACCEPTED_SHARE) -> DataFrame:
+    """What `DayClosingStream` would have rejected of a stored log, for each `closing_days` that lets more rows in.
+
+    `incomplete_days` close before their last row. The shortest delay that reaches `accepted_share` is recommended.
+    Undated rows are left out, as no delay saves them. One aggregate by day and lateness serves all delays, and the
+    calendar bounds the rows that follow it.
+    """
+    if not 0 < accepted_share <= 1:
+        raise ValueError("The accepted share must be above 0 and at most 1")
+    behind = F.greatest(F.datediff(_latest_earlier_day(log, None), "received_date"), F.lit(0))
+    dated = complete_rows(log, "received_date").withColumn("closing_days", behind + 1)
+    arrivals = dated.groupBy("received_date", "closing_days").agg(
+        F.count("*").alias("entries"), total("sales_volume").alias("sales")
+    )
+    completes_day = F.col("closing_days") == F.max("closing_days").over(Window.partitionBy("received_date"))
+    losses = {"entries": "rejected_entries", "sales": "rejected_sales", "days": "incomplete_days"}
+    marked = arrivals.withColumn("days", completes_day.cast("int"))
+    gains = marked.groupBy("closing_days").agg(*[total(name).alias(name) for name in losses])
+
+    by_delay = Window.orderBy("closing_days")
+    longer = by_delay.rowsBetween(1, Window.unboundedFollowing)
+    lost = gains.withColumns({loss: F.zeroifnull(F.sum(gain).over(longer)) for gain, loss in losses.items()})
+    accepted = F.sum("entries").over(by_delay)
+    figures = {"accepted_entries": accepted, "accepted_share": accepted / (accepted + F.col("rejected_entries"))}
+    is_first_enough = F.count_if(F.col("accepted_share") >= accepted_share).over(by_delay) == 1
+    return lost.select("closing_days", *named(figures), *losses.values()).withColumn("is_recommended", is_first_enough)
+
+
 def _latest_earlier_day(batch: DataFrame, latest: date | None) -> Column:
     """The greatest date before each row, counting on from that of earlier batches.
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.plans import expected_sql
 from shelfcast.plans.live import queries
 from shelfcast.streaming.backfill import backfill
-from shelfcast.streaming.closing import DayClosingStream
+from shelfcast.streaming.closing import DayClosingStream, closing_delays
 from shelfcast.streaming.indicators import DailyIndicatorStream
 from shelfcast.streaming.matching import ForecastMatchingStream
 from tests.helpers import assert_matches_sql, assert_same_rows, day, deliver, rows_of, stop_in_second_batch
@@ -45,6 +45,21 @@ def test_days_close_row_by_row_whatever_the_batches(spark, tmp_path, cuts, count
         DayClosingStream(spark, str(tmp_path), closing_days=5)
 
 
+def test_the_recommended_delay_loses_in_the_stream_what_the_report_says(spark, tmp_path):
+    arriving = zip([*map(day, [1, 2, 1, 5, 1, 2]), None], [1.0, 2.0, None, 8.0, 16.0, 32.0, 64.0])
+    entries = [{"entry_id": n, "received_date": ds, "sales_volume": y} for n, (ds, y) in enumerate(arriving)]
+    log = spark.createDataFrame(entries, DayClosingStream.source.schema)
+    assert rows_of(closing_delays(log, accepted_share=0.8)) == [
+        (1, 3, 3 / 6, 3, 48, 2, False),
+        (2, 4, 4 / 6, 2, 48, 2, False),
+        (4, 5, 5 / 6, 1, 16, 1, True),
+        (5, 6, 1, 0, 0, 0, False),
+    ]
+    job = DayClosingStream(spark, str(tmp_path), closing_days=4)
+    job.process(log, 0)
+    assert rows_of(job.quarantine(), "reason", "sales_volume") == [("day_closed", 16), ("no_date", 64)]
+
+
 @pytest.mark.parametrize("after_merging", [False, True])
 def test_a_stopped_audit_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, after_merging):
     job, audit = DayClosingStream(spark, str(tmp_path)), queries.stream_late_row_audit
