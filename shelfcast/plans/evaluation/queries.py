@@ -9,7 +9,7 @@ from shelfcast.forecasting.run_reports import metric_rows, summary_rows
 from shelfcast.forecasting.run_store import RunStore, new_run_id
 from shelfcast.functions import metrics
 from shelfcast.operators import evaluation
-from shelfcast.operators.model_selection import ScaledError, select_models
+from shelfcast.operators.model_selection import ScaledError, compare_rules, over_all_rows, select_models
 from shelfcast.sources.tables import BACKTEST_FORECASTS, DELIVERED_MODELS, DEMAND_PANEL, MODEL_FORECASTS, RUN_CONFIGS
 from shelfcast.sources.workspace import materialize, scratch_folder
 
@@ -97,6 +97,13 @@ def scaled_error_selection(spark: SparkSession, data_dir: str, season_days: int
     return select_models(BACKTEST_FORECASTS.read(spark, data_dir), metric)
 
 
+def selection_rule_backtest(spark: SparkSession, data_dir: str, season_days: int = 7) -> DataFrame:
+    """Tell whether choosing each series' model, by RMSE or MASE, beats one model for all on a held-out window."""
+    history = DEMAND_PANEL.read(spark, data_dir)
+    rules = {"by_rmse": over_all_rows(metrics.rmse), "by_mase": ScaledError(history, season_days)}
+    return compare_rules(BACKTEST_FORECASTS.read(spark, data_dir), rules, DELIVERED_MODELS)
+
+
 def champion_forecast(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
     """Publish for each series the forecast of the model that won its cross-validation, with the 90% interval."""
     backtest = BACKTEST_FORECASTS.read(spark, data_dir)
