@@ -4,19 +4,25 @@ Sales and stock drive each other. With a model for each, every step's prediction
 future stock has to be planned or taken as usual. The models are shared by all series, and lags count a series' rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.errors import SchemaError
 from shelfcast.forecasting.autoregression import product_sums, solve_least_squares
-from shelfcast.operators.columns import SERIES_KEY, complete_rows, named, quoted, require_columns
+from shelfcast.functions.numeric import look_up, nan_to_null
+from shelfcast.operators.columns import SERIES_KEY, complete_rows, named, quoted, require_columns, stacked
+from shelfcast.operators.horizon import days_from, with_plan, with_steps
 from shelfcast.operators.lags import DEFAULT_LAGS, in_series, rows_earlier
 from shelfcast.sources.artifacts import Artifact
 
+BACKTEST_MODELS = ("joint", "alone", "naive")
+
 
 @dataclass
 class JointAutoregression(Artifact):
@@ -40,45 +46,136 @@ class JointAutoregression(Artifact):
         lags: Sequence[int] = DEFAULT_LAGS,
     ) -> Self:
         """Least squares over the rows that have every lag. One aggregate serves all models; without rows they are 0."""
-        if not lags or min(lags) < 1:
-            raise ValueError("A joint forecast needs lags of at least 1")
-        targets = [*flows, *levels]
-        lagged = {f"{name}_lag{lag}": rows_earlier(name, lag) for lag in lags for name in targets}
-        examples = complete_rows(_filled(history, flows, levels).withColumns(lagged), *lagged)
-        size = 1 + len(lagged) + len(targets)
-        sums = product_sums(examples, [*map(quoted, [*lagged, *targets])], F.lit("all"))
-        products = sums.get("all", np.zeros((size, size)))
-        terms = [[*range(1 + len(lagged)), target] for target in range(1 + len(lagged), size)]
-        intercepts, weights = zip(*(solve_least_squares(products[np.ix_(own, own)]) for own in terms))
-        return cls(list(flows), list(levels), list(dict.fromkeys(lags)), list(intercepts), list(weights))
-
-    def predict(self, history: DataFrame, horizon: int) -> DataFrame:
+        sums = _lag_products(_filled(history, flows, levels), lags, F.lit("all"))
+        return cls.solved(list(sums.values()), flows, levels, lags)
+
+    @classmethod
+    def solved(
+        cls,
+        sums: Sequence[np.ndarray],
+        flows: Sequence[str],
+        levels: Sequence[str],
+        lags: Sequence[int],
+        coupled: bool = True,
+    ) -> Self:
+        """The models for the product sums of some periods. Unless `coupled`, each quantity sees only its own past."""
+        lags, n_targets = list(dict.fromkeys(lags)), len(flows) + len(levels)
+        intercepts, weights = np.zeros(n_targets), np.zeros((n_targets, n_inputs := n_targets * len(lags)))
+        products = sum(sums, np.zeros((1 + n_inputs + n_targets,) * 2))
+        for target in range(n_targets):
+            inputs = np.arange(n_inputs) if coupled else np.arange(target, n_inputs, n_targets)
+            terms = [0, *(1 + inputs), 1 + n_inputs + target]
+            intercepts[target], weights[target, inputs] = solve_least_squares(products[np.ix_(terms, terms)])
+        return cls(list(flows), list(levels), lags, intercepts.tolist(), weights.tolist())
+
+    def predict(self, history: DataFrame, horizon: int, plan: DataFrame | None = None) -> DataFrame:
         """Every quantity for each `step` and `ds` after a series' last row. Values before its first row are 0.
 
-        A negative prediction becomes 0 before it is fed back. So the recursion is not linear, and each series folds
-        through its own steps, in one row that holds its last values.
+        A `plan` fixes any of the quantities on any of those days, as `<quantity>_is_planned` then tells. Its values
+        take the place of the predictions and feed the later steps; its gaps, nulls and NaNs are predicted. Equal plan
+        rows count once, and rows that disagree are an error.
         """
-        if horizon < 1:
-            raise ValueError("The horizon must be at least one day")
-        targets = [*self.flows, *self.levels]
-        recent = [F.array([F.zeroifnull(rows_earlier(name, n)) for name in targets]) for n in range(max(self.lags))]
-        marked = _filled(history, self.flows, self.levels).withColumns(
-            {"recent": F.array(recent), "is_last": F.lead("ds").over(in_series()).isNull()}
-        )
-        path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), "recent", lambda known, _: self._one_step_on(known))
-        ahead = F.posexplode(F.reverse(F.slice(path, 1, horizon))).alias("place", "values")
-        steps = marked.where("is_last").select(*SERIES_KEY, ahead).withColumn("step", F.col("place") + 1)
+        targets, flags = [*self.flows, *self.levels], {}
+        is_last = F.lead("ds").over(in_series()).isNull()
+        origins = _origins(_filled(history, self.flows, self.levels), max(self.lags), is_last, horizon)
+        if plan is not None:
+            origins = _under_plan(origins, plan, targets, horizon)
+            given = {name: F.col("planned")[F.col("step") - 1][number] for number, name in enumerate(targets)}
+            flags = {f"{name}_is_planned": F.isnotnull(value) for name, value in given.items() if name in plan.columns}
+        steps = _by_step(origins, self.path(horizon))
         values = {name: F.col("values")[number] for number, name in enumerate(targets)}
-        return steps.select("unique_id", F.date_add("ds", "step").alias("ds"), "step", *named(values))
+        return steps.select(*SERIES_KEY, "step", *named(values | flags))
 
-    def _one_step_on(self, known: Column) -> Column:
-        """Put the next predictions in front of a list of each day's values, the latest first."""
+    def path(self, horizon: int) -> Column:
+        """The values of each step, for a row that holds a series' `recent` values and those `planned` for it.
+
+        A negative prediction becomes 0 before it is fed back. So the recursion is not linear, and each series folds
+        through its own steps.
+        """
+        return F.reverse(F.slice(F.aggregate("planned", "recent", self._one_step_on), 1, horizon))
+
+    def _one_step_on(self, known: Column, planned: Column) -> Column:
+        """Put the next values in front of a list of each day's values, the latest first."""
         inputs = [known[lag - 1][number] for lag in self.lags for number in range(len(self.weights))]
         predictions = [
             F.greatest(sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept)), F.lit(0.0))
             for intercept, weights in zip(self.intercepts, self.weights)
         ]
-        return F.concat(F.array(F.array(predictions)), known)
+        values = [F.coalesce(planned[number], prediction) for number, prediction in enumerate(predictions)]
+        return F.concat(F.array(F.array(values)), known)
+
+
+def joint_backtest(
+    panel: DataFrame,
+    cutoffs: Sequence[date],
+    horizon: int,
+    flows: Sequence[str] = ("y",),
+    levels: Sequence[str] = ("stock_quantity",),
+    lags: Sequence[int] = DEFAULT_LAGS,
+) -> DataFrame:
+    """Refit on the rows up to each `cutoff`, and forecast every `quantity` of the series that have a row on it.
+
+    Beside the `joint` forecast stand one from the quantity's own past (`alone`), its last value (`naive`) and the
+    recorded value `y`, null if there is none. One aggregate serves all cutoffs and both kinds of model.
+    """
+    if not (cutoffs := sorted(set(cutoffs))):
+        raise ValueError("A backtest needs at least one cutoff")
+    targets, filled = [*flows, *levels], _filled(panel.where(F.col("ds") <= cutoffs[-1]), flows, levels)
+    periods = _lag_products(filled, lags, F.coalesce(*[F.when(F.col("ds") <= day, day) for day in cutoffs]))
+    known = {day: [sums for end, sums in periods.items() if end <= day] for day in cutoffs}
+
+    def paths(coupled: bool) -> Column:
+        models = {day: JointAutoregression.solved(sums, flows, levels, lags, coupled) for day, sums in known.items()}
+        return look_up(F.col("last_ds"), {day: model.path(horizon) for day, model in models.items()})
+
+    origins = _origins(filled, max(lags), F.col("ds").isin(*cutoffs), horizon)
+    steps = _by_step(origins.withColumns({"joint": paths(True), "alone": paths(False)}), F.arrays_zip("joint", "alone"))
+    keys, last_values = [*SERIES_KEY, "last_ds", "step"], F.col("recent")[0].alias("naive")
+    later = days_from(panel, cutoffs[0], (cutoffs[-1] - cutoffs[0]).days + horizon + 1)
+    actuals = later.select(*SERIES_KEY, F.array([F.col(name).cast("double") for name in targets]).alias("y"))
+    paired = steps.select(*keys, "values.*", last_values).join(actuals.hint("merge"), SERIES_KEY, "left")
+    quantities = stacked(
+        {"quantity": name, **{column: F.col(column)[number] for column in ("y", *BACKTEST_MODELS)}}
+        for number, name in enumerate(targets)
+    )
+    return paired.select(*keys, quantities).withColumnRenamed("last_ds", "cutoff")
+
+
+def _lag_products(filled: DataFrame, lags: Sequence[int], period: Column) -> dict[Hashable, np.ndarray]:
+    """Per period, the `product_sums` of every quantity at each lag in turn, and then of the quantities."""
+    if not lags or min(lags) < 1:
+        raise ValueError("A joint forecast needs lags of at least 1")
+    targets = filled.drop(*SERIES_KEY).columns
+    lagged = {f"{name}_lag{lag}": rows_earlier(name, lag) for lag in lags for name in targets}
+    return product_sums(complete_rows(filled.withColumns(lagged), *lagged), [*map(quoted, [*lagged, *targets])], period)
+
+
+def _origins(filled: DataFrame, depth: int, is_origin: Column, horizon: int) -> DataFrame:
+    """The rows to forecast from, with their `recent` values, the latest first, and nothing `planned` for any step."""
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one day")
+    targets = filled.drop(*SERIES_KEY).columns
+    recent = F.array([F.array([F.zeroifnull(rows_earlier(name, n)) for name in targets]) for n in range(depth)])
+    origins = filled.withColumns({"recent": recent, "is_origin": is_origin}).where("is_origin")
+    planned = F.array_repeat(F.lit(None).cast("array<double>"), horizon).alias("planned")
+    return origins.select("unique_id", F.col("ds").alias("last_ds"), "recent", planned)
+
+
+def _under_plan(origins: DataFrame, plan: DataFrame, targets: Sequence[str], horizon: int) -> DataFrame:
+    """Fill in `planned`. A series' recent values pass the join only once, on the row of its first step."""
+    given = [name for name in targets if name in plan.columns]
+    if not given:
+        raise SchemaError(f"The plan must hold at least one of {list(targets)}; it has {plan.columns}")
+    days = with_steps(origins, horizon).withColumn("recent", F.when(F.col("step") == 1, F.col("recent")))
+    values = F.array([nan_to_null((F.col(name) if name in given else F.lit(None)).cast("double")) for name in targets])
+    planned = F.sort_array(F.collect_list(F.struct("step", values.alias("values"))))["values"]
+    series = with_plan(days, plan, given).groupBy("unique_id", "last_ds")
+    return series.agg(F.first("recent", ignorenulls=True).alias("recent"), planned.alias("planned"))
+
+
+def _by_step(origins: DataFrame, path: Column) -> DataFrame:
+    steps = origins.select("*", F.posexplode(path).alias("place", "values")).withColumn("step", F.col("place") + 1)
+    return steps.withColumn("ds", F.date_add("last_ds", "step"))
 
 
 def _filled(history: DataFrame, flows: Sequence[str], levels: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from shelfcast.forecasting.features import Inputs
 from shelfcast.forecasting.forecaster import Forecaster
 from shelfcast.forecasting.history import history_before, with_actuals
 from shelfcast.forecasting.intervals import with_intervals
-from shelfcast.forecasting.joint import JointAutoregression
+from shelfcast.forecasting.joint import BACKTEST_MODELS, JointAutoregression, joint_backtest
 from shelfcast.forecasting.learners import DEFAULT_MODELS, Models, checked_models
 from shelfcast.forecasting.log_pipeline import LogPipeline
 from shelfcast.forecasting.periods import PERIOD_LAGS, period_forecasts
@@ -25,11 +25,11 @@ from shelfcast.forecasting.run_store import RunStore
 from shelfcast.forecasting.smoothing import smoothed_forecasts
 from shelfcast.forecasting.validation import validate_and_forecast
 from shelfcast.functions.dates import frequency_named
-from shelfcast.functions.metrics import rmse
+from shelfcast.functions.metrics import mae, rmse
 from shelfcast.functions.numeric import total
 from shelfcast.operators.aggregation import latest_value
 from shelfcast.operators.columns import PANEL_COLUMNS, SERIES_KEY, complete_rows
-from shelfcast.operators.evaluation import cross_validation_winners, winning_forecasts
+from shelfcast.operators.evaluation import by_model, cross_validation_winners, score, winning_forecasts
 from shelfcast.operators.horizon import days_from
 from shelfcast.operators.lags import DEFAULT_LAGS
 from shelfcast.operators.panel import split_at
@@ -285,6 +285,38 @@ def joint_sales_stock_forecast(
     return forecasts.withColumnsRenamed({"y": "yhat", "stock_quantity": "stock_forecast"})
 
 
+def partly_planned_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TRAINING_CUTOFF,
+    horizon: int = MONTH_HORIZON,
+    lags: Sequence[int] = DEFAULT_LAGS,
+    future_inputs: str | None = None,
+) -> DataFrame:
+    """Forecast sales and stock under a plan that covers only some series and days, predicting all that it leaves open.
+
+    `future_inputs` is a Parquet table of planned `stock_quantity`, ordered `y` or both, by series and day. By default
+    the stock recorded in the week from the cutoff stands for the plan.
+    """
+    panel = DEMAND_PANEL.read(spark, data_dir)
+    recorded = days_from(panel, cutoff, WEEK_HORIZON).select(*SERIES_KEY, "stock_quantity")
+    history, plan = history_before(panel, cutoff), spark.read.parquet(future_inputs) if future_inputs else recorded
+    forecasts = JointAutoregression.fit(history, lags=lags).predict(history, horizon, plan)
+    return forecasts.withColumnsRenamed({"y": "yhat", "stock_quantity": "stock_forecast"})
+
+
+def joint_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
+    horizon: int = WEEK_HORIZON,
+    lags: Sequence[int] = DEFAULT_LAGS,
+) -> DataFrame:
+    """Measure by step ahead whether sales and stock are better forecast together, each alone, or as they last stood."""
+    forecasts = joint_backtest(DEMAND_PANEL.read(spark, data_dir), cutoffs, horizon, lags=lags)
+    return by_model(score(forecasts, ["quantity", "step"], BACKTEST_MODELS, {"rmse": rmse, "mae": mae}))
+
+
 def period_demand_forecast(
     spark: SparkSession,
     data_dir: str,
