@@ -25,7 +25,8 @@ from shelfcast.llm.text import map_texts, valid_text
 from shelfcast.llm.token_ids import IdEncoder
 from shelfcast.sources.workspace import Store, scratch_tables, stored
 
-ENCODING_BYTES = 2**23
+# The working arrays of a small slice reuse the memory of the last one, where large ones keep asking for fresh pages.
+ENCODING_BYTES = 2**20
 
 # The pieces of this many groups at most are put in order together.
 GROUPS_PER_DECK = 128

@@ -8,11 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfcast.llm.arrays import from_lists, offsets_of, to_lists
+from shelfcast.llm.arrays import from_binary, offsets_of, to_binary, to_lists, whole
 from shelfcast.llm.text import Words
 
 # A worker remembers the ids of the first words that it meets, among them all frequent ones, up to this size.
-MEMORY_BYTES = 40 * 2**20
+# Beyond its letters and ids, a word takes about `ENTRY_BYTES` there.
+MEMORY_BYTES, ENTRY_BYTES = 96 * 2**20, 120
 
 WORDS_PER_CALL = 256
 
@@ -30,45 +31,58 @@ class IdEncoder:
         self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.by_word = bool(suffix) and self._encode_by_word(pa.array([PROBE])).equals(self._encode_each([PROBE]))
+        expected = to_lists(*self._encode_each([PROBE]))
+        self.by_word = bool(suffix) and self._encode_by_word(pa.array([PROBE])).equals(expected)
 
     def __reduce__(self) -> tuple[type, tuple[str]]:
         return type(self), (self._definition,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, which must be valid UTF-8 and not null."""
-        return self._encode_by_word(texts) if self.by_word else self._encode_each(texts.to_pylist())
+        return self._encode_by_word(texts) if self.by_word else to_lists(*self._encode_each(texts.to_pylist()))
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = _without_final_stops(Words.of(texts))
         coded = words.strings(np.arange(words.offsets[-1])).dictionary_encode()
-        places = np.array(pc.index_in(coded.dictionary, self._words).fill_null(-1))
-        missing = np.flatnonzero(places < 0)
-        missing = missing[pc.sort_indices(pc.utf8_is_alpha(coded.dictionary.take(missing))).to_numpy()]
-        unseen, places[missing] = coded.dictionary.take(missing), len(self._words) + np.arange(len(missing))
-        calls = (unseen[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(unseen), WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        if self._words.nbytes + unseen.nbytes + word_ids.nbytes <= MEMORY_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, unseen]), word_ids
-        ids, n_ids = from_lists(word_ids.take(places).take(coded.indices))
-        return to_lists(ids, offsets_of(n_ids)[words.offsets])
-
-    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        known = pa.array([*map(self._known.get, _listed(coded.dictionary.view(pa.binary())))], pa.binary())
+        word_ids = pc.replace_with_mask(known, known.is_null(), self._learn(coded.dictionary.filter(known.is_null())))
+        ids, offsets = from_binary(word_ids.take(coded.indices), np.uint32)
+        return to_lists(ids, offsets[words.offsets])
+
+    def _learn(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of new words as bytes, which are remembered while there is room."""
+        order = pc.sort_indices(pc.utf8_is_alpha(words))
+        grouped = _listed(words.take(order))
+        calls = (grouped[first : first + WORDS_PER_CALL] for first in range(0, len(grouped), WORDS_PER_CALL))
+        word_ids = whole(pa.chunked_array(map(self._encode_words, calls), pa.binary())).take(np.argsort(order))
+        size = self._known_bytes + words.nbytes + word_ids.nbytes + ENTRY_BYTES * len(words)
+        if size <= MEMORY_BYTES:
+            self._known.update(zip(_listed(words.view(pa.binary())), _listed(word_ids)))
+            self._known_bytes = size
+        return word_ids
+
+    def _encode_words(self, words: Sequence[str]) -> pa.BinaryArray:
         """A word of letters has at least one word end. If there are no more ends than words, they divide the ids."""
         if all(map(str.isalpha, words)):
-            ids = self._encode_each([" ".join(words)]).values
-            ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+            ids, _ = self._encode_each([" ".join(words)])
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
             if len(ends) == len(words):
-                return to_lists(ids, np.append(0, ends))
-        return self._encode_each(words)
+                return to_binary(ids, np.append(0, ends))
+        return to_binary(*self._encode_each(words))
 
-    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return to_lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)]))
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])
+
+
+def _listed(values: pa.Array) -> list:
+    """`to_pylist`, without making an Arrow scalar of every value."""
+    return values.to_numpy(False).tolist()
 
 
 def _without_final_stops(words: Words) -> Words:

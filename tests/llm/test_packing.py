@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfcast.llm import packing, queries
+from shelfcast.llm import packing, queries, token_ids
 from shelfcast.llm.bin_search import EXCHANGES, exchange_until_stable
 from shelfcast.llm.packing import SequencePacker
 from shelfcast.llm.token_ids import IdEncoder
@@ -40,6 +40,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(library, encoder, texts):
     assert encoder.by_word and encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_words_beyond_a_full_memory_get_the_same_ids(library, monkeypatch):
+    monkeypatch.setattr(token_ids, "MEMORY_BYTES", 40 * token_ids.ENTRY_BYTES)
+    encoder, rng = IdEncoder(library.to_str()), random.Random(0)
+    for text in ("".join(rng.choices(AWKWARD, k=60)) for _ in range(50)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert encoder.by_word and 0 < len(encoder._known) <= 40
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "two  words.\n"
     ids = IdEncoder(path.read_text(encoding="utf-8")).encode(pa.array([text]))
