@@ -19,6 +19,7 @@ from shelfcast.operators.horizon import days_from, future_days, with_day_flags,
 from shelfcast.operators.panel import fill_calendar, fill_static, merge_periods, split_at
 from shelfcast.operators.replenishment import POLICY_DESCRIPTIONS, STATISTIC_DESCRIPTIONS, with_reorder_policy
 from shelfcast.operators.seasons import listed_months, with_season_flag
+from shelfcast.operators.tasks import spread
 from shelfcast.settings import MONTH_HORIZON, SERIES_BUCKETS, TRAINING_CUTOFF, WEEK_HORIZON
 from shelfcast.sources import files
 from shelfcast.sources.column_dictionary import with_comments
@@ -51,7 +52,8 @@ def _engineered_days(spark: SparkSession, data_dir: str, cutoff: date, service_f
     log = INVENTORY_LOG.read(spark, data_dir)
     training, _ = split_stretches(inventory_stretches(without_text(log, keep=["product_id", "distance_km"])), cutoff)
     converted = training.drop("entries").withColumn("distance_km", whole_number(F.col("distance_km")))
-    days = inventory_days(with_reorder_policy(converted, service_factor, days=stretch_days()))
+    by_product = spread(converted, ["product_id"], log.count())
+    days = inventory_days(with_reorder_policy(by_product, service_factor, days=stretch_days()))
     dated = days.withColumns(date_parts(F.col("received_date"), list(DATE_PART_DESCRIPTIONS)))
     inputs = converted.drop("until").columns
     return dated.select(*inputs, *DATE_PART_DESCRIPTIONS, *days.drop(*inputs).columns)

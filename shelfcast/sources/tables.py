@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import SchemaError
+from shelfcast.session import session_setting
 from shelfcast.sources import files
 
 # Pairs of stored and declared type that differ only in how the writer annotated them.
 READABLE_AS = {("timestamp", "timestamp_ntz")}
 
+# How many months' files a task writes at once. Only the rows that come after those are sorted by month.
+OPEN_MONTHS = 64
+
 
 @dataclass(frozen=True)
 class Table:
@@ -70,7 +74,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_monthly_table(rows: DataFrame, path: str, day: str) -> DataFrame:
     """`replace_table` for a dense daily table, which gets a folder per `month_start` so that readers can prune."""
-    rows.withColumn("month_start", F.trunc(day, "month")).write.parquet(path, "overwrite", partitionBy="month_start")
+    dated = rows.withColumn("month_start", F.trunc(day, "month"))
+    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS):
+        dated.write.parquet(path, "overwrite", partitionBy="month_start")
     if not files.list_names(rows.sparkSession, path):
         # Without rows there are no folders, and nothing would tell a reader the schema.
         return replace_table(rows.limit(0), path)
