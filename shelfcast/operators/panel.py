@@ -31,6 +31,7 @@ from shelfcast.operators.columns import (
     quoted,
 )
 from shelfcast.operators.quantiles import most_frequent, quantiles
+from shelfcast.operators.tasks import parts_to_aggregate
 from shelfcast.sources.workspace import materialize
 
 # What stands in for a text or a date that a series has not had yet, and for a text that it never has.
@@ -53,13 +54,7 @@ def merge_periods(
 
     `sums` are added up. Each of `latest` takes its last non-null value, by `day` and then by `order`.
     """
-    keyed = complete_rows(rows, series, day)
-    one_moment_per_period = frequency == "day" and dict(rows.dtypes)[day] == "date"
-    recency = order if order and one_moment_per_period else [day, *order]
-    names = [name for name in rows.columns if name in (*sums, *latest)]
-    figures = [total(name) if name in sums else latest_value(name, recency) for name in names]
-    period = frequency_named(frequency).start(F.col(day))
-    return keyed.groupBy(series, period).agg(F.count("*"), *figures).toDF(series, day, "entries", *names)
+    return _merge(complete_rows(rows, series, day), series, day, sums, latest, order, frequency)
 
 
 def overall_span(rows: DataFrame, series: str, day: str, frequency: str = "day") -> Column:
@@ -109,15 +104,17 @@ def filled_stretches(
     """
     fixed = [series, day, "entries", target]
     carry = [name for name in rows.columns if name not in (*fixed, *order)]
-    merged = merge_periods(rows, series, day, sums=[target], latest=carry, order=order, frequency=frequency)
-    span = overall_span(rows, series, day, frequency)
+    # One shuffle by series serves both the merging and the windows that follow it.
+    dealt = parts_to_aggregate(complete_rows(rows, series, day), [series])
+    parts = [_merge(part, series, day, [target], carry, order, frequency) for part in dealt]
+    merged, span = reduce(DataFrame.union, parts), overall_span(rows, series, day, frequency)
     if known is not None:
-        merged = _restrict_to(merged, known, series, day, span)
+        parts = [_restrict_to(merged, known, series, day, span)]
     numbers, kinds = columns_of(merged, NUMBERS + FLAGS, without=fixed), dict(merged.dtypes)
     # A series that has all its numbers in the first period carries them on, so it needs no usual values.
     opens_whole = reduce(and_, (F.isnotnull(quoted(name)) for name in numbers), F.col(day) == span["first"])
-    marked = merged.withColumn("_whole", F.when(opens_whole, True))
-    stretches = _stretches(marked, series, day, span, [*carry, "_whole"], frequency)
+    marked, carried = [part.withColumn("_whole", F.when(opens_whole, True)) for part in parts], [*carry, "_whole"]
+    stretches = reduce(DataFrame.union, [_stretches(part, series, day, span, carried, frequency) for part in marked])
 
     fills = dict.fromkeys(["entries", target], F.lit(0))
     fills |= dict.fromkeys(columns_of(merged, TEXTS, without=fixed), F.lit(MISSING_TEXT))
@@ -126,7 +123,7 @@ def filled_stretches(
         fills |= {name: F.lit(fill_numbers).cast(kinds[name]) for name in numbers}
     elif numbers:
         stretches = materialize(stretches)
-        usual = _usual_values(stretches.where("_whole IS NULL"), series, day, numbers, frequency)
+        usual = materialize(_usual_values(stretches.where("_whole IS NULL"), series, day, numbers, frequency))
         stretches = stretches.join(usual, series, "left")
         fills |= {name: F.expr(f"CAST(_usual[{index}] AS {kinds[name]})") for index, name in enumerate(numbers)}
     return fill_columns(stretches, fills).drop("_usual", "_whole")
@@ -201,6 +198,23 @@ def fill_static(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_columns(filled, dict.fromkeys(columns_of(attributes, TEXTS), UNKNOWN_TEXT))
 
 
+def _merge(
+    rows: DataFrame,
+    series: str,
+    day: str,
+    sums: Sequence[str],
+    latest: Sequence[str],
+    order: Sequence[str],
+    frequency: str,
+) -> DataFrame:
+    one_moment_per_period = frequency == "day" and dict(rows.dtypes)[day] == "date"
+    recency = order if order and one_moment_per_period else [day, *order]
+    names = [name for name in rows.columns if name in (*sums, *latest)]
+    figures = [total(name) if name in sums else latest_value(name, recency) for name in names]
+    period = frequency_named(frequency).start(F.col(day))
+    return rows.groupBy(series, period).agg(F.count("*"), *figures).toDF(series, day, "entries", *names)
+
+
 def _periods(day: str, frequency: str) -> Column:
     return frequency_named(frequency).starts(F.col(day), F.col("until"))
 

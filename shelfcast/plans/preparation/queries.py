@@ -92,14 +92,14 @@ def train_compare_split(
 ) -> DataFrame:
     """Write the daily panel as the tables `train` (before the cutoff) and `compare`, and sum up each per product."""
     output_dir = output_dir or scratch_folder(spark, "split")
-    stretches = materialize(inventory_stretches(INVENTORY_LOG.read(spark, data_dir)))
+    stretches = inventory_stretches(INVENTORY_LOG.read(spark, data_dir))
 
     def store(name: str, part: DataFrame) -> DataFrame:
         days = replace_monthly_table(inventory_days(part), files.join(output_dir, name), "received_date")
         return days.withColumn("split_name", F.lit(name))
 
     train, compare = split_stretches(stretches, cutoff)
-    train, compare = run_together(spark, [partial(store, "train", train), partial(store, "compare", compare)])
+    train, compare = store("train", train), store("compare", compare)
     return (
         train.unionByName(compare)
         .groupBy("split_name", "product_id")

@@ -8,7 +8,7 @@ from shelfcast.operators import tasks
 from shelfcast.plans import expected_sql
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.tables import replace_monthly_table
-from tests.helpers import assert_matches_sql, day, rows_of
+from tests.helpers import assert_matches_sql, day, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -46,3 +46,18 @@ def test_the_feature_table_takes_tasks_by_the_size_of_the_log(spark, small_dir,
     plans = executed_plans(spark, lambda: assert_matches_sql(job(spark, small_dir), small_dir, expected_sql(job)))
     (writing,) = (plan for plan in plans if "WriteFiles" in plan)
     assert most_tasks(writing, "product_id") > 8
+
+
+def test_crowded_keys_are_reduced_where_they_lie(spark, small_tasks):
+    rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, NULL, id) AS key")
+    ordinary, crowded = tasks.parts_to_aggregate(rows, ["key"])
+    assert rows_of(ordinary) == rows_of(rows.where("key IS NOT NULL")) and ordinary.rdd.getNumPartitions() == 20
+    assert rows_of(crowded) == rows_of(rows.where("key IS NULL")) and "Exchange" not in physical_plan(crowded)
+
+
+def test_the_split_tables_come_from_one_shuffle_of_ordinary_products(spark, small_dir, small_tasks):
+    job = JOBS["train_compare_split"]
+    plans = executed_plans(spark, lambda: assert_matches_sql(job(spark, small_dir), small_dir, expected_sql(job)))
+    (filling,) = (plan for plan in plans if "Window" in plan)
+    assert most_tasks(filling, "product_id") > 8
+    assert re.findall("Window|SortAggregate|Exchange", filling)[:4] == ["Window", *["SortAggregate"] * 2, "Exchange"]
