@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.forecasting import learners
 from shelfcast.operators import tasks
 from shelfcast.plans import expected_sql
 from shelfcast.plans.catalog import JOBS
@@ -61,3 +63,12 @@ def test_the_split_tables_come_from_one_shuffle_of_ordinary_products(spark, smal
     (filling,) = (plan for plan in plans if "Window" in plan)
     assert most_tasks(filling, "product_id") > 8
     assert re.findall("Window|SortAggregate|Exchange", filling)[:4] == ["Window", *["SortAggregate"] * 2, "Exchange"]
+
+
+@pytest.mark.parametrize(("width", "n_tasks"), [(2, 3), (50, 10)])
+def test_trees_take_more_tasks_for_wider_examples(spark, monkeypatch, width, n_tasks):
+    monkeypatch.setattr(learners, "TREE_PARTITION_VALUES", 1000)
+    monkeypatch.setattr(learners, "_train", lambda examples, settings: examples.rdd.getNumPartitions())
+    examples = spark.range(200).selectExpr("id AS unique_id", "DATE'2025-01-01' AS ds")
+    features, models = F.array_repeat(F.lit(0.0), width), {"tree": {"learner": "random_forest"}}
+    assert learners.train_models(examples, features, models, 3) == {"tree": n_tasks}
