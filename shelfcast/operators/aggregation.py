@@ -1,6 +1,7 @@
-"""Reducing groups of rows to one. All of it is partly aggregated before the shuffle, so hot keys cost nothing."""
+"""Reducing groups of rows to one. Large groups are partly aggregated before the shuffle, so hot keys cost nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.operators.columns import complete_rows, named, quoted, require_columns
 from shelfcast.operators.quantiles import quantiles
+from shelfcast.operators.tasks import parts_to_aggregate
 
 
 def sort_key(order: Sequence[str]) -> str:
@@ -52,7 +54,8 @@ def first_of_copies(frame: DataFrame, order: str, ignore: Sequence[str] = ()) ->
     """The first of all rows that agree in every column but `order` and `ignore`, with their number as `copies`."""
     content = [name for name in frame.columns if name != order and name not in ignore]
     kept = {order: F.min(order), **{name: F.min_by(name, order) for name in ignore}, "copies": F.count("*")}
-    return frame.groupBy(*content).agg(*named(kept)).select(*frame.columns, "copies")
+    parts = [part.groupBy(*content).agg(*named(kept)) for part in parts_to_aggregate(frame, content)]
+    return reduce(DataFrame.union, parts).select(*frame.columns, "copies")
 
 
 def apply_rules(

@@ -36,7 +36,7 @@ def parts_to_aggregate(frame: DataFrame, keys: Sequence[str | Column]) -> list[D
     rows are `spread` first. Keys with a task's worth of rows stay where they lie, so that all tasks reduce them.
     A sample tells the two apart; it decides only which way a key takes, not its result.
     """
-    if frame.isStreaming or (n_rows := frame.count()) <= TASK_ROWS:
+    if not keys or frame.isStreaming or (n_rows := frame.count()) <= TASK_ROWS:
         return [frame]
     key, share = F.xxhash64(*keys), min(SAMPLED_ROWS / TASK_ROWS, 1.0)
     drawn = frame.sample(share, seed=0).groupBy(key.alias("key")).count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting import learners
 from shelfcast.operators import tasks
+from shelfcast.operators.aggregation import first_of_copies
 from shelfcast.plans import expected_sql
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.tables import replace_monthly_table
@@ -72,3 +73,17 @@ def test_trees_take_more_tasks_for_wider_examples(spark, monkeypatch, width, n_t
     examples = spark.range(200).selectExpr("id AS unique_id", "DATE'2025-01-01' AS ds")
     features, models = F.array_repeat(F.lit(0.0), width), {"tree": {"learner": "random_forest"}}
     assert learners.train_models(examples, features, models, 3) == {"tree": n_tasks}
+
+
+def test_distinct_entries_are_hashed_only_after_they_are_dealt(spark, small_dir, small_tasks):
+    job = JOBS["distinct_entries"]
+    entries = job(spark, small_dir)
+    assert re.findall("Aggregate|Exchange", physical_plan(entries)) == ["Aggregate", "Aggregate", "Exchange"]
+    assert_matches_sql(entries, small_dir, expected_sql(job))
+
+
+def test_a_crowd_of_copies_is_counted_with_the_single_rows(spark, small_tasks):
+    values = [0.0, -0.0] * 400 + [None] * 3 + [float(n) for n in range(1, 300)]
+    rows = spark.createDataFrame(list(enumerate(values)), "n long, value double")
+    singles = [(802 + n, n, 1) for n in range(1, 300)]
+    assert rows_of(first_of_copies(rows, "n")) == [(0, 0, 800), (800, None, 3), *singles]
