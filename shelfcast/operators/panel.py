@@ -124,7 +124,10 @@ def filled_stretches(
     elif numbers:
         stretches = materialize(stretches)
         usual = materialize(_usual_values(stretches.where("_whole IS NULL"), series, day, numbers, frequency))
-        stretches = stretches.join(usual, series, "left")
+        # Only the stretches before a series' first values have anything to look up, so the others are not shuffled.
+        is_full = reduce(and_, (F.isnotnull(quoted(name)) for name in numbers))
+        lacking = stretches.where(~is_full).join(usual, series, "left")
+        stretches = lacking.unionByName(stretches.where(is_full), allowMissingColumns=True)
         fills |= {name: F.expr(f"CAST(_usual[{index}] AS {kinds[name]})") for index, name in enumerate(numbers)}
     return fill_columns(stretches, fills).drop("_usual", "_whole")
 

@@ -10,6 +10,7 @@ from shelfcast.operators import tasks
 from shelfcast.operators.aggregation import first_of_copies
 from shelfcast.plans import expected_sql
 from shelfcast.plans.catalog import JOBS
+from shelfcast.session import session_setting
 from shelfcast.sources.tables import replace_monthly_table
 from tests.helpers import assert_matches_sql, day, physical_plan, rows_of
 
@@ -87,3 +88,12 @@ def test_a_crowd_of_copies_is_counted_with_the_single_rows(spark, small_tasks):
     rows = spark.createDataFrame(list(enumerate(values)), "n long, value double")
     singles = [(802 + n, n, 1) for n in range(1, 300)]
     assert rows_of(first_of_copies(rows, "n")) == [(0, 0, 800), (800, None, 3), *singles]
+
+
+def test_only_stretches_with_a_blank_are_shuffled_for_their_usual_values(spark, small_dir, small_tasks):
+    job = JOBS["panel_integrity"]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        days = job(spark, small_dir)
+        steps = re.findall("Union|Join|Exchange|Scan", physical_plan(days))
+    assert steps[:2] == ["Union", "Join"] and steps[-2:] == ["Scan", "Scan"]
+    assert_matches_sql(days, small_dir, expected_sql(job))
