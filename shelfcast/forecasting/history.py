@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import SERIES_KEY
-from shelfcast.session import shuffle_partitions
+from shelfcast.operators.tasks import spread
 
 
 def history_before(panel: DataFrame, cutoff: date) -> DataFrame:
@@ -15,8 +15,8 @@ def history_before(panel: DataFrame, cutoff: date) -> DataFrame:
 
 
 def by_series(panel: DataFrame) -> DataFrame:
-    """Deal whole series to all of the session's tasks. Features cost far more than the few bytes of a row suggest."""
-    return panel.repartition(shuffle_partitions(panel.sparkSession), "unique_id")
+    """Deal whole series to tasks of bounded size. Features cost far more than the few bytes of a row suggest."""
+    return spread(panel, ["unique_id"])
 
 
 def with_actuals(forecasts: DataFrame, panel: DataFrame, since: date, column: str = "y") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.feature_history import next_day_features, with_known_features
+from shelfcast.forecasting.history import by_series
 from shelfcast.functions.dates import date_parts, day_classification, is_national_holiday, month_name
 from shelfcast.functions.numeric import total
 from shelfcast.functions.stock import DEFAULT_SERVICE_FACTOR
@@ -115,7 +116,7 @@ def stock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series-day its sales in earlier periods, and the change since the series' previous row."""
-    panel = DEMAND_PANEL.read(spark, data_dir).select(PANEL_COLUMNS)
+    panel = by_series(DEMAND_PANEL.read(spark, data_dir).select(PANEL_COLUMNS))
     features = lags.with_earlier_periods(panel.withColumn("y_diff", lags.series_difference("y")))
     return features.select(*features.drop("y_diff").columns, "y_diff")
 

@@ -97,3 +97,11 @@ def test_only_stretches_with_a_blank_are_shuffled_for_their_usual_values(spark,
         steps = re.findall("Union|Join|Exchange|Scan", physical_plan(days))
     assert steps[:2] == ["Union", "Join"] and steps[-2:] == ["Scan", "Scan"]
     assert_matches_sql(days, small_dir, expected_sql(job))
+
+
+def test_sales_history_takes_tasks_by_the_size_of_the_panel(spark, small_dir, small_tasks):
+    job = JOBS["sales_history_features"]
+    features = job(spark, small_dir)
+    plan = physical_plan(features)
+    assert plan.count("Exchange") == 1 and most_tasks(plan, "unique_id") > 8
+    assert_matches_sql(features, small_dir, expected_sql(job))
