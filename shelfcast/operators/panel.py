@@ -54,7 +54,11 @@ def merge_periods(
 
     `sums` are added up. Each of `latest` takes its last non-null value, by `day` and then by `order`.
     """
-    return _merge(complete_rows(rows, series, day), series, day, sums, latest, order, frequency)
+    keyed = complete_rows(rows, series, day)
+    # Latest values are found by sorting. Before the shuffle that pays for long periods, but a day has few rows.
+    is_daily = frequency == "day" and dict(rows.dtypes)[day] == "date"
+    parts = parts_to_aggregate(keyed, [series, day]) if latest and is_daily else [keyed]
+    return reduce(DataFrame.union, [_merge(part, series, day, sums, latest, order, frequency) for part in parts])
 
 
 def overall_span(rows: DataFrame, series: str, day: str, frequency: str = "day") -> Column:

@@ -105,3 +105,11 @@ def test_sales_history_takes_tasks_by_the_size_of_the_panel(spark, small_dir, sm
     plan = physical_plan(features)
     assert plan.count("Exchange") == 1 and most_tasks(plan, "unique_id") > 8
     assert_matches_sql(features, small_dir, expected_sql(job))
+
+
+def test_entries_of_a_day_are_sorted_only_after_they_are_dealt(spark, small_dir, small_tasks):
+    job = JOBS["resolve_duplicate_days"]
+    days = job(spark, small_dir)
+    plan = physical_plan(days)
+    assert "Sort" not in plan.partition("Exchange")[2] and most_tasks(plan, "product_id") > 8
+    assert_matches_sql(days, small_dir, expected_sql(job))
