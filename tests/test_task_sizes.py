@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import learners
-from shelfcast.operators import tasks
+from shelfcast.operators import as_of, tasks
 from shelfcast.operators.aggregation import first_of_copies
 from shelfcast.plans import expected_sql
 from shelfcast.plans.catalog import JOBS
@@ -113,3 +115,23 @@ def test_entries_of_a_day_are_sorted_only_after_they_are_dealt(spark, small_dir,
     plan = physical_plan(days)
     assert "Sort" not in plan.partition("Exchange")[2] and most_tasks(plan, "product_id") > 8
     assert_matches_sql(days, small_dir, expected_sql(job))
+
+
+def test_broadcast_timelines_are_read_without_a_search_per_row(spark):
+    history = spark.createDataFrame([("a", day(n), n) for n in (3, 4, 9)], "series string, ds date, n long")
+    known = as_of.timelines(history, F.col("series"), "ds", {"n": F.col("n")})
+    asked = [(series, ds) for series in "ab" for ds in [None, *map(day, range(13))]]
+    rows = spark.createDataFrame(asked, "series string, ds date")
+    near, far = (as_of.with_earlier_figures(rows, known, F.col("series"), "ds", "at", small) for small in (True, False))
+    assert "lambda" not in physical_plan(near).partition("BroadcastHashJoin")[0]
+    assert rows_of(near, "series", "ds", "at.n") == rows_of(far, "series", "ds", "at.n")
+    assert rows_of(near.where("at IS NOT NULL"), "at.n") == [(3,), *[(4,)] * 5, *[(9,)] * 3]
+
+
+def test_the_default_ridge_equals_mllib_from_one_pass(spark):
+    features = "array(sin(id), 100 * cos(id), 0D, id % 7, id % 7) AS features"
+    examples = spark.range(300).selectExpr(features, "3 * sin(id) + id % 14 AS label", "1D + id % 5 AS weight")
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    expected = LinearRegression(weightCol="weight", solver="normal", regParam=0.01).fit(vectors)
+    model = learners._train(examples, learners.DEFAULT_MODELS["ridge"])
+    assert [model["intercept"], *model["weights"]] == pytest.approx([expected.intercept, *expected.coefficients], 1e-9)
