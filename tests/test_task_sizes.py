@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from shelfcast.encoders.target import OrderedTargetEncoder
 from shelfcast.forecasting import learners
 from shelfcast.operators import as_of, tasks
 from shelfcast.operators.aggregation import first_of_copies
@@ -135,3 +136,11 @@ def test_the_default_ridge_equals_mllib_from_one_pass(spark):
     expected = LinearRegression(weightCol="weight", solver="normal", regParam=0.01).fit(vectors)
     model = learners._train(examples, learners.DEFAULT_MODELS["ridge"])
     assert [model["intercept"], *model["weights"]] == pytest.approx([expected.intercept, *expected.coefficients], 1e-9)
+
+
+def test_target_encoding_finds_its_prior_without_a_search_per_row(spark):
+    rows = spark.createDataFrame([("a", day(n), float(n)) for n in (1, 3, 8)], "category string, ds date, y double")
+    encoded = OrderedTargetEncoder(["category"]).fit(rows).transform(rows)
+    assert sorted((row.y, row.prior_mean) for row in encoded.collect()) == [(1, 0), (3, 1), (8, 2)]
+    # A compiled step has a star before its name.
+    assert not re.search(r"\n {3,15}\+- Project", physical_plan(encoded).partition("\n+- == Initial Plan ==")[0])
