@@ -111,11 +111,14 @@ class Forecaster:
         """Refuse to forecast: nothing has been learned yet."""
         raise NotFittedError("Fit the forecaster or load a saved one before predicting")
 
-    def fit(self, history: DataFrame) -> FittedForecaster:
-        """Train every model on a panel. Where it has nothing to learn from, the models predict each series' level."""
-        spark = history.sparkSession
+    def fit(self, history: DataFrame, continuing: DataFrame | None = None) -> FittedForecaster:
+        """Train every model on a panel. Where it has nothing to learn from, the models predict each series' level.
+
+        Forecasts start from the end of that panel, or of the one given as `continuing`.
+        """
+        spark, origin = history.sparkSession, history if continuing is None else continuing
         (effects, names, trained), recent = run_together(
-            spark, [partial(self._train, history), lambda: materialize(recent_history(history, self.inputs))]
+            spark, [partial(self._train, history), lambda: materialize(recent_history(origin, self.inputs))]
         )
         settings, models = dict(self.models), to_arrays(spark, trained)
         return FittedForecaster(self.inputs, settings, self.training_partitions, names, effects, models, recent)

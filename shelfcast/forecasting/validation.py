@@ -30,9 +30,9 @@ def validate_and_forecast(history: DataFrame, forecaster: Forecaster, horizon: i
     cutoffs = [last_day - timedelta(days=horizon * back) for back in range(windows, 0, -1)]
 
     def backtest() -> DataFrame:
-        fitted = forecaster.fit(history.where(F.col("ds") <= cutoffs[0]))
         copies = history.withColumn("cutoff", F.explode(F.lit(cutoffs))).where(F.col("ds") <= F.col("cutoff"))
-        predicted = fitted.continuing(copies.withColumn("unique_id", F.struct("unique_id", "cutoff"))).predict(horizon)
+        origins = copies.withColumn("unique_id", F.struct("unique_id", "cutoff"))
+        predicted = forecaster.fit(history.where(F.col("ds") <= cutoffs[0]), continuing=origins).predict(horizon)
         actuals = history.select(*SERIES_KEY, F.col(forecaster.inputs.target).alias("y"))
         rows = predicted.select("unique_id.*", "ds", "step", *forecaster.models)
         return materialize(rows.join(actuals.where(F.col("ds") > cutoffs[0]), SERIES_KEY))
